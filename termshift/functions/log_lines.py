@@ -12,8 +12,8 @@ reader below asks only for the part that its job needs.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termshift.functions.dates import TIME_PATTERN, parse_time
-from termshift.functions.text import ID_PATTERN
+from termshift.functions.dates import TIME_PATTERN, format_time, parse_time
+from termshift.functions.text import ID_PATTERN, captured
 
 END_LINE = "=== END ==="
 
@@ -28,7 +28,7 @@ _PACKAGE_LABEL = " package="
 
 def event(line: Column) -> Column:
     """The event that a line reports, or null for any other line."""
-    return F.nullif(F.regexp_extract(line, _EVENT, 1), F.lit(""))
+    return captured(line, _EVENT, 1)
 
 
 def starts_listing(line: Column, listing: str) -> Column:
@@ -38,12 +38,12 @@ def starts_listing(line: Column, listing: str) -> Column:
 
 def service_id(line: Column) -> Column:
     """The service that an event line names, or null if the id may have been cut short."""
-    return F.regexp_extract(line, _SERVICE, 2).try_cast("bigint")
+    return captured(line, _SERVICE, 2).cast("bigint")
 
 
 def shift_days(line: Column) -> Column:
     """The days that a ``days: N`` line orders, or null for any other line."""
-    return F.regexp_extract(line, r"\Adays: (-?[0-9]{1,4})\z", 1).try_cast("int")
+    return captured(line, r"\Adays: (-?[0-9]{1,4})\z", 1).cast("int")
 
 
 def listing_labels(line: Column) -> Column:
@@ -81,3 +81,15 @@ def package_name(labels: Column) -> Column:
     """The package name among a line's labels: everything after the first package label."""
     start = F.instr(labels, _PACKAGE_LABEL)
     return F.when(start > 0, F.substr(labels, start + len(_PACKAGE_LABEL)))
+
+
+def _labelled(label: str, value: Column) -> Column:
+    """`` label=value``, or null without a value. Line breaks would split the line, so they go."""
+    return F.concat(F.lit(f" {label}="), F.translate(value.cast("string"), "\r\n", "  "))
+
+
+def event_line(event_name: Column, times: dict[str, Column], **fields: Column) -> Column:
+    """Write an event line: the ``fields`` that are not null, then the ``times``."""
+    stamps = {label: F.coalesce(format_time(time), F.lit("NULL")) for label, time in times.items()}
+    pieces = (_labelled(label, value) for label, value in (fields | stamps).items())
+    return F.concat_ws("", F.lit("  "), event_name, *pieces)

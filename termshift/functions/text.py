@@ -19,9 +19,14 @@ def contains_keyword(name: Column, keyword: Column) -> Column:
     return F.like(F.lower(name), F.concat(F.lit("%"), literal_backslashes, F.lit("%")))
 
 
+def captured(text: Column, pattern: str, group: int) -> Column:
+    """A group of a pattern's match, or null. Casting null is free; a failed ``try_cast`` is not."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def leading_number(text: Column) -> Column:
     """The decimal number a text starts with (``'12abc'`` is 12), or null if there is none."""
-    return F.regexp_extract(text, _LEADING_NUMBER, 1).try_cast("double")
+    return captured(text, _LEADING_NUMBER, 1).cast("double")
 
 
 def trimmed(text: Column) -> Column:

@@ -18,6 +18,7 @@ HORIZON_DAYS = 180
 
 # How many consecutive horizons before the cut-off the model learns from.
 _PAST_HORIZONS = 6
+_OFFER_FEATURES = ["cycle_lift", "package_lift"]
 
 
 def _standing_at(services: DataFrame, starts: list[datetime]) -> DataFrame:
@@ -41,7 +42,9 @@ def _offer_features(history: DataFrame, tables: Tables) -> DataFrame:
     outcomes = history.groupBy("pricing_id").agg(
         F.count("*").alias("seen"), F.count_if("canceled").alias("lost")
     )
-    catalog = with_plan(offers(tables), tables, "left").withColumn("cycle", F.struct("period", "term"))
+    catalog = with_plan(offers(tables), tables, "left").select(
+        "pricing_id", "package_id", F.struct("period", "term").alias("cycle")
+    )
     records = pin(catalog.join(outcomes, "pricing_id", "left").fillna(0, ["seen", "lost"]))
     usual_rate = records.agg(F.try_divide(F.sum("lost"), F.sum("seen"))).first()[0] or 0.0
 
@@ -53,7 +56,7 @@ def _offer_features(history: DataFrame, tables: Tables) -> DataFrame:
     packages = records.groupBy("package_id").agg(
         lift(F.sum("lost"), F.sum(expected * F.exp("cycle_lift")), prior=6).alias("package_lift")
     )
-    return pin(records.join(packages, "package_id").select("pricing_id", "cycle_lift", "package_lift"))
+    return pin(records.join(packages, "package_id").select("pricing_id", *_OFFER_FEATURES))
 
 
 def score_services(tables: Tables, cutoff: datetime) -> DataFrame:
@@ -68,9 +71,9 @@ def score_services(tables: Tables, cutoff: datetime) -> DataFrame:
     by_offer = _offer_features(history, tables)
 
     def with_features(rows: DataFrame) -> DataFrame:
-        return with_offer(rows, by_offer, "left").fillna(0.0, ["cycle_lift", "package_lift"])
+        return with_offer(rows, by_offer, "left").fillna(0.0, _OFFER_FEATURES)
 
-    risk = fit_risk(with_features(history), ["tenure", "cycle_lift", "package_lift"], "canceled")
+    risk = fit_risk(with_features(history), ["tenure", *_OFFER_FEATURES], "canceled")
     running = with_features(_standing_at(services, [cutoff]))
     return running.select("service_id", risk.alias("risk"), "canceled")
 

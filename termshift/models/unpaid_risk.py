@@ -41,14 +41,15 @@ def score_invoices(invoices: DataFrame, cutoff: datetime) -> DataFrame:
     record = F.struct(*(F.sum(name).alias(name) for name in ("billed", "unpaid", "sizes")))
     clients = accounts.groupBy("client_id").agg(record.alias("of_client"))
     currencies = pin(accounts.groupBy("currency").agg(record.alias("of_currency")))
-    usual_rate = currencies.agg(F.sum("of_currency.unpaid") / F.sum("of_currency.billed")).first()[0]
+    overall = currencies.agg(F.sum("of_currency.unpaid") / F.sum("of_currency.billed"))
+    usual_rate = overall.first()[0] or 0.0
 
     def with_features(rows: DataFrame, in_history: bool) -> DataFrame:
         def unpaid_lift(group: str, prior: float) -> Column:
             # An invoice of the history must not see its own outcome in its group's record.
             unpaid = F.col(f"{group}.unpaid") - (F.col("is_unpaid") & in_history).cast("int")
             billed = F.col(f"{group}.billed") - int(in_history)
-            return lift(unpaid, billed * (usual_rate or 0.0), prior)
+            return lift(unpaid, billed * usual_rate, prior)
 
         usual_size = F.col("of_currency.sizes") / F.col("of_currency.billed")
         features = {
@@ -65,7 +66,9 @@ def score_invoices(invoices: DataFrame, cutoff: datetime) -> DataFrame:
     return new.select("invoice_id", risk.alias("risk"), "is_unpaid")
 
 
-def unpaid_risk_model(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
+def unpaid_risk_model(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The chance that each invoice billed from ``cutoff`` on stays unpaid, beside what happened.
 
     Clients at risk can be reminded before a clean-up voids their invoices.

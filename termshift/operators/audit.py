@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termshift.campaigns import Extension
+from termshift.functions.dates import add_days
 from termshift.functions.rules import gap_days
 from termshift.operators.joins import stack
 from termshift.operators.packages import match_packages, with_listing_name
@@ -41,7 +42,7 @@ def events(event: str, rows: DataFrame, *columns: str, **derived: Column) -> Dat
 
 
 def _json(*columns: Column | str, **constants: object) -> Column:
-    literals = (F.lit(str(value)).alias(name) for name, value in constants.items())
+    literals = (F.lit(value).alias(name) for name, value in constants.items() if value is not None)
     return F.to_json(F.struct(*columns, *literals))
 
 
@@ -51,7 +52,13 @@ def _note(run: Run, event: str, *columns: Column, **constants: object) -> DataFr
 
 def run_log(run: Run, summary: DataFrame, *body: DataFrame) -> DataFrame:
     """A run's whole log: its start and parameters, the ``body``, its counters and its end."""
-    start = {"job": run.job, "at": run.started_at, "version": run.base_version, "in": run.folder}
+    start = {
+        "job": run.job,
+        "keyword": run.parameters.get("keyword"),
+        "at": run.started_at.isoformat(),
+        "version": run.base_version,
+        "folder": run.folder,
+    }
     log = stack(
         [
             _note(run, "START", **start),
@@ -118,15 +125,14 @@ def extension_events(
     ]
 
 
-def compensation_events(run: Run, hits: DataFrame) -> list[DataFrame]:
-    """A compensation's listings in server order, from hits that carry their ``after_date``.
+def compensation_events(run: Run, hits: DataFrame, days: int) -> list[DataFrame]:
+    """A compensation's listings before and after the shift, each in server order.
 
     Only the listing before the shift shows package names, and so leaves out packages without one.
     """
     before = with_listing_name(hits, run.tables["package_names"])
-    after = hits.withColumns(
-        {"package_name": F.lit(None).cast(TEXT), "date_renews": F.col("after_date")}
-    )
+    shifted = add_days(F.col("date_renews"), days)
+    after = hits.withColumns({"package_name": F.lit(None).cast(TEXT), "date_renews": shifted})
     listings = in_parallel(
         run.spark,
         {"BEFORE": lambda: in_server_order(before), "AFTER": lambda: in_server_order(after)},

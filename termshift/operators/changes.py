@@ -22,7 +22,8 @@ def latest_changes(changes: DataFrame, *measures: Column) -> DataFrame:
     """
     rest = [name for name in changes.columns if name != "service_id"]
     latest = F.max_by(F.struct(*rest), "change_id").alias("latest")
-    return changes.groupBy("service_id").agg(latest, *measures).select("*", "latest.*").drop("latest")
+    services = changes.groupBy("service_id").agg(latest, *measures)
+    return services.select("*", "latest.*").drop("latest")
 
 
 def merge_latest(services: DataFrame, latest: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def tied_groups(links: DataFrame) -> DataFrame:
 
     labels = merges.pop() if merges else edges.toDF("service_id", "label")
     for earlier in reversed(merges):
-        joined = earlier.join(splittable(labels.toDF("label", "later")), "label", "left")
-        labels = joined.select("service_id", F.coalesce("later", "label").alias("label"))
+        joined = earlier.join(labels.toDF("label", "later"), "label", "left")
+        labels = pin(joined.select("service_id", F.coalesce("later", "label").alias("label")))
     return labels
 
 
@@ -117,13 +117,13 @@ def nearest_seeds(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     A search with one Spark job per wave is slow on long chains, so groups of up to ``task_links``
     links are searched in memory, many to a task. Only larger groups advance wave by wave.
     """
-    labelled = pin(links.join(splittable(tied_groups(links)), "service_id"))
-    seeded_groups = (
+    labelled = pin(links.join(tied_groups(links), "service_id"))
+    seeded_groups = pin(
         labelled.groupBy("label")
         .agg(F.count("*").alias("group_links"), F.bool_or("is_seed").alias("has_seed"))
         .where("has_seed")
     )
-    reachable, total = pin_and_count(labelled.join(splittable(seeded_groups), "label"))
+    reachable, total = pin_and_count(labelled.join(seeded_groups, "label"))
     is_small = F.col("group_links") <= task_links
 
     cores = links.sparkSession.sparkContext.defaultParallelism
@@ -170,7 +170,7 @@ def _search_by_waves(links: DataFrame) -> list[DataFrame]:
     origin = F.min("origin_id").alias("origin_id")
     while size:
         invoices = links.join(splittable(waves[-1]), "service_id").groupBy("invoice_id").agg(origin)
-        bordering = links.join(splittable(invoices), "invoice_id").groupBy("service_id").agg(origin)
+        bordering = links.join(pin(invoices), "invoice_id").groupBy("service_id").agg(origin)
         fresh = bordering.join(stack(waves[-2:]), "service_id", "left_anti")
         wave, size = pin_and_count(fresh.withColumn("wave", F.lit(len(waves))))
         waves.append(wave)

@@ -1,10 +1,28 @@
-"""Reading the text logs of earlier runs."""
+"""Run logs as text: reading those of earlier runs, and writing an audit log in their format."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termshift.functions import log_lines
 from termshift.functions.dates import parse_time
+from termshift.operators.ordering import numbered
+
+# The order of a text log's sections.
+_SECTIONS = (
+    "START",
+    "PACKAGE",
+    "UNPAID",
+    "UNPAID_FIX",
+    "ABNORMAL",
+    "ABNORMAL_FIX",
+    "FIX_SKIPPED",
+    "GRANT",
+    "BEFORE",
+    "PARAMETERS",
+    "AFTER",
+    "COUNTERS",
+    "END",
+)
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
@@ -48,3 +66,44 @@ def parse_events(lines: DataFrame) -> DataFrame:
 def finished_runs(logs: DataFrame) -> DataFrame:
     """The ``run_id`` of every run whose log has its closing line."""
     return logs.where(F.col("line") == log_lines.END_LINE).select("run_id").distinct()
+
+
+def log_text(audit_log: DataFrame) -> DataFrame:
+    """One run's audit log as ``line_no`` and ``line``, which :func:`parse_events` reads back."""
+    event, detail = F.col("event"), F.col("detail")
+    before, after = F.col("before_date"), F.col("after_date")
+    renews = F.coalesce(before, after)
+    fields = {
+        "sid": F.col("service_id"),
+        "request": F.col("request_id"),
+        "invoice": F.col("invoice_id"),
+        "balance": F.col("balance"),
+        "server_id": F.col("server_id"),
+        "id": F.when(event == "PACKAGE", F.col("package_id")),
+        "package": F.col("package_name"),
+        "detail": detail,
+    }
+    days = F.get_json_object(detail, "$.days")
+    line = (
+        F.when(event == "START", F.format_string("=== START | %s ===", detail))
+        .when(event == "END", log_lines.END_LINE)
+        .when(event == "PARAMETERS", F.concat(F.lit("days: "), days))
+        .when(
+            event.endswith("_FIX"),
+            log_lines.event_line(event, {"before": before, "after": after}, **fields),
+        )
+        .when(
+            event.isin("BEFORE", "AFTER", "ABNORMAL"),
+            log_lines.event_line(event, {"date_renews": renews}, **fields),
+        )
+        .otherwise(log_lines.event_line(event, {}, **fields))
+    )
+    lines = audit_log.select(
+        F.array_position(F.lit(list(_SECTIONS)), event).alias("section"),
+        "list_position",
+        renews.alias("date_renews"),
+        "service_id",
+        "package_id",
+        line.alias("line"),
+    ).dropna(subset="line")
+    return numbered(lines, lines.columns, "line_no").select("line_no", "line")

@@ -75,7 +75,7 @@ def in_sequence(
         return scan(part.repartition(*by).dropDuplicates([*by, *order]), *by)
 
     hot_groups = rows.groupBy(*by).count().where(F.col("count") > hot_group_rows).select(*by)
-    if hot_groups.isEmpty():
+    if hot_groups.count() == 0:
         return scan_small_groups(rows)
 
     hot_groups = pin(hot_groups)

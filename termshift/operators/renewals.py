@@ -73,6 +73,7 @@ def plan_extension(tables: Tables, campaign: Extension, unpaid: DataFrame) -> Da
         "service_id",
         "client_id",
         "package_id",
+        "has_plan",
         "term",
         "period",
         "unpaid_links",
@@ -134,7 +135,7 @@ def apply_dates(services: DataFrame, plan: DataFrame) -> DataFrame:
     dates = changed_dates(plan).select(
         F.col("service_id").alias("id"), F.struct("after_date").alias("_new")
     )
-    renews = F.when(F.col("_new").isNull(), F.col("date_renews")).otherwise(F.col("_new.after_date"))
+    renews = F.when(F.isnull("_new"), F.col("date_renews")).otherwise(F.col("_new.after_date"))
     return services.join(dates, "id", "left").withColumn("date_renews", renews).drop("_new")
 
 

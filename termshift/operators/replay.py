@@ -12,7 +12,7 @@ What is left is a fold over each service's own requests.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termshift.functions.rules import is_active, not_canceled
+from termshift.functions.rules import is_active, is_part_paid, not_canceled
 from termshift.operators.joins import splittable
 from termshift.operators.renewals import extension_steps
 from termshift.operators.requests import COMPENSATE, EXTEND, compensation_reach
@@ -27,8 +27,8 @@ def cleaned_links(targets: DataFrame, tables: Tables) -> DataFrame:
 
     A link is seen by its service's first clean-up, unless an earlier one voided the invoice.
     """
-    turn = F.struct("requested_at", "request_id")
-    first_cleanups = targets.where("fix_unpaid").groupBy("pricing_id").agg(F.min(turn).alias("turn"))
+    first_turn = F.min(F.struct("requested_at", "request_id")).alias("turn")
+    first_cleanups = targets.where("fix_unpaid").groupBy("pricing_id").agg(first_turn)
     links = pin(unpaid_links(tables, with_offer(active_services(tables), first_cleanups), "turn"))
     voids = links.groupBy("invoice_id").agg(F.min("turn").alias("turn"))
     return links.join(splittable(voids), ["invoice_id", "turn"]).select("*", "turn.*").drop("turn")
@@ -50,7 +50,7 @@ def replay_dates(targets: DataFrame, cleaned: DataFrame, tables: Tables) -> Data
         .agg(F.collect_list(order).alias("compensations"))
     )
     cleanups = cleaned.groupBy("service_id").agg(
-        F.min("request_id").alias("cleaned_by"), F.count_if(F.col("paid") > 0).alias("credits")
+        F.min("request_id").alias("cleaned_by"), F.count_if(is_part_paid()).alias("credits")
     )
 
     services = (

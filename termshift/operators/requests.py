@@ -27,11 +27,12 @@ def _parse(requests: DataFrame) -> DataFrame:
     def answer(name: str) -> Column:
         return trimmed(F.col(name))
 
+    keyword = answer("keyword")
     extends = answer("run_mode") == str(EXTEND)
     return requests.select(
         "request_id",
         "requested_at",
-        F.coalesce(F.nullif(answer("keyword"), F.lit("")), F.lit(defaults.KEYWORD)).alias("keyword"),
+        F.when(keyword == "", defaults.KEYWORD).otherwise(keyword).alias("keyword"),
         whole_number(answer("run_mode"), f"[{EXTEND}{COMPENSATE}]").cast("int").alias("run_mode"),
         whole_number(answer("sid_min")).alias("sid_min"),
         whole_number(answer("sid_max")).alias("sid_max"),
@@ -109,7 +110,7 @@ def extension_reach(targets: DataFrame, tables: Tables) -> DataFrame:
 def compensation_reach(targets: DataFrame, tables: Tables) -> DataFrame:
     """One row per compensate request and active service on its servers."""
     ranges = targets.where(F.col("run_mode") == COMPENSATE)
-    servers = server_fields(tables).select("service_id", "server_number")
+    servers = server_fields(tables).select("service_id", "server_number").distinct()
     covered = active_services(tables).join(servers, "service_id").join(ranges, "pricing_id")
     in_range = F.col("server_number").between(F.col("sid_min"), F.col("sid_max"))
     return covered.where(in_range).select(*_REACH).distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.campaigns import Compensation
-from termshift.functions.dates import add_days
 from termshift.operators import audit
 from termshift.operators.images import require_shifted, take_image
 from termshift.operators.packages import require_packages
@@ -56,8 +55,7 @@ def run_compensation(
 
 def _write_log(run: Run, campaign: Compensation, summary: DataFrame) -> DataFrame:
     def log() -> DataFrame:
-        after = add_days(F.col("date_renews"), campaign.days)
-        listings = audit.compensation_events(run, run.output("hits").withColumn("after_date", after))
+        listings = audit.compensation_events(run, run.output("hits"), campaign.days)
         packages = audit.package_events(run.tables, campaign.keyword)
         return audit.run_log(run, summary, packages, *listings)
 

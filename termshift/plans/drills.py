@@ -23,7 +23,11 @@ def _require_version(warehouse: Warehouse, version: int, after: str) -> None:
 
 
 def extend_campaign_restart(
-    spark: SparkSession, data_dir: str, campaign: Extension = STANDING, *, stop_after: str = "credits"
+    spark: SparkSession,
+    data_dir: str,
+    campaign: Extension = STANDING,
+    *,
+    stop_after: str = "credits",
 ) -> DataFrame:
     """Stop an extension after one of its steps, restart it, then start it once more.
 

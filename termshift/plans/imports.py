@@ -21,23 +21,26 @@ def import_exports(run: Run, export_dir: str, names: Sequence[str]) -> dict[str,
     The other lines are kept in the run's ``quarantine`` with their ``problem``. Returns the
     readable rows of each table, each with the ``line`` it came from.
     """
-    parsed = {name: read_export(run.spark, f"{export_dir}/{name}", SCHEMAS[name]) for name in names}
-    is_readable = F.col("problem").isNull()
-
-    def readable(name: str) -> DataFrame:
-        return parsed[name].where(is_readable).drop("problem")
-
-    def unreadable(name: str) -> DataFrame:
-        lines = parsed[name].where(~is_readable)
-        return lines.select(F.lit(name).alias("table_name"), "line", "problem")
-
-    run.parallel_steps(
-        quarantine=lambda: stack(map(unreadable, names)),
-        **{name: partial(readable, name) for name in names},
+    reads = {
+        f"{name}_lines": partial(read_export, run.spark, f"{export_dir}/{name}", SCHEMAS[name])
+        for name in names
+    }
+    parsed = dict(zip(names, run.parallel_steps(**reads).values()))
+    unreadable = (
+        lines.dropna(subset="problem").select(F.lit(name).alias("table_name"), "line", "problem")
+        for name, lines in parsed.items()
     )
-    imported = {name: StoredTable(run.steps[name].paths, SCHEMAS[name]) for name in names}
+    run.step("quarantine", lambda: stack(unreadable))
+
+    readable = {name: lines.where(F.isnull("problem")) for name, lines in parsed.items()}
+    imported = {}
+    for name in names:
+        # When every line is readable, the parsed lines already are the table.
+        step = name if run.steps["quarantine"].rows else f"{name}_lines"
+        run.step(step, partial(readable[name].drop, "line", "problem"))
+        imported[name] = StoredTable(run.steps[step].paths, SCHEMAS[name])
     run.publish_tables(Tables(run.spark, run.tables.source, run.tables.published | imported))
-    return {name: run.output(name) for name in names}
+    return {name: rows.drop("problem") for name, rows in readable.items()}
 
 
 def import_service_fields(

@@ -1,14 +1,14 @@
-"""Loading the text logs of earlier runs into tables."""
+"""Loading the text logs of earlier runs into tables, and showing new runs as such text."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termshift.errors import TermshiftError
 from termshift.operators.joins import stack
-from termshift.operators.logs import parse_events
-from termshift.sources.warehouse import Run, open_warehouse
+from termshift.operators.logs import log_text, parse_events
+from termshift.sources.warehouse import Run, Warehouse, open_warehouse
 
 _TABLES = ("log_events", "log_quarantine")
-_LINE_KEY = ["run_id", "line_no"]
 
 
 def load_logs(run: Run, logs: DataFrame) -> DataFrame:
@@ -17,10 +17,9 @@ def load_logs(run: Run, logs: DataFrame) -> DataFrame:
     Well-formed lines go to the table ``log_events``, the others with their text to
     ``log_quarantine``.
     """
-    lines = logs.dropDuplicates(_LINE_KEY)
+    lines = logs.distinct()
     for name in _TABLES:
-        if (loaded := run.tables.get(name)) is not None:
-            lines = lines.join(loaded, _LINE_KEY, "left_anti")
+        lines = run.tables.not_yet_in(name, lines, "run_id", "line_no")
     parsed = run.step("parsed", lambda: parse_events(lines))
     run.parallel_steps(
         log_events=lambda: parsed.where("well_formed").drop("line"),
@@ -39,3 +38,11 @@ def parse_run_logs(
     """
     run = open_warehouse(spark, data_dir, out_dir).start("load_logs", run_id)
     return load_logs(run, run.tables["run_logs"]).drop("logged_at", "line")
+
+
+def run_log_text(spark: SparkSession, data_dir: str, *, of_run: str) -> DataFrame:
+    """The audit log of a run in the warehouse ``data_dir``, as numbered lines of text."""
+    audit_log = Warehouse(spark, data_dir).step_output(of_run, "audit_log")
+    if audit_log is None:
+        raise TermshiftError(f"run '{of_run}' has left no audit log in {data_dir}")
+    return log_text(audit_log).orderBy("line_no")

@@ -32,10 +32,7 @@ GRANT_RECORDS = {"grants": "grants", APPLIED: "applied"}
 
 def _waiting_targets(run: Run, requests: DataFrame) -> DataFrame:
     """The targets of those ``ok`` requests that no earlier run has applied."""
-    applied = run.tables.get(APPLIED)
-    if applied is not None:
-        requests = requests.join(applied, "request_id", "left_anti")
-    return request_targets(requests, run.tables)
+    return request_targets(run.tables.not_yet_in(APPLIED, requests, "request_id"), run.tables)
 
 
 def _applied_by(run: Run, targets: DataFrame) -> DataFrame:

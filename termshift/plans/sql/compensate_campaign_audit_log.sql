@@ -1,6 +1,7 @@
 SELECT event,
        row_number() OVER (
-           PARTITION BY event ORDER BY server_number, service_id, server_id, package_name NULLS FIRST
+           PARTITION BY event
+           ORDER BY server_number, service_id, server_id, package_name NULLS FIRST
        ) AS list_position,
        service_id, server_id, package_name, date_renews
 FROM (

@@ -8,7 +8,8 @@ WITH event_lines AS (
                line, '(?s)^  \w+ sid=([0-9]{1,18})( server_id=.*?)?( package=.*)? date_renews='
                    || '(NULL|[-0-9: ]{19})$', ['sid', 'server', 'package', 'stamp']) AS listing,
            regexp_extract(
-               line, '^  \w+ sid=([0-9]{1,18}) before=(.*) after=(.*)$', ['sid', 'old', 'new']) AS fix,
+               line, '^  \w+ sid=([0-9]{1,18}) before=(.*) after=(.*)$',
+               ['sid', 'old', 'new']) AS fix,
            CASE event WHEN 'BEFORE' THEN [listing['stamp'], 'NULL']
                       WHEN 'AFTER' THEN ['NULL', listing['stamp']]
                       ELSE [fix['old'], fix['new']] END AS stamps

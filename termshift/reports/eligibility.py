@@ -21,6 +21,19 @@ from termshift.operators.scope import (
 from termshift.sources.warehouse import open_tables
 
 
+def eligible_services(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    exclude_ids: str = "",
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Every service that an extension would shift, including those that listings leave out."""
+    services = eligible(open_tables(spark, data_dir), keyword, as_of, exclude_ids)
+    return services.select("service_id", "client_id", "package_id", "date_renews", "date_canceled")
+
+
 def eligible_summary(
     spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termshift.campaigns import Extension, check_days
 from termshift.defaults import AS_OF, DAYS, KEYWORD
 from termshift.functions.dates import days_between, moment
-from termshift.functions.rules import cycle_days, holds
+from termshift.functions.rules import cycle_days, gap_days, holds, limit_days
 from termshift.operators.renewals import campaign_unpaid_links, plan_extension
 from termshift.operators.scope import eligible, with_plan
 from termshift.sources.warehouse import open_tables
@@ -43,6 +43,27 @@ def client_impact_notices(
     )
 
 
+def extension_overshoot(
+    spark: SparkSession, data_dir: str, campaign: Extension = Extension()
+) -> DataFrame:
+    """Services that an extension itself would push beyond the abnormal-date limit.
+
+    The next clean-up would take their date for a runaway and reset it, costing the client the
+    whole paid cycle. ``safe_days`` is the most that could be granted without that.
+    """
+    tables = open_tables(spark, data_dir)
+    plan = plan_extension(tables, campaign, campaign_unpaid_links(tables, campaign))
+    safe_days = limit_days() - gap_days("after_fixes")
+    crosses = F.col("has_plan") & (safe_days >= 0) & (gap_days("after_date") > limit_days())
+    return plan.where(crosses).select(
+        "service_id",
+        "client_id",
+        "after_date",
+        safe_days.alias("safe_days"),
+        gap_days("after_date").alias("days_at_risk"),
+    )
+
+
 def extension_cost(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termshift.functions.rules import is_credit
+from termshift.functions.rules import is_credit, is_part_paid
+from termshift.operators.joins import stack
 from termshift.operators.sessions import session_cells
 from termshift.sources.schemas import MONEY_SUM
 from termshift.sources.warehouse import open_tables
@@ -37,3 +38,24 @@ def double_posted_credits(
         "postings",
         (F.col("amount") * (F.col("postings") - 1)).cast(MONEY_SUM).alias("excess"),
     )
+
+
+def unrefunded_voids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money paid on void invoices for which the ledger shows no credit, per client and amount.
+
+    Ledger rows do not name their invoice, so voids and credits of the same client, currency and
+    amount are set off against each other one for one.
+    """
+    tables = open_tables(spark, data_dir)
+    alike = ["client_id", "currency", "amount"]
+    voids = tables["invoices"].where((F.col("status") == "void") & is_part_paid())
+    owed = voids.withColumnRenamed("paid", "amount").select(*alike, F.lit(True).alias("is_void"))
+    given = tables["client_transactions"].where(is_credit()).select(*alike)
+    missing = F.col("voids") - F.col("credits")
+    return (
+        stack([owed, given])
+        .groupBy(*alike)
+        .agg(F.count("is_void").alias("voids"), F.count_if(F.isnull("is_void")).alias("credits"))
+        .where(missing > 0)
+        .withColumn("unrefunded", (F.col("amount") * missing).cast(MONEY_SUM))
+    )

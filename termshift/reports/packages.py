@@ -28,7 +28,11 @@ def package_listing(
 
 
 def exclude_packages(
-    spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD, exclude_ids: str = "3, 8,,x,8,9999"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    exclude_ids: str = "3, 8,,x,8,9999",
 ) -> DataFrame:
     """How many packages a keyword matches, and which remain after the operator's exclusions."""
     packages = match_packages(open_tables(spark, data_dir)["package_names"], keyword)
@@ -52,7 +56,9 @@ def _letters_and_digits(name: Column) -> Column:
     return F.regexp_replace(normalized(name), "[^A-Za-z0-9]", "")
 
 
-def keyword_match_review(spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
+def keyword_match_review(
+    spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD
+) -> DataFrame:
     """The packages that a plain keyword hits as a word, hits by accident or just misses.
 
     Each comes with its active services and clients, so that the operator can choose exclusions.
@@ -74,8 +80,9 @@ def keyword_match_review(spark: SparkSession, data_dir: str, *, keyword: str = K
         .agg(first_met.alias("match_kind"))
         .dropna()
     )
+    their_offers = offers(tables).join(packages, "package_id", "left_semi")
     usage = (
-        with_offer(active_services(tables), offers(tables).join(packages, "package_id", "left_semi"))
+        with_offer(active_services(tables), their_offers)
         .groupBy("package_id")
         .agg(
             F.count("*").alias("active_services"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from termshift.campaigns import Compensation
 from termshift.functions.text import leading_number
+from termshift.operators.packages import with_listing_name
 from termshift.operators.scope import active_services
-from termshift.operators.servers import server_fields, server_hits
+from termshift.operators.servers import in_server_order, server_fields, server_hits
 from termshift.sources.warehouse import open_tables
 
 HIGHEST_SERVER = 999_999_999
@@ -23,6 +24,15 @@ def services_in_server_range(
     return hits.select("service_id", "server_id", "server_number", "date_renews")
 
 
+def server_listing(
+    spark: SparkSession, data_dir: str, campaign: Compensation = Compensation()
+) -> DataFrame:
+    """The listing to confirm a compensation by: its services in server order, under their names."""
+    tables = open_tables(spark, data_dir)
+    named = with_listing_name(server_hits(tables, campaign), tables["package_names"])
+    return in_server_order(named).drop("server_number")
+
+
 def server_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active services that a compensation would skip or catch by accident, and what is wrong."""
     tables = open_tables(spark, data_dir)

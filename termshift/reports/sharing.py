@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from termshift.defaults import KEYWORD
 from termshift.operators.graph import nearest_seeds, tied_groups
-from termshift.operators.joins import splittable
 from termshift.operators.scope import active_services, all_services, with_keyword_flag
 from termshift.operators.unpaid import renewal_links, unpaid_links
 from termshift.sources.scratch import pin
@@ -26,7 +25,7 @@ def shared_invoice_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("group_size"),
         F.count_distinct("client_id").alias("group_clients"),
     )
-    grouped = tied.join(splittable(groups), "label")
+    grouped = tied.join(pin(groups), "label")
     return services.join(grouped, "service_id", "left").select(
         "service_id",
         F.coalesce("group_id", "service_id").alias("group_id"),

@@ -25,7 +25,8 @@ WITH keys AS (
     UNION ALL
     SELECT 'package_names.repeat', count(*) AS n, n - 1 FROM package_names GROUP BY package_id, lang
     UNION ALL
-    SELECT 'service_fields.repeat', count(*) AS n, n - 1 FROM service_fields GROUP BY service_id, key
+    SELECT 'service_fields.repeat', count(*) AS n, n - 1
+    FROM service_fields GROUP BY service_id, key
     UNION ALL
     SELECT 'service_invoices.repeat', count(*) AS n, n - 1
     FROM service_invoices GROUP BY service_id, invoice_id, type

@@ -29,9 +29,9 @@ def _unpaid(spark: SparkSession, data_dir: str, keyword: str) -> DataFrame:
 
 def unpaid_renewals(spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD) -> DataFrame:
     """The open renewal invoices of the keyword's active services, one row per link."""
-    balance = (F.col("total") - F.col("paid")).cast(MONEY)
+    balance = (F.col("total") - F.col("paid")).cast(MONEY).alias("balance")
     return _unpaid(spark, data_dir, keyword).select(
-        "service_id", "invoice_id", "client_id", "currency", "total", "paid", balance.alias("balance")
+        "service_id", "invoice_id", "client_id", "currency", "total", "paid", balance
     )
 
 
@@ -94,11 +94,13 @@ def void_side_effects(spark: SparkSession, data_dir: str, *, keyword: str = KEYW
     )
     services = with_keyword_flag(all_services(tables), tables, keyword)
     not_reset = services.withColumn("reason", reason).dropna(subset="reason")
-    affected = unbilled.join(not_reset, "service_id")
-    return affected.select("invoice_id", "service_id", "client_id", "reason", "date_renews").distinct()
+    pairs = unbilled.join(not_reset, "service_id")
+    return pairs.select("invoice_id", "service_id", "client_id", "reason", "date_renews").distinct()
 
 
-def approx_frequent_debtors(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
+def approx_frequent_debtors(
+    spark: SparkSession, data_dir: str, *, share: float = 0.001
+) -> DataFrame:
     """The clients who hold at least ``share`` of all open invoices and would dominate a clean-up.
 
     One pass with a frequent-items sketch of fixed size; client ids are never shuffled. The sketch

@@ -9,21 +9,34 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings; they only keep hot keys and small stages cheap.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Results do not depend on any of these. The first splits a hot join key even where an aggregate on
+# the same key follows; the others keep stream state, which never expires, on disk.
+TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's settings; the rest comes from ``spark-submit`` as usual."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("termshift").config(map=merged).getOrCreate()
+    """A session for unattended jobs. Further settings come from ``spark-submit`` as usual."""
+    quiet = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    builder = SparkSession.builder.appName("termshift")
+    return builder.config(map={**quiet, **(settings or {})}).getOrCreate()
+
+
+def tune(spark: SparkSession) -> None:
+    """Fill in those ``TUNING`` settings that the session leaves open."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

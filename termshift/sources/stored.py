@@ -24,6 +24,10 @@ class StoredTable:
         """The table's rows."""
         return spark.read.schema(self.schema).parquet(*self.paths)
 
+    def extended(self, more: "StoredTable") -> "StoredTable":
+        """This table with the rows of another appended. No file is touched."""
+        return StoredTable(self.paths + more.paths, self.schema)
+
     def to_json(self) -> dict:
         """The description as it is kept in control files."""
         return {"paths": list(self.paths), "schema": self.schema.json(), "rows": self.rows}
@@ -35,10 +39,11 @@ class StoredTable:
         return cls(tuple(content["paths"]), schema, content["rows"])
 
 
-def write(frame: DataFrame, path: str) -> StoredTable:
+def write(frame: DataFrame, path: str, **options: object) -> StoredTable:
     """Write a frame to a new folder, counting its rows in the same pass."""
     counter = Observation()
-    frame.observe(counter, F.count("*").alias("rows")).write.mode("errorifexists").parquet(path)
+    counted = frame.observe(counter, F.count("*").alias("rows"))
+    counted.write.options(**options).mode("errorifexists").parquet(path)
     return StoredTable((path,), frame.schema, counter.get["rows"])
 
 
@@ -48,7 +53,9 @@ def find(spark: SparkSession, folder: str) -> StoredTable | None:
     return StoredTable.from_json(content) if content else None
 
 
-def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> StoredTable:
+def write_once(
+    spark: SparkSession, folder: str, build: Callable[[], DataFrame], **options: object
+) -> StoredTable:
     """Compute and write a table, unless an earlier attempt has completed it.
 
     Each attempt writes to a folder of its own and then leaves a marker that points to it. What a
@@ -56,5 +63,5 @@ def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame])
     """
     if done := find(spark, folder):
         return done
-    written = write(build(), f"{folder}/data-{uuid.uuid4().hex[:12]}")
+    written = write(build(), f"{folder}/data-{uuid.uuid4().hex[:12]}", **options)
     return StoredTable.from_json(files.claim_json(spark, f"{folder}/table.json", written.to_json()))

@@ -5,8 +5,6 @@ and times have whole seconds. Spark's CSV source cannot undo the backslash escap
 read as text and taken apart with expressions.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
@@ -22,9 +20,9 @@ ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
 
 
 def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
-    return reduce(
-        lambda done, pair: F.replace(done, F.lit(pair[0]), F.lit(pair[1])), replacements.items(), text
-    )
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _unescape(field: Column) -> Column:

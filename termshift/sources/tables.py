@@ -41,6 +41,10 @@ class Tables:
         """A table that exists only once some job has published it, or None until then."""
         return self[name] if name in self.published else None
 
+    def not_yet_in(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows whose key is absent from such a table, which makes appending them repeatable."""
+        return rows.join(self[name], list(key), "left_anti") if name in self.published else rows
+
     def locate(self, name: str) -> StoredTable:
         """Where a table's files are, and the schema to read them with."""
         if name in self.published:

@@ -10,19 +10,20 @@ its run's folder and then makes them current by creating one small manifest::
 Readers follow the highest manifest, so they see all of a run or none of it.
 """
 
+import json
 import logging
 import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termshift.errors import InvalidCampaign, RunConflict, RunStopped
-from termshift.session import in_parallel
+from termshift.session import in_parallel, tune
 from termshift.sources import files, scratch, stored
 from termshift.sources.schemas import SCHEMAS
 from termshift.sources.stored import StoredTable
@@ -54,6 +55,7 @@ class Warehouse:
     """The numbered versions of the billing tables in one folder. Version 0 is the input."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        tune(spark)
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
 
@@ -92,10 +94,6 @@ class Warehouse:
             raise InvalidCampaign(f"run id {run_id!r} may hold only letters, digits, '_', '.', '-'")
         return f"{self.folder}/runs/{run_id}"
 
-    def run_ids(self) -> list[str]:
-        """Every run that was started here, finished or not."""
-        return files.children(self.spark, f"{self.folder}/runs")
-
     def base_version(self, run_id: str) -> int:
         """The version that a run started from."""
         return files.read_json(self.spark, f"{self.run_folder(run_id)}/run.json")["base_version"]
@@ -105,6 +103,13 @@ class Warehouse:
         table = stored.find(self.spark, f"{self.run_folder(run_id)}/{step}")
         return table.read(self.spark) if table else None
 
+    def audit_log(self) -> DataFrame | None:
+        """The audit logs of all runs as one table; None until a run has written one."""
+        run_ids = files.children(self.spark, f"{self.folder}/runs")
+        found = (stored.find(self.spark, f"{self.run_folder(run)}/audit_log") for run in run_ids)
+        logs = [table for table in found if table]
+        return reduce(StoredTable.extended, logs).read(self.spark) if logs else None
+
     def start(
         self,
         job: str,
@@ -119,7 +124,7 @@ class Warehouse:
         """
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         run_id = run_id or f"{now:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
-        order = {"job": job, "parameters": {k: str(v) for k, v in (parameters or {}).items()}}
+        order = {"job": job, "parameters": json.loads(json.dumps(parameters or {}, default=str))}
         record = files.claim_json(
             self.spark,
             f"{self.run_folder(run_id)}/run.json",
@@ -143,7 +148,7 @@ class Run:
         self.id = run_id
         self.folder = warehouse.run_folder(run_id)
         self.job: str = record["job"]
-        self.parameters: dict[str, str] = record["parameters"]
+        self.parameters: dict[str, Any] = record["parameters"]
         self.started_at = datetime.fromisoformat(record["started_at"])
         self.base_version: int = record["base_version"]
         self.tables = self.result = warehouse.tables(self.base_version)
@@ -177,10 +182,8 @@ class Run:
         published = self.tables.published | {name: self.steps[name] for name in replace}
         for name, step in (append or {}).items():
             added = self.steps[step]
-            if name in published or name in SCHEMAS:
-                old = self.tables.locate(name)
-                added = StoredTable(old.paths + added.paths, old.schema)
-            published[name] = added
+            is_new = name not in published and name not in SCHEMAS
+            published[name] = added if is_new else self.tables.locate(name).extended(added)
         return self.publish_tables(Tables(self.spark, self.tables.source, published))
 
     def publish_tables(self, tables: Tables) -> Tables:

@@ -15,8 +15,12 @@ def spec_names() -> list[str]:
     return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql") if path != _SHARED_TERMS)
 
 
+def with_shared_terms(query: str) -> str:
+    """Make a query that uses the shared terms, such as ``eligible``, self-contained."""
+    return f"{_SHARED_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def spec_sql(name: str) -> str:
-    """A self-contained query over the input tables, for the default parameters of ``name``."""
+    """A query over the input tables that gives what ``name`` does with its default parameters."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    terms, query = (file.read_text(encoding="utf-8") for file in (_SHARED_TERMS, path))
-    return f"{terms}SELECT * FROM (\n{query})"
+    return with_shared_terms(path.read_text(encoding="utf-8"))

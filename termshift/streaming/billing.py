@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from termshift.functions.dates import hour_start
 from termshift.functions.rules import is_credit, is_part_paid
+from termshift.operators.joins import stack
 from termshift.operators.scope import active_services
 from termshift.operators.unpaid import open_invoices, renewal_links
 from termshift.sources.schemas import MONEY_SUM
-from termshift.sources.warehouse import open_warehouse
+from termshift.sources.warehouse import Run, open_warehouse
 from termshift.streaming.feeds import open_feed
-from termshift.streaming.tables import StreamTable, keep_aggregate, keep_recomputed
+from termshift.streaming.runner import BATCH_COLUMN, follow
+from termshift.streaming.tables import StreamTable, keep_aggregate, recompute, stamped, upsert
 
 CREDIT_TOTALS = StreamTable(
     "credit_totals",
@@ -25,9 +27,12 @@ UNPAID_WATCH = StreamTable(
     key=("service_id",),
 )
 
-# The links of one invoice are spread over this many keys of the join's state. It is part of that
-# state's layout, so it must stay the same for as long as a stream's checkpoint is in use.
-_SALTS = 16
+# Renewal links, and open invoices, which are the rows without a service.
+ARRIVALS = StreamTable(
+    "unpaid_arrivals",
+    "service_id bigint, invoice_id bigint, is_part_paid boolean, date_due timestamp_ntz",
+)
+OPEN_LINKS = StreamTable("open_links", ARRIVALS.columns)
 
 
 def stream_credit_totals(
@@ -48,33 +53,44 @@ def stream_credit_totals(
     return keep_aggregate(warehouse, CREDIT_TOTALS, totals)
 
 
+def _open_links(links_from: DataFrame, invoices_from: DataFrame) -> DataFrame:
+    """Match the links among some arrivals with the invoices among others."""
+    links = links_from.dropna(subset="service_id").select("service_id", "invoice_id")
+    invoices = invoices_from.where(F.isnull("service_id")).drop("service_id", BATCH_COLUMN)
+    return links.join(invoices, "invoice_id")
+
+
+def _refresh_watch(run: Run) -> None:
+    new, old = run.output("batch"), ARRIVALS.pieces(run.tables)
+    completed = _open_links(new, old.unionByName(new)).unionByName(_open_links(old, new))
+    run.step("completed", lambda: stamped(run, completed.distinct()))
+
+    def watch_list(links: DataFrame) -> DataFrame:
+        debts = links.groupBy("service_id").agg(
+            F.count("*").alias("open_invoices"),
+            F.count_if("is_part_paid").alias("part_paid"),
+            F.min("date_due").alias("oldest_due"),
+        )
+        services = active_services(run.tables).select("service_id", "client_id")
+        return services.join(debts, "service_id")
+
+    changed = recompute(run, UNPAID_WATCH, OPEN_LINKS, "completed", watch_list)
+    upsert(run, {ARRIVALS: "batch"} | changed)
+
+
 def stream_unpaid_watch(
     spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a list of active services with open renewal invoices.
 
-    Invoices and their links are two streams, and either may come first. Adaptive execution does
-    not split a stream-stream join, so an invoice with very many links is salted by hand.
+    Invoices and their links are two streams, and either may come first by any length of time. A
+    stream-stream join would hold every link in state for good and could not split a hot invoice,
+    so arrivals are kept as Parquet and each batch is joined with those before it.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
+    links = renewal_links(open_feed(warehouse, "service_invoices", feed_dir))
     invoices = open_invoices(open_feed(warehouse, "invoices", feed_dir)).select(
-        "invoice_id",
-        is_part_paid().alias("is_part_paid"),
-        "date_due",
-        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"),
-    )
-    links = renewal_links(open_feed(warehouse, "service_invoices", feed_dir)).withColumn(
-        "salt", F.pmod(F.hash("service_id", F.spark_partition_id()), F.lit(_SALTS))
+        "invoice_id", is_part_paid().alias("is_part_paid"), "date_due"
     )
-    services = active_services(warehouse.tables()).select("service_id", "client_id")
-
-    def watch_list(pairs: DataFrame) -> DataFrame:
-        debts = pairs.groupBy("service_id").agg(
-            F.count("*").alias("open_invoices"),
-            F.count_if("is_part_paid").alias("part_paid"),
-            F.min("date_due").alias("oldest_due"),
-        )
-        return services.join(debts, "service_id")
-
-    pairs = links.join(invoices, ["invoice_id", "salt"]).drop("salt")
-    return keep_recomputed(warehouse, UNPAID_WATCH, pairs, watch_list)
+    follow(warehouse, UNPAID_WATCH.name, stack([links, invoices]), "append", _refresh_watch)
+    return UNPAID_WATCH.read(warehouse.tables())

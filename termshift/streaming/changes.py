@@ -21,7 +21,7 @@ from termshift.sources.tables import Tables
 from termshift.sources.warehouse import Run, open_warehouse
 from termshift.streaming.feeds import open_feed
 from termshift.streaming.runner import drain, follow, stream_folder
-from termshift.streaming.tables import StreamTable, keep_aggregate, keep_recomputed, upsert
+from termshift.streaming.tables import StreamTable, keep_aggregate, recompute, upsert
 
 SERVICE_MIRROR = StreamTable(
     "service_mirror",
@@ -36,6 +36,10 @@ CHANGED_SERVICES = StreamTable(
     "date_renews timestamp_ntz, date_canceled timestamp_ntz",
     key=("service_id",),
 )
+CHANGE_TIMES = StreamTable(
+    "change_times",
+    "service_id bigint, change_id bigint, changed_at timestamp_ntz, date_renews timestamp_ntz",
+)
 CHANGE_BURSTS = StreamTable(
     "change_bursts",
     "service_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, changes bigint, "
@@ -140,4 +144,9 @@ def stream_change_bursts(
     warehouse = open_warehouse(spark, data_dir, out_dir)
     changes = open_feed(warehouse, "service_changes", feed_dir)
     facts = changes.select("service_id", "change_id", "changed_at", "date_renews")
-    return keep_recomputed(warehouse, CHANGE_BURSTS, facts, change_bursts)
+
+    def refresh(run: Run) -> None:
+        upsert(run, recompute(run, CHANGE_BURSTS, CHANGE_TIMES, "batch", change_bursts))
+
+    follow(warehouse, CHANGE_BURSTS.name, facts, "append", refresh)
+    return CHANGE_BURSTS.read(warehouse.tables())

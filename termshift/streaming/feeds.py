@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from termshift.sources import files
 from termshift.sources.schemas import SCHEMAS
+from termshift.sources.stored import StoredTable, write_once
 from termshift.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -13,7 +14,7 @@ REPLAY_BATCHES = 3
 # A micro-batch reads at most this much per core, which also bounds what any one key can send to
 # a task of a stateful operator.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
-_REPLAY_FILE_BYTES = 4 * 2**20
+_REPLAY_FILE_ROWS = 50_000
 
 
 def open_feed(warehouse: Warehouse, table: str, feed_dir: str | None) -> DataFrame:
@@ -24,15 +25,18 @@ def open_feed(warehouse: Warehouse, table: str, feed_dir: str | None) -> DataFra
     if feed_dir:
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{feed_dir}/{table}")
 
-    stored = warehouse.tables(0).locate(table)
-    rows = stored.read(spark)
-    size = files.input_bytes(rows) or 1
-    if len(stored.paths) > 1 or len(rows.inputFiles()) < REPLAY_BATCHES:
-        # A file is the least that a micro-batch can take, so too few are first cut into more.
-        pieces = REPLAY_BATCHES * math.ceil(size / REPLAY_BATCHES / _REPLAY_FILE_BYTES)
-        run = warehouse.start("replay", f"replay-{table}")
-        rows = run.step("feed", lambda: stored.read(spark).repartition(pieces))
-        stored = run.steps["feed"]
-    batches = max(REPLAY_BATCHES, math.ceil(size / batch_bytes))
+    source = warehouse.tables(0).locate(table)
+    if len(source.paths) > 1 or len(source.read(spark).inputFiles()) < REPLAY_BATCHES:
+        source = _cut_into_files(source.read(spark), f"{warehouse.folder}/replays/{table}")
+    rows = source.read(spark)
+    batches = max(REPLAY_BATCHES, math.ceil((files.input_bytes(rows) or 0) / batch_bytes))
     files_per_batch = max(len(rows.inputFiles()) // batches, 1)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(stored.paths[0])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.paths[0])
+
+
+def _cut_into_files(rows: DataFrame, folder: str) -> StoredTable:
+    """A copy in enough files to replay: a file is the least that a micro-batch can take."""
+    per_batch = max(math.ceil(rows.count() / REPLAY_BATCHES), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_file = math.ceil(per_batch / min(math.ceil(per_batch / _REPLAY_FILE_ROWS), cores))
+    return write_once(rows.sparkSession, folder, lambda: rows, maxRecordsPerFile=per_file)

@@ -32,11 +32,11 @@ def stream_log_reconcile(
         .where(log_lines.starts_listing(line, "BEFORE") | log_lines.starts_listing(line, "AFTER"))
         .withColumn("stamp", log_lines.listing_stamp(line))
         .where(log_lines.is_readable(F.col("stamp")))
+        .withColumn("entry", F.struct("line_no", parse_time(F.col("stamp")).alias("date")))
     )
 
     def first_line(listing: str) -> Column:
-        entry = F.struct("line_no", parse_time(F.col("stamp")).alias("date"))
-        return F.min(F.when(log_lines.starts_listing(line, listing), entry))
+        return F.min(F.when(log_lines.starts_listing(line, listing), F.col("entry")))
 
     pairing = (
         F.when(F.col("after").isNull(), "before_only")

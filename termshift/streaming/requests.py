@@ -11,19 +11,25 @@ from termshift.streaming.feeds import open_feed
 from termshift.streaming.runner import BATCH_COLUMN, follow
 
 _GRANT_COLUMNS = "request_id bigint, service_id bigint, shift_days int"
+_QUARANTINE = "request_quarantine"
 
 
 def _serve(run: Run) -> None:
     requests = run.output("batch").drop(BATCH_COLUMN)
-    refused = refused_requests(requests, judge_requests(requests, run.tables["package_names"]))
+
+    def newly_refused() -> DataFrame:
+        verdicts = judge_requests(requests, run.tables["package_names"])
+        refused = refused_requests(requests, verdicts).distinct()
+        return run.tables.not_yet_in(_QUARANTINE, refused, "request_id")
+
     in_parallel(
         run.spark,
         {
             "granted": lambda: grant_compensations(run, requests),
-            "refused": lambda: run.step("quarantine", lambda: refused),
+            "refused": lambda: run.step("quarantine", newly_refused),
         },
     )
-    run.publish(replace=["services"], append=GRANT_RECORDS | {"request_quarantine": "quarantine"})
+    run.publish(replace=["services"], append=GRANT_RECORDS | {_QUARANTINE: "quarantine"})
 
 
 def stream_compensation_requests(
@@ -39,6 +45,8 @@ def stream_compensation_requests(
     follow(warehouse, "compensation_requests", requests, "append", _serve)
 
     tables = warehouse.tables()
-    grants = tables.get("grants") or spark.createDataFrame([], _GRANT_COLUMNS)
+    grants = tables.get("grants")
+    if grants is None:
+        grants = spark.createDataFrame([], _GRANT_COLUMNS)
     dated = grants.join(renewal_dates(tables["services"], "final_date"), "service_id")
     return dated.select("request_id", "service_id", "shift_days", "final_date")

@@ -14,29 +14,23 @@ from termshift.sources.warehouse import Run, Warehouse
 
 BATCH_COLUMN = "_batch"
 
-# State is never expired, so it is kept on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open. A stream copies them as it starts."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = _STATE_SETTINGS | partitions
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with a state partition per core, unless the session names a number.
+
+    Adaptive execution cannot resize state, and Spark's 200 suits neither a laptop nor a cluster.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        spark.conf.unset(_PARTITIONS)
 
 
 def stream_folder(warehouse: Warehouse, name: str) -> str:
@@ -47,7 +41,7 @@ def stream_folder(warehouse: Warehouse, name: str) -> str:
 def drain(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
     """Run a stream from where it last stopped until it has caught up."""
     checkpoint = f"{stream_folder(warehouse, name)}/checkpoint"
-    with _state_defaults(warehouse.spark):
+    with _state_partitions(warehouse.spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -68,28 +68,29 @@ def keep_aggregate(warehouse: Warehouse, table: StreamTable, aggregate: DataFram
     return table.read(warehouse.tables())
 
 
-def keep_recomputed(
-    warehouse: Warehouse,
+def recompute(
+    run: Run,
     table: StreamTable,
-    facts: DataFrame,
+    facts: StreamTable,
+    new_facts: str,
     compute: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Keep a result that no streaming aggregate can express.
+) -> dict[StreamTable, str]:
+    """Prepare the :func:`upsert` of a result that no streaming aggregate can express.
 
-    The facts are stored, and each batch runs ``compute`` on the distinct facts of just the keys
-    that it touches. More facts must never leave a key that had rows without any.
+    ``compute`` sees all distinct facts, but only of the keys that the step ``new_facts`` touches.
+    More facts must never leave a key that had rows without any.
     """
-    history = StreamTable(f"{table.name}_facts", facts.schema.toDDL())
 
-    def refresh(run: Run) -> None:
-        def rows() -> DataFrame:
-            known = history.with_step(run, "batch").drop(BATCH_COLUMN)
-            touched = run.output("batch").select(*table.key).distinct()
-            relevant = known.join(splittable(touched), list(table.key), "left_semi").distinct()
-            return compute(relevant).withColumn(BATCH_COLUMN, F.lit(run.base_version).cast("bigint"))
+    def rows() -> DataFrame:
+        known = facts.with_step(run, new_facts).drop(BATCH_COLUMN)
+        touched = run.output(new_facts).select(*table.key).distinct()
+        relevant = known.join(splittable(touched), list(table.key), "left_semi").distinct()
+        return stamped(run, compute(relevant))
 
-        run.step("rows", rows)
-        upsert(run, {history: "batch", table: "rows"})
+    run.step("rows", rows)
+    return {facts: new_facts, table: "rows"}
 
-    follow(warehouse, table.name, facts, "append", refresh)
-    return table.read(warehouse.tables())
+
+def stamped(run: Run, rows: DataFrame) -> DataFrame:
+    """Rows derived from a batch, marked as later than those of every batch before it."""
+    return rows.withColumn(BATCH_COLUMN, F.lit(run.base_version).cast("bigint"))

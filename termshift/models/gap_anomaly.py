@@ -1,6 +1,6 @@
 """Which renewal dates have run away, judged without trusting the plan."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.functions.rules import holds, limit_days
@@ -8,18 +8,34 @@ from termshift.operators.scope import offers, renewal_gaps, with_offer, with_pla
 from termshift.sources.scratch import pin
 from termshift.sources.warehouse import open_tables
 
+# An offer with this many services shows a billing cycle that really exists.
+_ESTABLISHED_SERVICES = 10
 
-def _norm() -> Column:
-    """The usual gap. Dates only ever run ahead, so the lower quartile outlasts more outliers than
-    the median does; gaps that a reset closed say nothing about the cycle."""
-    return F.percentile_approx(F.when(F.col("gap_days") > 0, F.col("gap_days")), 0.25)
+
+def _usual_gaps(gaps: DataFrame) -> DataFrame:
+    """The ``usual_gap`` of each ``pricing_id``.
+
+    It is the lower quartile, which outlasts more runaways than the median because dates only run
+    ahead. Gaps that a reset closed say nothing about the cycle and are left out. A rare offer's
+    quartile may itself be a runaway, so it is lowered to the nearest cycle that established offers
+    show. There are few of those: they are distinct numbers of days.
+    """
+    quartiles = pin(
+        gaps.where(F.col("gap_days") > 0)
+        .groupBy("pricing_id")
+        .agg(F.percentile_approx("gap_days", 0.25).alias("quartile"), F.count("*").alias("size"))
+    )
+    established = quartiles.where(F.col("size") >= _ESTABLISHED_SERVICES)
+    cycles = F.lit(established.agg(F.collect_set("quartile")).first()[0]).cast("array<int>")
+    nearest = F.array_max(F.filter(cycles, lambda cycle: cycle <= F.col("quartile")))
+    return quartiles.select("pricing_id", F.coalesce(nearest, "quartile").alias("usual_gap"))
 
 
 def score_gaps(gaps: DataFrame) -> DataFrame:
-    """Add ``score``: the days by which ``gap_days`` exceeds the norm of the same ``pricing_id``."""
-    norms = pin(gaps.groupBy("pricing_id").agg(_norm().alias("usual_gap")))
+    """Add ``score``: the days by which ``gap_days`` exceeds what is usual for the offer."""
     excess = F.col("gap_days") - F.coalesce("usual_gap", F.lit(0))
-    return with_offer(gaps, norms).withColumn("score", excess.cast("double")).drop("usual_gap")
+    compared = with_offer(gaps, _usual_gaps(gaps), "left")
+    return compared.withColumn("score", excess.cast("double")).drop("usual_gap")
 
 
 def renewal_gap_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

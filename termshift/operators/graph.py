@@ -165,13 +165,15 @@ def _search_in_memory(links: pd.DataFrame) -> pd.DataFrame:
 
 def _search_by_waves(links: DataFrame) -> list[DataFrame]:
     """The waves after the first. A wave borders only on itself and the waves next to it."""
+    if links.isEmpty():
+        return []
     waves = [_first_wave(links)]
-    size = links.limit(1).count()
     origin = F.min("origin_id").alias("origin_id")
-    while size:
+    while True:
         invoices = links.join(splittable(waves[-1]), "service_id").groupBy("invoice_id").agg(origin)
         bordering = links.join(pin(invoices), "invoice_id").groupBy("service_id").agg(origin)
         fresh = bordering.join(stack(waves[-2:]), "service_id", "left_anti")
         wave, size = pin_and_count(fresh.withColumn("wave", F.lit(len(waves))))
+        if size == 0:
+            return waves[1:]
         waves.append(wave)
-    return waves[1:]

@@ -76,7 +76,7 @@ def approx_clients_per_server_range(
     number = F.col("server_number")
     placements = (
         server_fields(tables)
-        .where(number.between(0, HIGHEST_SERVER) & (number % 1 == 0))
+        .where(number.between(0, HIGHEST_SERVER) & (number == F.rint(number)))
         .select("service_id", number.cast("bigint").alias("server_number"))
         .distinct()
     )

@@ -9,17 +9,6 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on any of these. The first splits a hot join key even where an aggregate on
-# the same key follows; the others keep stream state, which never expires, on disk.
-TUNING = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for unattended jobs. Further settings come from ``spark-submit`` as usual."""
@@ -32,11 +21,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**quiet, **(settings or {})}).getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Fill in those ``TUNING`` settings that the session leaves open."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session leaves open, and return their keys."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    return left_open
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termshift.errors import SchemaError
-from termshift.session import in_parallel
+from termshift.session import fill_in, in_parallel
 from termshift.sources import files
 from termshift.sources.schemas import SCHEMAS, checked_schema
 from termshift.sources.stored import StoredTable
 
+# Billing tables have hot keys. Without this setting, Spark declines to split one in a join
+# wherever an aggregate on the same key follows.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 @lru_cache(maxsize=256)
 def _footer_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
@@ -30,6 +34,7 @@ class Tables:
     def __init__(
         self, spark: SparkSession, source: str, published: Mapping[str, StoredTable] | None = None
     ):
+        fill_in(spark, _SPLIT_HOT_KEYS)
         self.spark = spark
         self.source = source
         self.published = dict(published or {})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termshift.operators.joins import no_rows
 from termshift.operators.renewals import renewal_dates
 from termshift.operators.requests import judge_requests, refused_requests
 from termshift.plans.queue import GRANT_RECORDS, grant_compensations
@@ -47,6 +48,6 @@ def stream_compensation_requests(
     tables = warehouse.tables()
     grants = tables.get("grants")
     if grants is None:
-        grants = spark.createDataFrame([], _GRANT_COLUMNS)
+        grants = no_rows(spark, _GRANT_COLUMNS)
     dated = grants.join(renewal_dates(tables["services"], "final_date"), "service_id")
     return dated.select("request_id", "service_id", "shift_days", "final_date")

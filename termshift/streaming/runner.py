@@ -1,6 +1,7 @@
 """Running a stream so that every micro-batch takes effect exactly once."""
 
 import itertools
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 
@@ -9,39 +10,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from termshift.errors import RunConflict
+from termshift.session import fill_in
 from termshift.sources import stored
 from termshift.sources.warehouse import Run, Warehouse
 
 BATCH_COLUMN = "_batch"
 
+# State never expires, so it is kept on disk rather than on the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
+
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a stream keeps its progress and state."""
+    return f"{warehouse.folder}/streams/{name}"
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with a state partition per core, unless the session names a number.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for as long as it takes to start a stream, which then keeps its own copy.
 
-    Adaptive execution cannot resize state, and Spark's 200 suits neither a laptop nor a cluster.
+    Adaptive execution cannot resize state, and each partition costs a commit per batch, so there
+    is one per core. Where executors come and go, the session's shuffle partitions decide.
     """
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get(_PARTITIONS)
+    filled_in = fill_in(spark, _STATE_STORE)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
-
-
-def stream_folder(warehouse: Warehouse, name: str) -> str:
-    """Where a stream keeps its progress and state."""
-    return f"{warehouse.folder}/streams/{name}"
+        spark.conf.set(_PARTITIONS, partitions)
+        for key in filled_in:
+            spark.conf.unset(key)
 
 
 def drain(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
     """Run a stream from where it last stopped until it has caught up."""
     checkpoint = f"{stream_folder(warehouse, name)}/checkpoint"
-    with _state_partitions(warehouse.spark):
+    with _STARTING, _state_settings(warehouse.spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termshift.operators.joins import splittable
+from termshift.operators.joins import no_rows, splittable
 from termshift.sources.tables import Tables
 from termshift.sources.warehouse import Run, Warehouse
 from termshift.streaming.runner import BATCH_COLUMN, follow
@@ -30,7 +30,7 @@ class StreamTable:
         """Every stored row, replaced ones included."""
         if self.name in tables.published:
             return tables[self.name]
-        return tables.spark.createDataFrame([], f"{self.columns}, {BATCH_COLUMN} bigint").limit(0)
+        return no_rows(tables.spark, f"{self.columns}, {BATCH_COLUMN} bigint")
 
     def fold(self, pieces: DataFrame) -> DataFrame:
         """The rows among the pieces that are current."""

@@ -13,6 +13,10 @@ class SchemaError(TermshiftError):
     """A table is missing, lacks a column or stores one with the wrong type."""
 
 
+class NotFound(TermshiftError):
+    """A warehouse has no such version, or a run no such step."""
+
+
 class BackupError(TermshiftError):
     """A backup would be overwritten, or cannot be trusted for a restore."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termshift.operators.joins import splittable, stack
-from termshift.sources.scratch import pin, pin_and_count
+from termshift.sources.scratch import pin
 
 # The most links of one group that a single task searches in memory.
 TASK_LINKS = 200_000
@@ -43,8 +43,8 @@ def tied_groups(links: DataFrame) -> DataFrame:
     edges = links.join(splittable(hubs), "invoice_id").select("a", F.col("service_id").alias("b"))
     merges = []
     while True:
-        edges, remaining = pin_and_count(edges.where(F.col("a") != F.col("b")).distinct())
-        if remaining == 0:
+        edges = pin(edges.where(F.col("a") != F.col("b")).distinct())
+        if edges.isEmpty():
             break
         edges = pin(_stars(edges, seed=len(merges)))
         merges.append(pin(_lowest_neighbours(edges, seed=len(merges))))
@@ -123,11 +123,11 @@ def nearest_seeds(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
         .agg(F.count("*").alias("group_links"), F.bool_or("is_seed").alias("has_seed"))
         .where("has_seed")
     )
-    reachable, total = pin_and_count(labelled.join(seeded_groups, "label"))
+    reachable = pin(labelled.join(seeded_groups, "label"))
     is_small = F.col("group_links") <= task_links
 
     cores = links.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(total / task_links), cores)
+    buckets = max(math.ceil(reachable.count() / task_links), cores)
     in_small_groups = (
         reachable.where(is_small)
         .select(*links.columns, F.pmod(F.xxhash64("label"), F.lit(buckets)).alias("bucket"))
@@ -173,7 +173,7 @@ def _search_by_waves(links: DataFrame) -> list[DataFrame]:
         invoices = links.join(splittable(waves[-1]), "service_id").groupBy("invoice_id").agg(origin)
         bordering = links.join(pin(invoices), "invoice_id").groupBy("service_id").agg(origin)
         fresh = bordering.join(stack(waves[-2:]), "service_id", "left_anti")
-        wave, size = pin_and_count(fresh.withColumn("wave", F.lit(len(waves))))
-        if size == 0:
+        wave = pin(fresh.withColumn("wave", F.lit(len(waves))))
+        if wave.isEmpty():
             return waves[1:]
         waves.append(wave)

@@ -24,8 +24,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     catalog. Catalyst would guess the size of such a join as a product, and shuffle the large side
     before finding out otherwise. Beyond the threshold the frame is left to a shuffled join.
     """
-    size = files.input_bytes(lookup)
-    fits = size is not None and size <= _broadcast_limit(lookup.sparkSession)
+    fits = 0 < files.input_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
     return F.broadcast(lookup) if fits else lookup
 
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termshift.errors import BackupError
 from termshift.operators.comparison import compare_restore, profile_columns
 from termshift.operators.joins import stack
-from termshift.sources.backups import read_backup, restore_backup, take_backup
+from termshift.sources.backups import read_backup, take_backup
 from termshift.sources.schemas import BILLING_TABLES, CHANGING_TABLES
 from termshift.sources.warehouse import Warehouse, open_warehouse
 
@@ -28,14 +27,14 @@ def restore_tables(
 ) -> DataFrame:
     """Take the warehouse in ``data_dir`` back to what the run ``backup_of`` backed up.
 
+    The next version points at the backup's files, so all tables change together and no data moves.
     Returns, per table that campaigns change, what the restore undid, and how many restored rows
     differ from the version that was backed up (none, if the backup is sound).
     """
     warehouse = Warehouse(spark, data_dir)
-    if not warehouse.has_version(0):
-        raise BackupError(f"{data_dir} is not a warehouse, so it holds no backups")
+    backup = read_backup(warehouse, backup_of)
     run = warehouse.start("restore", run_id, {"backup_of": backup_of})
-    restored = restore_backup(run, backup_of)
+    restored = run.publish_tables(backup)
     original = warehouse.tables(warehouse.base_version(backup_of))
     return stack(
         compare_restore(name, run.tables[name], restored[name], original[name])

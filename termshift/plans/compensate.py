@@ -36,20 +36,17 @@ def run_compensation(
 
     hits = run.step("hits", lambda: server_hits(tables, campaign))
     plan = plan_compensation(hits, campaign.days)
-    steps = {"summary": lambda: summarize_compensation(tables, campaign, plan)}
-    if run.steps["hits"].rows:
+    summary = run.step("summary", lambda: summarize_compensation(tables, campaign, plan))
+    if summary.first()["updated"]:
         written = run.parallel_steps(
             before_images=lambda: take_image(
                 plan, run.id, run.started_at, "compensate", "before_date", campaign.days
             ),
             services=lambda: apply_dates(tables["services"], plan),
-            **steps,
         )
         require_shifted(written["before_images"], written["services"])
         run.publish(replace=["services"])
-    else:
-        run.parallel_steps(**steps)
-    _write_log(run, campaign, run.output("summary"))
+    _write_log(run, campaign, summary)
     return run
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termshift.operators.joins import stack
 from termshift.operators.renewals import renewal_dates
-from termshift.sources.schemas import SCHEMAS
+from termshift.sources.schemas import BILLING_TABLES, SCHEMAS
 from termshift.sources.stored import StoredTable
 from termshift.sources.tab_separated import read_export
 from termshift.sources.tables import Tables
@@ -30,19 +30,37 @@ def import_exports(run: Run, export_dir: str, names: Sequence[str]) -> dict[str,
         lines.dropna(subset="problem").select(F.lit(name).alias("table_name"), "line", "problem")
         for name, lines in parsed.items()
     )
-    run.step("quarantine", lambda: stack(unreadable))
+    all_readable = run.step("quarantine", lambda: stack(unreadable)).isEmpty()
 
     readable = {name: lines.where(F.isnull("problem")) for name, lines in parsed.items()}
     imported = {}
     for name in names:
         # When every line is readable, the parsed lines already are the table.
-        step = name if run.steps["quarantine"].rows else f"{name}_lines"
-        run.step(step, partial(readable[name].drop, "line", "problem"))
-        imported[name] = StoredTable(run.steps[step].paths, SCHEMAS[name])
+        if not all_readable:
+            run.step(name, partial(readable[name].drop, "line", "problem"))
+        written = run.steps[f"{name}_lines" if all_readable else name]
+        imported[name] = StoredTable(written.paths, SCHEMAS[name])
     run.publish_tables(Tables(run.spark, run.tables.source, run.tables.published | imported))
     return {name: rows.drop("problem") for name, rows in readable.items()}
 
 
+def import_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = BILLING_TABLES,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Import the text exports in ``data_dir`` into a warehouse on which campaigns can run.
+
+    Returns the lines that could not be read.
+    """
+    run = open_warehouse(spark, data_dir, out_dir).start("import", run_id, {"tables": tables})
+    import_exports(run, data_dir, tables)
+    return run.output("quarantine")
+
+
 def import_service_fields(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -50,7 +68,7 @@ def import_service_fields(
 
     Returns every readable field with its line and its service's renewal date.
     """
-    run = open_warehouse(spark, data_dir, out_dir).start("import_exports", run_id)
+    run = open_warehouse(spark, data_dir, out_dir).start("import_service_fields", run_id)
     rows = import_exports(run, data_dir, ["services", "service_fields"])
     fields, dates = rows["service_fields"], renewal_dates(rows["services"], "date_renews")
     return fields.join(dates, "service_id", "left").select(*fields.columns, "date_renews")

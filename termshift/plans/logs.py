@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termshift.errors import TermshiftError
 from termshift.operators.joins import stack
 from termshift.operators.logs import log_text, parse_events
 from termshift.sources.warehouse import Run, Warehouse, open_warehouse
@@ -43,6 +42,4 @@ def parse_run_logs(
 def run_log_text(spark: SparkSession, data_dir: str, *, of_run: str) -> DataFrame:
     """The audit log of a run in the warehouse ``data_dir``, as numbered lines of text."""
     audit_log = Warehouse(spark, data_dir).step_output(of_run, "audit_log")
-    if audit_log is None:
-        raise TermshiftError(f"run '{of_run}' has left no audit log in {data_dir}")
     return log_text(audit_log).orderBy("line_no")

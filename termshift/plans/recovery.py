@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termshift.operators.recovery import plan_finish, plan_undo
 from termshift.operators.renewals import apply_dates
-from termshift.sources.warehouse import Run, open_warehouse
+from termshift.sources.warehouse import Run, Warehouse, open_warehouse
 
 
 def _publish_dates(run: Run, plan: DataFrame) -> DataFrame:
@@ -35,3 +35,16 @@ def undo_recorded_shifts(
     run = open_warehouse(spark, data_dir, out_dir).start("undo_shifts", run_id)
     inputs = [run.tables[name] for name in ("before_images", "services")]
     return _publish_dates(run, run.step("plan", lambda: plan_undo(*inputs)))
+
+
+def undo_run_shift(
+    spark: SparkSession, data_dir: str, *, of_run: str, run_id: str | None = None
+) -> DataFrame:
+    """Take back the days that one run in the warehouse ``data_dir`` granted, and nothing else.
+
+    Unlike a restore this keeps the run's clean-ups, and spares dates that have moved since.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    images = warehouse.step_output(of_run, "before_images")
+    run = warehouse.start("undo_run_shift", run_id, {"of_run": of_run})
+    return _publish_dates(run, run.step("plan", lambda: plan_undo(images, run.tables["services"])))

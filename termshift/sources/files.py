@@ -3,6 +3,7 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,14 +40,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def input_bytes(frame: DataFrame) -> int | None:
-    """The size of the files that a frame reads; None if it does not come from files."""
-    spark = frame.sparkSession
-    sizes = []
-    for uri in frame.inputFiles():
-        system, path = _locate(spark, spark._jvm.java.net.URI(uri))
-        sizes.append(system.getFileStatus(path).getLen())
-    return sum(sizes) if sizes else None
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or below a folder; 0 if it does not exist."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads; 0 if it does not come from files."""
+    return sum(size(frame.sparkSession, unquote(uri)) for uri in frame.inputFiles())
 
 
 def read_json(spark: SparkSession, location: str) -> Any | None:

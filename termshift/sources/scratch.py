@@ -26,18 +26,12 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/termshift/output/{uuid.uuid4().hex}"
 
 
-def pin_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a frame once into a temporary table; return it as read back, and its row count.
+def pin(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a temporary table, and return it as read back.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, lets later
     reads prune columns, and tells the optimizer its true size.
     """
     spark = frame.sparkSession
     folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/termshift/scratch")
-    table = stored.write(frame, f"{folder}/data")
-    return table.read(spark), table.rows
-
-
-def pin(frame: DataFrame) -> DataFrame:
-    """:func:`pin_and_count` for callers that need only the rows."""
-    return pin_and_count(frame)[0]
+    return stored.write(frame, f"{folder}/data").read(spark)

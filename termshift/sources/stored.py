@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termshift.sources import files
@@ -14,11 +13,10 @@ from termshift.sources import files
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The folders that make up a written table, with its schema and, if known, row count."""
+    """The folders that make up a written table, and its schema."""
 
     paths: tuple[str, ...]
     schema: StructType
-    rows: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
@@ -30,21 +28,19 @@ class StoredTable:
 
     def to_json(self) -> dict:
         """The description as it is kept in control files."""
-        return {"paths": list(self.paths), "schema": self.schema.json(), "rows": self.rows}
+        return {"paths": list(self.paths), "schema": self.schema.json()}
 
     @classmethod
     def from_json(cls, content: dict) -> "StoredTable":
         """The inverse of :meth:`to_json`."""
         schema = StructType.fromJson(json.loads(content["schema"]))
-        return cls(tuple(content["paths"]), schema, content["rows"])
+        return cls(tuple(content["paths"]), schema)
 
 
 def write(frame: DataFrame, path: str, **options: object) -> StoredTable:
-    """Write a frame to a new folder, counting its rows in the same pass."""
-    counter = Observation()
-    counted = frame.observe(counter, F.count("*").alias("rows"))
-    counted.write.options(**options).mode("errorifexists").parquet(path)
-    return StoredTable((path,), frame.schema, counter.get["rows"])
+    """Write a frame to a new folder."""
+    frame.write.options(**options).mode("errorifexists").parquet(path)
+    return StoredTable((path,), frame.schema)
 
 
 def find(spark: SparkSession, folder: str) -> StoredTable | None:

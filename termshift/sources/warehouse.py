@@ -22,7 +22,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termshift.errors import InvalidCampaign, RunConflict, RunStopped
+from termshift.errors import InvalidCampaign, NotFound, RunConflict, RunStopped
 from termshift.session import in_parallel
 from termshift.sources import files, scratch, stored
 from termshift.sources.schemas import SCHEMAS
@@ -77,7 +77,7 @@ class Warehouse:
         version = self.current_version() if version is None else version
         manifest = files.read_json(self.spark, self._manifest(version))
         if manifest is None:
-            raise FileNotFoundError(f"{self.folder} has no version {version}")
+            raise NotFound(f"{self.folder} has no version {version}")
         published = {name: StoredTable.from_json(t) for name, t in manifest["tables"].items()}
         return Tables(self.spark, manifest["source"], published)
 
@@ -97,10 +97,12 @@ class Warehouse:
         """The version that a run started from."""
         return files.read_json(self.spark, f"{self.run_folder(run_id)}/run.json")["base_version"]
 
-    def step_output(self, run_id: str, step: str) -> DataFrame | None:
-        """What a step of a run wrote, such as its ``audit_log``; None if it has not completed."""
+    def step_output(self, run_id: str, step: str) -> DataFrame:
+        """What a completed step of a run wrote, such as its ``summary`` or ``audit_log``."""
         table = stored.find(self.spark, f"{self.run_folder(run_id)}/{step}")
-        return table.read(self.spark) if table else None
+        if table is None:
+            raise NotFound(f"run '{run_id}' has no step '{step}' in {self.folder}")
+        return table.read(self.spark)
 
     def audit_log(self) -> DataFrame | None:
         """The audit logs of all runs as one table; None until a run has written one."""

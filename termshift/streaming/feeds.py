@@ -28,10 +28,10 @@ def open_feed(warehouse: Warehouse, table: str, feed_dir: str | None) -> DataFra
     source = warehouse.tables(0).locate(table)
     if len(source.paths) > 1 or len(source.read(spark).inputFiles()) < REPLAY_BATCHES:
         source = _cut_into_files(source.read(spark), f"{warehouse.folder}/replays/{table}")
-    rows = source.read(spark)
-    batches = max(REPLAY_BATCHES, math.ceil((files.input_bytes(rows) or 0) / batch_bytes))
-    files_per_batch = max(len(rows.inputFiles()) // batches, 1)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.paths[0])
+    (folder,) = source.paths
+    batches = max(REPLAY_BATCHES, math.ceil(files.size(spark, folder) / batch_bytes))
+    files_per_batch = max(len(source.read(spark).inputFiles()) // batches, 1)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def _cut_into_files(rows: DataFrame, folder: str) -> StoredTable:

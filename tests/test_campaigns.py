@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from termshift.plans import compensate, extend
 from termshift.plans.compensate import run_compensation
 from termshift.plans.extend import run_extension
 from termshift.plans.logs import run_log_text
+from termshift.plans.recovery import undo_run_shift
 from termshift.sources.backups import read_backup
 from termshift.sources.warehouse import open_warehouse
 from tests.support import (
@@ -165,7 +167,7 @@ def test_stopped_extension_is_invisible_and_resumes_once(warehouse, out_dir, ste
         run_extension(warehouse, Extension(), "night", stop_after=step)
     assert warehouse.current_version() == 0
     assert warehouse.step_output("night", "credits").count() == 2
-    assert (warehouse.step_output("night", "services") is None) == (step == "credits")
+    assert Path(out_dir, "runs/night/services").exists() == (step == "summary")
     at_the_stop = file_states(out_dir)
 
     run_extension(warehouse, Extension(), "night")
@@ -207,6 +209,13 @@ def test_compensation_shifts_each_hit_service_once(warehouse):
     ]
 
 
+def test_one_runs_shift_can_be_undone_after_another_run(spark, warehouse):
+    run_compensation(warehouse, Compensation(), "mistake")
+    run_compensation(warehouse, Compensation(sid_min=1, sid_max=1, days=2))
+    undo_run_shift(spark, warehouse.folder, of_run="mistake")
+    assert dates(warehouse.tables()) == INPUT_DATES | {CANCELED: day(19)}
+
+
 def test_compensation_without_hits_is_logged_but_publishes_nothing(warehouse):
     run = run_compensation(warehouse, Compensation(sid_min=500, sid_max=600))
     assert warehouse.current_version() == 0

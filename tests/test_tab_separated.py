@@ -6,10 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from termshift.plans.imports import import_exports
+from termshift.plans.imports import import_tables
 from termshift.sources.schemas import SCHEMAS
 from termshift.sources.tab_separated import read_export, write_export
-from termshift.sources.warehouse import open_tables, open_warehouse
+from termshift.sources.warehouse import open_tables
 from tests.support import bag, by_key, read_rows
 
 
@@ -40,10 +40,9 @@ def test_unreadable_lines_are_quarantined(spark, tmp_path, out_dir):
     }
     readable = "1\t9\ta\\\\t\\tb\t\t12.5000\tNULL\t2026-07-01 10:00:00\tNULL"
     (tmp_path / "invoices").write_text("\n".join([readable, *problems]) + "\n")
-    run = open_warehouse(spark, str(tmp_path), out_dir).start("import")
-    import_exports(run, str(tmp_path), ["invoices"])
+    quarantine = import_tables(spark, str(tmp_path), tables=["invoices"], out_dir=out_dir)
 
-    assert by_key(run.output("quarantine"), "line", "problem") == problems
+    assert by_key(quarantine, "line", "problem") == problems
     assert bag(open_tables(spark, out_dir)["invoices"]) == {
         (1, 9, "a\\t\tb", "", Decimal("12.50"), None, datetime(2026, 7, 1, 10), None): 1
     }

@@ -24,7 +24,8 @@ class Extension:
     """Extend every eligible service of the keyword's packages, after two optional clean-ups.
 
     ``exclude_ids`` is a comma-separated list of package ids to leave out. Negative ``days`` take
-    time back, and ``None`` declines the shift so that only the clean-ups run.
+    time back, and ``None`` declines the shift so that only the clean-ups run. Refunds go out per
+    link between service and invoice, unless ``refund_once`` asks for one per invoice.
     """
 
     keyword: str = defaults.KEYWORD
@@ -33,6 +34,7 @@ class Extension:
     as_of: datetime = defaults.AS_OF
     fix_unpaid: bool = True
     fix_abnormal: bool = True
+    refund_once: bool = False
 
     def __post_init__(self) -> None:
         if self.days is not None:

@@ -7,6 +7,10 @@ DAYS = 7
 SERVER_MIN = 0
 SERVER_MAX = 12
 
+# Answers as operators type them, wildcards and slips included, for the package reports.
+LISTED_KEYWORDS = (KEYWORD, "s_c%16g", "ÉDITION")
+TYPED_EXCLUSIONS = "3, 8,,x,8,9999"
+
 # When the billing tables were copied. Jobs never read the clock to decide who is eligible, so a
 # preview, the run and a restart all agree. Pass ``as_of`` when working on another copy.
 AS_OF = datetime(2026, 7, 1)

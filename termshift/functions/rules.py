@@ -76,6 +76,12 @@ def cycle_days() -> Column:
     return F.col("term").cast("bigint") * F.coalesce(*lengths)
 
 
+def cycle_months() -> Column:
+    """A plan's cycle in calendar months; null unless it bills by month or year."""
+    months = F.when(F.col("period") == "month", 1).when(F.col("period") == "year", 12)
+    return F.col("term").cast("bigint") * months
+
+
 def gap_days(renews: Column | str = "date_renews") -> Column:
     """Calendar days from a service's last renewal to its next one."""
     return days_between("date_last_renewed", renews)

@@ -84,6 +84,11 @@ def plan_extension(tables: Tables, campaign: Extension, unpaid: DataFrame) -> Da
     )
 
 
+def reset_reason() -> Column:
+    """Which clean-up reset a row of an extension's plan; null if neither did."""
+    return F.when(F.col("unpaid_fixed"), "unpaid").when(F.col("abnormal_fixed"), "abnormal")
+
+
 def summarize_extension(
     tables: Tables, campaign: Extension, unpaid: DataFrame, plan: DataFrame
 ) -> DataFrame:
@@ -98,9 +103,10 @@ def summarize_extension(
     moved_as_ordered = holds(days_between("after_fixes", after) == F.lit(campaign.days))
     cleans = F.lit(campaign.fix_unpaid)
     cleaned_links = F.when(cleans, F.col("unpaid_links"))
+    count_refunds = F.count_distinct if campaign.refund_once else F.count
     invoices = unpaid.agg(
         F.count("*").alias("unpaid_links"),
-        F.count_if(cleans & is_part_paid()).alias("refunds"),
+        count_refunds(F.when(cleans & is_part_paid(), F.col("invoice_id"))).alias("refunds"),
         F.count_distinct(F.when(cleans, F.col("invoice_id"))).alias("invoices_voided"),
     )
     dates = plan.agg(

@@ -11,6 +11,7 @@ from termshift.functions.dates import catch_up_by_days, catch_up_by_months, mome
 from termshift.functions.rules import (
     TOLERANCE_DAYS,
     cycle_days,
+    cycle_months,
     gap_days,
     has_known_period,
     limit_days,
@@ -99,13 +100,12 @@ def renewal_catch_up(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
     Cycles follow the real calendar, not the nominal lengths of the abnormal-date rule.
     """
     tables = open_tables(spark, data_dir)
-    due, now, period = F.col("date_renews"), moment(as_of), F.col("period")
+    due, now = F.col("date_renews"), moment(as_of)
     overdue = active_services(tables).where((due <= now) & not_canceled(as_of))
-    cycle_months = F.col("term").cast("bigint") * F.when(period == "year", 12).otherwise(1)
-    catch_up = F.when(period.isin("day", "week"), catch_up_by_days(due, cycle_days(), now))
+    catch_up = F.when(cycle_months().isNull(), catch_up_by_days(due, cycle_days(), now))
     return (
         _planned(overdue, tables)
         .where(cycle_days() > 0)
-        .withColumn("catch_up", catch_up.otherwise(catch_up_by_months(due, cycle_months, now)))
+        .withColumn("catch_up", catch_up.otherwise(catch_up_by_months(due, cycle_months(), now)))
         .select("service_id", "date_renews", "catch_up.*")
     )

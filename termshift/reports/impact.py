@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from termshift.campaigns import Extension, check_days
 from termshift.defaults import AS_OF, DAYS, KEYWORD
 from termshift.functions.dates import days_between, moment
-from termshift.functions.rules import cycle_days, gap_days, holds, limit_days
-from termshift.operators.renewals import campaign_unpaid_links, plan_extension
+from termshift.functions.rules import (
+    cycle_days,
+    cycle_months,
+    gap_days,
+    holds,
+    is_active,
+    limit_days,
+)
+from termshift.operators.renewals import campaign_unpaid_links, plan_extension, reset_reason
 from termshift.operators.scope import eligible, with_plan
+from termshift.operators.unpaid import renewal_links
+from termshift.sources.schemas import MONEY_SUM
 from termshift.sources.warehouse import open_tables
 
 
@@ -27,7 +36,7 @@ def client_impact_notices(
     tables = open_tables(spark, data_dir)
     plan = plan_extension(tables, campaign, campaign_unpaid_links(tables, campaign))
     before, after, now = F.col("before_date"), F.col("after_date"), moment(campaign.as_of)
-    was_reset = F.col("unpaid_fixed") | F.col("abnormal_fixed")
+    was_reset = reset_reason().isNotNull()
     return (
         plan.where(was_reset | F.col("shifted"))
         .groupBy("client_id")
@@ -64,6 +73,32 @@ def extension_overshoot(
     )
 
 
+def paid_cycles_reset(
+    spark: SparkSession, data_dir: str, campaign: Extension = Extension()
+) -> DataFrame:
+    """Services that the clean-ups would reset although their latest renewal invoice is paid.
+
+    A reset always takes back the latest cycle, even if the open invoice is an older one, so these
+    clients would be billed again for time that they have paid for.
+    """
+    tables = open_tables(spark, data_dir)
+    plan = plan_extension(tables, campaign, campaign_unpaid_links(tables, campaign))
+    resets = plan.select("service_id", "client_id", reset_reason().alias("reason")).dropna()
+    invoices = tables["invoices"].where(is_active() & F.col("date_billed").isNotNull())
+    invoice = F.struct("date_billed", "id", "currency", "total", "paid")
+    latest = (
+        renewal_links(tables["service_invoices"])
+        .join(resets, "service_id")
+        .join(invoices.drop("client_id"), F.col("invoice_id") == F.col("id"))
+        .groupBy(*resets.columns)
+        .agg(F.max(invoice).alias("latest"))
+        .select(*resets.columns, "latest.*")
+    )
+    return latest.where((F.col("paid") >= F.col("total")) & (F.col("paid") > 0)).select(
+        *resets.columns, F.col("id").alias("invoice_id"), "currency", "paid"
+    )
+
+
 def extension_cost(
     spark: SparkSession,
     data_dir: str,
@@ -114,3 +149,50 @@ def renewal_calendar(
         )
         .where(F.col("due_before") + F.col("due_after") > 0)
     )
+
+
+def billing_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str = KEYWORD,
+    as_of: datetime = AS_OF,
+    days: int = DAYS,
+    months: int = 12,
+) -> DataFrame:
+    """What eligible services will be billed per month and currency, without and with an extension.
+
+    It shows when the cost of the free days is felt. Overdue and unpriced services are left out.
+    Services with the same plan and renewal day are counted first and projected as one.
+    """
+    check_days(days)
+    tables = open_tables(spark, data_dir)
+    today = F.lit(as_of.date())
+    horizon = F.add_months(F.trunc(today, "month"), months)
+    cohorts = (
+        eligible(tables, keyword, as_of)
+        .groupBy("plan_id", F.col("date_renews").cast("date").alias("due"))
+        .count()
+        .where(F.col("due") >= today)
+    )
+    first, cycle = F.date_add("due", F.col("shift")), F.col("cycle")
+    # No month is shorter than 28 days, so this many cycles are sure to reach the horizon.
+    cycles = days_between(first, horizon) / F.coalesce(cycle_months() * 28, cycle_days())
+    billed_on = F.coalesce(
+        F.add_months(first, (cycle * cycle_months()).cast("int")),
+        F.date_add(first, (cycle * cycle_days()).cast("int")),
+    )
+    amount = F.col("price") * F.col("count")
+    return (
+        with_plan(cohorts, tables)
+        .where((cycle_days() > 0) & F.col("price").isNotNull())
+        .withColumn("shift", F.explode(F.lit([0, days])))
+        .where(first < horizon)
+        .withColumn("cycle", F.explode(F.sequence(F.lit(0), F.floor(cycles))))
+        .where(billed_on < horizon)
+        .groupBy(F.trunc(F.greatest(billed_on, today), "month").alias("month"), "currency")
+        .agg(
+            _total(amount, F.col("shift") == 0).cast(MONEY_SUM).alias("billed_before"),
+            _total(amount, F.col("shift") == days).cast(MONEY_SUM).alias("billed_after"),
+        )
+    )

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termshift.defaults import KEYWORD
+from termshift.defaults import KEYWORD, LISTED_KEYWORDS, TYPED_EXCLUSIONS
 from termshift.functions.rules import holds
 from termshift.operators.packages import is_excluded, match_packages, name_matches
 from termshift.operators.scope import active_services, offers, with_offer
@@ -15,7 +15,7 @@ from termshift.sources.warehouse import open_tables
 
 
 def package_listing(
-    spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = (KEYWORD, "s_c%16g", "ÉDITION")
+    spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = LISTED_KEYWORDS
 ) -> DataFrame:
     """The packages that each keyword selects, under their smallest matching name."""
     matching = F.array(*(F.when(name_matches(keyword), keyword) for keyword in keywords))
@@ -32,7 +32,7 @@ def exclude_packages(
     data_dir: str,
     *,
     keyword: str = KEYWORD,
-    exclude_ids: str = "3, 8,,x,8,9999",
+    exclude_ids: str = TYPED_EXCLUSIONS,
 ) -> DataFrame:
     """How many packages a keyword matches, and which remain after the operator's exclusions."""
     packages = match_packages(open_tables(spark, data_dir)["package_names"], keyword)

@@ -38,9 +38,13 @@ class Tables:
         self.spark = spark
         self.source = source
         self.published = dict(published or {})
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.locate(name).read(self.spark)
+        """A table's rows. Its files are listed once, so every use sees the same ones."""
+        if name not in self._frames:
+            self._frames[name] = self.locate(name).read(self.spark)
+        return self._frames[name]
 
     def get(self, name: str) -> DataFrame | None:
         """A table that exists only once some job has published it, or None until then."""

@@ -147,6 +147,12 @@ def test_text_log_reads_back_as_the_audit_log(spark, extension):
     assert bag(parse_events(text).select(*shown)) == bag(events.select(*shown))
 
 
+def test_extension_can_refund_a_shared_invoice_once(warehouse):
+    run = run_extension(warehouse, Extension(refund_once=True))
+    assert by_key(run.output("credits"), "client_id", "amount") == {9: Decimal(12)}
+    assert run.output("summary").first()["refunds"] == 1
+
+
 def test_declined_fixes_are_logged_and_a_shift_can_be_reversed(warehouse):
     declined = {"fix_unpaid": False, "fix_abnormal": False}
     run = run_extension(warehouse, Extension(days=-3, **declined))

@@ -1,6 +1,7 @@
 """Schemas, versions and backups."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from termshift.errors import BackupError, InvalidCampaign, RunConflict, SchemaError
+from termshift.errors import BackupError, InvalidCampaign, RunConflict, SchemaError, TermshiftError
 from termshift.plans.backup import backup_tables, restore_tables
 from termshift.plans.compensate import compensate_campaign
 from termshift.reports.integrity import load_billing_tables
@@ -85,6 +86,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(TermshiftError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_backup_profile_equals_the_input(spark, any_dir):
     expected = {}
     for table in BILLING_TABLES:

@@ -1,5 +1,7 @@
 """The audit log: typed rows for what a run found and changed, in one layout for every job."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from termshift.functions.dates import add_days
 from termshift.functions.rules import gap_days
 from termshift.operators.joins import stack
 from termshift.operators.packages import match_packages, with_listing_name
+from termshift.operators.renewals import changed_dates
 from termshift.operators.servers import in_server_order
 from termshift.session import in_parallel
 from termshift.sources.schemas import ID, MONEY, TEXT, TIME, schema
@@ -77,51 +80,51 @@ def package_events(tables: Tables, keyword: str, exclude_ids: str = "") -> DataF
     return events("PACKAGE", packages, "package_id", package_name=F.col("name"))
 
 
+def unpaid_events(unpaid: DataFrame, *columns: str) -> DataFrame:
+    """The unpaid links that a run found, with what is owed on each."""
+    owed = {"balance": F.col("total") - F.col("paid"), "detail": _json("total", "paid", "currency")}
+    return events("UNPAID", unpaid, "service_id", "invoice_id", *columns, **owed)
+
+
 def extension_events(
     run: Run, campaign: Extension, unpaid: DataFrame, plan: DataFrame
-) -> list[DataFrame]:
+) -> Iterator[DataFrame]:
     """An extension's findings, its fixes or that they were skipped, and its two listings."""
+    yield package_events(run.tables, campaign.keyword, campaign.exclude_ids)
+
+    dated = ("service_id", "before_date")
+    yield unpaid_events(unpaid)
+    if campaign.fix_unpaid:
+        per_link = unpaid.join(plan.dropna(subset="unpaid_links"), "service_id")
+        yield events("UNPAID_FIX", per_link, *dated, after_date=F.col("after_unpaid"))
+    else:
+        yield _note(run, "FIX_SKIPPED", fix="unpaid")
+
     abnormal = plan.where("abnormal").withColumn("before_date", F.col("after_unpaid"))
+    why = _json("date_last_renewed", gap_days("before_date").alias("gap_days"), "term", "period")
+    yield events("ABNORMAL", abnormal, *dated, detail=why)
+    if campaign.fix_abnormal:
+        yield events("ABNORMAL_FIX", abnormal, *dated, after_date=F.col("after_fixes"))
+    else:
+        yield _note(run, "FIX_SKIPPED", fix="abnormal")
+
     listed = with_listing_name(plan.where("shifted"), run.tables["package_names"])
     listing = ("service_id", "package_id", "package_name")
-    found = [
-        package_events(run.tables, campaign.keyword, campaign.exclude_ids),
-        events(
-            "UNPAID",
-            unpaid,
-            "service_id",
-            "invoice_id",
-            balance=F.col("total") - F.col("paid"),
-            detail=_json("total", "paid", "currency"),
-        ),
-        events(
-            "ABNORMAL",
-            abnormal,
-            "service_id",
-            "before_date",
-            detail=_json(
-                "date_last_renewed", gap_days("before_date").alias("gap_days"), "term", "period"
-            ),
-        ),
-    ]
-    fixes = {
-        "unpaid": events(
-            "UNPAID_FIX",
-            unpaid.join(plan.where(F.col("unpaid_links") > 0), "service_id"),
-            "service_id",
-            "before_date",
-            after_date=F.col("after_unpaid"),
-        ),
-        "abnormal": events(
-            "ABNORMAL_FIX", abnormal, "service_id", "before_date", after_date=F.col("after_fixes")
-        ),
-    }
-    accepted = {"unpaid": campaign.fix_unpaid, "abnormal": campaign.fix_abnormal}
+    yield events("BEFORE", listed, *listing, before_date=F.col("after_fixes"))
+    yield events("AFTER", listed, *listing, "after_date")
+
+
+def grant_events(grants: DataFrame) -> DataFrame:
+    """Which request reached which service."""
+    return events("GRANT", grants, "request_id", "service_id", detail=_json("shift_days"))
+
+
+def replay_events(applied: DataFrame, cleaned: DataFrame, plan: DataFrame) -> list[DataFrame]:
+    """The requests that a replay applied, the links they cleaned up and the dates that moved."""
     return [
-        *found,
-        *(fixes[fix] if accepted[fix] else _note(run, "FIX_SKIPPED", fix=fix) for fix in fixes),
-        events("BEFORE", listed, *listing, before_date=F.col("after_fixes")),
-        events("AFTER", listed, *listing, "after_date"),
+        events("REQUEST", applied, "request_id"),
+        unpaid_events(cleaned, "request_id"),
+        events("MOVED", changed_dates(plan), "service_id", "before_date", "after_date"),
     ]
 
 

@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termshift.errors import ReconciliationError
 from termshift.functions.dates import add_days, days_between, moment
 from termshift.functions.rules import holds
-from termshift.operators.renewals import renewal_dates
+from termshift.operators.renewals import renewal_dates, require_written
 from termshift.sources.schemas import INT, TIME
 
 SHIFT_KINDS = ("extend", "compensate")
@@ -26,7 +25,7 @@ def take_image(
     before_date: str,
     shift_days: Column | int | None = None,
 ) -> DataFrame:
-    """Rows in the layout of ``before_images``, so that every check below works on new runs too."""
+    """Rows with the columns of ``before_images``, so that audits and repairs suit new runs too."""
     last_renewed = F.col("date_last_renewed") if kind in RESET_KINDS else F.lit(None).cast(TIME)
     return rows.select(
         F.lit(run_id).alias("run_id"),
@@ -88,7 +87,4 @@ def reconcile_shifts(images: DataFrame, services: DataFrame) -> DataFrame:
 
 def require_shifted(images: DataFrame, services: DataFrame) -> None:
     """Fail unless every service with an image of a shift stands exactly at its target date."""
-    at_target = F.col("found").isNotNull() & F.col("date_renews").eqNullSafe(F.col("target"))
-    astray = beside_services(shift_images(images), services).where(~at_target).count()
-    if astray:
-        raise ReconciliationError(f"{astray} written dates disagree with their before-image")
+    require_written(shift_images(images).withColumnRenamed("target", "after_date"), services)

@@ -10,6 +10,7 @@ from termshift.operators.ordering import numbered
 # The order of a text log's sections.
 _SECTIONS = (
     "START",
+    "REQUEST",
     "PACKAGE",
     "UNPAID",
     "UNPAID_FIX",
@@ -17,6 +18,7 @@ _SECTIONS = (
     "ABNORMAL_FIX",
     "FIX_SKIPPED",
     "GRANT",
+    "MOVED",
     "BEFORE",
     "PARAMETERS",
     "AFTER",
@@ -89,7 +91,7 @@ def log_text(audit_log: DataFrame) -> DataFrame:
         .when(event == "END", log_lines.END_LINE)
         .when(event == "PARAMETERS", F.concat(F.lit("days: "), days))
         .when(
-            event.endswith("_FIX"),
+            event.isin("UNPAID_FIX", "ABNORMAL_FIX", "MOVED"),
             log_lines.event_line(event, {"before": before, "after": after}, **fields),
         )
         .when(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termshift.campaigns import Extension
+from termshift.errors import ReconciliationError
 from termshift.functions.dates import add_days, days_between
 from termshift.functions.rules import (
     gap_days,
@@ -153,3 +154,10 @@ def renewal_dates(services: DataFrame, name: str) -> DataFrame:
 def with_written_dates(plan: DataFrame, services: DataFrame) -> DataFrame:
     """A plan whose ``after_date`` is what a written services table really holds."""
     return plan.drop("after_date").join(renewal_dates(services, "after_date"), "service_id", "left")
+
+
+def require_written(plan: DataFrame, services: DataFrame) -> None:
+    """Fail unless a written services table holds exactly the ``after_date`` of each planned row."""
+    written = with_written_dates(plan.withColumn("planned", F.col("after_date")), services)
+    if astray := written.where(~F.col("planned").eqNullSafe(F.col("after_date"))).count():
+        raise ReconciliationError(f"{astray} written dates are not the planned ones")

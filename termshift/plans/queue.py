@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from termshift.operators import audit
 from termshift.operators.images import reconcile_shifts, require_shifted, take_image
-from termshift.operators.renewals import apply_dates, with_written_dates
+from termshift.operators.renewals import (
+    apply_dates,
+    changed_dates,
+    require_written,
+    with_written_dates,
+)
 from termshift.operators.replay import cleaned_links, replay_dates
 from termshift.operators.requests import (
     COMPENSATE,
@@ -90,9 +95,7 @@ def batch_compensation(
 
     grants, images = run.output("grants"), run.output("before_images")
     summary = run.step("summary", lambda: reconcile_shifts(images, services))
-    detail = F.to_json(F.struct("shift_days"))
-    granted = audit.events("GRANT", grants, "request_id", "service_id", detail=detail)
-    run.step("audit_log", lambda: audit.run_log(run, summary, granted))
+    run.step("audit_log", lambda: audit.run_log(run, summary, audit.grant_events(grants)))
     return with_written_dates(plan_grants(grants), services).select(
         "service_id", "requests", "total_days", "before_date", "after_date"
     )
@@ -118,9 +121,15 @@ def replay_request_queue(
         invoices=lambda: void(tables["invoices"], cleaned),
         applied=lambda: _applied_by(run, targets),
     )["plan"]
-    run.step("services", lambda: apply_dates(tables["services"], plan))
+    totals = [F.sum(name).alias(name) for name in ("shifts", "resets", "credits")]
+    written = run.parallel_steps(
+        services=lambda: apply_dates(tables["services"], plan), summary=lambda: plan.agg(*totals)
+    )
+    require_written(changed_dates(plan), written["services"])
     run.publish(
         replace=["services", "invoices"],
         append={"client_transactions": "credits", APPLIED: "applied"},
     )
+    body = audit.replay_events(run.output("applied"), cleaned, plan)
+    run.step("audit_log", lambda: audit.run_log(run, written["summary"], *body))
     return plan

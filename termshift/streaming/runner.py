@@ -25,6 +25,8 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Setting up a stream touches state that the whole session shares, so threads take turns.
 _STARTING = threading.Lock()
 
 
@@ -93,4 +95,6 @@ def follow(
                 on_batch(run)
                 return
 
-    drain(warehouse, name, rows.writeStream.outputMode(output_mode).foreachBatch(process))
+    with _STARTING:
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(process)
+    drain(warehouse, name, writer)

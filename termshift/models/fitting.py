@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from termshift.sources.scratch import pin
 
-# Features are logarithms, so one decimal tells apart values that differ by a tenth.
-_FEATURE_DECIMALS = 1
+# Features are logarithms, so this grid tells apart values that differ by about a tenth.
+_GRID_STEP = 0.1
 
 
 def lift(events: Column, expected: Column, prior: float) -> Column:
@@ -27,7 +27,7 @@ def fit_risk(examples: DataFrame, features: Sequence[str], label: str) -> Column
     Examples are counted on a grid of feature values first. The optimiser's many passes then read
     that grid, whose size does not grow with the data, and scoring needs no model object.
     """
-    grid = [F.round(name, _FEATURE_DECIMALS).alias(name) for name in features]
+    grid = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features]
     cells = pin(examples.groupBy(*grid, F.col(label).cast("double").alias("label")).count())
     positives, total = cells.agg(F.sum(F.col("label") * F.col("count")), F.sum("count")).first()
     if not total or positives in (0, total):

@@ -27,7 +27,8 @@ def score_invoices(invoices: DataFrame, cutoff: datetime) -> DataFrame:
         # Inside a struct, a null currency joins like any other.
         F.struct("currency").alias("currency"),
         "date_billed",
-        F.log("total").cast("decimal(12,6)").alias("size"),
+        # Multiples of 1/1024 add up exactly, so the order of rows cannot affect a feature.
+        (F.rint(F.log("total") * 1024) / 1024).alias("size"),
         (F.col("paid") < F.col("total")).alias("is_unpaid"),
     )
     history = usable.where(F.col("date_billed") < moment(cutoff))
@@ -55,7 +56,7 @@ def score_invoices(invoices: DataFrame, cutoff: datetime) -> DataFrame:
         features = {
             "client_lift": unpaid_lift("of_client", prior=0.5),
             "currency_lift": unpaid_lift("of_currency", prior=20),
-            "relative_size": F.coalesce(F.col("size") - usual_size, F.lit(0)).cast("double"),
+            "relative_size": F.coalesce(F.col("size") - usual_size, F.lit(0.0)),
         }
         known = rows.join(splittable(clients), "client_id", "left")
         return known.join(currencies, "currency", "left").withColumns(features)

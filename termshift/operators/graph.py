@@ -107,50 +107,77 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("service_id").agg(lowest.alias("label"))
 
 
-def nearest_seeds(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """``service_id``, ``wave`` and ``origin_id`` of every service connected to a seed.
+def nearest_seeds(links: DataFrame, seeds: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """``service_id``, ``wave`` and ``origin_id`` of every service connected to one of ``seeds``.
 
-    ``links`` are distinct and carry the flag ``is_seed`` of their service. ``wave`` is the least
-    number of shared invoices between a service and a seed, and ``origin_id`` the smallest of the
-    seeds that near.
+    ``wave`` is the least number of shared invoices between a service and a seed, and ``origin_id``
+    the smallest of the seeds that near. Links and seeds are distinct.
 
-    A search with one Spark job per wave is slow on long chains, so groups of up to ``task_links``
-    links are searched in memory, many to a task. Only larger groups advance wave by wave.
+    A Spark job per wave is slow on long chains, so groups of up to ``task_links`` links are
+    searched in memory, many to a task. Larger groups advance wave by wave. That uses up their
+    invoices, so what is left is grouped again after 1, 2, 4, ... waves, and soon falls apart.
     """
-    labelled = pin(links.join(tied_groups(links), "service_id"))
-    seeded_groups = pin(
+    frontier = seeds.select("service_id", F.col("service_id").alias("origin_id"))
+    wave = 0
+    found = [frontier.withColumn("wave", F.lit(wave))]
+    while True:
+        grouped = _reachable_groups(links, frontier)
+        is_small = F.col("group_links") <= task_links
+        finished = _search_small_groups(grouped.where(is_small), task_links)
+        found.append(finished.withColumn("wave", F.col("wave") + wave))
+        links = grouped.where(~is_small).select("service_id", "invoice_id")
+        for _ in range(wave + 1):
+            if links.isEmpty():
+                return stack(found).select("service_id", "wave", "origin_id")
+            frontier, links = _next_wave(links, frontier)
+            wave += 1
+            found.append(frontier.withColumn("wave", F.lit(wave)))
+
+
+def _reachable_groups(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links of the groups that touch the frontier, whose own links carry its ``origin_id``."""
+    tied = links.join(tied_groups(links), "service_id")
+    labelled = pin(tied.join(splittable(frontier), "service_id", "left"))
+    touched = (
         labelled.groupBy("label")
-        .agg(F.count("*").alias("group_links"), F.bool_or("is_seed").alias("has_seed"))
-        .where("has_seed")
+        .agg(F.count("*").alias("group_links"), F.count("origin_id").alias("frontier_links"))
+        .where(F.col("frontier_links") > 0)
     )
-    reachable = pin(labelled.join(seeded_groups, "label"))
-    is_small = F.col("group_links") <= task_links
-
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(reachable.count() / task_links), cores)
-    in_small_groups = (
-        reachable.where(is_small)
-        .select(*links.columns, F.pmod(F.xxhash64("label"), F.lit(buckets)).alias("bucket"))
-        .groupBy("bucket")
-        .applyInPandas(_search_in_memory, "service_id bigint, wave int, origin_id bigint")
+    return pin(labelled.join(pin(touched), "label"))
+
+
+def _next_wave(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The services that share an invoice with the frontier, and the links of all other invoices."""
+    origin = F.min("origin_id").alias("origin_id")
+    invoices = pin(links.join(splittable(frontier), "service_id").groupBy("invoice_id").agg(origin))
+    billed = links.join(invoices, "invoice_id").groupBy("service_id").agg(origin)
+    return (
+        pin(billed.join(frontier, "service_id", "left_anti")),
+        pin(links.join(invoices, "invoice_id", "left_anti")),
     )
-    in_large_groups = _search_by_waves(reachable.where(~is_small))
-    return stack([_first_wave(links), in_small_groups, *in_large_groups])
 
 
-def _first_wave(links: DataFrame) -> DataFrame:
-    seeds = links.where("is_seed").select("service_id").distinct()
-    return seeds.withColumns({"wave": F.lit(0), "origin_id": F.col("service_id")})
+def _search_small_groups(grouped: DataFrame, task_links: int) -> DataFrame:
+    cores = grouped.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(grouped.count() / task_links), cores)
+    return (
+        grouped.withColumn("on_frontier", F.col("origin_id").isNotNull())
+        # A null would make pandas hold the ids as floats.
+        .fillna(0, ["origin_id"])
+        .groupBy(F.pmod(F.xxhash64("label"), F.lit(buckets)))
+        .applyInPandas(_search_in_memory, "service_id bigint, wave int, origin_id bigint")
+    )
 
 
 def _search_in_memory(links: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search. Seeds enter the queue by id, so the smallest origin arrives first."""
+    """Breadth-first search. The frontier queues up by origin, so the smallest arrives first."""
     invoices_of, services_of = defaultdict(list), defaultdict(list)
     for service, invoice in zip(links["service_id"].tolist(), links["invoice_id"].tolist()):
         invoices_of[service].append(invoice)
         services_of[invoice].append(service)
-    seen = set(links["service_id"][links["is_seed"]].tolist())
-    queue = deque((seed, 0, seed) for seed in sorted(seen))
+    frontier = links[links["on_frontier"]].drop_duplicates("service_id").sort_values("origin_id")
+    seen = set(frontier["service_id"])
+    queue = deque((row.service_id, 0, row.origin_id) for row in frontier.itertuples())
     found = []
     while queue:
         service, wave, origin = queue.popleft()
@@ -161,19 +188,3 @@ def _search_in_memory(links: pd.DataFrame) -> pd.DataFrame:
                     found.append((other, wave + 1, origin))
                     queue.append(found[-1])
     return pd.DataFrame(found, columns=["service_id", "wave", "origin_id"], dtype="int64")
-
-
-def _search_by_waves(links: DataFrame) -> list[DataFrame]:
-    """The waves after the first. A wave borders only on itself and the waves next to it."""
-    if links.isEmpty():
-        return []
-    waves = [_first_wave(links)]
-    origin = F.min("origin_id").alias("origin_id")
-    while True:
-        invoices = links.join(splittable(waves[-1]), "service_id").groupBy("invoice_id").agg(origin)
-        bordering = links.join(pin(invoices), "invoice_id").groupBy("service_id").agg(origin)
-        fresh = bordering.join(stack(waves[-2:]), "service_id", "left_anti")
-        wave = pin(fresh.withColumn("wave", F.lit(len(waves))))
-        if wave.isEmpty():
-            return waves[1:]
-        waves.append(wave)

@@ -28,13 +28,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits else lookup
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare a one-row-per-key aggregate for a join in which the other side has hot keys.
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a frame with one row per key for a join in which the other side has hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
     an aggregate that is already partitioned by the key does not.
     """
-    return aggregate.hint("rebalance")
+    return lookup.hint("rebalance")
 
 
 def no_rows(spark: SparkSession, columns: str) -> DataFrame:

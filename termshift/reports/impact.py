@@ -16,6 +16,7 @@ from termshift.functions.rules import (
     is_active,
     limit_days,
 )
+from termshift.operators.joins import splittable
 from termshift.operators.renewals import campaign_unpaid_links, plan_extension, reset_reason
 from termshift.operators.scope import eligible, with_plan
 from termshift.operators.unpaid import renewal_links
@@ -88,7 +89,7 @@ def paid_cycles_reset(
     invoice = F.struct("date_billed", "id", "currency", "total", "paid")
     latest = (
         renewal_links(tables["service_invoices"])
-        .join(resets, "service_id")
+        .join(splittable(resets), "service_id")
         .join(invoices.drop("client_id"), F.col("invoice_id") == F.col("id"))
         .groupBy(*resets.columns)
         .agg(F.max(invoice).alias("latest"))

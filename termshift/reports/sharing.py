@@ -44,8 +44,9 @@ def void_cascade(spark: SparkSession, data_dir: str, *, keyword: str = KEYWORD)
     services = with_keyword_flag(active_services(tables), tables, keyword)
     links = pin(
         unpaid_links(tables, services, "has_keyword")
-        .select("service_id", "invoice_id", F.col("has_keyword").alias("is_seed"))
+        .select("service_id", "invoice_id", "has_keyword")
         .distinct()
     )
     invoices = links.groupBy("service_id").agg(F.count("*").alias("open_invoices"))
-    return nearest_seeds(links).join(invoices, "service_id")
+    seeds = links.where("has_keyword").select("service_id").distinct()
+    return nearest_seeds(links, seeds).join(invoices, "service_id")

@@ -1,6 +1,7 @@
 """Slow and obvious Python versions of the results that SQL cannot state comfortably."""
 
 import calendar
+import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -75,17 +76,17 @@ def spread(links: list[tuple[int, int]], seeds: set[int]) -> dict[int, tuple[int
     reached = {seed: (0, seed) for seed in seeds}
     wave = 0
     while True:
-        origins, offers = defaultdict(set), defaultdict(set)
+        origins, offers = {}, {}
         for service, invoice in links:
             if service in reached and reached[service][0] == wave:
-                origins[invoice].add(reached[service][1])
+                origins[invoice] = min(origins.get(invoice, math.inf), reached[service][1])
         for service, invoice in links:
             if service not in reached and invoice in origins:
-                offers[service] |= origins[invoice]
+                offers[service] = min(offers.get(service, math.inf), origins[invoice])
         if not offers:
             return reached
         wave += 1
-        reached |= {service: (wave, min(found)) for service, found in offers.items()}
+        reached |= {service: (wave, origin) for service, origin in offers.items()}
 
 
 def groups(services: set[int], links: list[tuple[int, int]]) -> dict[int, frozenset[int]]:

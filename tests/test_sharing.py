@@ -19,6 +19,12 @@ def chain(services: list[int], first_invoice: int) -> list[tuple[int, int]]:
     return [(service, invoice) for invoice, pair in neighbours for service in pair]
 
 
+def search(spark, links, seeds, task_links) -> dict[int, tuple[int, int]]:
+    seed_rows = spark.createDataFrame([(seed,) for seed in seeds], "service_id bigint")
+    result = nearest_seeds(spark.createDataFrame(links, LINKS), seed_rows, task_links)
+    return by_key(result, "service_id", "wave", "origin_id")
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_long_chains_and_a_huge_invoice_contract_into_groups(spark):
     shuffled = random.Random(5).sample(range(-1000, 1000), 2000)
@@ -40,15 +46,16 @@ def test_search_in_memory_and_by_waves_agree_with_brute_force(spark, task_links)
     tangle = {(draw.randrange(60), draw.randrange(50)) for _ in range(110)}
     links = [*tangle, *chain([103, 101, 100], 100), *chain([110, 111], 110), (120, 120)]
     seeds = {service for service, _ in tangle if service % 20 == 3} | {100, 103, 120}
-    rows = [(*link, link[0] in seeds) for link in links]
-    result = nearest_seeds(spark.createDataFrame(rows, f"{LINKS}, is_seed boolean"), task_links)
-    assert by_key(result, "service_id", "wave", "origin_id") == brute_force.spread(links, seeds)
+    assert search(spark, links, seeds, task_links) == brute_force.spread(links, seeds)
 
 
-def test_waves_have_no_limit(spark):
-    rows = [(*link, link[0] == 0) for link in chain(list(range(3000)), 0)]
-    result = nearest_seeds(spark.createDataFrame(rows, f"{LINKS}, is_seed boolean"))
-    assert by_key(result, "service_id", "wave") == {n: n for n in range(3000)}
+def test_long_chain_behind_a_huge_invoice_is_followed_to_its_end(spark):
+    seed = 2**62 + 1
+    crowd = [0, *range(-9000, 0)]
+    links = [*chain(list(range(3000)), 0), *((service, -1) for service in [seed, *crowd])]
+    waves = {seed: 0} | dict.fromkeys(crowd, 1) | {n: n + 1 for n in range(3000)}
+    expected = {service: (wave, seed) for service, wave in waves.items()}
+    assert search(spark, links, {seed}, task_links=8000) == expected
 
 
 def test_shared_invoice_groups(spark, any_dir):

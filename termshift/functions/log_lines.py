@@ -12,23 +12,22 @@ reader below asks only for the part that its job needs.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termshift.functions.dates import TIME_PATTERN, format_time, parse_time
+from termshift.functions.dates import format_time
 from termshift.functions.text import ID_PATTERN, captured
 
 END_LINE = "=== END ==="
+EVENTS = ("BEFORE", "AFTER", "UNPAID_FIX", "ABNORMAL_FIX")
 
-_STAMP = f"(NULL|{TIME_PATTERN})"
-_EVENT = r"\A  (BEFORE|AFTER|UNPAID_FIX|ABNORMAL_FIX) "
-_SERVICE = rf"{_EVENT}sid=({ID_PATTERN})(?= )"
-_LISTING = rf"(?s){_SERVICE}(.*) date_renews={_STAMP}\z"
-_FIX = rf"{_SERVICE} before={_STAMP} after={_STAMP}\z"
+_SERVICE = rf"\A  [A-Z_]+ sid=({ID_PATTERN}) "
+_FIX = rf"{_SERVICE}before=(.*) after=(.*)\z"
 _SERVER_LABEL = " server_id="
 _PACKAGE_LABEL = " package="
+_DATE_LABEL = " date_renews="
 
 
 def event(line: Column) -> Column:
     """The event that a line reports, or null for any other line."""
-    return captured(line, _EVENT, 1)
+    return F.coalesce(*(F.when(line.startswith(f"  {name} "), name) for name in EVENTS))
 
 
 def starts_listing(line: Column, listing: str) -> Column:
@@ -38,7 +37,7 @@ def starts_listing(line: Column, listing: str) -> Column:
 
 def service_id(line: Column) -> Column:
     """The service that an event line names, or null if the id may have been cut short."""
-    return captured(line, _SERVICE, 2).cast("bigint")
+    return captured(line, _SERVICE, 1).cast("bigint")
 
 
 def shift_days(line: Column) -> Column:
@@ -46,24 +45,27 @@ def shift_days(line: Column) -> Column:
     return captured(line, r"\Adays: (-?[0-9]{1,4})\z", 1).cast("int")
 
 
-def listing_labels(line: Column) -> Column:
-    """The text of a listing line between the service id and the date."""
-    return F.regexp_extract(line, _LISTING, 3)
+def listing_stamp(line: Column) -> Column:
+    """The text after a listing line's last date label; the whole line if it has none."""
+    return F.substring_index(line, _DATE_LABEL, -1)
 
 
-def listing_stamp(line: Column) -> Column:
-    """The date text that ends a listing line; empty if the line has none."""
-    return F.regexp_extract(line, _LISTING, 4)
+def listing_labels(line: Column) -> Column:
+    """The text of a listing line between the service id and the last date label."""
+    # The service id ends at the fourth space.
+    head = F.length(F.substring_index(line, " ", 4))
+    tail = F.length(listing_stamp(line)) + len(_DATE_LABEL)
+    return F.substr(line, head + 1, F.length(line) - head - tail)
 
 
 def fix_stamps(line: Column) -> tuple[Column, Column]:
     """The date texts before and after a fix; empty if the line is not a whole fix line."""
-    return F.regexp_extract(line, _FIX, 3), F.regexp_extract(line, _FIX, 4)
+    return F.regexp_extract(line, _FIX, 2), F.regexp_extract(line, _FIX, 3)
 
 
-def is_readable(stamp: Column) -> Column:
-    """Whether a date text is ``NULL`` or a time that exists in the calendar."""
-    return (stamp == "NULL") | parse_time(stamp).isNotNull()
+def is_readable(stamp: Column, parsed: Column) -> Column:
+    """Whether a date text is ``NULL`` or could be parsed as a time that exists in the calendar."""
+    return (stamp == "NULL") | parsed.isNotNull()
 
 
 def are_known_labels(labels: Column) -> Column:

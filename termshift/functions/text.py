@@ -1,5 +1,7 @@
 """Reading keywords, numbers and answers out of text that people typed."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ def captured(text: Column, pattern: str, group: int) -> Column:
 
 def leading_number(text: Column) -> Column:
     """The decimal number a text starts with (``'12abc'`` is 12), or null if there is none."""
-    return captured(text, _LEADING_NUMBER, 1).cast("double")
+    # Nearly all values are bare digits, which need no regular expression.
+    only_digits = (text != "") & (F.btrim(text, F.lit(string.digits)) == "")
+    return F.when(only_digits, text).otherwise(captured(text, _LEADING_NUMBER, 1)).cast("double")
 
 
 def trimmed(text: Column) -> Column:

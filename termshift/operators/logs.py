@@ -1,6 +1,6 @@
 """Run logs as text: reading those of earlier runs, and writing an audit log in their format."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termshift.functions import log_lines
@@ -29,39 +29,43 @@ _SECTIONS = (
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """The event lines, with ``event``, ``well_formed`` and, if it is, their typed fields."""
-    line = F.col("line")
+    line, event, labels = F.col("line"), F.col("event"), F.col("labels")
+    is_fix = event.endswith("_FIX")
+
+    def stamp(listing: str, of_fix: Column) -> Column:
+        of_listing = F.when(event == listing, log_lines.listing_stamp(line)).otherwise("NULL")
+        return F.when(is_fix, of_fix).otherwise(of_listing)
+
     fix_before, fix_after = log_lines.fix_stamps(line)
-    is_fix = F.col("event").endswith("_FIX")
-    pieces = lines.withColumn("event", log_lines.event(line)).where(F.col("event").isNotNull())
-    pieces = pieces.withColumns(
-        {
-            "labels": F.when(is_fix, "").otherwise(log_lines.listing_labels(line)),
-            "before": F.when(is_fix, fix_before)
-            .when(F.col("event") == "BEFORE", log_lines.listing_stamp(line))
-            .otherwise("NULL"),
-            "after": F.when(is_fix, fix_after)
-            .when(F.col("event") == "AFTER", log_lines.listing_stamp(line))
-            .otherwise("NULL"),
-        }
-    )
-    labels, before, after = F.col("labels"), F.col("before"), F.col("after")
-    well_formed = (
-        log_lines.are_known_labels(labels)
-        & log_lines.is_readable(before)
-        & log_lines.is_readable(after)
-    )
+    texts = {
+        "labels": F.when(is_fix, "").otherwise(log_lines.listing_labels(line)),
+        "before": stamp("BEFORE", fix_before),
+        "after": stamp("AFTER", fix_after),
+    }
     fields = {
         "service_id": log_lines.service_id(line),
         "server_id": log_lines.server_id(labels),
         "package_name": log_lines.package_name(labels),
-        "before_date": parse_time(before),
-        "after_date": parse_time(after),
+        "before_date": parse_time(F.col("before")),
+        "after_date": parse_time(F.col("after")),
     }
-    return pieces.withColumn("well_formed", well_formed).select(
-        *lines.columns,
-        "event",
-        "well_formed",
-        *(F.when(F.col("well_formed"), field).alias(name) for name, field in fields.items()),
+    well_formed = (
+        F.col("service_id").isNotNull()
+        & log_lines.are_known_labels(labels)
+        & log_lines.is_readable(F.col("before"), F.col("before_date"))
+        & log_lines.is_readable(F.col("after"), F.col("after_date"))
+    )
+    return (
+        lines.withColumn("event", log_lines.event(line))
+        .dropna(subset="event")
+        .withColumns(texts)
+        .withColumns(fields)
+        .select(
+            *lines.columns,
+            "event",
+            well_formed.alias("well_formed"),
+            *(F.when(well_formed, F.col(name)).alias(name) for name in fields),
+        )
     )
 
 

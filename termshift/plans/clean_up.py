@@ -10,11 +10,9 @@ from termshift.functions.rules import holds, is_credit
 from termshift.operators.joins import splittable, stack
 from termshift.operators.scope import in_scope
 from termshift.operators.unpaid import credits_per_invoice, credits_per_link, unpaid_links, void
-from termshift.sources.schemas import MONEY_SUM
+from termshift.sources.schemas import LEDGER, MONEY_SUM
 from termshift.sources.warehouse import open_warehouse
 
-_LEDGER = "client_transactions"
-
 
 def partial_refunds(
     spark: SparkSession,
@@ -33,8 +31,8 @@ def partial_refunds(
     warehouse = open_warehouse(spark, data_dir, out_dir)
     run = warehouse.start("refund_per_link", run_id, {"keyword": keyword, "as_of": as_of})
     unpaid = unpaid_links(run.tables, in_scope(run.tables, keyword))
-    credits = run.step("credits", lambda: credits_per_link(unpaid, run.tables[_LEDGER], as_of))
-    run.publish(append={_LEDGER: "credits"})
+    credits = run.step("credits", lambda: credits_per_link(unpaid, run.tables[LEDGER], as_of))
+    run.publish(append={LEDGER: "credits"})
     return credits.drop("invoice_id")
 
 
@@ -54,8 +52,8 @@ def refund_once_per_invoice(
     warehouse = open_warehouse(spark, data_dir, out_dir)
     run = warehouse.start("refund_per_invoice", run_id, {"keyword": keyword, "as_of": as_of})
     unpaid = unpaid_links(run.tables, in_scope(run.tables, keyword))
-    credits = run.step("credits", lambda: credits_per_invoice(unpaid, run.tables[_LEDGER], as_of))
-    ledger = run.publish(append={_LEDGER: "credits"})[_LEDGER]
+    credits = run.step("credits", lambda: credits_per_invoice(unpaid, run.tables[LEDGER], as_of))
+    ledger = run.publish(append={LEDGER: "credits"})[LEDGER]
 
     # Inside a struct, a null currency equals a null currency.
     account = F.struct("client_id", "currency").alias("account")

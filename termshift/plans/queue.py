@@ -26,7 +26,7 @@ from termshift.operators.requests import (
 )
 from termshift.operators.unpaid import credits_per_link, void
 from termshift.sources.backups import ensure_backup
-from termshift.sources.schemas import BILLING_TABLES, CATALOG_TABLES
+from termshift.sources.schemas import BILLING_TABLES, CATALOG_TABLES, LEDGER
 from termshift.sources.warehouse import Run, open_warehouse
 
 APPLIED = "applied_requests"
@@ -114,10 +114,9 @@ def replay_request_queue(
 
     targets = run.step("targets", lambda: _waiting_targets(run, tables["campaign_requests"]))
     cleaned = run.step("unpaid_links", lambda: cleaned_links(targets, tables))
-    ledger = tables["client_transactions"]
     plan = run.parallel_steps(
         plan=lambda: replay_dates(targets, cleaned, tables),
-        credits=lambda: credits_per_link(cleaned, ledger, F.col("requested_at")),
+        credits=lambda: credits_per_link(cleaned, tables[LEDGER], F.col("requested_at")),
         invoices=lambda: void(tables["invoices"], cleaned),
         applied=lambda: _applied_by(run, targets),
     )["plan"]
@@ -126,10 +125,7 @@ def replay_request_queue(
         services=lambda: apply_dates(tables["services"], plan), summary=lambda: plan.agg(*totals)
     )
     require_written(changed_dates(plan), written["services"])
-    run.publish(
-        replace=["services", "invoices"],
-        append={"client_transactions": "credits", APPLIED: "applied"},
-    )
+    run.publish(replace=["services", "invoices"], append={LEDGER: "credits", APPLIED: "applied"})
     body = audit.replay_events(run.output("applied"), cleaned, plan)
     run.step("audit_log", lambda: audit.run_log(run, written["summary"], *body))
     return plan

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.operators.joins import stack
-from termshift.sources.schemas import BILLING_TABLES
+from termshift.sources.schemas import BILLING_TABLES, LEDGER
 from termshift.sources.tables import Tables
 from termshift.sources.warehouse import open_tables
 
@@ -57,7 +57,7 @@ def load_billing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     id hides a service from campaigns, and a repeated link is refunded twice.
     """
     tables = open_tables(spark, data_dir)
-    tables.check(name for name in BILLING_TABLES if name != "client_transactions")
+    tables.check(name for name in BILLING_TABLES if name != LEDGER)
     dangling = [_dangling(tables, source, target) for source, target in FOREIGN_KEYS.items()]
     repeated = [_repeated(tables, table, key) for table, key in NATURAL_KEYS.items()]
     return stack([*dangling, *repeated])

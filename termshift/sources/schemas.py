@@ -92,6 +92,8 @@ SCHEMAS = {
     ),
 }
 
+LEDGER = "client_transactions"
+
 # What it takes to get from a keyword to the offers of its packages.
 CATALOG_TABLES = ("package_names", "package_pricing")
 
@@ -103,11 +105,11 @@ BILLING_TABLES = (
     "service_fields",
     "service_invoices",
     "invoices",
-    "client_transactions",
+    LEDGER,
 )
 
 # The tables that campaigns change.
-CHANGING_TABLES = ("services", "invoices", "client_transactions")
+CHANGING_TABLES = ("services", "invoices", LEDGER)
 
 
 def checked_schema(table: str, stored: StructType) -> StructType:

@@ -30,13 +30,15 @@ def stream_log_reconcile(
     listings = (
         open_feed(warehouse, "run_logs", feed_dir)
         .where(log_lines.starts_listing(line, "BEFORE") | log_lines.starts_listing(line, "AFTER"))
+        .withColumn("service_id", log_lines.service_id(line))
+        .dropna(subset="service_id")
         .withColumn("stamp", log_lines.listing_stamp(line))
-        .where(log_lines.is_readable(F.col("stamp")))
-        .withColumn("entry", F.struct("line_no", parse_time(F.col("stamp")).alias("date")))
+        .withColumn("date", parse_time(F.col("stamp")))
+        .where(log_lines.is_readable(F.col("stamp"), F.col("date")))
     )
 
     def first_line(listing: str) -> Column:
-        return F.min(F.when(log_lines.starts_listing(line, listing), F.col("entry")))
+        return F.min(F.when(log_lines.starts_listing(line, listing), F.struct("line_no", "date")))
 
     pairing = (
         F.when(F.col("after").isNull(), "before_only")
@@ -44,7 +46,7 @@ def stream_log_reconcile(
         .otherwise("both")
     )
     pairs = (
-        listings.groupBy("run_id", log_lines.service_id(line).alias("service_id"))
+        listings.groupBy("run_id", "service_id")
         .agg(first_line("BEFORE").alias("before"), first_line("AFTER").alias("after"))
         .select(
             "run_id",

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termshift.functions.dates import moment, time_bucket
-from termshift.functions.rules import holds, is_delete
+from termshift.functions.dates import add_days, moment, time_bucket
+from termshift.functions.rules import holds, is_active, is_delete, will_renew
 from termshift.operators.joins import splittable, stack
 from termshift.operators.ordering import in_sequence
+from termshift.operators.scope import eligible, with_keyword_flag
 from termshift.operators.sessions import session_cells
 from termshift.sources.schemas import ID, SERVICE_STATE
 from termshift.sources.scratch import pin
+from termshift.sources.tables import Tables
 
 
 def latest_changes(changes: DataFrame, *measures: Column) -> DataFrame:
@@ -50,6 +52,35 @@ def merge_latest(services: DataFrame, latest: DataFrame) -> DataFrame:
     return survivors.withColumns(merged).drop("_change")
 
 
+def plan_around_conflicts(
+    copy: Tables, current: DataFrame, keyword: str, days: int, as_of: datetime
+) -> DataFrame:
+    """The ``outcome`` of shifting each service that is eligible in a copy, given its current row.
+
+    ``before_date`` and ``after_date`` are the current date without and with the shift.
+    """
+    now = with_keyword_flag(current, copy, keyword).select(
+        F.col("id").alias("service_id"),
+        F.col("date_renews").alias("before_date"),
+        holds(F.col("has_keyword") & is_active() & will_renew(as_of)).alias("still_eligible"),
+    )
+    outcome = (
+        F.when(F.col("still_eligible").isNull(), "deleted")
+        .when(~F.col("still_eligible"), "ineligible")
+        .when(F.col("before_date") != F.col("date_renews"), "date_moved")
+        .otherwise("applied")
+    )
+    planned = add_days(F.col("date_renews"), days)
+    services = eligible(copy, keyword, as_of).join(now, "service_id", "left")
+    return services.select(
+        "service_id",
+        outcome.alias("outcome"),
+        planned.alias("planned_date"),
+        "before_date",
+        F.when(outcome == "applied", planned).otherwise(F.col("before_date")).alias("after_date"),
+    )
+
+
 def date_history(services: DataFrame, changes: DataFrame, copied_at: datetime) -> DataFrame:
     """The periods for which each service kept one renewal date, numbered by ``version_no``."""
     copied = services.select(

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termshift.functions.dates import add_days, days_between, moment
 from termshift.functions.rules import holds
-from termshift.operators.renewals import renewal_dates, require_written
+from termshift.operators.renewals import renewal_dates
 from termshift.sources.schemas import INT, TIME
 
 SHIFT_KINDS = ("extend", "compensate")
@@ -22,7 +22,7 @@ def take_image(
     run_id: str,
     taken_at: datetime,
     kind: str,
-    before_date: str,
+    before_date: str = "before_date",
     shift_days: Column | int | None = None,
 ) -> DataFrame:
     """Rows with the columns of ``before_images``, so that audits and repairs suit new runs too."""
@@ -38,10 +38,13 @@ def take_image(
     )
 
 
+def _shifted_date() -> Column:
+    return add_days(F.col("before_date"), F.col("shift_days"))
+
+
 def shift_images(images: DataFrame) -> DataFrame:
     """The images of shifts, with ``target``: the date that the shift was to produce."""
-    target = add_days(F.col("before_date"), F.col("shift_days"))
-    return images.where(F.col("kind").isin(*SHIFT_KINDS)).withColumn("target", target)
+    return images.where(F.col("kind").isin(*SHIFT_KINDS)).withColumn("target", _shifted_date())
 
 
 def beside_services(images: DataFrame, services: DataFrame) -> DataFrame:
@@ -85,6 +88,20 @@ def reconcile_shifts(images: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-def require_shifted(images: DataFrame, services: DataFrame) -> None:
-    """Fail unless every service with an image of a shift stands exactly at its target date."""
-    require_written(shift_images(images).withColumnRenamed("target", "after_date"), services)
+def reconcile_run(images: DataFrame, services: DataFrame) -> DataFrame:
+    """Per kind of change that one run made: its ``changes``, and how many ``matched`` exactly.
+
+    A run changes a service at most once per kind. What a change produced is the date in the
+    service's next image or, after the last one, the date in the services table.
+    """
+    kind = F.col("kind")
+    target = F.when(kind.isin(*RESET_KINDS), F.col("date_last_renewed")).otherwise(_shifted_date())
+    step = F.array_position(F.lit([*RESET_KINDS, *SHIFT_KINDS]), kind)
+    later = F.lead(F.struct("before_date")).over(Window.partitionBy("service_id").orderBy(step))
+    produced = F.when(later.isNull(), F.col("date_renews")).otherwise(later["before_date"])
+    return (
+        beside_services(images, services)
+        .select(kind, (F.col("found") & produced.eqNullSafe(target)).alias("matched"))
+        .groupBy(kind)
+        .agg(F.count("*").alias("changes"), F.count_if("matched").alias("matched"))
+    )

@@ -95,15 +95,14 @@ def summarize_extension(
 ) -> DataFrame:
     """One row with an extension's counters.
 
-    The ``*_verified``, ``matched`` and ``mismatched`` counters work back from ``after_date`` alone.
-    Given a plan :func:`with_written_dates`, they reconcile the written table with each step.
+    The ``*_verified``, ``matched`` and ``mismatched`` counters work back from ``after_date`` alone,
+    so they can also be taken of a plan :func:`with_written_dates`.
     """
     shifted, after = F.col("shifted"), F.col("after_date")
     before_shift = add_days(after, F.when(shifted, -(campaign.days or 0)).otherwise(0))
     was_reset = holds(before_shift == F.col("date_last_renewed")).cast("bigint")
     moved_as_ordered = holds(days_between("after_fixes", after) == F.lit(campaign.days))
     cleans = F.lit(campaign.fix_unpaid)
-    cleaned_links = F.when(cleans, F.col("unpaid_links"))
     count_refunds = F.count_distinct if campaign.refund_once else F.count
     invoices = unpaid.agg(
         F.count("*").alias("unpaid_links"),
@@ -112,8 +111,7 @@ def summarize_extension(
     )
     dates = plan.agg(
         F.count_if("eligible_at_start").alias("eligible_at_start"),
-        F.sum(cleaned_links * F.col("unpaid_fixed").cast("bigint")).alias("unpaid_reset"),
-        F.sum(cleaned_links * was_reset).alias("unpaid_verified"),
+        F.sum(F.when(cleans, F.col("unpaid_links") * was_reset)).alias("unpaid_verified"),
         F.count_if("abnormal").alias("abnormal"),
         F.sum(F.when(F.col("abnormal_fixed"), was_reset)).alias("abnormal_verified"),
         F.count_if(shifted).alias("shifted"),

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from termshift.campaigns import check_days
 from termshift.defaults import AS_OF, DAYS, KEYWORD
-from termshift.functions.dates import add_days
-from termshift.functions.rules import holds, is_active, is_delete, will_renew
-from termshift.operators.changes import date_history, latest_changes, merge_latest
+from termshift.functions.rules import is_delete
+from termshift.operators.changes import (
+    date_history,
+    latest_changes,
+    merge_latest,
+    plan_around_conflicts,
+)
 from termshift.operators.renewals import apply_dates
-from termshift.operators.scope import eligible, with_keyword_flag
-from termshift.sources.scratch import pin
 from termshift.sources.warehouse import Run, open_warehouse
 
 _DELETIONS = "service_deletions"
@@ -25,15 +27,15 @@ _DELETIONS = "service_deletions"
 def _store_latest(run: Run, changes: DataFrame) -> DataFrame:
     deletions = run.tables.get(_DELETIONS)
     known = changes if deletions is None else changes.unionByName(deletions)
-    return run.step("latest_changes", lambda: latest_changes(known))
+    return run.step("latest_changes", latest_changes(known))
 
 
 def merge_changes(run: Run, changes: DataFrame) -> DataFrame:
     """Merge a portion of the feed, whichever came before it, and return the published services."""
     latest = _store_latest(run, changes)
     run.parallel_steps(
-        services=lambda: merge_latest(run.tables["services"], latest),
-        service_deletions=lambda: latest.where(is_delete()),
+        services=merge_latest(run.tables["services"], latest),
+        service_deletions=latest.where(is_delete()),
     )
     return run.publish(replace=["services", _DELETIONS])["services"]
 
@@ -66,36 +68,12 @@ def publish_with_conflict_check(
     run = open_warehouse(spark, data_dir, out_dir).start("extend_checked", run_id, parameters)
     tables = run.tables
     latest = _store_latest(run, tables["service_changes"])
-    current = pin(merge_latest(tables["services"], latest))
-
-    def outcomes() -> DataFrame:
-        now = with_keyword_flag(current, tables, keyword).select(
-            F.col("id").alias("service_id"),
-            F.col("date_renews").alias("before_date"),
-            holds(F.col("has_keyword") & is_active() & will_renew(as_of)).alias("still_eligible"),
-        )
-        outcome = (
-            F.when(F.col("still_eligible").isNull(), "deleted")
-            .when(~F.col("still_eligible"), "ineligible")
-            .when(F.col("before_date") != F.col("date_renews"), "date_moved")
-            .otherwise("applied")
-        )
-        planned = add_days(F.col("date_renews"), days)
-        after = F.when(outcome == "applied", planned).otherwise(F.col("before_date"))
-        plan = eligible(tables, keyword, as_of).join(now, "service_id", "left")
-        return plan.select(
-            "service_id",
-            outcome.alias("outcome"),
-            planned.alias("planned_date"),
-            "before_date",
-            after.alias("after_date"),
-        )
-
-    plan = run.step("plan", outcomes)
+    current = run.step("merged", merge_latest(tables["services"], latest))
+    plan = run.step("plan", plan_around_conflicts(tables, current, keyword, days, as_of))
     run.parallel_steps(
-        services=lambda: apply_dates(current, plan),
-        service_deletions=lambda: latest.where(is_delete()),
-        held_back=lambda: plan.where(F.col("outcome") != "applied"),
+        services=apply_dates(current, plan),
+        service_deletions=latest.where(is_delete()),
+        held_back=plan.where(F.col("outcome") != "applied"),
     )
     run.publish(replace=["services", _DELETIONS])
     return plan.drop("before_date").withColumnRenamed("after_date", "published_date")
@@ -115,5 +93,5 @@ def renewal_date_history(
     """
     run = open_warehouse(spark, data_dir, out_dir).start("date_history", run_id, {"as_of": as_of})
     services, changes = run.tables["services"], run.tables["service_changes"]
-    run.step("date_history", lambda: date_history(services, changes, as_of))
+    run.step("date_history", date_history(services, changes, as_of))
     return run.publish(replace=["date_history"])["date_history"]

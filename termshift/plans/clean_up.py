@@ -80,8 +80,8 @@ def void_invoices(
     """
     run = open_warehouse(spark, data_dir, out_dir).start("void", run_id, {"keyword": keyword})
     unpaid = unpaid_links(run.tables, in_scope(run.tables, keyword))
-    hits = run.step("voided", lambda: unpaid.select("invoice_id").distinct())
-    run.step("invoices", lambda: void(run.tables["invoices"], hits))
+    hits = run.step("voided", unpaid.select("invoice_id").distinct())
+    run.step("invoices", void(run.tables["invoices"], hits))
     published = run.publish(replace=["invoices"])["invoices"]
 
     invoices = published.select(F.col("id").alias("invoice_id"), "status", "total", "paid")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from termshift.campaigns import Compensation
 from termshift.operators import audit
-from termshift.operators.images import require_shifted, take_image
+from termshift.operators.images import take_image
 from termshift.operators.packages import require_packages
-from termshift.operators.renewals import apply_dates, renewal_dates
+from termshift.operators.renewals import renewal_dates
 from termshift.operators.servers import plan_compensation, server_hits, summarize_compensation
+from termshift.plans.steps import write_and_reconcile
 from termshift.sources.backups import ensure_backup
 from termshift.sources.schemas import CATALOG_TABLES
 from termshift.sources.warehouse import Run, Warehouse, open_tables, open_warehouse
@@ -34,17 +35,12 @@ def run_compensation(
     require_packages(tables["package_names"], campaign.keyword)
     ensure_backup(run, _READS)
 
-    hits = run.step("hits", lambda: server_hits(tables, campaign))
+    hits = run.step("hits", server_hits(tables, campaign))
     plan = plan_compensation(hits, campaign.days)
-    summary = run.step("summary", lambda: summarize_compensation(tables, campaign, plan))
+    summary = run.step("summary", summarize_compensation(tables, campaign, plan))
     if summary.first()["updated"]:
-        written = run.parallel_steps(
-            before_images=lambda: take_image(
-                plan, run.id, run.started_at, "compensate", "before_date", campaign.days
-            ),
-            services=lambda: apply_dates(tables["services"], plan),
-        )
-        require_shifted(written["before_images"], written["services"])
+        images = take_image(plan, run.id, run.started_at, "compensate", shift_days=campaign.days)
+        write_and_reconcile(run, plan, images)
         run.publish(replace=["services"])
     _write_log(run, campaign, summary)
     return run
@@ -105,7 +101,7 @@ def compensate_campaign_audit_log(
     Returns the log's listings before and after the shift, each numbered in server order.
     """
     run = open_warehouse(spark, data_dir, out_dir).start("compensate_dry", run_id, asdict(campaign))
-    hits = run.step("hits", lambda: server_hits(run.tables, campaign))
+    hits = run.step("hits", server_hits(run.tables, campaign))
     summary = summarize_compensation(run.tables, campaign, plan_compensation(hits, campaign.days))
     listings = _write_log(run, campaign, summary).where(F.col("list_position").isNotNull())
     return listings.select(

@@ -1,7 +1,6 @@
 """Loading billing tables from tab-separated exports."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ def import_exports(run: Run, export_dir: str, names: Sequence[str]) -> dict[str,
     readable rows of each table, each with the ``line`` it came from.
     """
     reads = {
-        f"{name}_lines": partial(read_export, run.spark, f"{export_dir}/{name}", SCHEMAS[name])
+        f"{name}_lines": read_export(run.spark, f"{export_dir}/{name}", SCHEMAS[name])
         for name in names
     }
     parsed = dict(zip(names, run.parallel_steps(**reads).values()))
@@ -30,14 +29,14 @@ def import_exports(run: Run, export_dir: str, names: Sequence[str]) -> dict[str,
         lines.dropna(subset="problem").select(F.lit(name).alias("table_name"), "line", "problem")
         for name, lines in parsed.items()
     )
-    all_readable = run.step("quarantine", lambda: stack(unreadable)).isEmpty()
+    all_readable = run.step("quarantine", stack(unreadable)).isEmpty()
 
     readable = {name: lines.where(F.isnull("problem")) for name, lines in parsed.items()}
     imported = {}
     for name in names:
         # When every line is readable, the parsed lines already are the table.
         if not all_readable:
-            run.step(name, partial(readable[name].drop, "line", "problem"))
+            run.step(name, readable[name].drop("line", "problem"))
         written = run.steps[f"{name}_lines" if all_readable else name]
         imported[name] = StoredTable(written.paths, SCHEMAS[name])
     run.publish_tables(Tables(run.spark, run.tables.source, run.tables.published | imported))

@@ -19,10 +19,10 @@ def load_logs(run: Run, logs: DataFrame) -> DataFrame:
     lines = logs.distinct()
     for name in _TABLES:
         lines = run.tables.not_yet_in(name, lines, "run_id", "line_no")
-    parsed = run.step("parsed", lambda: parse_events(lines))
+    parsed = run.step("parsed", parse_events(lines))
     run.parallel_steps(
-        log_events=lambda: parsed.where("well_formed").drop("line"),
-        log_quarantine=lambda: parsed.where(~F.col("well_formed")),
+        log_events=parsed.where("well_formed").drop("line"),
+        log_quarantine=parsed.where(~F.col("well_formed")),
     )
     published = run.publish(append={name: name for name in _TABLES})
     return stack(published[name] for name in _TABLES)

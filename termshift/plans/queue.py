@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.operators import audit
-from termshift.operators.images import reconcile_shifts, require_shifted, take_image
+from termshift.operators.images import take_image
 from termshift.operators.renewals import (
     apply_dates,
     changed_dates,
@@ -25,6 +25,7 @@ from termshift.operators.requests import (
     request_targets,
 )
 from termshift.operators.unpaid import credits_per_link, void
+from termshift.plans.steps import write_and_reconcile
 from termshift.sources.backups import ensure_backup
 from termshift.sources.schemas import BILLING_TABLES, CATALOG_TABLES, LEDGER
 from termshift.sources.warehouse import Run, open_warehouse
@@ -50,18 +51,11 @@ def grant_compensations(run: Run, requests: DataFrame) -> None:
 
     The caller publishes that step together with ``GRANT_RECORDS``.
     """
-    tables = run.tables
     waiting = _waiting_targets(run, requests)
-    targets = run.step("targets", lambda: waiting.where(F.col("run_mode") == COMPENSATE))
-    plan = plan_grants(run.step("grants", lambda: compensation_reach(targets, tables)))
-    written = run.parallel_steps(
-        before_images=lambda: take_image(
-            plan, run.id, run.started_at, "compensate", "before_date", F.col("total_days")
-        ),
-        services=lambda: apply_dates(tables["services"], plan),
-        applied=lambda: _applied_by(run, targets),
-    )
-    require_shifted(written["before_images"], written["services"])
+    targets = run.step("targets", waiting.where(F.col("run_mode") == COMPENSATE))
+    plan = plan_grants(run.step("grants", compensation_reach(targets, run.tables)))
+    images = take_image(plan, run.id, run.started_at, "compensate", shift_days=F.col("total_days"))
+    write_and_reconcile(run, plan, images, applied=_applied_by(run, targets))
 
 
 def validate_campaign_requests(
@@ -74,8 +68,8 @@ def validate_campaign_requests(
     """
     run = open_warehouse(spark, data_dir, out_dir).start("validate_requests", run_id)
     requests = run.tables["campaign_requests"]
-    verdicts = run.step("verdicts", lambda: judge_requests(requests, run.tables["package_names"]))
-    run.step("quarantine", lambda: refused_requests(requests, verdicts))
+    verdicts = run.step("verdicts", judge_requests(requests, run.tables["package_names"]))
+    run.step("quarantine", refused_requests(requests, verdicts))
     return verdicts
 
 
@@ -93,9 +87,8 @@ def batch_compensation(
     grant_compensations(run, tables["campaign_requests"])
     services = run.publish(replace=["services"], append=GRANT_RECORDS)["services"]
 
-    grants, images = run.output("grants"), run.output("before_images")
-    summary = run.step("summary", lambda: reconcile_shifts(images, services))
-    run.step("audit_log", lambda: audit.run_log(run, summary, audit.grant_events(grants)))
+    grants, summary = run.output("grants"), run.output("reconciliation")
+    run.step("audit_log", audit.run_log(run, summary, audit.grant_events(grants)))
     return with_written_dates(plan_grants(grants), services).select(
         "service_id", "requests", "total_days", "before_date", "after_date"
     )
@@ -112,20 +105,20 @@ def replay_request_queue(
     tables = run.tables
     ensure_backup(run, [*BILLING_TABLES, "campaign_requests"])
 
-    targets = run.step("targets", lambda: _waiting_targets(run, tables["campaign_requests"]))
+    targets = run.step("targets", _waiting_targets(run, tables["campaign_requests"]))
     cleaned = run.step("unpaid_links", lambda: cleaned_links(targets, tables))
     plan = run.parallel_steps(
-        plan=lambda: replay_dates(targets, cleaned, tables),
+        plan=replay_dates(targets, cleaned, tables),
         credits=lambda: credits_per_link(cleaned, tables[LEDGER], F.col("requested_at")),
-        invoices=lambda: void(tables["invoices"], cleaned),
-        applied=lambda: _applied_by(run, targets),
+        invoices=void(tables["invoices"], cleaned),
+        applied=_applied_by(run, targets),
     )["plan"]
     totals = [F.sum(name).alias(name) for name in ("shifts", "resets", "credits")]
     written = run.parallel_steps(
-        services=lambda: apply_dates(tables["services"], plan), summary=lambda: plan.agg(*totals)
+        services=apply_dates(tables["services"], plan), summary=plan.agg(*totals)
     )
     require_written(changed_dates(plan), written["services"])
     run.publish(replace=["services", "invoices"], append={LEDGER: "credits", APPLIED: "applied"})
     body = audit.replay_events(run.output("applied"), cleaned, plan)
-    run.step("audit_log", lambda: audit.run_log(run, written["summary"], *body))
+    run.step("audit_log", audit.run_log(run, written["summary"], *body))
     return plan

@@ -8,7 +8,7 @@ from termshift.sources.warehouse import Run, Warehouse, open_warehouse
 
 
 def _publish_dates(run: Run, plan: DataFrame) -> DataFrame:
-    run.step("services", lambda: apply_dates(run.tables["services"], plan))
+    run.step("services", apply_dates(run.tables["services"], plan))
     run.publish(replace=["services"])
     return plan
 
@@ -22,7 +22,7 @@ def finish_stopped_shifts(
     """
     run = open_warehouse(spark, data_dir, out_dir).start("finish_shifts", run_id)
     inputs = [run.tables[name] for name in ("before_images", "run_logs", "services")]
-    return _publish_dates(run, run.step("plan", lambda: plan_finish(*inputs))).drop("before_date")
+    return _publish_dates(run, run.step("plan", plan_finish(*inputs))).drop("before_date")
 
 
 def undo_recorded_shifts(
@@ -34,7 +34,7 @@ def undo_recorded_shifts(
     """
     run = open_warehouse(spark, data_dir, out_dir).start("undo_shifts", run_id)
     inputs = [run.tables[name] for name in ("before_images", "services")]
-    return _publish_dates(run, run.step("plan", lambda: plan_undo(*inputs)))
+    return _publish_dates(run, run.step("plan", plan_undo(*inputs)))
 
 
 def undo_run_shift(
@@ -47,4 +47,4 @@ def undo_run_shift(
     warehouse = Warehouse(spark, data_dir)
     images = warehouse.step_output(of_run, "before_images")
     run = warehouse.start("undo_run_shift", run_id, {"of_run": of_run})
-    return _publish_dates(run, run.step("plan", lambda: plan_undo(images, run.tables["services"])))
+    return _publish_dates(run, run.step("plan", plan_undo(images, run.tables["services"])))

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from termshift.sources import files
 
+# A frame, or a function that makes one where merely building the frame already runs Spark jobs.
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -49,9 +52,7 @@ def find(spark: SparkSession, folder: str) -> StoredTable | None:
     return StoredTable.from_json(content) if content else None
 
 
-def write_once(
-    spark: SparkSession, folder: str, build: Callable[[], DataFrame], **options: object
-) -> StoredTable:
+def write_once(spark: SparkSession, folder: str, rows: Rows, **options: object) -> StoredTable:
     """Compute and write a table, unless an earlier attempt has completed it.
 
     Each attempt writes to a folder of its own and then leaves a marker that points to it. What a
@@ -59,5 +60,6 @@ def write_once(
     """
     if done := find(spark, folder):
         return done
-    written = write(build(), f"{folder}/data-{uuid.uuid4().hex[:12]}", **options)
+    frame = rows() if callable(rows) else rows
+    written = write(frame, f"{folder}/data-{uuid.uuid4().hex[:12]}", **options)
     return StoredTable.from_json(files.claim_json(spark, f"{folder}/table.json", written.to_json()))

@@ -15,7 +15,7 @@ import logging
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from functools import partial, reduce
 from typing import Any
@@ -26,7 +26,7 @@ from termshift.errors import InvalidCampaign, NotFound, RunConflict, RunStopped
 from termshift.session import in_parallel
 from termshift.sources import files, scratch, stored
 from termshift.sources.schemas import SCHEMAS
-from termshift.sources.stored import StoredTable
+from termshift.sources.stored import Rows, StoredTable
 from termshift.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -156,9 +156,9 @@ class Run:
         self.steps: dict[str, StoredTable] = {}
         self._stop_after = stop_after
 
-    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def step(self, name: str, rows: Rows) -> DataFrame:
         """A step's result as read back. It is computed only if no earlier attempt stored it."""
-        self.steps[name] = stored.write_once(self.spark, f"{self.folder}/{name}", build)
+        self.steps[name] = stored.write_once(self.spark, f"{self.folder}/{name}", rows)
         if name == self._stop_after:
             raise RunStopped(f"run '{self.id}' stopped after step '{name}'")
         return self.output(name)
@@ -167,10 +167,10 @@ class Run:
         """What a step that has been taken wrote."""
         return self.steps[name].read(self.spark)
 
-    def parallel_steps(self, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    def parallel_steps(self, **steps: Rows) -> dict[str, DataFrame]:
         """Take steps that do not depend on each other at the same time."""
-        steps = {name: partial(self.step, name, build) for name, build in builds.items()}
-        return in_parallel(self.spark, steps)
+        actions = {name: partial(self.step, name, rows) for name, rows in steps.items()}
+        return in_parallel(self.spark, actions)
 
     def publish(
         self, replace: Iterable[str] = (), append: Mapping[str, str] | None = None

@@ -63,7 +63,7 @@ def _open_links(links_from: DataFrame, invoices_from: DataFrame) -> DataFrame:
 def _refresh_watch(run: Run) -> None:
     new, old = run.output("batch"), ARRIVALS.pieces(run.tables)
     completed = _open_links(new, old.unionByName(new)).unionByName(_open_links(old, new))
-    run.step("completed", lambda: stamped(run, completed.distinct()))
+    run.step("completed", stamped(run, completed.distinct()))
 
     def watch_list(links: DataFrame) -> DataFrame:
         debts = links.groupBy("service_id").agg(

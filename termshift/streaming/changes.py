@@ -98,7 +98,7 @@ def stream_eligible_summary(
 
     def refresh(run: Run) -> None:
         pieces = CHANGED_SERVICES.with_step(run, "batch")
-        run.step("eligible_summary", lambda: summary(run.tables, pieces))
+        run.step("eligible_summary", summary(run.tables, pieces))
         upsert(run, {CHANGED_SERVICES: "batch"}, replace=("eligible_summary",))
 
     follow(warehouse, "eligible_summary", latest_changes(changes), "update", refresh)

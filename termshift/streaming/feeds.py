@@ -39,4 +39,4 @@ def _cut_into_files(rows: DataFrame, folder: str) -> StoredTable:
     per_batch = max(math.ceil(rows.count() / REPLAY_BATCHES), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_file = math.ceil(per_batch / min(math.ceil(per_batch / _REPLAY_FILE_ROWS), cores))
-    return write_once(rows.sparkSession, folder, lambda: rows, maxRecordsPerFile=per_file)
+    return write_once(rows.sparkSession, folder, rows, maxRecordsPerFile=per_file)

@@ -85,9 +85,8 @@ def follow(
         if stored.find(spark, folder):
             # Spark insists that a replayed batch is computed, because that commits its state.
             batch.write.format("noop").mode("append").save()
-        table = stored.write_once(
-            spark, folder, lambda: batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        )
+        numbered = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        table = stored.write_once(spark, folder, numbered)
         for attempt in itertools.count():
             run = warehouse.start(name, f"{name}-{batch_id}.{attempt}")
             run.steps["batch"] = table

@@ -55,7 +55,7 @@ def upsert(run: Run, steps: dict[StreamTable, str], replace: tuple[str, ...] = (
     for table, step in steps.items():
         stored = run.tables.published.get(table.name)
         if stored and len(stored.paths) >= table.max_pieces:
-            run.step(table.name, lambda t=table, s=step: t.fold(t.with_step(run, s)))
+            run.step(table.name, table.fold(table.with_step(run, step)))
             replace += (table.name,)
         else:
             append[table.name] = step
@@ -80,14 +80,10 @@ def recompute(
     ``compute`` sees all distinct facts, but only of the keys that the step ``new_facts`` touches.
     More facts must never leave a key that had rows without any.
     """
-
-    def rows() -> DataFrame:
-        known = facts.with_step(run, new_facts).drop(BATCH_COLUMN)
-        touched = run.output(new_facts).select(*table.key).distinct()
-        relevant = known.join(splittable(touched), list(table.key), "left_semi").distinct()
-        return stamped(run, compute(relevant))
-
-    run.step("rows", rows)
+    known = facts.with_step(run, new_facts).drop(BATCH_COLUMN)
+    touched = run.output(new_facts).select(*table.key).distinct()
+    relevant = known.join(splittable(touched), list(table.key), "left_semi").distinct()
+    run.step("rows", stamped(run, compute(relevant)))
     return {facts: new_facts, table: "rows"}
 
 

@@ -12,9 +12,13 @@ from termshift.defaults import AS_OF
 from termshift.errors import InvalidCampaign, ReconciliationError, RunConflict, RunStopped
 from termshift.operators.images import reconcile_shifts
 from termshift.operators.logs import parse_events
-from termshift.plans import compensate, extend
+from termshift.plans import steps
 from termshift.plans.compensate import run_compensation
-from termshift.plans.extend import run_extension
+from termshift.plans.extend import (
+    extend_campaign_fixes_declined,
+    extend_campaign_fixes_only,
+    run_extension,
+)
 from termshift.plans.logs import run_log_text
 from termshift.plans.recovery import undo_run_shift
 from termshift.sources.backups import read_backup
@@ -124,6 +128,8 @@ def test_extension_keeps_an_image_of_each_date_change(extension):
         UNDATED: ("unpaid", None),
         RUNAWAY: ("abnormal", day(41)),
     }
+    checked = by_key(extension.output("reconciliation"), "kind", "changes", "matched")
+    assert checked == {"unpaid": (2, 2), "abnormal": (1, 1), "extend": (7, 7)}
     reconciled = reconcile_shifts(images, extension.result["services"])
     assert bag(reconciled) == {("first", "extend", 7, 7, 0, 0): 1}
 
@@ -167,6 +173,13 @@ def test_declined_fixes_are_logged_and_a_shift_can_be_reversed(warehouse):
     assert warehouse.audit_log().select("run_id").distinct().count() == 2
 
 
+def test_partial_jobs_stay_partial_whatever_the_campaign_says(spark, data_dir, warehouse):
+    extend_campaign_fixes_declined(spark, data_dir, Extension(days=1), out_dir=warehouse.folder)
+    assert set(warehouse.tables().published) == {"services"}
+    extend_campaign_fixes_only(spark, data_dir, Extension(days=1), out_dir=warehouse.folder)
+    assert dates(warehouse.tables())[PLAIN] == day(11)
+
+
 @pytest.mark.parametrize("step", ["credits", "summary"])
 def test_stopped_extension_is_invisible_and_resumes_once(warehouse, out_dir, step):
     with pytest.raises(RunStopped):
@@ -191,17 +204,15 @@ def test_run_id_cannot_be_reused_with_other_parameters(extension):
 
 
 @pytest.mark.parametrize(
-    ("module", "job", "campaign"),
+    ("job", "campaign"),
     [
-        (extend, run_extension, Extension()),
-        (extend, run_extension, Extension(days=None)),
-        (compensate, run_compensation, Compensation()),
+        (run_extension, Extension()),
+        (run_extension, Extension(days=None)),
+        (run_compensation, Compensation()),
     ],
 )
-def test_dates_that_fail_to_reconcile_are_not_published(
-    warehouse, monkeypatch, module, job, campaign
-):
-    monkeypatch.setattr(module, "apply_dates", lambda services, plan: services)
+def test_dates_that_fail_to_reconcile_are_not_published(warehouse, monkeypatch, job, campaign):
+    monkeypatch.setattr(steps, "apply_dates", lambda services, plan: services)
     with pytest.raises(ReconciliationError):
         job(warehouse, campaign)
     assert warehouse.current_version() == 0

@@ -1,6 +1,5 @@
 """Streams resume after a stop or a crash without losing or repeating anything."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -120,7 +119,7 @@ def test_compaction_keeps_the_table(spark, empty_dir, out_dir, key, rows):
     for value in range(5):
         run = warehouse.start("upsert")
         row = spark.range(1).select(F.lit(value % 2 or None).cast("bigint"), F.lit(value))
-        run.step("row", partial(stamped, run, row.toDF("key", "value")))
+        run.step("row", stamped(run, row.toDF("key", "value")))
         upsert(run, {table: "row"})
     assert len(warehouse.tables().locate("latest").paths) <= 2
     current = bag(table.read(warehouse.tables()))

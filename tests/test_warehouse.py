@@ -49,7 +49,7 @@ def test_versions_count_up_and_stay_readable(spark, empty_dir, out_dir):
     warehouse = open_warehouse(spark, empty_dir, out_dir)
     for version in range(1, 6):
         run = warehouse.start("count")
-        run.step("row", lambda: spark.range(1))
+        run.step("row", spark.range(1))
         run.publish(append={"tally": "row"})
         assert warehouse.current_version() == version
     assert [warehouse.tables(n)["tally"].count() for n in (2, 5)] == [2, 5]
@@ -66,8 +66,8 @@ def test_second_of_two_overlapping_runs_cannot_publish(spark, empty_dir, out_dir
 def test_step_that_crashed_is_computed_afresh(spark, empty_dir, out_dir):
     run = open_warehouse(spark, empty_dir, out_dir).start("job")
     with pytest.raises(PySparkException):
-        run.step("rows", lambda: spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
-    assert run.step("rows", lambda: spark.range(3)).count() == 3
+        run.step("rows", spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+    assert run.step("rows", spark.range(3)).count() == 3
 
 
 def test_run_id_cannot_leave_the_warehouse(spark, empty_dir, out_dir):

@@ -19,7 +19,7 @@ from termshift.operators.scope import (
 )
 from termshift.sources.tables import Tables
 from termshift.sources.warehouse import Run, open_warehouse
-from termshift.streaming.feeds import open_feed
+from termshift.streaming.feeds import first_deliveries, open_feed
 from termshift.streaming.runner import drain, follow, stream_folder
 from termshift.streaming.tables import StreamTable, keep_aggregate, recompute, upsert
 
@@ -57,7 +57,7 @@ def stream_service_mirror(
     changes = open_feed(warehouse, "service_changes", feed_dir).select(
         "service_id", "change_id", "op", "changed_at", *mirrored
     )
-    latest = latest_changes(changes.dropDuplicates(["change_id"]), F.count("*").alias("changes"))
+    latest = latest_changes(first_deliveries(changes, "change_id"), F.count("*").alias("changes"))
     mirror = latest.select(
         "service_id",
         F.col("change_id").alias("last_change_id"),
@@ -127,7 +127,7 @@ def stream_abnormal_alerts(
             limit_days().alias("limit_days"),
         )
         .where(F.col("gap_days") > F.col("limit_days"))
-        .dropDuplicates(["change_id"])
+        .transform(first_deliveries, "change_id")
     )
     path = f"{stream_folder(warehouse, 'abnormal_alerts')}/alerts"
     drain(warehouse, "abnormal_alerts", alerts.writeStream.format("parquet").option("path", path))

@@ -1,7 +1,10 @@
 """Tables as streams."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from termshift.sources import files
@@ -11,8 +14,7 @@ from termshift.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
-# A micro-batch reads at most this much per core, which also bounds what any one key can send to
-# a task of a stateful operator.
+# A micro-batch reads at most this much per core, however long the backlog is.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 _REPLAY_FILE_ROWS = 50_000
 
@@ -40,3 +42,18 @@ def _cut_into_files(rows: DataFrame, folder: str) -> StoredTable:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_file = math.ceil(per_batch / min(math.ceil(per_batch / _REPLAY_FILE_ROWS), cores))
     return write_once(rows.sparkSession, folder, rows, maxRecordsPerFile=per_file)
+
+
+def first_deliveries(rows: DataFrame, id_column: str) -> DataFrame:
+    """A stream without the rows whose id it has already seen.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Thinning copies out
+    where they are read keeps a row that is delivered millions of times from swamping that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column], return_index=True)
+            yield batch.take(first_rows)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([id_column])

@@ -37,11 +37,6 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def no_rows(spark: SparkSession, columns: str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, and so drops from joins and unions."""
-    return spark.createDataFrame([], columns).where(F.lit(False))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with null in the columns that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

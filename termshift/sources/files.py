@@ -83,6 +83,12 @@ def claim_json(spark: SparkSession, location: str, content: Any) -> Any:
     return read_json(spark, location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it exists."""
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder that goes away when this application ends."""
     folder = f"{parent}/{uuid.uuid4().hex}"

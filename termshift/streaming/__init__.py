@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-A stream is called as ``stream(spark, data_dir, feed_dir=..., out_dir=...)``. It works through the
-Parquet files that have arrived in ``<feed_dir>/<table>/`` in micro-batches, stops, and returns its
-table. Calling it again with the same ``out_dir`` goes on from where it stopped or crashed. Without
-``feed_dir``, the table stored in ``data_dir`` is replayed, which is how a stream is backfilled.
+A stream is called as ``stream(spark, data_dir, feed_dir=..., out_dir=...)``. In micro-batches it
+works through the table stored in ``data_dir`` and the Parquet files that have since arrived in
+``<feed_dir>/<table>/`` (by default below ``<out_dir>/feed``). Then it stops and returns its result.
+Calling it again with the same folders goes on from where it stopped or crashed.
 
 No stream sets a watermark: billing rows count however late they are.
 """

@@ -14,25 +14,12 @@ from termshift.streaming.feeds import open_feed
 from termshift.streaming.runner import BATCH_COLUMN, follow
 from termshift.streaming.tables import StreamTable, keep_aggregate, recompute, stamped, upsert
 
-CREDIT_TOTALS = StreamTable(
-    "credit_totals",
-    "hour_start timestamp_ntz, currency string, credits bigint, amount decimal(28,2), "
-    "largest decimal(18,2)",
-    key=("hour_start", "currency"),
-)
-UNPAID_WATCH = StreamTable(
-    "unpaid_watch",
-    "service_id bigint, client_id bigint, open_invoices bigint, part_paid bigint, "
-    "oldest_due timestamp_ntz",
-    key=("service_id",),
-)
+CREDIT_TOTALS = StreamTable("credit_totals", key=("hour_start", "currency"))
+UNPAID_WATCH = StreamTable("unpaid_watch", key=("service_id",))
 
 # Renewal links, and open invoices, which are the rows without a service.
-ARRIVALS = StreamTable(
-    "unpaid_arrivals",
-    "service_id bigint, invoice_id bigint, is_part_paid boolean, date_due timestamp_ntz",
-)
-OPEN_LINKS = StreamTable("open_links", ARRIVALS.columns)
+ARRIVALS = StreamTable("unpaid_arrivals")
+OPEN_LINKS = StreamTable("open_links")
 
 
 def stream_credit_totals(
@@ -61,8 +48,10 @@ def _open_links(links_from: DataFrame, invoices_from: DataFrame) -> DataFrame:
 
 
 def _refresh_watch(run: Run) -> None:
-    new, old = run.output("batch"), ARRIVALS.pieces(run.tables)
-    completed = _open_links(new, old.unionByName(new)).unionByName(_open_links(old, new))
+    new, old = run.output("batch"), run.tables.get(ARRIVALS.name)
+    completed = _open_links(new, ARRIVALS.with_step(run, "batch"))
+    if old is not None:
+        completed = completed.unionByName(_open_links(old, new))
     run.step("completed", stamped(run, completed.distinct()))
 
     def watch_list(links: DataFrame) -> DataFrame:

@@ -17,35 +17,15 @@ from termshift.operators.scope import (
     with_offer,
     with_plan,
 )
-from termshift.sources.tables import Tables
 from termshift.sources.warehouse import Run, open_warehouse
 from termshift.streaming.feeds import first_deliveries, open_feed
 from termshift.streaming.runner import drain, follow, stream_folder
 from termshift.streaming.tables import StreamTable, keep_aggregate, recompute, upsert
 
-SERVICE_MIRROR = StreamTable(
-    "service_mirror",
-    "service_id bigint, last_change_id bigint, changed_at timestamp_ntz, deleted boolean, "
-    "status string, date_renews timestamp_ntz, date_last_renewed timestamp_ntz, "
-    "date_canceled timestamp_ntz, changes bigint",
-    key=("service_id",),
-)
-CHANGED_SERVICES = StreamTable(
-    "changed_services",
-    "service_id bigint, change_id bigint, op string, pricing_id bigint, status string, "
-    "date_renews timestamp_ntz, date_canceled timestamp_ntz",
-    key=("service_id",),
-)
-CHANGE_TIMES = StreamTable(
-    "change_times",
-    "service_id bigint, change_id bigint, changed_at timestamp_ntz, date_renews timestamp_ntz",
-)
-CHANGE_BURSTS = StreamTable(
-    "change_bursts",
-    "service_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, changes bigint, "
-    "renewal_dates bigint",
-    key=("service_id",),
-)
+SERVICE_MIRROR = StreamTable("service_mirror", key=("service_id",))
+CHANGED_SERVICES = StreamTable("changed_services", key=("service_id",))
+CHANGE_TIMES = StreamTable("change_times")
+CHANGE_BURSTS = StreamTable("change_bursts", key=("service_id",))
 
 
 def stream_service_mirror(
@@ -88,23 +68,17 @@ def stream_eligible_summary(
         "service_id", "change_id", "op", "pricing_id", "status", "date_renews", "date_canceled"
     )
 
-    def summary(tables: Tables, pieces: DataFrame) -> DataFrame:
-        changed = CHANGED_SERVICES.fold(pieces)
-        untouched = eligible(tables, keyword, as_of).join(pieces, "service_id", "left_anti")
-        renewing = changed.where(~is_delete() & is_active() & will_renew(as_of))
-        return renewals_by_package(
-            stack([untouched, with_offer(renewing, keyword_offers(tables, keyword))])
-        )
-
     def refresh(run: Run) -> None:
         pieces = CHANGED_SERVICES.with_step(run, "batch")
-        run.step("eligible_summary", summary(run.tables, pieces))
+        untouched = eligible(run.tables, keyword, as_of).join(pieces, "service_id", "left_anti")
+        current = CHANGED_SERVICES.fold(pieces).where(~is_delete())
+        renewing = current.where(is_active() & will_renew(as_of))
+        changed = with_offer(renewing, keyword_offers(run.tables, keyword))
+        run.step("eligible_summary", renewals_by_package(stack([untouched, changed])))
         upsert(run, {CHANGED_SERVICES: "batch"}, replace=("eligible_summary",))
 
     follow(warehouse, "eligible_summary", latest_changes(changes), "update", refresh)
-    tables = warehouse.tables()
-    stored = tables.get("eligible_summary")
-    return summary(tables, CHANGED_SERVICES.pieces(tables)) if stored is None else stored
+    return warehouse.tables()["eligible_summary"]
 
 
 def stream_abnormal_alerts(

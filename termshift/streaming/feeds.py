@@ -18,22 +18,31 @@ REPLAY_BATCHES = 3
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 _REPLAY_FILE_ROWS = 50_000
 
+# By default Spark skips a file whose modification time is a week behind the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def open_feed(warehouse: Warehouse, table: str, feed_dir: str | None) -> DataFrame:
-    """The rows arriving in ``<feed_dir>/<table>/``, or else the stored table in several batches."""
+    """A table's stored rows in several batches, and the rows that arrive in its feed folder."""
     spark = warehouse.spark
-    reader = spark.readStream.schema(SCHEMAS[table])
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    if feed_dir:
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{feed_dir}/{table}")
+
+    def watch(folder: str, **pace: int) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge=_ANY_AGE, **pace)
+        return reader.parquet(folder)
 
     source = warehouse.tables(0).locate(table)
     if len(source.paths) > 1 or len(source.read(spark).inputFiles()) < REPLAY_BATCHES:
         source = _cut_into_files(source.read(spark), f"{warehouse.folder}/replays/{table}")
-    (folder,) = source.paths
-    batches = max(REPLAY_BATCHES, math.ceil(files.size(spark, folder) / batch_bytes))
+    (history,) = source.paths
+    batches = max(REPLAY_BATCHES, math.ceil(files.size(spark, history) / batch_bytes))
     files_per_batch = max(len(source.read(spark).inputFiles()) // batches, 1)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+    feed_dir = feed_dir or f"{warehouse.folder}/feed"
+    arrivals = f"{feed_dir}/{table}"
+    files.make_folder(spark, arrivals)
+    replayed = watch(history, maxFilesPerTrigger=files_per_batch)
+    return replayed.unionByName(watch(arrivals, maxBytesPerTrigger=batch_bytes))
 
 
 def _cut_into_files(rows: DataFrame, folder: str) -> StoredTable:

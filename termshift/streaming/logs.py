@@ -9,12 +9,7 @@ from termshift.sources.warehouse import open_warehouse
 from termshift.streaming.feeds import open_feed
 from termshift.streaming.tables import StreamTable, keep_aggregate
 
-LOGGED_SHIFTS = StreamTable(
-    "logged_shifts",
-    "run_id bigint, service_id bigint, pairing string, before_date timestamp_ntz, "
-    "after_date timestamp_ntz, moved_days int",
-    key=("run_id", "service_id"),
-)
+LOGGED_SHIFTS = StreamTable("logged_shifts", key=("run_id", "service_id"))
 
 
 def stream_log_reconcile(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termshift.operators.joins import no_rows
 from termshift.operators.renewals import renewal_dates
 from termshift.operators.requests import judge_requests, refused_requests
 from termshift.plans.queue import GRANT_RECORDS, grant_compensations
@@ -11,7 +10,6 @@ from termshift.sources.warehouse import Run, open_warehouse
 from termshift.streaming.feeds import open_feed
 from termshift.streaming.runner import BATCH_COLUMN, follow
 
-_GRANT_COLUMNS = "request_id bigint, service_id bigint, shift_days int"
 _QUARANTINE = "request_quarantine"
 
 
@@ -46,8 +44,5 @@ def stream_compensation_requests(
     follow(warehouse, "compensation_requests", requests, "append", _serve)
 
     tables = warehouse.tables()
-    grants = tables.get("grants")
-    if grants is None:
-        grants = no_rows(spark, _GRANT_COLUMNS)
-    dated = grants.join(renewal_dates(tables["services"], "final_date"), "service_id")
+    dated = tables["grants"].join(renewal_dates(tables["services"], "final_date"), "service_id")
     return dated.select("request_id", "service_id", "shift_days", "final_date")

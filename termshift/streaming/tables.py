@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termshift.operators.joins import no_rows, splittable
+from termshift.operators.joins import splittable
 from termshift.sources.tables import Tables
 from termshift.sources.warehouse import Run, Warehouse
 from termshift.streaming.runner import BATCH_COLUMN, follow
@@ -22,16 +22,9 @@ class StreamTable:
     """
 
     name: str
-    columns: str
     key: tuple[str, ...] = ()
     max_pieces: int = 32
 
-    def pieces(self, tables: Tables) -> DataFrame:
-        """Every stored row, replaced ones included."""
-        if self.name in tables.published:
-            return tables[self.name]
-        return no_rows(tables.spark, f"{self.columns}, {BATCH_COLUMN} bigint")
-
     def fold(self, pieces: DataFrame) -> DataFrame:
         """The rows among the pieces that are current."""
         if not self.key:
@@ -42,11 +35,12 @@ class StreamTable:
 
     def read(self, tables: Tables) -> DataFrame:
         """The table as it stands."""
-        return self.fold(self.pieces(tables)).drop(BATCH_COLUMN)
+        return self.fold(tables[self.name]).drop(BATCH_COLUMN)
 
     def with_step(self, run: Run, step: str) -> DataFrame:
         """The stored pieces, and the one that a step of the run is about to add."""
-        return self.pieces(run.tables).unionByName(run.output(step))
+        stored, new = run.tables.get(self.name), run.output(step)
+        return new if stored is None else stored.unionByName(new)
 
 
 def upsert(run: Run, steps: dict[StreamTable, str], replace: tuple[str, ...] = ()) -> None:

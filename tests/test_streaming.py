@@ -1,5 +1,7 @@
 """Streams resume after a stop or a crash without losing or repeating anything."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -7,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from termshift.cli import commands
+from termshift.sources.schemas import LEDGER, SCHEMAS
 from termshift.sources.warehouse import Run, Warehouse, open_tables, open_warehouse
 from termshift.specs import spec_sql
 from termshift.streaming.billing import stream_credit_totals
-from termshift.streaming.changes import stream_change_bursts
+from termshift.streaming.changes import stream_change_bursts, stream_service_mirror
 from termshift.streaming.requests import stream_compensation_requests
 from termshift.streaming.tables import StreamTable, stamped, upsert
 from tests.support import (
@@ -57,20 +60,16 @@ def forget_last_commit(out_dir: str) -> None:
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_stream_resumes_and_replays_its_last_batch(spark, odd_dir, folders, name):
+def test_stream_resumes_and_replays_its_last_batch(spark, odd_dir, make_tables, folders, name):
+    rows = {table: read_rows(odd_dir, table) for table in SCHEMAS}
+    data_dir = make_tables(**rows | {table: rows[table][::2] for table in FEEDS[name]})
     stream = commands()[name]
-    expected = run_sql(odd_dir, spec_sql(name))
-    for table in FEEDS[name]:
-        Path(folders["feed_dir"], table).mkdir(parents=True)
-    assert stream(spark, odd_dir, **folders).toArrow().schema.types == expected.schema.types
+    stream(spark, data_dir, **folders)
 
-    for table in FEEDS[name]:
-        deliver(folders, table, read_rows(odd_dir, table)[::2])
-    stream(spark, odd_dir, **folders)
     forget_last_commit(folders["out_dir"])
     for table in FEEDS[name]:
-        deliver(folders, table, read_rows(odd_dir, table)[1::2])
-    assert bag(stream(spark, odd_dir, **folders)) == bag(expected)
+        deliver(folders, table, rows[table][1::2])
+    assert bag(stream(spark, data_dir, **folders)) == bag(run_sql(odd_dir, spec_sql(name)))
 
 
 def test_stored_table_is_replayed_in_several_batches(spark, odd_dir, out_dir):
@@ -78,6 +77,28 @@ def test_stored_table_is_replayed_in_several_batches(spark, odd_dir, out_dir):
     assert Warehouse(spark, out_dir).current_version() == 3
 
 
+def test_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path, out_dir):
+    rows = read_rows(odd_dir, LEDGER)
+    for n in range(6):
+        write_rows(tmp_path / f"{LEDGER}.parquet" / f"{n}.parquet", LEDGER, rows[n::6])
+    totals = stream_credit_totals(spark, str(tmp_path), out_dir=out_dir)
+    assert bag(totals) == bag(run_sql(odd_dir, spec_sql("stream_credit_totals")))
+    assert not Path(out_dir, "replays").exists()
+
+
+def test_backfill_goes_on_with_a_feed_whose_files_are_old(spark, make_tables, folders):
+    data_dir = make_tables(service_changes=[change(1, 1), change(2, 1), change(3, 2)])
+    stream_service_mirror(spark, data_dir, out_dir=folders["out_dir"])
+    deliver(folders, "service_changes", [change(4, 1)])
+    stream_service_mirror(spark, data_dir, **folders)
+
+    deliver(folders, "service_changes", [change(2, 1), change(5, 2, "delete")])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(Path(folders["feed_dir"], "service_changes", "1.parquet"), (a_year_ago, a_year_ago))
+    mirror = stream_service_mirror(spark, data_dir, **folders)
+    assert by_key(mirror, "service_id", "changes", "deleted") == {1: (3, False), 2: (2, True)}
+
+
 def test_late_change_joins_two_bursts(spark, empty_dir, folders):
     def at(minute: int) -> dict:
         return change(minute, 1, changed_at=day(minute / 1440))
@@ -114,7 +135,7 @@ def test_request_is_granted_once_despite_a_crash_a_rival_and_a_repeat(
 
 @pytest.mark.parametrize(("key", "rows"), [(("key",), 2), ((), 5)])
 def test_compaction_keeps_the_table(spark, empty_dir, out_dir, key, rows):
-    table = StreamTable("latest", "key bigint, value int", key, max_pieces=2)
+    table = StreamTable("latest", key, max_pieces=2)
     warehouse = open_warehouse(spark, empty_dir, out_dir)
     for value in range(5):
         run = warehouse.start("upsert")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from termshift.functions.dates import add_days, days_between, moment
@@ -53,38 +53,40 @@ def beside_services(images: DataFrame, services: DataFrame) -> DataFrame:
     return images.join(present, "service_id", "left")
 
 
+def _by_run(images: DataFrame, services: DataFrame) -> GroupedData:
+    """Images beside their services, by run and kind. Copies are counted before the join."""
+    distinct = images.groupBy(*images.columns).agg(F.count("*").alias("copies"))
+    return beside_services(distinct, services).groupBy("run_id", "kind")
+
+
+def _count(condition: Column) -> Column:
+    """How many images meet a condition; null if it is null for all of them."""
+    return F.sum(condition.cast("bigint") * F.col("copies"))
+
+
 def _count_found(condition: Column) -> Column:
     """How many images meet a condition; null if none of their services exists."""
-    return F.sum(F.when(F.col("found"), holds(condition).cast("bigint")))
+    return _count(F.when(F.col("found"), holds(condition)))
 
 
 def verify_resets(images: DataFrame, services: DataFrame) -> DataFrame:
     """Per run and kind of reset: how many dates now equal the image's ``date_last_renewed``."""
-    resets = images.where(F.col("kind").isin(*RESET_KINDS))
-    return (
-        beside_services(resets, services)
-        .groupBy("run_id", "kind")
-        .agg(
-            F.count("*").alias("total"),
-            F.count_distinct("service_id").alias("distinct_services"),
-            F.count("date_last_renewed").alias("fixable"),
-            _count_found(F.col("date_renews") == F.col("date_last_renewed")).alias("matched"),
-        )
+    return _by_run(images.where(F.col("kind").isin(*RESET_KINDS)), services).agg(
+        F.sum("copies").alias("total"),
+        F.count_distinct("service_id").alias("distinct_services"),
+        _count(F.col("date_last_renewed").isNotNull()).alias("fixable"),
+        _count_found(F.col("date_renews") == F.col("date_last_renewed")).alias("matched"),
     )
 
 
 def reconcile_shifts(images: DataFrame, services: DataFrame) -> DataFrame:
     """Per run and kind of shift: how many dates now stand the ordered days from their image."""
     as_ordered = days_between("before_date", "date_renews") == F.col("shift_days")
-    return (
-        beside_services(shift_images(images), services)
-        .groupBy("run_id", "kind")
-        .agg(
-            F.count("*").alias("affected"),
-            _count_found(as_ordered).alias("matched"),
-            _count_found(~as_ordered).alias("mismatched"),
-            F.count_if(as_ordered.isNull()).alias("unchecked"),
-        )
+    return _by_run(shift_images(images), services).agg(
+        F.sum("copies").alias("affected"),
+        _count_found(as_ordered).alias("matched"),
+        _count_found(~as_ordered).alias("mismatched"),
+        _count(as_ordered.isNull()).alias("unchecked"),
     )
 
 

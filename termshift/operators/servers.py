@@ -23,22 +23,36 @@ def server_fields(tables: Tables) -> DataFrame:
     )
 
 
+def _fields_in_range(tables: Tables, campaign: Compensation) -> DataFrame:
+    in_range = F.col("server_number").between(campaign.sid_min, campaign.sid_max)
+    return server_fields(tables).where(in_range)
+
+
+def _of_scope(fields: DataFrame, tables: Tables, campaign: Compensation) -> DataFrame:
+    services = in_scope(tables, campaign.keyword).select("service_id", "package_id", "date_renews")
+    return fields.join(services, "service_id")
+
+
 def server_hits(tables: Tables, campaign: Compensation) -> DataFrame:
     """One row per server field in the campaign's range that belongs to a service in scope.
 
     Repeated fields repeat. An outage hits a service whatever its dates, so none is checked.
     """
-    in_range = F.col("server_number").between(campaign.sid_min, campaign.sid_max)
-    services = in_scope(tables, campaign.keyword).select("service_id", "package_id", "date_renews")
-    return server_fields(tables).where(in_range).join(services, "service_id")
+    fields = _fields_in_range(tables, campaign).withColumn("hits", F.lit(1))
+    return _of_scope(fields, tables, campaign)
+
+
+def counted_hits(tables: Tables, campaign: Compensation) -> DataFrame:
+    """:func:`server_hits` as one row per service, counted before the join instead of after it."""
+    fields = _fields_in_range(tables, campaign).groupBy("service_id")
+    return _of_scope(fields.agg(F.count("*").alias("hits")), tables, campaign)
 
 
 def plan_compensation(hits: DataFrame, days: int) -> DataFrame:
     """One row per service with ``hits``: it gains the days once, however many fields match."""
     services = hits.groupBy("service_id", F.col("date_renews").alias("before_date"))
-    return services.agg(F.count("*").alias("hits")).withColumn(
-        "after_date", add_days(F.col("before_date"), days)
-    )
+    counted = services.agg(F.sum("hits").alias("hits"))
+    return counted.withColumn("after_date", add_days(F.col("before_date"), days))
 
 
 def summarize_compensation(tables: Tables, campaign: Compensation, plan: DataFrame) -> DataFrame:

@@ -10,7 +10,12 @@ from termshift.operators import audit
 from termshift.operators.images import take_image
 from termshift.operators.packages import require_packages
 from termshift.operators.renewals import renewal_dates
-from termshift.operators.servers import plan_compensation, server_hits, summarize_compensation
+from termshift.operators.servers import (
+    counted_hits,
+    plan_compensation,
+    server_hits,
+    summarize_compensation,
+)
 from termshift.plans.steps import write_and_reconcile
 from termshift.sources.backups import ensure_backup
 from termshift.sources.schemas import CATALOG_TABLES
@@ -36,7 +41,7 @@ def run_compensation(
     ensure_backup(run, _READS)
 
     hits = run.step("hits", server_hits(tables, campaign))
-    plan = plan_compensation(hits, campaign.days)
+    plan = run.step("plan", plan_compensation(hits, campaign.days))
     summary = run.step("summary", summarize_compensation(tables, campaign, plan))
     if summary.first()["updated"]:
         images = take_image(plan, run.id, run.started_at, "compensate", shift_days=campaign.days)
@@ -68,7 +73,7 @@ def compensate_campaign(
     Returns every service, whether it was selected, and its renewal date before and after.
     """
     run = run_compensation(open_warehouse(spark, data_dir, out_dir), campaign, run_id)
-    plan = plan_compensation(run.output("hits"), campaign.days).drop("after_date")
+    plan = run.output("plan").drop("after_date")
     services = renewal_dates(run.result["services"], "after_date").join(plan, "service_id", "left")
     selected = F.col("hits").isNotNull()
     return services.select(
@@ -84,7 +89,7 @@ def compensate_campaign_summary(
 ) -> DataFrame:
     """Preview a compensation: one row of the counters to check before confirming it."""
     tables = open_tables(spark, data_dir)
-    plan = plan_compensation(server_hits(tables, campaign), campaign.days)
+    plan = plan_compensation(counted_hits(tables, campaign), campaign.days)
     return summarize_compensation(tables, campaign, plan)
 
 

@@ -83,6 +83,13 @@ def claim_json(spark: SparkSession, location: str, content: Any) -> Any:
     return read_json(spark, location)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file another name on the same file system."""
+    system, path = _locate(spark, location)
+    if not system.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder unless it exists."""
     system, path = _locate(spark, folder)

@@ -26,6 +26,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/termshift/output/{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new shared folder that goes away when this application ends."""
+    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/termshift/scratch")
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a temporary table, and return it as read back.
 
@@ -33,5 +38,4 @@ def pin(frame: DataFrame) -> DataFrame:
     reads prune columns, and tells the optimizer its true size.
     """
     spark = frame.sparkSession
-    folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/termshift/scratch")
-    return stored.write(frame, f"{folder}/data").read(spark)
+    return stored.write(frame, f"{temporary_folder(spark)}/data").read(spark)

@@ -1,8 +1,8 @@
 """Which services will be cancelled within half a year."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.functions.dates import add_days, days_between, moment
@@ -16,17 +16,23 @@ from termshift.sources.warehouse import open_tables
 CUTOFF = datetime(2026, 1, 1)
 HORIZON_DAYS = 180
 
-# How many consecutive horizons before the cut-off the model learns from.
-_PAST_HORIZONS = 6
 _OFFER_FEATURES = ["cycle_lift", "package_lift"]
 
 
-def _standing_at(services: DataFrame, starts: list[datetime]) -> DataFrame:
+def past_horizons(services: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each service in every horizon before the cut-off at whose start it was running."""
+    horizons = F.ceil(days_between("date_added", moment(cutoff)) / HORIZON_DAYS)
+    counted_back = F.sequence(F.lit(1), F.greatest(horizons, F.lit(1)))
+    starts = F.transform(counted_back, lambda n: add_days(moment(cutoff), -n * HORIZON_DAYS))
+    return _standing_at(services, starts)
+
+
+def _standing_at(services: DataFrame, starts: Column) -> DataFrame:
     """The services that were running at each start, and whether the horizon from it ended them."""
     start, canceled = F.col("start"), F.col("date_canceled")
     running = (F.col("date_added") < start) & ~holds(canceled < start)
     return (
-        services.withColumn("start", F.explode(F.array(*map(moment, starts))))
+        services.withColumn("start", F.explode(starts))
         .where(running)
         .select(
             "service_id",
@@ -62,19 +68,18 @@ def _offer_features(history: DataFrame, tables: Tables) -> DataFrame:
 def score_services(tables: Tables, cutoff: datetime) -> DataFrame:
     """Give every service running at ``cutoff`` a ``risk``, from what was known by then.
 
-    The model learns from earlier horizons, the last of which ends at the cut-off, so no later
+    The model learns from all earlier horizons, the last of which ends at the cut-off, so no later
     cancellation can affect it. Its features are tenure, billing cycle and package.
     """
     services = all_services(tables)
-    starts = [cutoff - timedelta(days=HORIZON_DAYS * n) for n in range(1, _PAST_HORIZONS + 1)]
-    history = _standing_at(services, starts)
+    history = past_horizons(services, cutoff)
     by_offer = _offer_features(history, tables)
 
     def with_features(rows: DataFrame) -> DataFrame:
         return with_offer(rows, by_offer, "left").fillna(0.0, _OFFER_FEATURES)
 
     risk = fit_risk(with_features(history), ["tenure", *_OFFER_FEATURES], "canceled")
-    running = with_features(_standing_at(services, [cutoff]))
+    running = with_features(_standing_at(services, F.array(moment(cutoff))))
     return running.select("service_id", risk.alias("risk"), "canceled")
 
 

@@ -9,10 +9,10 @@ from termshift.sources.scratch import pin
 from termshift.sources.warehouse import open_tables
 
 # An offer with this many services shows a billing cycle that really exists.
-_ESTABLISHED_SERVICES = 10
+ESTABLISHED_SERVICES = 10
 
 
-def _usual_gaps(gaps: DataFrame) -> DataFrame:
+def _usual_gaps(gaps: DataFrame, established_services: int) -> DataFrame:
     """The ``usual_gap`` of each ``pricing_id``.
 
     It is the lower quartile, which outlasts more runaways than the median because dates only run
@@ -25,27 +25,31 @@ def _usual_gaps(gaps: DataFrame) -> DataFrame:
         .groupBy("pricing_id")
         .agg(F.percentile_approx("gap_days", 0.25).alias("quartile"), F.count("*").alias("size"))
     )
-    established = quartiles.where(F.col("size") >= _ESTABLISHED_SERVICES)
+    established = quartiles.where(F.col("size") >= established_services)
     cycles = F.lit(established.agg(F.collect_set("quartile")).first()[0]).cast("array<int>")
     nearest = F.array_max(F.filter(cycles, lambda cycle: cycle <= F.col("quartile")))
     return quartiles.select("pricing_id", F.coalesce(nearest, "quartile").alias("usual_gap"))
 
 
-def score_gaps(gaps: DataFrame) -> DataFrame:
+def score_gaps(gaps: DataFrame, established_services: int = ESTABLISHED_SERVICES) -> DataFrame:
     """Add ``score``: the days by which ``gap_days`` exceeds what is usual for the offer."""
     excess = F.col("gap_days") - F.coalesce("usual_gap", F.lit(0))
-    compared = with_offer(gaps, _usual_gaps(gaps), "left")
+    compared = with_offer(gaps, _usual_gaps(gaps, established_services), "left")
     return compared.withColumn("score", excess.cast("double")).drop("usual_gap")
 
 
-def renewal_gap_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewal_gap_anomaly_model(
+    spark: SparkSession, data_dir: str, *, established_services: int = ESTABLISHED_SERVICES
+) -> DataFrame:
     """Rank active services by how far their renewal date has run ahead of comparable services.
 
     The norm is learned from the services themselves, so it holds where a plan is missing or wrong.
+    An offer with fewer than ``established_services`` borrows its norm from the larger offers.
     ``over_limit`` is the verdict of the plan-based rule, given only for comparison.
     """
     tables = open_tables(spark, data_dir)
-    scored = with_offer(score_gaps(renewal_gaps(tables)), offers(tables), "left")
+    gaps = score_gaps(renewal_gaps(tables), established_services)
+    scored = with_offer(gaps, offers(tables), "left")
     over_limit = holds(F.col("has_plan") & (F.col("gap_days") > limit_days()))
     return with_plan(scored, tables, "left").select(
         "service_id", "gap_days", "score", over_limit.alias("over_limit")

@@ -55,7 +55,7 @@ def in_sequence(
     """Put each row in the context of its group, sorted by ``order``.
 
     Adds ``previous`` and ``following``, the neighbouring rows as structs (null at the ends), and
-    ``position``, the number of rows so far that meet ``counted`` (by default all). Rows that are
+    ``position``, the sum of ``counted`` (by default 1) over the rows so far. Rows that are
     equal in ``by`` and ``order`` are copies and count once. The ``by`` columns hold no nulls.
     """
     whole_row = F.struct(*rows.columns)

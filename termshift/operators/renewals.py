@@ -79,6 +79,7 @@ def plan_extension(tables: Tables, campaign: Extension, unpaid: DataFrame) -> Da
         "period",
         "unpaid_links",
         "date_last_renewed",
+        "date_canceled",
         F.col("date_renews").alias("before_date"),
         will_renew(campaign.as_of).alias("eligible_at_start"),
         *(column.alias(name) for name, column in steps.items()),

@@ -1,15 +1,17 @@
-"""Which services an extension would reach, judged on the tables as they are."""
+"""Which services an extension would reach."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termshift.campaigns import Extension
 from termshift.defaults import AS_OF, DAYS, KEYWORD
 from termshift.functions.dates import add_days
 from termshift.functions.rules import holds, is_active, not_canceled
 from termshift.operators.ordering import numbered
 from termshift.operators.packages import with_listed_flag, with_listing_name
+from termshift.operators.renewals import campaign_unpaid_links, plan_extension
 from termshift.operators.scope import (
     all_services,
     eligible,
@@ -22,16 +24,17 @@ from termshift.sources.warehouse import open_tables
 
 
 def eligible_services(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    keyword: str = KEYWORD,
-    exclude_ids: str = "",
-    as_of: datetime = AS_OF,
+    spark: SparkSession, data_dir: str, campaign: Extension = Extension()
 ) -> DataFrame:
-    """Every service that an extension would shift, including those that listings leave out."""
-    services = eligible(open_tables(spark, data_dir), keyword, as_of, exclude_ids)
-    return services.select("service_id", "client_id", "package_id", "date_renews", "date_canceled")
+    """Every service that an extension would shift, including those that listings leave out.
+
+    One that is not ``eligible_at_start`` has no renewal date until the unpaid clean-up sets one.
+    """
+    tables = open_tables(spark, data_dir)
+    plan = plan_extension(tables, campaign, campaign_unpaid_links(tables, campaign))
+    return plan.where("shifted").select(
+        "service_id", "client_id", "package_id", "before_date", "after_date", "eligible_at_start"
+    )
 
 
 def eligible_summary(

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from termshift.campaigns import Extension, check_days
 from termshift.defaults import AS_OF, DAYS, KEYWORD
-from termshift.functions.dates import days_between, moment
+from termshift.functions.dates import (
+    add_days,
+    catch_up_by_days,
+    catch_up_by_months,
+    days_between,
+    moment,
+)
 from termshift.functions.rules import (
     cycle_days,
     cycle_months,
@@ -15,12 +21,13 @@ from termshift.functions.rules import (
     holds,
     is_active,
     limit_days,
+    not_canceled,
 )
 from termshift.operators.joins import splittable
 from termshift.operators.renewals import campaign_unpaid_links, plan_extension, reset_reason
 from termshift.operators.scope import eligible, with_plan
 from termshift.operators.unpaid import renewal_links
-from termshift.sources.schemas import MONEY_SUM
+from termshift.sources.schemas import MONEY_SUM, TIME
 from termshift.sources.warehouse import open_tables
 
 
@@ -80,11 +87,15 @@ def paid_cycles_reset(
     """Services that the clean-ups would reset although their latest renewal invoice is paid.
 
     A reset always takes back the latest cycle, even if the open invoice is an older one, so these
-    clients would be billed again for time that they have paid for.
+    clients would be billed again for time that they have paid for. That is not so if the reset
+    takes no time back, if the shift returns all of it, or if the service ends before that bill.
     """
     tables = open_tables(spark, data_dir)
     plan = plan_extension(tables, campaign, campaign_unpaid_links(tables, campaign))
-    resets = plan.select("service_id", "client_id", reset_reason().alias("reason")).dropna()
+    loses_time = ~holds(F.col("before_date") <= F.greatest("date_last_renewed", "after_date"))
+    next_bill = F.greatest(moment(campaign.as_of), "after_date")
+    rebilled = plan.where(loses_time & not_canceled(next_bill))
+    resets = rebilled.select("service_id", "client_id", reset_reason().alias("reason")).dropna()
     invoices = tables["invoices"].where(is_active() & F.col("date_billed").isNotNull())
     invoice = F.struct("date_billed", "id", "currency", "total", "paid")
     latest = (
@@ -152,6 +163,16 @@ def renewal_calendar(
     )
 
 
+def _bills_before(first_day: Column, day: Column) -> Column:
+    """How many bills a plan raises from one day up to, but not on, another."""
+    due, eve = first_day.cast(TIME), F.date_sub(day, 1).cast(TIME)
+    return (
+        F.when(first_day >= day, 0)
+        .when(cycle_months().isNull(), catch_up_by_days(due, cycle_days(), eve)["cycles"])
+        .otherwise(catch_up_by_months(due, cycle_months(), eve)["cycles"])
+    )
+
+
 def billing_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -163,37 +184,41 @@ def billing_forecast(
 ) -> DataFrame:
     """What eligible services will be billed per month and currency, without and with an extension.
 
-    It shows when the cost of the free days is felt. Overdue and unpriced services are left out.
-    Services with the same plan and renewal day are counted first and projected as one.
+    It shows when the cost of the free days is felt. Overdue cycles are all billed in the first
+    month, and billing stops at a scheduled cancellation. A plan without a price or a cycle bills
+    nothing. Services with the same plan, renewal day and end are counted and projected as one.
     """
     check_days(days)
     tables = open_tables(spark, data_dir)
-    today = F.lit(as_of.date())
-    horizon = F.add_months(F.trunc(today, "month"), months)
+    first_month = F.trunc(F.lit(as_of.date()), "month")
+    renews, canceled, month = F.col("date_renews"), F.col("date_canceled"), F.col("month")
+    # On its last day, a service is still billed if it renews at an earlier time of day.
+    bills_on_last_day = not_canceled(add_days(renews, days_between(renews, canceled)))
+    ends = F.date_add(canceled.cast("date"), bills_on_last_day.cast("int"))
     cohorts = (
         eligible(tables, keyword, as_of)
-        .groupBy("plan_id", F.col("date_renews").cast("date").alias("due"))
+        .groupBy("plan_id", renews.cast("date").alias("due"), ends.alias("ends"))
         .count()
-        .where(F.col("due") >= today)
-    )
-    first, cycle = F.date_add("due", F.col("shift")), F.col("cycle")
-    # No month is shorter than 28 days, so this many cycles are sure to reach the horizon.
-    cycles = days_between(first, horizon) / F.coalesce(cycle_months() * 28, cycle_days())
-    billed_on = F.coalesce(
-        F.add_months(first, (cycle * cycle_months()).cast("int")),
-        F.date_add(first, (cycle * cycle_days()).cast("int")),
     )
-    amount = F.col("price") * F.col("count")
+
+    def bills_before(day: Column) -> Column:
+        return _bills_before(F.date_add("due", F.col("shift")), F.least(day, "ends"))
+
+    earlier_bills = F.when(month > first_month, bills_before(month)).otherwise(0)
+    amount = F.col("price") * (F.col("count") * F.col("bills"))
     return (
         with_plan(cohorts, tables)
         .where((cycle_days() > 0) & F.col("price").isNotNull())
         .withColumn("shift", F.explode(F.lit([0, days])))
-        .where(first < horizon)
-        .withColumn("cycle", F.explode(F.sequence(F.lit(0), F.floor(cycles))))
-        .where(billed_on < horizon)
-        .groupBy(F.trunc(F.greatest(billed_on, today), "month").alias("month"), "currency")
+        .withColumn("ahead", F.explode(F.lit(list(range(months))).cast("array<int>")))
+        .withColumn("month", F.add_months(first_month, F.col("ahead")))
+        .withColumn("bills", bills_before(F.add_months(month, 1)) - earlier_bills)
+        .groupBy("month", "currency")
         .agg(
             _total(amount, F.col("shift") == 0).cast(MONEY_SUM).alias("billed_before"),
             _total(amount, F.col("shift") == days).cast(MONEY_SUM).alias("billed_after"),
+            F.max("bills").alias("bills"),
         )
+        .where(F.col("bills") > 0)
+        .drop("bills")
     )

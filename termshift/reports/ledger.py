@@ -1,12 +1,17 @@
 """Checks on the ledger of payments and credits."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termshift.functions.rules import is_credit, is_part_paid
+from termshift.functions.dates import moment
+from termshift.functions.rules import holds, is_credit, is_part_paid
 from termshift.operators.joins import stack
+from termshift.operators.ordering import in_sequence
 from termshift.operators.sessions import session_cells
 from termshift.sources.schemas import MONEY_SUM
+from termshift.sources.scratch import pin
 from termshift.sources.warehouse import open_tables
 
 
@@ -43,19 +48,41 @@ def double_posted_credits(
 def unrefunded_voids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money paid on void invoices for which the ledger shows no credit, per client and amount.
 
-    Ledger rows do not name their invoice, so voids and credits of the same client, currency and
-    amount are set off against each other one for one.
+    Ledger rows do not name their invoice, so a credit is set off against one void of the same
+    client, currency and amount: the latest still open that was billed by then. What remains is
+    ``unrefunded``, unless it was billed before the ledger begins or at no known time. The ledger
+    cannot tell whether that was refunded, so it is shown apart as ``before_ledger``.
     """
     tables = open_tables(spark, data_dir)
-    alike = ["client_id", "currency", "amount"]
+    ledger = tables["client_transactions"]
+    begins = moment(ledger.agg(F.min("date_added")).first()[0] or datetime.max)
+
+    def entries(rows: DataFrame, amount: str, at: str, is_void: bool) -> DataFrame:
+        return rows.select(
+            F.struct("client_id", "currency", F.col(amount).alias("amount")).alias("account"),
+            F.col(at).alias("at"),
+            F.lit(not is_void).alias("is_credit"),
+            "id",
+        )
+
     voids = tables["invoices"].where((F.col("status") == "void") & is_part_paid())
-    owed = voids.withColumnRenamed("paid", "amount").select(*alike, F.lit(True).alias("is_void"))
-    given = tables["client_transactions"].where(is_credit()).select(*alike)
-    missing = F.col("voids") - F.col("credits")
+    owed = entries(voids, "paid", "date_billed", is_void=True)
+    given = entries(ledger.where(is_credit()), "amount", "date_added", is_void=False)
+    debt = F.when(F.col("is_credit"), -1).otherwise(holds(F.col("at") >= begins).cast("int"))
+    running = in_sequence(pin(stack([owed, given])), ["account"], ["at", "is_credit", "id"], debt)
+    # The lowest that the running debt falls below 0 counts the credits that found no void.
+    spare_credits = -F.least(F.min("position"), F.lit(0))
+    missing = {
+        "unrefunded": F.sum(debt) + spare_credits,
+        "before_ledger": F.greatest(F.count_if(debt == 0) - spare_credits, F.lit(0)),
+    }
     return (
-        stack([owed, given])
-        .groupBy(*alike)
-        .agg(F.count("is_void").alias("voids"), F.count_if(F.isnull("is_void")).alias("credits"))
-        .where(missing > 0)
-        .withColumn("unrefunded", (F.col("amount") * missing).cast(MONEY_SUM))
+        running.groupBy("account")
+        .agg(
+            F.count_if(~F.col("is_credit")).alias("voids"),
+            *(count.alias(name) for name, count in missing.items()),
+        )
+        .where(F.col("unrefunded") + F.col("before_ledger") > 0)
+        .select("account.*", "voids", *missing)
+        .withColumns({name: (F.col("amount") * F.col(name)).cast(MONEY_SUM) for name in missing})
     )

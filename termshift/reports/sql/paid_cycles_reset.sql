@@ -8,3 +8,5 @@ SELECT service_id, client_id, if(unpaid_fixed, 'unpaid', 'abnormal') AS reason,
        currency, paid
 FROM extended JOIN latest USING (service_id)
 WHERE (unpaid_fixed OR abnormal_fixed) AND paid >= total AND paid > 0
+    AND coalesce(before_date > date_last_renewed AND before_date > after_date, true)
+    AND coalesce(date_canceled > TIMESTAMP '2026-07-01' AND date_canceled > after_date, true)

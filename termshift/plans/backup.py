@@ -27,7 +27,8 @@ def restore_tables(
 ) -> DataFrame:
     """Take the warehouse in ``data_dir`` back to what the run ``backup_of`` backed up.
 
-    The next version points at the backup's files, so all tables change together and no data moves.
+    A backup that fails its checksums is refused before anything is published. The next version
+    points at the backup's files, so all tables change together and no data moves.
     Returns, per table that campaigns change, what the restore undid, and how many restored rows
     differ from the version that was backed up (none, if the backup is sound).
     """

@@ -1,7 +1,9 @@
 """Schemas, versions and backups."""
 
 from pathlib import Path
+from struct import pack
 from types import SimpleNamespace
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +17,7 @@ from termshift.plans.compensate import compensate_campaign
 from termshift.reports.integrity import load_billing_tables
 from termshift.sources import scratch, stored
 from termshift.sources.schemas import BILLING_TABLES, SCHEMAS
-from termshift.sources.warehouse import open_tables, open_warehouse
+from termshift.sources.warehouse import Warehouse, open_tables, open_warehouse
 from tests.support import bag, by_key, day, on_server, read_rows, service
 
 
@@ -131,6 +133,25 @@ def test_backup_that_lost_rows_is_not_restored(spark, odd_dir, out_dir):
         restore_tables(spark, out_dir, backup_of="monday")
 
 
+@pytest.mark.parametrize("damage", ["other value", "unreadable"])
+def test_backup_with_damage_of_equal_size_is_not_published(spark, make_tables, out_dir, damage):
+    client_id = 0x1122334455667788
+    data_dir = make_tables(services=[service(1, client_id=client_id)])
+    backup_tables(spark, data_dir, out_dir=out_dir, run_id="monday")
+    (copy,) = Path(out_dir).glob("runs/monday/backup/services/*/*.parquet")
+    # Made-up damage, which the file system's own checksum is kept from noticing.
+    content, sums = copy.read_bytes(), copy.with_name(f".{copy.name}.crc")
+    altered = content.replace(*(n.to_bytes(8, "little") for n in (client_id, client_id + 1)))
+    copy.write_bytes(altered if damage == "other value" else bytes(len(content)))
+    blocks = (copy.read_bytes()[at : at + 512] for at in range(0, len(content), 512))
+    sums.write_bytes(sums.read_bytes()[:8] + b"".join(pack(">I", crc32(b)) for b in blocks))
+
+    with pytest.raises(BackupError, match="services") as refusal:
+        restore_tables(spark, out_dir, backup_of="monday")
+    assert (refusal.value.__cause__ is None) == (damage == "other value")
+    assert Warehouse(spark, out_dir).current_version() == 0
+
+
 def test_restore_comes_from_the_backup(spark, make_tables, out_dir):
     data_dir = make_tables(services=[service(1)], service_fields=[on_server(1, "7")])
     compensate_campaign(spark, data_dir, out_dir=out_dir, run_id="outage")

@@ -43,12 +43,16 @@ class Extension:
 
 @dataclass(frozen=True)
 class Compensation:
-    """Give days to the keyword's active services on the servers ``sid_min`` to ``sid_max``."""
+    """Give days to the keyword's active services on the servers ``sid_min`` to ``sid_max``.
+
+    ``as_of`` only dates the run in the history: an outage hits a service whatever its dates.
+    """
 
     keyword: str = defaults.KEYWORD
     sid_min: int = defaults.SERVER_MIN
     sid_max: int = defaults.SERVER_MAX
     days: int = defaults.DAYS
+    as_of: datetime = defaults.AS_OF
 
     def __post_init__(self) -> None:
         check_days(self.days)

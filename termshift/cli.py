@@ -52,6 +52,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     parser.add_argument(flag, type=datetime.fromisoformat if item is datetime else item, **settings)
 
 
+def _campaign_fields(command: Command) -> list[dataclasses.Field]:
+    """The fields of a command's campaign, except those that the command asks for itself."""
+    parameters = inspect.signature(command).parameters
+    fields = dataclasses.fields(parameters["campaign"].default)
+    return [field for field in fields if field.name not in parameters]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termshift", description=__doc__.splitlines()[0])
     choices = parser.add_subparsers(required=True, metavar="command")
@@ -63,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(location.name)
         for parameter in parameters:
             if parameter.name == "campaign":
-                for field in dataclasses.fields(parameter.default):
+                for field in _campaign_fields(command):
                     preset = getattr(parameter.default, field.name)
                     _add_option(options, field.name, field.type, preset)
             else:
@@ -81,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("termshift").setLevel(logging.INFO)
     try:
         if preset := inspect.signature(command).parameters.get("campaign"):
-            names = [field.name for field in dataclasses.fields(preset.default)]
+            names = [field.name for field in _campaign_fields(command)]
             options["campaign"] = preset.annotation(**{name: options.pop(name) for name in names})
         result = command(build_session(), **options)
     except TermshiftError as error:
@@ -89,6 +96,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if save:
         result.write.mode("errorifexists").parquet(save)
+    elif "list_position" in result.columns:
+        result.orderBy("list_position").show(show, truncate=False)
     else:
         result.show(show, truncate=False)
     return 0

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from termshift.campaigns import Extension
 from termshift.functions.dates import add_days
 from termshift.functions.rules import gap_days
+from termshift.operators.images import RESET_KINDS, image_target
 from termshift.operators.joins import stack
 from termshift.operators.packages import match_packages, with_listing_name
 from termshift.operators.renewals import changed_dates
-from termshift.operators.servers import in_server_order
-from termshift.session import in_parallel
 from termshift.sources.schemas import ID, MONEY, TEXT, TIME, schema
 from termshift.sources.tables import Tables
 from termshift.sources.warehouse import Run
@@ -35,7 +34,7 @@ AUDIT_SCHEMA = schema(
 )
 
 
-def events(event: str, rows: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+def events(event: Column | str, rows: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """One audit event per row, with the named and the derived columns."""
     return rows.select(
         F.lit(event).alias("event"),
@@ -53,8 +52,8 @@ def _note(run: Run, event: str, *columns: Column, **constants: object) -> DataFr
     return events(event, run.spark.range(1, numPartitions=1), detail=_json(*columns, **constants))
 
 
-def run_log(run: Run, summary: DataFrame, *body: DataFrame) -> DataFrame:
-    """A run's whole log: its start and parameters, the ``body``, its counters and its end."""
+def run_log(run: Run, summary: DataFrame | None, *body: DataFrame) -> DataFrame:
+    """A run's whole log: its start and parameters, the ``body``, any counters and its end."""
     start = {
         "job": run.job,
         "keyword": run.parameters.get("keyword"),
@@ -62,12 +61,13 @@ def run_log(run: Run, summary: DataFrame, *body: DataFrame) -> DataFrame:
         "version": run.base_version,
         "folder": run.folder,
     }
+    if summary is not None:
+        body += (events("COUNTERS", summary, detail=_json(*summary.columns)),)
     log = stack(
         [
             _note(run, "START", **start),
             _note(run, "PARAMETERS", **run.parameters),
             *body,
-            events("COUNTERS", summary, detail=_json(*summary.columns)),
             _note(run, "END", F.current_timestamp().alias("at")),
         ]
     )
@@ -119,29 +119,64 @@ def grant_events(grants: DataFrame) -> DataFrame:
     return events("GRANT", grants, "request_id", "service_id", detail=_json("shift_days"))
 
 
+def moved_events(plan: DataFrame) -> DataFrame:
+    """The dates that a plan changes."""
+    return events("MOVED", changed_dates(plan), "service_id", "before_date", "after_date")
+
+
+def spared_events(spared: DataFrame, *columns: str) -> DataFrame:
+    """The services that a run left alone, with their ``outcome``."""
+    return events("SPARED", spared, "service_id", *columns, detail=_json("outcome"))
+
+
+def withdrawn_events(credits: DataFrame) -> DataFrame:
+    """The credits that a run set to void."""
+    credit = _json("id", "client_id", "amount", "currency")
+    return events("WITHDRAWN", credits, "invoice_id", detail=credit)
+
+
 def replay_events(applied: DataFrame, cleaned: DataFrame, plan: DataFrame) -> list[DataFrame]:
     """The requests that a replay applied, the links they cleaned up and the dates that moved."""
     return [
         events("REQUEST", applied, "request_id"),
         unpaid_events(cleaned, "request_id"),
-        events("MOVED", changed_dates(plan), "service_id", "before_date", "after_date"),
+        moved_events(plan),
     ]
 
 
-def compensation_events(run: Run, hits: DataFrame, days: int) -> list[DataFrame]:
-    """A compensation's listings before and after the shift, each in server order.
+def compensation_listings(tables: Tables, hits: DataFrame, days: int) -> DataFrame:
+    """The hits as they are listed before and after the shift, which ``event`` tells apart.
 
     Only the listing before the shift shows package names, and so leaves out packages without one.
     """
-    before = with_listing_name(hits, run.tables["package_names"])
+    before = with_listing_name(hits, tables["package_names"]).withColumn("event", F.lit("BEFORE"))
     shifted = add_days(F.col("date_renews"), days)
-    after = hits.withColumns({"package_name": F.lit(None).cast(TEXT), "date_renews": shifted})
-    listings = in_parallel(
-        run.spark,
-        {"BEFORE": lambda: in_server_order(before), "AFTER": lambda: in_server_order(after)},
-    )
-    shown = ("list_position", "service_id", "server_id", "package_name")
-    return [
-        events("BEFORE", listings["BEFORE"], *shown, before_date=F.col("date_renews")),
-        events("AFTER", listings["AFTER"], *shown, after_date=F.col("date_renews")),
-    ]
+    return stack([before, hits.withColumns({"event": F.lit("AFTER"), "date_renews": shifted})])
+
+
+def listing_events(listings: DataFrame) -> DataFrame:
+    """An event for each row of a compensation's listings."""
+    is_before, date = F.col("event") == "BEFORE", F.col("date_renews")
+    dates = {"before_date": F.when(is_before, date), "after_date": F.when(~is_before, date)}
+    return listings.withColumns(dates)
+
+
+def image_logs(runs: DataFrame, images: DataFrame) -> DataFrame:
+    """Whole logs for runs that are known by their images.
+
+    ``runs`` has the ``history_id``, ``job``, ``keyword`` and ``shift_days`` of each.
+    """
+    runs = runs.select(F.col("history_id").alias("run_id"), "job", "keyword", "shift_days")
+    is_reset, named = F.col("kind").isin(*RESET_KINDS), ("run_id", "service_id")
+    fix = F.concat(F.upper("kind"), F.lit("_FIX"))
+    after = F.coalesce(image_target(), "before_date")
+    return stack(
+        [
+            events("START", runs, "run_id", detail=_json("job", "keyword")),
+            events(fix, images.where(is_reset), *named, "before_date", after_date=after),
+            events("BEFORE", images.where(~is_reset), *named, "before_date"),
+            events("PARAMETERS", runs, "run_id", detail=_json(F.col("shift_days").alias("days"))),
+            events("AFTER", images.where(~is_reset), *named, after_date=after),
+            events("END", runs, "run_id"),
+        ]
+    ).to(AUDIT_SCHEMA)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from termshift.functions.dates import add_days, days_between, moment
 from termshift.functions.rules import holds
+from termshift.operators.ordering import in_sequence
 from termshift.operators.renewals import renewal_dates
-from termshift.sources.schemas import INT, TIME
+from termshift.sources.schemas import ID, INT, TIME
 
 SHIFT_KINDS = ("extend", "compensate")
 RESET_KINDS = ("unpaid", "abnormal")
@@ -16,25 +17,30 @@ RESET_KINDS = ("unpaid", "abnormal")
 # Sorts a service's images from oldest to newest; 'extend' counts as newer than 'compensate'.
 IMAGE_ORDER = ("taken_at", "run_id", "kind")
 
+# The same shift of a service within this time looks like a run that was started twice.
+REPEAT_HOURS = 24
+
 
 def take_image(
     rows: DataFrame,
-    run_id: str,
-    taken_at: datetime,
-    kind: str,
+    history_id: Column | int,
+    taken_at: Column | datetime,
+    kind: Column | str,
     before_date: str = "before_date",
     shift_days: Column | int | None = None,
 ) -> DataFrame:
-    """Rows with the columns of ``before_images``, so that audits and repairs suit new runs too."""
-    last_renewed = F.col("date_last_renewed") if kind in RESET_KINDS else F.lit(None).cast(TIME)
+    """Rows in the layout of ``before_images``, so that audits and repairs suit new runs too."""
+    is_reset = F.lit(kind).isin(*RESET_KINDS)
+    has_last = "date_last_renewed" in rows.columns
+    last_renewed = F.col("date_last_renewed") if has_last else F.lit(None)
     return rows.select(
-        F.lit(run_id).alias("run_id"),
+        F.lit(history_id).cast(ID).alias("run_id"),
         F.lit(kind).alias("kind"),
         moment(taken_at).alias("taken_at"),
-        F.lit(shift_days).cast(INT).alias("shift_days"),
+        F.when(~is_reset, shift_days).cast(INT).alias("shift_days"),
         "service_id",
         F.col(before_date).alias("before_date"),
-        last_renewed.alias("date_last_renewed"),
+        F.when(is_reset, last_renewed).cast(TIME).alias("date_last_renewed"),
     )
 
 
@@ -42,11 +48,36 @@ def _shifted_date() -> Column:
     return add_days(F.col("before_date"), F.col("shift_days"))
 
 
+def image_target() -> Column:
+    """The date that the change behind an image was to produce."""
+    is_reset = F.col("kind").isin(*RESET_KINDS)
+    return F.when(is_reset, F.col("date_last_renewed")).otherwise(_shifted_date())
+
+
 def shift_images(images: DataFrame) -> DataFrame:
     """The images of shifts, with ``target``: the date that the shift was to produce."""
     return images.where(F.col("kind").isin(*SHIFT_KINDS)).withColumn("target", _shifted_date())
 
 
+def shifts_ordered_again(images: DataFrame, hours: int = REPEAT_HOURS) -> DataFrame:
+    """The shifts that follow an equal one within ``hours``; ``stacked`` if they build on it."""
+    same_shift, order = ["service_id", "kind", "shift_days"], ["taken_at", "run_id"]
+    shifts = shift_images(images).dropna(subset="shift_days")
+    pause = F.col("taken_at") - F.col("previous.taken_at")
+    return (
+        in_sequence(shifts.select(*same_shift, *order, "before_date", "target"), same_shift, order)
+        .where(pause <= F.make_dt_interval(hours=F.lit(hours)))
+        .select(
+            "service_id",
+            "run_id",
+            "kind",
+            F.col("previous.run_id").alias("previous_run_id"),
+            "shift_days",
+            holds(F.col("before_date") == F.col("previous.target")).alias("stacked"),
+        )
+    )
+
+
 def beside_services(images: DataFrame, services: DataFrame) -> DataFrame:
     """Add the present ``date_renews``, and ``found``, which is null if the service is gone."""
     present = renewal_dates(services, "date_renews").withColumn("found", F.lit(True))
@@ -93,17 +124,18 @@ def reconcile_shifts(images: DataFrame, services: DataFrame) -> DataFrame:
 def reconcile_run(images: DataFrame, services: DataFrame) -> DataFrame:
     """Per kind of change that one run made: its ``changes``, and how many ``matched`` exactly.
 
-    A run changes a service at most once per kind. What a change produced is the date in the
-    service's next image or, after the last one, the date in the services table.
+    What a change produced is the date in the service's next image or, after the last one, the date
+    in the services table. Copies count once, and a reset without a date to go back to is no change.
     """
-    kind = F.col("kind")
-    target = F.when(kind.isin(*RESET_KINDS), F.col("date_last_renewed")).otherwise(_shifted_date())
+    kind, is_reset = F.col("kind"), F.col("kind").isin(*RESET_KINDS)
+    changes = images.where(~is_reset | F.col("date_last_renewed").isNotNull()).distinct()
     step = F.array_position(F.lit([*RESET_KINDS, *SHIFT_KINDS]), kind)
-    later = F.lead(F.struct("before_date")).over(Window.partitionBy("service_id").orderBy(step))
+    in_order = Window.partitionBy("service_id").orderBy("run_id", step)
+    later = F.lead(F.struct("before_date")).over(in_order)
     produced = F.when(later.isNull(), F.col("date_renews")).otherwise(later["before_date"])
     return (
-        beside_services(images, services)
-        .select(kind, (F.col("found") & produced.eqNullSafe(target)).alias("matched"))
+        beside_services(changes, services)
+        .select(kind, (F.col("found") & produced.eqNullSafe(image_target())).alias("matched"))
         .groupBy(kind)
         .agg(F.count("*").alias("changes"), F.count_if("matched").alias("matched"))
     )

@@ -3,12 +3,16 @@
 import re
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.sources import files
 
+MAX_RANGES = 32
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
@@ -17,6 +21,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether all the files that a frame reads fit the session's broadcast threshold."""
+    return files.reads_at_most(frame, _broadcast_limit(frame.sparkSession))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a lookup if all the files it reads fit the session's broadcast threshold.
 
@@ -24,8 +33,25 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     catalog. Catalyst would guess the size of such a join as a product, and shuffle the large side
     before finding out otherwise. Beyond the threshold the frame is left to a shuffled join.
     """
-    fits = 0 < files.input_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
-    return F.broadcast(lookup) if fits else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def near_ranges(value: Column, ranges: Iterable[tuple[int, int]]) -> Column:
+    """A cheap filter for one side of a join: it holds in all the ranges, and little beyond them.
+
+    Ranges that touch are merged, and so are the closest ones until ``MAX_RANGES`` are left.
+    """
+    merged: list[list[int]] = []
+    for low, high in sorted(ranges):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    if not merged:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(merged)), key=lambda n: merged[n - 1][1] - merged[n][0])
+    cuts = pairwise([0, *sorted(by_gap[: MAX_RANGES - 1]), len(merged)])
+    return reduce(or_, (value.between(merged[a][0], merged[b - 1][1]) for a, b in cuts))
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

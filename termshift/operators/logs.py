@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termshift.functions import log_lines
 from termshift.functions.dates import parse_time
+from termshift.functions.rules import server_number
 from termshift.operators.ordering import numbered
 
 # The order of a text log's sections.
@@ -19,6 +20,9 @@ _SECTIONS = (
     "FIX_SKIPPED",
     "GRANT",
     "MOVED",
+    "SPARED",
+    "REOPENED",
+    "WITHDRAWN",
     "BEFORE",
     "PARAMETERS",
     "AFTER",
@@ -75,7 +79,7 @@ def finished_runs(logs: DataFrame) -> DataFrame:
 
 
 def log_text(audit_log: DataFrame) -> DataFrame:
-    """One run's audit log as ``line_no`` and ``line``, which :func:`parse_events` reads back."""
+    """Audit events as ``run_id``, ``line_no`` and ``line``, which :func:`parse_events` reads."""
     event, detail = F.col("event"), F.col("detail")
     before, after = F.col("before_date"), F.col("after_date")
     renews = F.coalesce(before, after)
@@ -89,9 +93,10 @@ def log_text(audit_log: DataFrame) -> DataFrame:
         "package": F.col("package_name"),
         "detail": detail,
     }
-    days = F.get_json_object(detail, "$.days")
+    job, keyword, days = (F.get_json_object(detail, at) for at in ("$.job", "$.keyword", "$.days"))
+    title = F.concat_ws(" | ", job, F.concat(F.lit("keyword "), F.translate(keyword, "\r\n", "  ")))
     line = (
-        F.when(event == "START", F.format_string("=== START | %s ===", detail))
+        F.when(event == "START", F.format_string("=== START | %s ===", title))
         .when(event == "END", log_lines.END_LINE)
         .when(event == "PARAMETERS", F.concat(F.lit("days: "), days))
         .when(
@@ -105,11 +110,12 @@ def log_text(audit_log: DataFrame) -> DataFrame:
         .otherwise(log_lines.event_line(event, {}, **fields))
     )
     lines = audit_log.select(
+        "run_id",
         F.array_position(F.lit(list(_SECTIONS)), event).alias("section"),
-        "list_position",
-        renews.alias("date_renews"),
+        server_number(F.col("server_id")).alias("server_number"),
+        F.when(F.isnull("server_id"), renews).alias("date_renews"),
         "service_id",
         "package_id",
         line.alias("line"),
     ).dropna(subset="line")
-    return numbered(lines, lines.columns, "line_no").select("line_no", "line")
+    return numbered(lines, lines.columns, "line_no", restart=True)["run_id", "line_no", "line"]

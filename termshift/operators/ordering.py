@@ -16,33 +16,69 @@ from termshift.sources.scratch import pin
 # Groups with more rows than this are sliced.
 HOT_GROUP_ROWS = 100_000
 
+# More copies of a row than this are made in several tasks.
+_COPIES_PER_CHUNK = 1000
+
+
+def expanded(counted: DataFrame, copies: Column) -> DataFrame:
+    """Each row ``copies`` times (at least once), told apart by ``_copy``."""
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col("_first")
+    few = counted.where(copies <= _COPIES_PER_CHUNK).withColumn("_first", F.lit(1))
+    chunks = (
+        counted.where(copies > _COPIES_PER_CHUNK)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(partitions, *counted.columns, first)
+    )
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies))
+    return few.unionByName(chunks).select(*counted.columns, F.explode(numbers).alias("_copy"))
+
 
 def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice`` and ``_row``, which rise with ``order``; ``_row`` has no gaps in a slice.
 
     The result is stored because slice boundaries come from a sample and would differ if computed
-    again. Rows that tie are told apart by the partition they came from, so that even a mass of
-    equal rows spreads out.
+    again.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return pin(ordered.withColumns(places))
+
+
+def numbered(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    start: int = 1,
+    *,
+    copies: Column | None = None,
+    restart: bool = False,
+) -> DataFrame:
+    """Add the column ``name``, counting from ``start`` without ties or gaps, nulls first.
+
+    Equal rows are counted where they lie and then made anew with a number each, so that even a mass
+    of them spreads over all slices. A caller that has counted them passes the count as ``copies``.
+    With ``restart``, each of the few values of the first ``order`` column is numbered on its own.
     """
-    sliced = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    columns = rows.columns
+    if copies is None:
+        rows, copies = rows.groupBy(*columns).agg(F.count("*").alias("_copies")), F.col("_copies")
+    sliced = _slice(expanded(rows, copies), [*order, "_copy"])
+
+    part = (F.col(order[0]) if restart else F.lit("")).cast("string")
+    pieces = sliced.groupBy("_slice", part).agg(F.min("_row"), F.count("*")).collect()
+    slice_offsets, part_offsets, before = {}, {}, 0
+    for index, label, first_row, size in sorted(pieces, key=lambda piece: piece[2]):
+        slice_offsets.setdefault(index, before - first_row)
+        part_offsets.setdefault(label, start - before)
+        before += size
+    by_slice = [slice_offsets.get(index) for index in range(max(slice_offsets, default=0) + 1)]
+    position = (
+        F.col("_row")
+        + F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>")[F.col("_slice")]
+        + F.from_json(F.lit(json.dumps(part_offsets)), "map<string, bigint>")[part]
     )
-    return pin(sliced.drop("_origin"))
-
-
-def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Add the column ``name``, counting from ``start`` without ties or gaps, nulls first."""
-    sliced = _slice(rows, order)
-    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_row")).collect())
-    offsets = [0] * (slices[-1][0] + 1 if slices else 0)
-    for index, size, first_row in slices:
-        offsets[index] = start - first_row
-        start += size
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_slice")]
-    return sliced.select((F.col("_row") + offset).alias(name), *rows.columns)
+    return sliced.select(position.alias(name), *columns)
 
 
 def in_sequence(

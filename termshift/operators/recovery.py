@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termshift.functions.dates import add_days
 from termshift.functions.rules import holds
-from termshift.operators.images import IMAGE_ORDER, beside_services, shift_images
+from termshift.operators.images import IMAGE_ORDER, RESET_KINDS, beside_services, shift_images
 from termshift.operators.joins import splittable
 from termshift.operators.logs import finished_runs
 from termshift.operators.ordering import in_sequence
-from termshift.operators.renewals import renewal_dates
+from termshift.operators.renewals import renewal_dates, reset_reason
 
 
 def plan_finish(images: DataFrame, logs: DataFrame, services: DataFrame) -> DataFrame:
@@ -69,3 +70,57 @@ def plan_undo(images: DataFrame, services: DataFrame) -> DataFrame:
         "before_date",
         F.when(intact, F.col("chain_from")).otherwise(F.col("before_date")).alias("after_date"),
     )
+
+
+def judge_revocations(requests: DataFrame, images: DataFrame) -> DataFrame:
+    """The ``outcome`` of revoking each shift of some applied requests.
+
+    A shift of no date has ``no_date`` to take days from. One that a later run has reset is
+    ``superseded``: its days are gone already. Later runs have higher numbers in the history.
+    """
+    chosen = requests.select("request_id", F.col("history_id").alias("run_id"))
+    resets = images.where(F.col("kind").isin(*RESET_KINDS)).dropna(subset="date_last_renewed")
+    last_resets = resets.groupBy("service_id").agg(F.max("run_id").alias("reset_by"))
+    outcome = (
+        F.when(F.col("before_date").isNull(), "no_date")
+        .when(F.col("reset_by") > F.col("run_id"), "superseded")
+        .otherwise("revoked")
+    )
+    return (
+        shift_images(images)
+        .join(chosen, "run_id")
+        .join(last_resets, "service_id", "left")
+        .select(
+            "request_id",
+            "service_id",
+            "shift_days",
+            F.col("before_date").alias("image_date"),
+            outcome.alias("outcome"),
+        )
+    )
+
+
+def plan_revocation(outcomes: DataFrame, services: DataFrame) -> DataFrame:
+    """One row per service with revoked shifts: the ``shift_days`` that take them all back."""
+    revoked = outcomes.where(F.col("outcome") == "revoked")
+    totals = revoked.groupBy("service_id").agg((-F.sum("shift_days")).alias("shift_days"))
+    dated = totals.join(renewal_dates(services, "before_date"), "service_id")
+    return dated.withColumn("after_date", add_days(F.col("before_date"), F.col("shift_days")))
+
+
+def plan_reversal(extension_plan: DataFrame, services: DataFrame) -> DataFrame:
+    """The ``outcome`` of putting back each date that an extension touched.
+
+    Only a date that still stands where the extension left it is ``reverted``. Any other is somebody
+    else's work and is ``kept``, unless the service has been ``deleted``.
+    """
+    touched = extension_plan.where(reset_reason().isNotNull() | F.col("shifted"))
+    present = F.col("date_renews")
+    reverts = holds(present == F.col("after_date"))
+    outcome = F.when(F.isnull("found"), "deleted").when(reverts, "reverted").otherwise("kept")
+    return beside_services(touched, services).select(
+        "service_id",
+        outcome.alias("outcome"),
+        present.alias("before_date"),
+        F.when(reverts, F.col("before_date")).otherwise(present).alias("after_date"),
+    )

@@ -16,7 +16,7 @@ from termshift.functions.rules import (
 )
 from termshift.operators.joins import side_by_side
 from termshift.operators.packages import count_packages
-from termshift.operators.scope import in_scope, with_plan
+from termshift.operators.scope import in_scope, join_within, with_plan
 from termshift.operators.unpaid import unpaid_links
 from termshift.sources.tables import Tables
 
@@ -133,16 +133,32 @@ def changed_dates(plan: DataFrame) -> DataFrame:
     return plan.where(~F.col("before_date").eqNullSafe(F.col("after_date")))
 
 
-def apply_dates(services: DataFrame, plan: DataFrame) -> DataFrame:
+def apply_dates(
+    services: DataFrame, plan: DataFrame, offered: DataFrame | None = None
+) -> DataFrame:
     """The services table with a plan's ``after_date`` as ``date_renews``; all else is unchanged.
 
-    The plan has at most one row per ``service_id``.
+    The plan has at most one row per ``service_id``. ``offered`` is as for :func:`join_within`.
     """
     dates = changed_dates(plan).select(
         F.col("service_id").alias("id"), F.struct("after_date").alias("_new")
     )
     renews = F.when(F.isnull("_new"), F.col("date_renews")).otherwise(F.col("_new.after_date"))
-    return services.join(dates, "id", "left").withColumn("date_renews", renews).drop("_new")
+    return join_within(services, dates, offered).withColumn("date_renews", renews).drop("_new")
+
+
+def dates_around(
+    services: DataFrame, plan: DataFrame, offered: DataFrame, *flags: str
+) -> DataFrame:
+    """Every service of a written table, with its date before and after a plan, and its flags."""
+    planned = plan.select("service_id", F.struct("before_date", *flags)).toDF("id", "_plan")
+    after = F.col("date_renews")
+    return join_within(services, planned, offered).select(
+        F.col("id").alias("service_id"),
+        F.when(F.isnull("_plan"), after).otherwise(F.col("_plan.before_date")).alias("before_date"),
+        after.alias("after_date"),
+        *(holds(F.col("_plan")[flag]).alias(flag) for flag in flags),
+    )
 
 
 def renewal_dates(services: DataFrame, name: str) -> DataFrame:

@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termshift.functions.rules import is_active, is_part_paid, not_canceled
+from termshift.operators.images import RESET_KINDS, SHIFT_KINDS
 from termshift.operators.joins import splittable
 from termshift.operators.renewals import extension_steps
-from termshift.operators.requests import COMPENSATE, EXTEND, compensation_reach
+from termshift.operators.requests import COMPENSATE, EXTEND, compensation_reach, shift_kind
 from termshift.operators.scope import active_services, all_services, offers, with_offer, with_plan
 from termshift.operators.unpaid import unpaid_links
 from termshift.sources.scratch import pin
 from termshift.sources.tables import Tables
 
+_IMAGE = "struct<request_id: bigint, kind: string, before_date: timestamp_ntz>"
+
 
 def cleaned_links(targets: DataFrame, tables: Tables) -> DataFrame:
     """The unpaid links that the queue acts on, with ``request_id`` and ``requested_at``.
@@ -35,7 +38,10 @@ def cleaned_links(targets: DataFrame, tables: Tables) -> DataFrame:
 
 
 def replay_dates(targets: DataFrame, cleaned: DataFrame, tables: Tables) -> DataFrame:
-    """One row per service: its date before and after the queue, and how often it was changed."""
+    """One row per service: its date before and after the queue, and how often it was changed.
+
+    ``images`` lists the ``request_id``, ``kind`` and ``before_date`` of each change in turn.
+    """
     order = F.struct("requested_at", "request_id", "run_mode", "fix_abnormal", "shift_days")
     # Neither list can be longer than the queue.
     extensions = (
@@ -62,32 +68,46 @@ def replay_dates(targets: DataFrame, cleaned: DataFrame, tables: Tables) -> Data
     services = with_offer(services, extensions, "left")
     lists = F.array(F.when(is_active(), F.col("extensions")), "compensations")
     orders = F.sort_array(F.flatten(F.array_compact(lists)))
-    untouched = _state(F.col("date_renews"), F.lit(0), F.lit(0))
-    return services.select(
+    untouched = _state(F.col("date_renews"), F.array().cast(f"array<{_IMAGE}>"))
+    resets = F.filter("state.images", lambda image: image["kind"].isin(*RESET_KINDS))
+    shifts = F.filter(
+        "state.images",
+        lambda image: image["kind"].isin(*SHIFT_KINDS) & image["before_date"].isNotNull(),
+    )
+    return services.withColumn("state", F.aggregate(orders, untouched, _after_request)).select(
         "service_id",
         F.col("date_renews").alias("before_date"),
-        F.aggregate(orders, untouched, _after_request).alias("state"),
+        "state.after_date",
+        F.size(shifts).cast("bigint").alias("shifts"),
+        F.size(resets).cast("bigint").alias("resets"),
         F.coalesce("credits", F.lit(0)).alias("credits"),
-    ).select("service_id", "before_date", "state.*", "credits")
+        "date_last_renewed",
+        "state.images",
+    )
 
 
-def _state(date: Column, shifts: Column, resets: Column) -> Column:
-    return F.struct(
-        date.alias("after_date"),
-        shifts.cast("bigint").alias("shifts"),
-        resets.cast("bigint").alias("resets"),
-    )
+def _state(date: Column, images: Column) -> Column:
+    return F.struct(date.alias("after_date"), images.alias("images"))
 
 
 def _after_request(state: Column, request: Column) -> Column:
     """A compensation is an extension without clean-ups that ignores cancellations."""
+    compensates = request["run_mode"] == COMPENSATE
     steps = extension_steps(
         state["after_date"],
         reset_unpaid=request["request_id"] == F.col("cleaned_by"),
         reset_abnormal=request["fix_abnormal"],
-        shift=(request["run_mode"] == COMPENSATE) | not_canceled(request["requested_at"]),
+        shift=compensates | not_canceled(request["requested_at"]),
         days=request["shift_days"],
     )
-    resets = steps["unpaid_fixed"].cast("int") + steps["abnormal_fixed"].cast("int")
-    shifts = steps["shifted"].cast("int")
-    return _state(steps["after_date"], state["shifts"] + shifts, state["resets"] + resets)
+
+    def image(taken: Column, kind: Column | str, date: Column) -> Column:
+        return F.when(taken, F.struct(request["request_id"], F.lit(kind), date).cast(_IMAGE))
+
+    shift = shift_kind(request["run_mode"])
+    images = F.array(
+        image(steps["unpaid_fixed"], "unpaid", state["after_date"]),
+        image(steps["abnormal_fixed"], "abnormal", steps["after_unpaid"]),
+        image(compensates | steps["shifted"], shift, steps["after_fixes"]),
+    )
+    return _state(steps["after_date"], F.concat(state["images"], F.array_compact(images)))

@@ -10,14 +10,18 @@ from termshift import defaults
 from termshift.functions.dates import add_days
 from termshift.functions.rules import holds, will_renew
 from termshift.functions.text import DAYS_PATTERN, id_list, is_yes, trimmed, whole_number
+from termshift.operators.joins import near_ranges
 from termshift.operators.packages import match_keywords
-from termshift.operators.scope import active_services, offers
+from termshift.operators.scope import active_services, offers, with_offer
 from termshift.operators.servers import server_fields
 from termshift.sources.tables import Tables
 
 EXTEND = 1
 COMPENSATE = 2
 
+# The table in which a warehouse lists the requests that have been carried out.
+APPLIED = "applied_requests"
+
 _REACH = ("request_id", "requested_at", "shift_days", "service_id", "client_id", "date_renews")
 
 
@@ -89,30 +93,49 @@ def refused_requests(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def request_targets(requests: DataFrame, tables: Tables) -> DataFrame:
-    """The parameters of every ``ok`` request, once per ``pricing_id`` that it covers.
+    """The parameters of every ``ok`` request not yet applied, once per ``pricing_id`` it covers.
 
     A package without offers gives a null ``pricing_id``, so no ``ok`` request is missing. The
     size depends on the queue and the catalog only. Store the result before joining services to
     it: Spark then knows that size, and broadcasts it if it is small.
     """
-    matched = _with_packages(requests, tables["package_names"]).where("kept")
+    waiting = tables.not_yet_in(APPLIED, requests, "request_id")
+    matched = _with_packages(waiting, tables["package_names"]).where("kept")
     accepted = matched.where(_verdict(F.lit(True), F.lit(True)) == "ok")
     covered = accepted.join(offers(tables), "package_id", "left")
-    return covered.drop("keyword", "confirmed", "kept", "package_id", "plan_id")
+    return covered.drop("confirmed", "kept", "package_id", "plan_id")
+
+
+def shift_kind(run_mode: Column) -> Column:
+    """What the run history calls the shift of a request."""
+    return F.when(run_mode == EXTEND, "extend").otherwise("compensate")
+
+
+def _covered_services(targets: DataFrame, tables: Tables) -> DataFrame:
+    """The active services of the offers among the targets, found before any shuffle."""
+    return with_offer(active_services(tables), targets.select("pricing_id"), "left_semi")
 
 
 def extension_reach(targets: DataFrame, tables: Tables) -> DataFrame:
     """One row per extend request and service that is eligible at the time of the request."""
-    covered = active_services(tables).join(targets.where(F.col("run_mode") == EXTEND), "pricing_id")
+    covered = with_offer(active_services(tables), targets.where(F.col("run_mode") == EXTEND))
     return covered.where(will_renew(F.col("requested_at"))).select(*_REACH)
 
 
-def compensation_reach(targets: DataFrame, tables: Tables) -> DataFrame:
-    """One row per compensate request and active service on its servers."""
-    ranges = targets.where(F.col("run_mode") == COMPENSATE)
-    servers = server_fields(tables).select("service_id", "server_number").distinct()
-    covered = active_services(tables).join(servers, "service_id").join(ranges, "pricing_id")
-    in_range = F.col("server_number").between(F.col("sid_min"), F.col("sid_max"))
+def compensation_reach(
+    targets: DataFrame, tables: Tables, placements: DataFrame | None = None
+) -> DataFrame:
+    """One row per compensate request and active service on its servers.
+
+    Only fields in a requested range and services of a requested package are shuffled. A caller with
+    many batches of requests passes ``placements``, the :func:`server_fields` parsed once.
+    """
+    requests, number = targets.where(F.col("run_mode") == COMPENSATE), F.col("server_number")
+    ranges = requests.select("sid_min", "sid_max").distinct().collect()
+    fields = server_fields(tables) if placements is None else placements
+    servers = fields.where(near_ranges(number, ranges)).select("service_id", number).distinct()
+    covered = with_offer(_covered_services(requests, tables).join(servers, "service_id"), requests)
+    in_range = number.between(F.col("sid_min"), F.col("sid_max"))
     return covered.where(in_range).select(*_REACH).distinct()
 
 

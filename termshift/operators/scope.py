@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termshift.functions.rules import gap_days, is_active, will_renew
-from termshift.operators.joins import broadcast_if_small
+from termshift.functions.rules import gap_days, holds, is_active, will_renew
+from termshift.operators.joins import broadcast_if_small, is_small, stack
 from termshift.operators.packages import matching_names
 from termshift.sources.tables import Tables
 
@@ -62,6 +62,21 @@ def with_keyword_flag(services: DataFrame, tables: Tables, keyword: str) -> Data
     return with_offer(services, flags, "left").fillna(False, ["has_keyword"])
 
 
+def join_within(services: DataFrame, planned: DataFrame, offered: DataFrame | None) -> DataFrame:
+    """Left-join services by ``id`` with rows that concern only active services of some offers.
+
+    Unless the rows are few enough to broadcast, all other services bypass the join and its shuffle.
+    Without ``offered``, a row may concern any service.
+    """
+    if offered is None or is_small(planned) or not is_small(offered):
+        return services.join(planned, "id", "left")
+    flags = offered.select("pricing_id", F.lit(True).alias("_offered")).distinct()
+    flagged = with_offer(services, flags, "left").select(*services.columns, "_offered")
+    within = holds(is_active() & F.col("_offered"))
+    joined = flagged.where(within).join(planned, "id", "left")
+    return stack([joined, flagged.where(~within)]).drop("_offered")
+
+
 def in_scope(tables: Tables, keyword: str, exclude_ids: str = "") -> DataFrame:
     """The active services of the keyword's packages, each once, with ``package_id``."""
     return with_offer(active_services(tables), keyword_offers(tables, keyword, exclude_ids))

@@ -38,14 +38,14 @@ def server_hits(tables: Tables, campaign: Compensation) -> DataFrame:
 
     Repeated fields repeat. An outage hits a service whatever its dates, so none is checked.
     """
-    fields = _fields_in_range(tables, campaign).withColumn("hits", F.lit(1))
-    return _of_scope(fields, tables, campaign)
+    return _of_scope(_fields_in_range(tables, campaign), tables, campaign)
 
 
 def counted_hits(tables: Tables, campaign: Compensation) -> DataFrame:
-    """:func:`server_hits` as one row per service, counted before the join instead of after it."""
-    fields = _fields_in_range(tables, campaign).groupBy("service_id")
-    return _of_scope(fields.agg(F.count("*").alias("hits")), tables, campaign)
+    """The distinct :func:`server_hits`, with their number as ``hits``, counted before the join."""
+    fields = _fields_in_range(tables, campaign)
+    counted = fields.groupBy(*fields.columns).agg(F.count("*").alias("hits"))
+    return _of_scope(counted, tables, campaign)
 
 
 def plan_compensation(hits: DataFrame, days: int) -> DataFrame:
@@ -67,7 +67,13 @@ def summarize_compensation(tables: Tables, campaign: Compensation, plan: DataFra
     return side_by_side(count_packages(tables["package_names"], campaign.keyword), dates)
 
 
-def in_server_order(hits: DataFrame) -> DataFrame:
-    """Add ``list_position`` to hits that carry a ``package_name``, by server number first."""
-    order = ["server_number", "service_id", "server_id", "package_name"]
-    return numbered(hits.select(*order, "date_renews"), order, "list_position")
+def in_server_order(hits: DataFrame, *listing: str) -> DataFrame:
+    """A row for each of the counted ``hits``, with its ``list_position`` by server number first.
+
+    The hits carry a ``package_name``. If a ``listing`` column is named, each of its values counts
+    from 1.
+    """
+    order = [*listing, "server_number", "service_id", "server_id", "package_name"]
+    rows = hits.select(*order, "date_renews", "hits")
+    listed = numbered(rows, order, "list_position", copies=F.col("hits"), restart=bool(listing))
+    return listed.drop("hits")

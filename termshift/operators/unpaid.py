@@ -52,15 +52,20 @@ def unpaid_invoices(unpaid: DataFrame) -> DataFrame:
     return unpaid.select(*invoice).distinct()
 
 
-def void(invoices: DataFrame, unpaid: DataFrame) -> DataFrame:
-    """The invoice table with every invoice among the unpaid links set to ``void``.
+def set_status(table: DataFrame, ids: DataFrame, status: str, among: Column) -> DataFrame:
+    """The table with a new status for the rows that have one of the ``ids`` and meet ``among``.
 
-    Only open invoices can be among them, so the great majority bypass the join and its shuffle.
+    Few rows meet that condition, so the great majority bypass the join and its shuffle.
     """
-    hits = unpaid.select(F.col("invoice_id").alias("id"), F.lit("void").alias("_status")).distinct()
-    candidates = invoices.where(is_open_invoice()).join(hits, "id", "left")
-    voided = candidates.withColumn("status", F.coalesce("_status", "status")).drop("_status")
-    return invoices.where(~holds(is_open_invoice())).unionByName(voided)
+    hits = ids.toDF("id").distinct().withColumn("_status", F.lit(status))
+    candidates = table.where(among).join(hits, "id", "left")
+    changed = candidates.withColumn("status", F.coalesce("_status", "status")).drop("_status")
+    return table.where(~holds(among)).unionByName(changed)
+
+
+def void(invoices: DataFrame, unpaid: DataFrame) -> DataFrame:
+    """The invoice table with every invoice among the unpaid links set to ``void``."""
+    return set_status(invoices, unpaid.select("invoice_id"), "void", among=is_open_invoice())
 
 
 def credits_per_link(unpaid: DataFrame, ledger: DataFrame, at: datetime | Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termshift.campaigns import check_days
 from termshift.defaults import AS_OF, DAYS, KEYWORD
+from termshift.errors import NotFound
 from termshift.functions.rules import is_delete
 from termshift.operators.changes import (
     date_history,
@@ -18,8 +19,16 @@ from termshift.operators.changes import (
     merge_latest,
     plan_around_conflicts,
 )
-from termshift.operators.renewals import apply_dates
-from termshift.sources.warehouse import Run, open_warehouse
+from termshift.operators.images import take_image
+from termshift.operators.scope import keyword_offers
+from termshift.plans.steps import (
+    HISTORY,
+    history_entry,
+    history_logs,
+    next_history_id,
+    write_and_reconcile,
+)
+from termshift.sources.warehouse import Run, Warehouse, open_warehouse
 
 _DELETIONS = "service_deletions"
 
@@ -70,15 +79,31 @@ def publish_with_conflict_check(
     latest = _store_latest(run, tables["service_changes"])
     current = run.step("merged", merge_latest(tables["services"], latest))
     plan = run.step("plan", plan_around_conflicts(tables, current, keyword, days, as_of))
-    run.parallel_steps(
-        services=apply_dates(current, plan),
+    applies, stamp = F.col("outcome") == "applied", (next_history_id(tables), as_of)
+    images = take_image(plan.where(applies), *stamp, "extend", shift_days=days)
+    write_and_reconcile(
+        run,
+        plan,
+        images,
+        offered=keyword_offers(tables, keyword),
+        onto=current,
         service_deletions=latest.where(is_delete()),
-        held_back=plan.where(F.col("outcome") != "applied"),
+        held_back=plan.where(~applies),
+        run_logs=lambda: history_logs(history_entry(run, *stamp), images),
     )
-    run.publish(replace=["services", _DELETIONS])
+    run.publish(replace=["services", _DELETIONS], append=HISTORY)
     return plan.drop("before_date").withColumnRenamed("after_date", "published_date")
 
 
+def _unmerged_services(*warehouses: Warehouse) -> DataFrame:
+    """The newest services into which no change has been merged, from the first that has them."""
+    for warehouse in filter(lambda warehouse: warehouse.has_version(0), warehouses):
+        for version in range(warehouse.current_version(), -1, -1):
+            if _DELETIONS not in (tables := warehouse.tables(version)).published:
+                return tables["services"]
+    raise NotFound("every version of services has had changes merged into it")
+
+
 def renewal_date_history(
     spark: SparkSession,
     data_dir: str,
@@ -90,8 +115,9 @@ def renewal_date_history(
     """Publish ``date_history``: from when to when each service had which renewal date.
 
     It starts from services as copied at ``as_of`` and settles disputes about what a date once was.
+    Merging the changes into services does not alter it.
     """
     run = open_warehouse(spark, data_dir, out_dir).start("date_history", run_id, {"as_of": as_of})
-    services, changes = run.tables["services"], run.tables["service_changes"]
-    run.step("date_history", date_history(services, changes, as_of))
+    services = _unmerged_services(run.warehouse, Warehouse(spark, data_dir))
+    run.step("date_history", date_history(services, run.tables["service_changes"], as_of))
     return run.publish(replace=["date_history"])["date_history"]

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from termshift.campaigns import Compensation
 from termshift.operators import audit
 from termshift.operators.images import take_image
+from termshift.operators.ordering import expanded
 from termshift.operators.packages import require_packages
-from termshift.operators.renewals import renewal_dates
+from termshift.operators.renewals import dates_around
+from termshift.operators.scope import keyword_offers
 from termshift.operators.servers import (
     counted_hits,
+    in_server_order,
     plan_compensation,
-    server_hits,
     summarize_compensation,
 )
-from termshift.plans.steps import write_and_reconcile
-from termshift.sources.backups import ensure_backup
+from termshift.plans.steps import HISTORY, history_log, prepare, write_and_reconcile
 from termshift.sources.schemas import CATALOG_TABLES
+from termshift.sources.stored import Rows
 from termshift.sources.warehouse import Run, Warehouse, open_tables, open_warehouse
 
 STANDING = Compensation()
@@ -38,26 +40,41 @@ def run_compensation(
     run = warehouse.start("compensate", run_id, asdict(campaign), stop_after)
     tables = run.tables
     require_packages(tables["package_names"], campaign.keyword)
-    ensure_backup(run, _READS)
+    history_id = prepare(run, _READS, hits=lambda: counted_hits(tables, campaign))
 
-    hits = run.step("hits", server_hits(tables, campaign))
+    hits, stamp = run.output("hits"), (history_id, campaign.as_of)
     plan = run.step("plan", plan_compensation(hits, campaign.days))
-    summary = run.step("summary", summarize_compensation(tables, campaign, plan))
-    if summary.first()["updated"]:
-        images = take_image(plan, run.id, run.started_at, "compensate", shift_days=campaign.days)
-        write_and_reconcile(run, plan, images)
-        run.publish(replace=["services"])
-    _write_log(run, campaign, summary)
+    findings = _findings(run, campaign, plan)
+
+    def log() -> DataFrame:
+        lines = expanded(audit.compensation_listings(tables, hits, campaign.days), F.col("hits"))
+        return history_log(run, *stamp, audit.listing_events(lines))
+
+    if plan.isEmpty():
+        run.parallel_steps(**findings)
+    else:
+        per_field = expanded(plan, F.col("hits"))
+        images = take_image(per_field, *stamp, "compensate", shift_days=campaign.days)
+        offered = keyword_offers(tables, campaign.keyword)
+        write_and_reconcile(run, plan, images, offered=offered, run_logs=log, **findings)
+        run.publish(replace=["services"], append=HISTORY)
+    _write_log(run, campaign)
     return run
 
 
-def _write_log(run: Run, campaign: Compensation, summary: DataFrame) -> DataFrame:
-    def log() -> DataFrame:
-        listings = audit.compensation_events(run, run.output("hits"), campaign.days)
-        packages = audit.package_events(run.tables, campaign.keyword)
-        return audit.run_log(run, summary, packages, *listings)
+def _findings(run: Run, campaign: Compensation, plan: DataFrame) -> dict[str, Rows]:
+    """The steps from which the audit log is written. One sort numbers both listings."""
+    listings = audit.compensation_listings(run.tables, run.output("hits"), campaign.days)
+    return {
+        "summary": lambda: summarize_compensation(run.tables, campaign, plan),
+        "listings": lambda: in_server_order(listings, "event"),
+    }
 
-    return run.step("audit_log", log)
+
+def _write_log(run: Run, campaign: Compensation) -> DataFrame:
+    packages = audit.package_events(run.tables, campaign.keyword)
+    listings = audit.listing_events(run.output("listings"))
+    return run.step("audit_log", audit.run_log(run, run.output("summary"), packages, listings))
 
 
 def compensate_campaign(
@@ -73,15 +90,10 @@ def compensate_campaign(
     Returns every service, whether it was selected, and its renewal date before and after.
     """
     run = run_compensation(open_warehouse(spark, data_dir, out_dir), campaign, run_id)
-    plan = run.output("plan").drop("after_date")
-    services = renewal_dates(run.result["services"], "after_date").join(plan, "service_id", "left")
-    selected = F.col("hits").isNotNull()
-    return services.select(
-        "service_id",
-        selected.alias("selected"),
-        F.when(selected, F.col("before_date")).otherwise(F.col("after_date")).alias("before_date"),
-        "after_date",
-    )
+    plan = run.output("plan").withColumn("selected", F.lit(True))
+    offered = keyword_offers(run.tables, campaign.keyword)
+    services = dates_around(run.result["services"], plan, offered, "selected")
+    return services.select("service_id", "selected", "before_date", "after_date")
 
 
 def compensate_campaign_summary(
@@ -106,9 +118,9 @@ def compensate_campaign_audit_log(
     Returns the log's listings before and after the shift, each numbered in server order.
     """
     run = open_warehouse(spark, data_dir, out_dir).start("compensate_dry", run_id, asdict(campaign))
-    hits = run.step("hits", server_hits(run.tables, campaign))
-    summary = summarize_compensation(run.tables, campaign, plan_compensation(hits, campaign.days))
-    listings = _write_log(run, campaign, summary).where(F.col("list_position").isNotNull())
+    hits = run.step("hits", counted_hits(run.tables, campaign))
+    run.parallel_steps(**_findings(run, campaign, plan_compensation(hits, campaign.days)))
+    listings = _write_log(run, campaign).where(F.col("list_position").isNotNull())
     return listings.select(
         "event",
         "list_position",

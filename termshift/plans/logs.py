@@ -42,4 +42,4 @@ def parse_run_logs(
 def run_log_text(spark: SparkSession, data_dir: str, *, of_run: str) -> DataFrame:
     """The audit log of a run in the warehouse ``data_dir``, as numbered lines of text."""
     audit_log = Warehouse(spark, data_dir).step_output(of_run, "audit_log")
-    return log_text(audit_log).orderBy("line_no")
+    return log_text(audit_log).drop("run_id").orderBy("line_no")

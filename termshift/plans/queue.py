@@ -1,61 +1,89 @@
 """Jobs that work on the whole queue of campaign requests.
 
 Requests that have been carried out are published in the table ``applied_requests``, together
-with their effects, and are skipped by every later run in the same warehouse.
+with their effects, and are skipped by every later run in the same warehouse. Each enters the run
+history as a run of its own, under the ``history_id`` that this table gives it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termshift.functions.dates import add_days
 from termshift.operators import audit
 from termshift.operators.images import take_image
-from termshift.operators.renewals import (
-    apply_dates,
-    changed_dates,
-    require_written,
-    with_written_dates,
-)
+from termshift.operators.renewals import with_written_dates
 from termshift.operators.replay import cleaned_links, replay_dates
 from termshift.operators.requests import (
+    APPLIED,
     COMPENSATE,
     compensation_reach,
     judge_requests,
     plan_grants,
     refused_requests,
     request_targets,
+    shift_kind,
 )
 from termshift.operators.unpaid import credits_per_link, void
-from termshift.plans.steps import write_and_reconcile
+from termshift.plans.steps import HISTORY, history_logs, next_history_id, write_and_reconcile
 from termshift.sources.backups import ensure_backup
-from termshift.sources.schemas import BILLING_TABLES, CATALOG_TABLES, LEDGER
+from termshift.sources.schemas import BILLING_TABLES, CATALOG_TABLES, ID, LEDGER
 from termshift.sources.warehouse import Run, open_warehouse
 
-APPLIED = "applied_requests"
-
-# The tables that a compensation of requests appends to, and the steps that supply their rows.
-GRANT_RECORDS = {"grants": "grants", APPLIED: "applied"}
-
-
-def _waiting_targets(run: Run, requests: DataFrame) -> DataFrame:
-    """The targets of those ``ok`` requests that no earlier run has applied."""
-    return request_targets(run.tables.not_yet_in(APPLIED, requests, "request_id"), run.tables)
+# The tables that requests append to, and the steps that supply their rows.
+_REQUEST_RECORDS = HISTORY | {APPLIED: "applied"}
+GRANT_RECORDS = _REQUEST_RECORDS | {"grants": "grants"}
 
 
 def _applied_by(run: Run, targets: DataFrame) -> DataFrame:
-    """The rows that a run adds to ``applied_requests``."""
-    return targets.select("request_id", F.lit(run.id).alias("run_id")).distinct()
-
-
-def grant_compensations(run: Run, requests: DataFrame) -> None:
-    """Write and reconcile the ``services`` that result from the waiting compensate requests.
-
-    The caller publishes that step together with ``GRANT_RECORDS``.
+    """The rows that a run adds to ``applied_requests``. Only the queue is sorted in one task."""
+    requests = targets.select(
+        "request_id",
+        F.lit(run.id).alias("run_id"),
+        F.col("requested_at").alias("run_at"),
+        shift_kind(F.col("run_mode")).alias("job"),
+        "keyword",
+        "shift_days",
+    ).distinct()
+    turn = F.row_number().over(Window.orderBy("run_at", "request_id")).cast(ID)
+    return requests.withColumn("history_id", turn + (next_history_id(run.tables) - 1))
+
+
+def _request_images(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """Images of changes that have a ``request_id``, a ``kind`` and a ``before_date``."""
+    stamp = (F.col("history_id"), F.col("run_at"), F.col("kind"))
+    return take_image(changes.join(applied, "request_id"), *stamp, shift_days=F.col("shift_days"))
+
+
+def grant_compensations(
+    run: Run, requests: DataFrame, placements: DataFrame | None = None
+) -> list[str]:
+    """Write and reconcile what the waiting compensate requests grant.
+
+    Returns the tables that the caller must replace while it appends ``GRANT_RECORDS``: services, or
+    none if nothing is granted. ``placements`` is as for :func:`compensation_reach`.
     """
-    waiting = _waiting_targets(run, requests)
+    waiting = request_targets(requests, run.tables)
     targets = run.step("targets", waiting.where(F.col("run_mode") == COMPENSATE))
-    plan = plan_grants(run.step("grants", compensation_reach(targets, run.tables)))
-    images = take_image(plan, run.id, run.started_at, "compensate", shift_days=F.col("total_days"))
-    write_and_reconcile(run, plan, images, applied=_applied_by(run, targets))
+    grants, applied = run.parallel_steps(
+        grants=lambda: compensation_reach(targets, run.tables, placements),
+        applied=lambda: _applied_by(run, targets),
+    ).values()
+
+    in_turn = Window.partitionBy("service_id").orderBy("requested_at", "request_id")
+    earlier_days = F.sum("shift_days").over(in_turn) - F.col("shift_days")
+    changes = grants.select(
+        "request_id",
+        "service_id",
+        F.lit("compensate").alias("kind"),
+        add_days(F.col("date_renews"), earlier_days).alias("before_date"),
+    )
+    images = run.step("before_images", _request_images(changes, applied))
+    log = {"run_logs": lambda: history_logs(applied, images)}
+    if grants.isEmpty():
+        run.parallel_steps(**log)
+        return []
+    write_and_reconcile(run, plan_grants(grants), images, offered=targets, **log)
+    return ["services"]
 
 
 def validate_campaign_requests(
@@ -84,10 +112,10 @@ def batch_compensation(
     run = open_warehouse(spark, data_dir, out_dir).start("batch_compensation", run_id)
     tables = run.tables
     ensure_backup(run, [*CATALOG_TABLES, "services", "service_fields", "campaign_requests"])
-    grant_compensations(run, tables["campaign_requests"])
-    services = run.publish(replace=["services"], append=GRANT_RECORDS)["services"]
+    replaced = grant_compensations(run, tables["campaign_requests"])
+    services = run.publish(replaced, append=GRANT_RECORDS)["services"]
 
-    grants, summary = run.output("grants"), run.output("reconciliation")
+    grants, summary = run.output("grants"), run.output("reconciliation") if replaced else None
     run.step("audit_log", audit.run_log(run, summary, audit.grant_events(grants)))
     return with_written_dates(plan_grants(grants), services).select(
         "service_id", "requests", "total_days", "before_date", "after_date"
@@ -105,20 +133,27 @@ def replay_request_queue(
     tables = run.tables
     ensure_backup(run, [*BILLING_TABLES, "campaign_requests"])
 
-    targets = run.step("targets", _waiting_targets(run, tables["campaign_requests"]))
-    cleaned = run.step("unpaid_links", lambda: cleaned_links(targets, tables))
+    targets = run.step("targets", request_targets(tables["campaign_requests"], tables))
+    cleaned, applied = run.parallel_steps(
+        unpaid_links=lambda: cleaned_links(targets, tables),
+        applied=lambda: _applied_by(run, targets),
+    ).values()
     plan = run.parallel_steps(
-        plan=replay_dates(targets, cleaned, tables),
+        plan=lambda: replay_dates(targets, cleaned, tables),
         credits=lambda: credits_per_link(cleaned, tables[LEDGER], F.col("requested_at")),
         invoices=void(tables["invoices"], cleaned),
-        applied=_applied_by(run, targets),
     )["plan"]
-    totals = [F.sum(name).alias(name) for name in ("shifts", "resets", "credits")]
-    written = run.parallel_steps(
-        services=apply_dates(tables["services"], plan), summary=plan.agg(*totals)
+    changes = plan.select("service_id", "date_last_renewed", F.inline("images"))
+    images = run.step("before_images", _request_images(changes, applied))
+    write_and_reconcile(
+        run,
+        plan,
+        images,
+        offered=targets,
+        summary=plan.agg(*(F.sum(name).alias(name) for name in ("shifts", "resets", "credits"))),
+        run_logs=lambda: history_logs(applied, images),
     )
-    require_written(changed_dates(plan), written["services"])
-    run.publish(replace=["services", "invoices"], append={LEDGER: "credits", APPLIED: "applied"})
-    body = audit.replay_events(run.output("applied"), cleaned, plan)
-    run.step("audit_log", audit.run_log(run, written["summary"], *body))
-    return plan
+    run.publish(replace=["services", "invoices"], append=_REQUEST_RECORDS | {LEDGER: "credits"})
+    body = audit.replay_events(applied, cleaned, plan)
+    run.step("audit_log", audit.run_log(run, run.output("summary"), *body))
+    return plan.drop("date_last_renewed", "images")

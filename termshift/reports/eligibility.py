@@ -60,7 +60,9 @@ def service_listing(
     tables = open_tables(spark, data_dir)
     named = with_listing_name(eligible(tables, keyword, as_of), tables["package_names"])
     listing = named.select("service_id", "package_name", "date_renews")
-    return numbered(listing, ["date_renews", "service_id", "package_name"], "list_position")
+    order = ["date_renews", "service_id", "package_name"]
+    # A row repeats only as often as the catalog repeats a name, so there is nothing to count.
+    return numbered(listing, order, "list_position", copies=F.lit(1))
 
 
 def eligibility_reasons(

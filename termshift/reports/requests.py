@@ -9,7 +9,7 @@ from termshift.sources.warehouse import open_tables
 
 
 def _accepted_and_reach(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The ``ok`` requests, and one row per such request and service that it reaches."""
+    """The waiting ``ok`` requests, and one row per such request and service that it reaches."""
     tables = open_tables(spark, data_dir)
     targets = pin(request_targets(tables["campaign_requests"], tables))
     reach = extension_reach(targets, tables).unionByName(compensation_reach(targets, tables))

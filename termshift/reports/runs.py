@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.functions import log_lines
-from termshift.functions.rules import holds
-from termshift.operators.images import reconcile_shifts, shift_images, verify_resets
+from termshift.operators.images import (
+    REPEAT_HOURS,
+    reconcile_shifts,
+    shift_images,
+    shifts_ordered_again,
+    verify_resets,
+)
 from termshift.operators.joins import splittable
-from termshift.operators.ordering import in_sequence
 from termshift.operators.packages import with_listed_flag
 from termshift.operators.scope import all_services, offers, with_offer
 from termshift.sources.warehouse import open_tables
@@ -28,26 +32,12 @@ def reconcile_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_shifts(tables["before_images"], tables["services"])
 
 
-def repeated_shifts(spark: SparkSession, data_dir: str, *, hours: int = 24) -> DataFrame:
+def repeated_shifts(spark: SparkSession, data_dir: str, *, hours: int = REPEAT_HOURS) -> DataFrame:
     """Services that were ordered the same shift again within ``hours``, as when a run is repeated.
 
     ``stacked`` shows that the first shift had taken effect, so the service got the days twice.
     """
-    same_shift, order = ["service_id", "kind", "shift_days"], ["taken_at", "run_id"]
-    images = shift_images(open_tables(spark, data_dir)["before_images"]).dropna(subset="shift_days")
-    pause = F.col("taken_at") - F.col("previous.taken_at")
-    return (
-        in_sequence(images.select(*same_shift, *order, "before_date", "target"), same_shift, order)
-        .where(pause <= F.make_dt_interval(hours=F.lit(hours)))
-        .select(
-            "service_id",
-            "run_id",
-            "kind",
-            F.col("previous.run_id").alias("previous_run_id"),
-            "shift_days",
-            holds(F.col("before_date") == F.col("previous.target")).alias("stacked"),
-        )
-    )
+    return shifts_ordered_again(open_tables(spark, data_dir)["before_images"], hours)
 
 
 def run_log_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from termshift.campaigns import Compensation
 from termshift.functions.text import leading_number
 from termshift.operators.packages import with_listing_name
 from termshift.operators.scope import active_services
-from termshift.operators.servers import in_server_order, server_fields, server_hits
+from termshift.operators.servers import counted_hits, in_server_order, server_fields, server_hits
 from termshift.sources.warehouse import open_tables
 
 HIGHEST_SERVER = 999_999_999
@@ -29,7 +29,7 @@ def server_listing(
 ) -> DataFrame:
     """The listing to confirm a compensation by: its services in server order, under their names."""
     tables = open_tables(spark, data_dir)
-    named = with_listing_name(server_hits(tables, campaign), tables["package_names"])
+    named = with_listing_name(counted_hits(tables, campaign), tables["package_names"])
     return in_server_order(named).drop("server_number")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 
@@ -46,9 +47,11 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the files that a frame reads; 0 if it does not come from files."""
-    return sum(size(frame.sparkSession, unquote(uri)) for uri in frame.inputFiles())
+def reads_at_most(frame: DataFrame, limit: int) -> bool:
+    """Whether a frame comes from files of at most ``limit`` bytes. Stops asking once it knows."""
+    uris = frame.inputFiles()
+    totals = accumulate(size(frame.sparkSession, unquote(uri)) for uri in uris)
+    return bool(uris) and all(total <= limit for total in totals)
 
 
 def read_json(spark: SparkSession, location: str) -> Any | None:

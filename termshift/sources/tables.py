@@ -46,6 +46,11 @@ class Tables:
             self._frames[name] = self.locate(name).read(self.spark)
         return self._frames[name]
 
+    def has(self, name: str) -> bool:
+        """Whether a job has published the table, or it is an input table that the source holds."""
+        path = f"{self.source}/{name}.parquet"
+        return name in self.published or name in SCHEMAS and files.exists(self.spark, path)
+
     def get(self, name: str) -> DataFrame | None:
         """A table that exists only once some job has published it, or None until then."""
         return self[name] if name in self.published else None

@@ -10,12 +10,14 @@ its run's folder and then makes them current by creating one small manifest::
 Readers follow the highest manifest, so they see all of a run or none of it.
 """
 
+import itertools
 import json
 import logging
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial, reduce
 from typing import Any
@@ -25,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from termshift.errors import InvalidCampaign, NotFound, RunConflict, RunStopped
 from termshift.session import in_parallel
 from termshift.sources import files, scratch, stored
-from termshift.sources.schemas import SCHEMAS
 from termshift.sources.stored import Rows, StoredTable
 from termshift.sources.tables import Tables
 
@@ -97,6 +98,18 @@ class Warehouse:
         """The version that a run started from."""
         return files.read_json(self.spark, f"{self.run_folder(run_id)}/run.json")["base_version"]
 
+    def published_job(self, run_id: str) -> str | None:
+        """The job of a run that got as far as publishing its version; None for any other id."""
+        record = files.read_json(self.spark, f"{self.run_folder(run_id)}/run.json")
+        if record is None:
+            return None
+        manifest = files.read_json(self.spark, self._manifest(record["base_version"] + 1))
+        return record["job"] if manifest and manifest["run_id"] == run_id else None
+
+    def has_step(self, run_id: str, step: str) -> bool:
+        """Whether a run has completed a step of this name."""
+        return stored.find(self.spark, f"{self.run_folder(run_id)}/{step}") is not None
+
     def step_output(self, run_id: str, step: str) -> DataFrame:
         """What a completed step of a run wrote, such as its ``summary`` or ``audit_log``."""
         table = stored.find(self.spark, f"{self.run_folder(run_id)}/{step}")
@@ -136,6 +149,23 @@ class Warehouse:
         log.info("run %s (%s) works in %s", run_id, job, self.folder)
         return Run(self, run_id, record, stop_after)
 
+    def run_once(
+        self,
+        job: str,
+        label: str,
+        work: Callable[["Run"], object],
+        parameters: Mapping[str, Any] | None = None,
+    ) -> "Run":
+        """Have ``work`` published once under a label, however often this is called.
+
+        If another run publishes first, the work is done anew on that run's version.
+        """
+        for attempt in itertools.count():
+            run = self.start(job, f"{label}.{attempt}", parameters)
+            with suppress(RunConflict):
+                work(run)
+                return run
+
 
 class Run:
     """One execution of a job. Every step is stored once, so doing it again is harmless.
@@ -183,7 +213,7 @@ class Run:
         published = self.tables.published | {name: self.steps[name] for name in replace}
         for name, step in (append or {}).items():
             added = self.steps[step]
-            is_new = name not in published and name not in SCHEMAS
+            is_new = not self.tables.has(name)
             published[name] = added if is_new else self.tables.locate(name).extended(added)
         return self.publish_tables(Tables(self.spark, self.tables.source, published))
 

@@ -5,5 +5,8 @@ works through the table stored in ``data_dir`` and the Parquet files that have s
 ``<feed_dir>/<table>/`` (by default below ``<out_dir>/feed``). Then it stops and returns its result.
 Calling it again with the same folders goes on from where it stopped or crashed.
 
+A call works off its backlog in about ``batches`` micro-batches however long that is, so its work
+grows in proportion to the backlog. More batches publish sooner and lose less to a crash.
+
 No stream sets a watermark: billing rows count however late they are.
 """

@@ -4,31 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.functions.dates import hour_start
-from termshift.functions.rules import is_credit, is_part_paid
+from termshift.functions.rules import is_credit, is_open_invoice, is_part_paid
 from termshift.operators.joins import stack
 from termshift.operators.scope import active_services
-from termshift.operators.unpaid import open_invoices, renewal_links
+from termshift.operators.unpaid import renewal_links
 from termshift.sources.schemas import MONEY_SUM
 from termshift.sources.warehouse import Run, open_warehouse
-from termshift.streaming.feeds import open_feed
+from termshift.streaming.feeds import BATCHES, open_feed
 from termshift.streaming.runner import BATCH_COLUMN, follow
-from termshift.streaming.tables import StreamTable, keep_aggregate, recompute, stamped, upsert
+from termshift.streaming.tables import (
+    StreamTable,
+    keep_aggregate,
+    near_keys,
+    recompute,
+    stamped,
+    upsert,
+)
 
 CREDIT_TOTALS = StreamTable("credit_totals", key=("hour_start", "currency"))
 UNPAID_WATCH = StreamTable("unpaid_watch", key=("service_id",))
 
-# Renewal links, and open invoices, which are the rows without a service.
-ARRIVALS = StreamTable("unpaid_arrivals")
+# Every invoice that has arrived, and the renewal links whose invoice has not.
+SEEN_INVOICES = StreamTable("seen_invoices")
+WAITING_LINKS = "waiting_links"
 OPEN_LINKS = StreamTable("open_links")
 
 
 def stream_credit_totals(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep account credits per hour and currency, so that a runaway refund shows at once."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     totals = (
-        open_feed(warehouse, "client_transactions", feed_dir)
+        open_feed(warehouse, "client_transactions", feed_dir, batches)
         .where(is_credit())
         .groupBy(hour_start(F.col("date_added")).alias("hour_start"), "currency")
         .agg(
@@ -40,46 +53,58 @@ def stream_credit_totals(
     return keep_aggregate(warehouse, CREDIT_TOTALS, totals)
 
 
-def _open_links(links_from: DataFrame, invoices_from: DataFrame) -> DataFrame:
-    """Match the links among some arrivals with the invoices among others."""
-    links = links_from.dropna(subset="service_id").select("service_id", "invoice_id")
-    invoices = invoices_from.where(F.isnull("service_id")).drop("service_id", BATCH_COLUMN)
-    return links.join(invoices, "invoice_id")
+def _watch_list(open_links: DataFrame) -> DataFrame:
+    return open_links.groupBy("service_id", "client_id").agg(
+        F.count("*").alias("open_invoices"),
+        F.count_if("debt.is_part_paid").alias("part_paid"),
+        F.min("debt.date_due").alias("oldest_due"),
+    )
 
 
 def _refresh_watch(run: Run) -> None:
-    new, old = run.output("batch"), run.tables.get(ARRIVALS.name)
-    completed = _open_links(new, ARRIVALS.with_step(run, "batch"))
-    if old is not None:
-        completed = completed.unionByName(_open_links(old, new))
-    run.step("completed", stamped(run, completed.distinct()))
-
-    def watch_list(links: DataFrame) -> DataFrame:
-        debts = links.groupBy("service_id").agg(
-            F.count("*").alias("open_invoices"),
-            F.count_if("is_part_paid").alias("part_paid"),
-            F.min("date_due").alias("oldest_due"),
-        )
-        services = active_services(run.tables).select("service_id", "client_id")
-        return services.join(debts, "service_id")
+    batch, is_link = run.output("batch"), F.col("service_id").isNotNull()
+    run.step("arrived", batch.where(~is_link).drop("service_id"))
+    invoices = SEEN_INVOICES.with_step(run, "arrived").where(near_keys(batch, "invoice_id"))
+    links = batch.where(is_link).select("service_id", "invoice_id")
+    if run.tables.has(WAITING_LINKS):
+        links = links.unionByName(run.tables[WAITING_LINKS])
+
+    waits, is_open = F.isnull(BATCH_COLUMN), F.col("debt").isNotNull()
+    live = run.step("live_links", links.join(invoices, "invoice_id", "left").where(waits | is_open))
+
+    def completed() -> DataFrame:
+        owing = live.where(is_open).drop(BATCH_COLUMN)
+        services = active_services(run.tables).where(near_keys(owing, "service_id"))
+        watched = owing.distinct().join(services.select("service_id", "client_id"), "service_id")
+        return stamped(run, watched.sortWithinPartitions("service_id"))
 
-    changed = recompute(run, UNPAID_WATCH, OPEN_LINKS, "completed", watch_list)
-    upsert(run, {ARRIVALS: "batch"} | changed)
+    waiting = live.where(waits).select(*links.columns).distinct()
+    run.parallel_steps(completed=completed, **{WAITING_LINKS: waiting})
+    changed = recompute(run, UNPAID_WATCH, OPEN_LINKS, "completed", _watch_list)
+    upsert(run, {SEEN_INVOICES: "arrived"} | changed, replace=(WAITING_LINKS,))
 
 
 def stream_unpaid_watch(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep a list of active services with open renewal invoices.
 
     Invoices and their links are two streams, and either may come first by any length of time. A
     stream-stream join would hold every link in state for good and could not split a hot invoice,
-    so arrivals are kept as Parquet and each batch is joined with those before it.
+    so both are kept as Parquet: a link only until its invoice comes, a closed invoice as its id.
+    A batch reads the stored invoices and services only in the ranges of ids that it touches.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    links = renewal_links(open_feed(warehouse, "service_invoices", feed_dir))
-    invoices = open_invoices(open_feed(warehouse, "invoices", feed_dir)).select(
-        "invoice_id", is_part_paid().alias("is_part_paid"), "date_due"
+    links = renewal_links(open_feed(warehouse, "service_invoices", feed_dir, batches))
+    debt = F.when(is_open_invoice(), F.struct(is_part_paid().alias("is_part_paid"), "date_due"))
+    invoices = open_feed(warehouse, "invoices", feed_dir, batches).select(
+        F.col("id").alias("invoice_id"), debt.alias("debt")
     )
-    follow(warehouse, UNPAID_WATCH.name, stack([links, invoices]), "append", _refresh_watch)
+    arrivals = stack([links, invoices])
+    follow(warehouse, UNPAID_WATCH.name, arrivals, "append", _refresh_watch, ["invoice_id"])
     return UNPAID_WATCH.read(warehouse.tables())

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshift.defaults import FEED_END, KEYWORD
@@ -10,31 +10,46 @@ from termshift.functions.rules import gap_days, is_active, is_delete, limit_days
 from termshift.operators.changes import change_bursts, latest_changes
 from termshift.operators.joins import stack
 from termshift.operators.scope import (
-    eligible,
+    all_services,
     keyword_offers,
     offers,
-    renewals_by_package,
     with_offer,
     with_plan,
 )
 from termshift.sources.warehouse import Run, open_warehouse
-from termshift.streaming.feeds import first_deliveries, open_feed
+from termshift.streaming.feeds import BATCHES, first_deliveries, open_feed
 from termshift.streaming.runner import drain, follow, stream_folder
-from termshift.streaming.tables import StreamTable, keep_aggregate, recompute, upsert
+from termshift.streaming.tables import (
+    StreamTable,
+    keep_aggregate,
+    near_keys,
+    recompute,
+    stamped,
+    upsert,
+)
 
 SERVICE_MIRROR = StreamTable("service_mirror", key=("service_id",))
-CHANGED_SERVICES = StreamTable("changed_services", key=("service_id",))
+# Each service's package and renewal date while it is eligible, and how many share each of these.
+STANDINGS = StreamTable("eligible_standings", key=("service_id",))
+RENEWAL_COUNTS = StreamTable("renewal_counts", key=("package_id", "date_renews"), summed="services")
 CHANGE_TIMES = StreamTable("change_times")
 CHANGE_BURSTS = StreamTable("change_bursts", key=("service_id",))
 
+_SUMMARY = "eligible_summary"
+
 
 def stream_service_mirror(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep each changed service's latest state. An older change never overwrites a newer one."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     mirrored = ("status", "date_renews", "date_last_renewed", "date_canceled")
-    changes = open_feed(warehouse, "service_changes", feed_dir).select(
+    changes = open_feed(warehouse, "service_changes", feed_dir, batches).select(
         "service_id", "change_id", "op", "changed_at", *mirrored
     )
     latest = latest_changes(first_deliveries(changes, "change_id"), F.count("*").alias("changes"))
@@ -49,6 +64,36 @@ def stream_service_mirror(
     return keep_aggregate(warehouse, SERVICE_MIRROR, mirror)
 
 
+def _extremes(counts: DataFrame) -> DataFrame:
+    """Counts per package and date as parts of a summary. A retraction has no dates to give."""
+    date = F.when(F.col("services") > 0, F.col("date_renews"))
+    return counts.select("package_id", "services", date.alias("earliest"), date.alias("latest"))
+
+
+def _restate(run: Run, standings: DataFrame) -> None:
+    """Publish some services' new standings, with the counts and the summary that follow."""
+    new = run.step("standings", stamped(run, standings.sortWithinPartitions("service_id")))
+    moves = [new.withColumn("services", F.lit(1))]
+    if (stored := run.tables.get(STANDINGS.name)) is not None:
+        touched = stored.where(near_keys(new, "service_id")).join(new, "service_id", "left_semi")
+        moves.append(STANDINGS.fold(touched).withColumn("services", F.lit(-1)))
+    net = RENEWAL_COUNTS.fold(stack(moves).dropna(subset="package_id"))
+    moved = run.step("moves", net.sortWithinPartitions("package_id"))
+
+    parts = _extremes(moved)
+    if (summary := run.tables.get(_SUMMARY)) is not None:
+        left = moved.where(F.col("services") < 0).join(summary.drop("services"), "package_id")
+        at_an_end = F.col("date_renews").isin(F.col("earliest"), F.col("latest"))
+        # No longer than the catalog of packages.
+        stale = left.where(at_an_end).agg(F.collect_set("package_id")).first()[0]
+        is_stale = F.col("package_id").isin(stale)
+        recounted = RENEWAL_COUNTS.fold(RENEWAL_COUNTS.with_step(run, "moves").where(is_stale))
+        parts = stack([summary, parts]).where(~is_stale).unionByName(_extremes(recounted))
+    totals = parts.groupBy("package_id").agg(F.sum("services"), F.min("earliest"), F.max("latest"))
+    run.step(_SUMMARY, totals.toDF(*parts.columns))
+    upsert(run, {STANDINGS: "standings", RENEWAL_COUNTS: "moves"}, replace=(_SUMMARY,))
+
+
 def stream_eligible_summary(
     spark: SparkSession,
     data_dir: str,
@@ -57,32 +102,43 @@ def stream_eligible_summary(
     as_of: datetime = FEED_END,
     feed_dir: str | None = None,
     out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep the number and date range of the services that an extension would reach, per package.
 
-    An earliest date cannot be updated when its service leaves, so the stream keeps each changed
-    service's latest state and aggregates anew, with those in place of their copied rows.
+    Services are read once. After that, a change retracts its service from the count of its old
+    package and date, and adds it to the new one. Only a package that loses its earliest or latest
+    date is counted again. A warehouse follows one ``keyword`` and ``as_of``, and refuses others.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    changes = open_feed(warehouse, "service_changes", feed_dir).select(
+    changes = open_feed(warehouse, "service_changes", feed_dir, batches).select(
         "service_id", "change_id", "op", "pricing_id", "status", "date_renews", "date_canceled"
     )
 
+    def standings(run: Run, services: DataFrame, exists: Column) -> DataFrame:
+        offered = with_offer(services, keyword_offers(run.tables, keyword), "left")
+        package = F.when(exists & is_active() & will_renew(as_of), F.col("package_id"))
+        return offered.select("service_id", package.alias("package_id"), "date_renews")
+
+    def begin(run: Run) -> None:
+        copied = standings(run, all_services(run.tables), F.lit(True))
+        _restate(run, copied.dropna(subset="package_id"))
+
     def refresh(run: Run) -> None:
-        pieces = CHANGED_SERVICES.with_step(run, "batch")
-        untouched = eligible(run.tables, keyword, as_of).join(pieces, "service_id", "left_anti")
-        current = CHANGED_SERVICES.fold(pieces).where(~is_delete())
-        renewing = current.where(is_active() & will_renew(as_of))
-        changed = with_offer(renewing, keyword_offers(run.tables, keyword))
-        run.step("eligible_summary", renewals_by_package(stack([untouched, changed])))
-        upsert(run, {CHANGED_SERVICES: "batch"}, replace=("eligible_summary",))
+        _restate(run, standings(run, run.output("batch"), ~is_delete()))
 
-    follow(warehouse, "eligible_summary", latest_changes(changes), "update", refresh)
-    return warehouse.tables()["eligible_summary"]
+    warehouse.run_once(_SUMMARY, f"{_SUMMARY}-base", begin, {"keyword": keyword, "as_of": as_of})
+    follow(warehouse, _SUMMARY, latest_changes(changes), "update", refresh)
+    return warehouse.tables()[_SUMMARY]
 
 
 def stream_abnormal_alerts(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Append an alert for each change that leaves an active service's date abnormally far ahead.
 
@@ -90,9 +146,9 @@ def stream_abnormal_alerts(
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     tables = warehouse.tables()
-    changes = open_feed(warehouse, "service_changes", feed_dir).where(~is_delete() & is_active())
+    changes = open_feed(warehouse, "service_changes", feed_dir, batches)
     alerts = (
-        with_plan(with_offer(changes, offers(tables)), tables)
+        with_plan(with_offer(changes.where(~is_delete() & is_active()), offers(tables)), tables)
         .select(
             "change_id",
             "service_id",
@@ -109,18 +165,23 @@ def stream_abnormal_alerts(
 
 
 def stream_change_bursts(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep the bursts of edits to each service, with which a campaign is likely to collide.
 
     A late change can join two bursts into one, so a service's bursts are replaced as a whole.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    changes = open_feed(warehouse, "service_changes", feed_dir)
+    changes = open_feed(warehouse, "service_changes", feed_dir, batches)
     facts = changes.select("service_id", "change_id", "changed_at", "date_renews")
 
     def refresh(run: Run) -> None:
         upsert(run, recompute(run, CHANGE_BURSTS, CHANGE_TIMES, "batch", change_bursts))
 
-    follow(warehouse, CHANGE_BURSTS.name, facts, "append", refresh)
+    follow(warehouse, CHANGE_BURSTS.name, facts, "append", refresh, sorted_by=["service_id"])
     return CHANGE_BURSTS.read(warehouse.tables())

@@ -7,47 +7,46 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from termshift.errors import InvalidCampaign
 from termshift.sources import files
 from termshift.sources.schemas import SCHEMAS
 from termshift.sources.stored import StoredTable, write_once
 from termshift.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
+BATCHES = 3
 
-# A micro-batch reads at most this much per core, however long the backlog is.
-_BATCH_BYTES_PER_CORE = 128 * 2**20
 _REPLAY_FILE_ROWS = 50_000
 
 # By default Spark skips a file whose modification time is a week behind the newest it has seen.
 _ANY_AGE = "36500d"
 
 
-def open_feed(warehouse: Warehouse, table: str, feed_dir: str | None) -> DataFrame:
-    """A table's stored rows in several batches, and the rows that arrive in its feed folder."""
+def open_feed(warehouse: Warehouse, table: str, feed_dir: str | None, batches: int) -> DataFrame:
+    """A table's stored rows and those that arrive in its feed folder, in about so many batches."""
+    if batches < 1:
+        raise InvalidCampaign(f"a stream needs at least one batch, not {batches}")
     spark = warehouse.spark
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
-    def watch(folder: str, **pace: int) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge=_ANY_AGE, **pace)
-        return reader.parquet(folder)
+    def watch(folder: str) -> DataFrame:
+        present = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+        pace = {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": max(math.ceil(present / batches), 1)}
+        return spark.readStream.schema(SCHEMAS[table]).options(**pace).parquet(folder)
 
     source = warehouse.tables(0).locate(table)
-    if len(source.paths) > 1 or len(source.read(spark).inputFiles()) < REPLAY_BATCHES:
-        source = _cut_into_files(source.read(spark), f"{warehouse.folder}/replays/{table}")
+    if len(source.paths) > 1 or len(source.read(spark).inputFiles()) < BATCHES:
+        copy = f"{warehouse.folder}/replays/{table}"
+        source = _cut_into_files(source.read(spark), copy, batches)
     (history,) = source.paths
-    batches = max(REPLAY_BATCHES, math.ceil(files.size(spark, history) / batch_bytes))
-    files_per_batch = max(len(source.read(spark).inputFiles()) // batches, 1)
 
     feed_dir = feed_dir or f"{warehouse.folder}/feed"
     arrivals = f"{feed_dir}/{table}"
     files.make_folder(spark, arrivals)
-    replayed = watch(history, maxFilesPerTrigger=files_per_batch)
-    return replayed.unionByName(watch(arrivals, maxBytesPerTrigger=batch_bytes))
+    return watch(history).unionByName(watch(arrivals))
 
 
-def _cut_into_files(rows: DataFrame, folder: str) -> StoredTable:
+def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> StoredTable:
     """A copy in enough files to replay: a file is the least that a micro-batch can take."""
-    per_batch = max(math.ceil(rows.count() / REPLAY_BATCHES), 1)
+    per_batch = max(math.ceil(rows.count() / batches), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_file = math.ceil(per_batch / min(math.ceil(per_batch / _REPLAY_FILE_ROWS), cores))
     return write_once(rows.sparkSession, folder, rows, maxRecordsPerFile=per_file)

@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from termshift.functions import log_lines
 from termshift.functions.dates import days_between, parse_time
 from termshift.sources.warehouse import open_warehouse
-from termshift.streaming.feeds import open_feed
+from termshift.streaming.feeds import BATCHES, open_feed
 from termshift.streaming.tables import StreamTable, keep_aggregate
 
 LOGGED_SHIFTS = StreamTable("logged_shifts", key=("run_id", "service_id"))
 
 
 def stream_log_reconcile(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Pair each service's BEFORE and AFTER line of a run, to see how far its date really moved.
 
@@ -23,7 +28,7 @@ def stream_log_reconcile(
     warehouse = open_warehouse(spark, data_dir, out_dir)
     line = F.col("line")
     listings = (
-        open_feed(warehouse, "run_logs", feed_dir)
+        open_feed(warehouse, "run_logs", feed_dir, batches)
         .where(log_lines.starts_listing(line, "BEFORE") | log_lines.starts_listing(line, "AFTER"))
         .withColumn("service_id", log_lines.service_id(line))
         .dropna(subset="service_id")

@@ -1,19 +1,23 @@
 """Serving compensation requests as they come in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termshift.operators.renewals import renewal_dates
 from termshift.operators.requests import judge_requests, refused_requests
+from termshift.operators.servers import server_fields
 from termshift.plans.queue import GRANT_RECORDS, grant_compensations
 from termshift.session import in_parallel
+from termshift.sources.scratch import pin
 from termshift.sources.warehouse import Run, open_warehouse
-from termshift.streaming.feeds import open_feed
+from termshift.streaming.feeds import BATCHES, open_feed
 from termshift.streaming.runner import BATCH_COLUMN, follow
 
 _QUARANTINE = "request_quarantine"
 
 
-def _serve(run: Run) -> None:
+def _serve(placements: DataFrame, run: Run) -> None:
     requests = run.output("batch").drop(BATCH_COLUMN)
 
     def newly_refused() -> DataFrame:
@@ -21,27 +25,35 @@ def _serve(run: Run) -> None:
         refused = refused_requests(requests, verdicts).distinct()
         return run.tables.not_yet_in(_QUARANTINE, refused, "request_id")
 
-    in_parallel(
+    done = in_parallel(
         run.spark,
         {
-            "granted": lambda: grant_compensations(run, requests),
+            "granted": lambda: grant_compensations(run, requests, placements),
             "refused": lambda: run.step("quarantine", newly_refused),
         },
     )
-    run.publish(replace=["services"], append=GRANT_RECORDS | {_QUARANTINE: "quarantine"})
+    run.publish(replace=done["granted"], append=GRANT_RECORDS | {_QUARANTINE: "quarantine"})
 
 
 def stream_compensation_requests(
-    spark: SparkSession, data_dir: str, *, feed_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Grant each valid compensate request to each service it reaches, exactly once.
 
-    Every batch publishes services together with the ledger of ``grants``; refused requests go to
-    ``request_quarantine``. Returns that ledger with each service's renewal date as it now stands.
+    Every batch publishes services together with the ledger of ``grants``, and rewrites them only if
+    it grants something. Refused requests go to ``request_quarantine``. Server ids are parsed once
+    per call. Returns the ledger with each service's renewal date as it now stands.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    requests = open_feed(warehouse, "campaign_requests", feed_dir)
-    follow(warehouse, "compensation_requests", requests, "append", _serve)
+    requests = open_feed(warehouse, "campaign_requests", feed_dir, batches)
+    fields = server_fields(warehouse.tables()).select("service_id", "server_number")
+    placements = pin(fields.sortWithinPartitions("server_number"))
+    follow(warehouse, "compensation_requests", requests, "append", partial(_serve, placements))
 
     tables = warehouse.tables()
     dated = tables["grants"].join(renewal_dates(tables["services"], "final_date"), "service_id")

@@ -1,15 +1,13 @@
 """Running a stream so that every micro-batch takes effect exactly once."""
 
-import itertools
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from termshift.errors import RunConflict
 from termshift.session import fill_in
 from termshift.sources import stored
 from termshift.sources.warehouse import Run, Warehouse
@@ -71,12 +69,13 @@ def follow(
     rows: DataFrame,
     output_mode: str,
     on_batch: Callable[[Run], object],
+    sorted_by: Sequence[str] = (),
 ) -> None:
     """Drain a stream, handing each micro-batch to ``on_batch`` as the step ``batch`` of a run.
 
     The run's id comes from the batch's, so a batch that is replayed after a crash resumes its run
     and publishes nothing twice. If another job published in between, the batch is applied anew to
-    that job's version.
+    that job's version. Each file of the batch is ``sorted_by`` the given columns.
     """
     spark = warehouse.spark
 
@@ -85,14 +84,16 @@ def follow(
         if stored.find(spark, folder):
             # Spark insists that a replayed batch is computed, because that commits its state.
             batch.write.format("noop").mode("append").save()
+        if sorted_by:
+            batch = batch.sortWithinPartitions(*sorted_by)
         numbered = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         table = stored.write_once(spark, folder, numbered)
-        for attempt in itertools.count():
-            run = warehouse.start(name, f"{name}-{batch_id}.{attempt}")
+
+        def work(run: Run) -> None:
             run.steps["batch"] = table
-            with suppress(RunConflict):
-                on_batch(run)
-                return
+            on_batch(run)
+
+        warehouse.run_once(name, f"{name}-{batch_id}", work)
 
     with _STARTING:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(process)

@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termshift.operators.joins import splittable
+from termshift.operators.joins import MAX_RANGES, near_ranges, splittable
 from termshift.sources.tables import Tables
 from termshift.sources.warehouse import Run, Warehouse
 from termshift.streaming.runner import BATCH_COLUMN, follow
@@ -18,15 +18,20 @@ class StreamTable:
 
     On reading, the rows of the latest batch replace earlier ones with the same ``key``; without a
     key the table is a set of rows. An upsert thus costs as much as the batch, not as the table.
-    After ``max_pieces`` batches the pieces are rewritten as one.
+    If a column is ``summed``, rows with the same key add up in it instead, and vanish at 0.
+    After ``max_pieces`` batches the pieces are rewritten as one, sorted by the first column.
     """
 
     name: str
     key: tuple[str, ...] = ()
     max_pieces: int = 32
+    summed: str | None = None
 
     def fold(self, pieces: DataFrame) -> DataFrame:
         """The rows among the pieces that are current."""
+        if self.summed:
+            totals = pieces.groupBy(*self.key).agg(F.sum(self.summed), F.max(BATCH_COLUMN))
+            return totals.toDF(*self.key, self.summed, BATCH_COLUMN).where(F.col(self.summed) != 0)
         if not self.key:
             return pieces.dropDuplicates([name for name in pieces.columns if name != BATCH_COLUMN])
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(BATCH_COLUMN))
@@ -49,7 +54,8 @@ def upsert(run: Run, steps: dict[StreamTable, str], replace: tuple[str, ...] = (
     for table, step in steps.items():
         stored = run.tables.published.get(table.name)
         if stored and len(stored.paths) >= table.max_pieces:
-            run.step(table.name, table.fold(table.with_step(run, step)))
+            folded = table.fold(table.with_step(run, step))
+            run.step(table.name, folded.sortWithinPartitions(folded.columns[0]))
             replace += (table.name,)
         else:
             append[table.name] = step
@@ -62,6 +68,19 @@ def keep_aggregate(warehouse: Warehouse, table: StreamTable, aggregate: DataFram
     return table.read(warehouse.tables())
 
 
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A filter for the ranges in which the rows have their ids.
+
+    Streams store their pieces sorted by id, so with it a scan skips the parts that a batch misses.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.shiftright(key, ((high - low) // (32 * MAX_RANGES)).bit_length())
+    ranges = rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return near_ranges(F.col(key), (bounds for _, *bounds in ranges))
+
+
 def recompute(
     run: Run,
     table: StreamTable,
@@ -74,9 +93,10 @@ def recompute(
     ``compute`` sees all distinct facts, but only of the keys that the step ``new_facts`` touches.
     More facts must never leave a key that had rows without any.
     """
+    touched = run.output(new_facts).select(*table.key)
     known = facts.with_step(run, new_facts).drop(BATCH_COLUMN)
-    touched = run.output(new_facts).select(*table.key).distinct()
-    relevant = known.join(splittable(touched), list(table.key), "left_semi").distinct()
+    nearby = known.where(near_keys(touched, table.key[0]))
+    relevant = nearby.join(splittable(touched.distinct()), list(table.key), "left_semi").distinct()
     run.step("rows", stamped(run, compute(relevant)))
     return {facts: new_facts, table: "rows"}
 

@@ -14,23 +14,24 @@ def query(data_dir: str, sql: str) -> list[dict]:
     return run_sql(data_dir, with_shared_terms(sql)).to_pylist()
 
 
-def replay_one_by_one(data_dir: str) -> dict[int, tuple]:
+def _replayed_services(data_dir: str) -> dict[int, dict]:
     """Run the queue request by request on mutable rows."""
     services = {row["service_id"]: row for row in query(data_dir, "FROM subscriptions")}
     for row in services.values():
-        row.update(date=row["date_renews"], shifts=0, resets=0, credits=0)
+        row.update(date=row["date_renews"], shifts=0, resets=0, credits=0, given=[], lost=0)
     invoices = {row["id"]: row for row in read_rows(data_dir, "invoices")}
     links = query(data_dir, "FROM open_links")
     fields = query(data_dir, "FROM server_fields WHERE server_number IS NOT NULL")
     queue = """
-        SELECT a.*, fix_unpaid IN ('', 'y', 'Y') AS unpaid, fix_abnormal IN ('', 'y', 'Y') AS gaps,
+        SELECT a.*, keyword,
+               fix_unpaid IN ('', 'y', 'Y') AS unpaid, fix_abnormal IN ('', 'y', 'Y') AS gaps,
                (SELECT list(package_id) FROM request_packages p
                 WHERE p.request_id = a.request_id AND NOT is_excluded) AS packages
         FROM accepted a JOIN answers USING (request_id)
     """
 
     def reset(row):
-        row.update(date=row["date_last_renewed"], resets=row["resets"] + 1)
+        row.update(date=row["date_last_renewed"], resets=row["resets"] + 1, lost=len(row["given"]))
 
     for order in sorted(query(data_dir, queue), key=lambda r: (r["requested_at"], r["request_id"])):
         scope = {
@@ -64,13 +65,37 @@ def replay_one_by_one(data_dir: str) -> dict[int, tuple]:
             now = order["requested_at"]
             moving = [row for row in scope.values() if (row["date_canceled"] or datetime.max) > now]
         for row in moving:
+            if row["date"] or order["run_mode"] == 2:
+                row["given"].append((order, row["date"]))
             if row["date"]:
                 row["date"] += timedelta(days=order["shift_days"])
                 row["shifts"] += 1
+    return services
+
+
+def replay_one_by_one(data_dir: str) -> dict[int, tuple]:
+    """Each service's date before and after the queue, and its shifts, resets and credits."""
     outcome = ("date_renews", "date", "shifts", "resets", "credits")
+    services = _replayed_services(data_dir)
     return {key: tuple(row[name] for name in outcome) for key, row in services.items()}
 
 
+def revoke_one_by_one(data_dir: str) -> list[tuple]:
+    """The shifts of the requests for the default keyword, each taken back if it still stands."""
+    result = []
+    for key, row in _replayed_services(data_dir).items():
+        shifts, date = [], row["date"]
+        for turn, (order, before) in enumerate(row["given"]):
+            if order["keyword"].lower() in ("", "slc"):
+                standing = "superseded" if turn < row["lost"] else "revoked"
+                outcome = standing if before else "no_date"
+                if outcome == "revoked":
+                    date -= timedelta(days=order["shift_days"])
+                shifts.append((order["request_id"], key, order["shift_days"], before, outcome))
+        result += [(*shift, date) for shift in shifts]
+    return result
+
+
 def spread(links: list[tuple[int, int]], seeds: set[int]) -> dict[int, tuple[int, int]]:
     """The wave and smallest nearest seed of each service, found one whole wave at a time."""
     reached = {seed: (0, seed) for seed in seeds}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from termshift.defaults import AS_OF
+from termshift.functions.rules import CREDIT_CODES
 from termshift.sources.schemas import SCHEMAS
 
 # Offer 10 is a monthly SLC package, 20 a yearly one of another site, and 30 a monthly SLC package
@@ -71,6 +72,26 @@ def request(request_id: int, run_mode: str, shift_days: str, **answers) -> dict:
     return usual | {"run_mode": run_mode, "shift_days": shift_days} | answers
 
 
+def credit(credit_id: int, at: datetime, amount: int = 12, **changes) -> dict:
+    """An account credit to the client of the usual invoice."""
+    usual = {"id": credit_id, "client_id": 9, "currency": "USD", "amount": Decimal(amount)}
+    return usual | CREDIT_CODES | {"date_added": at} | changes
+
+
+def image(run_id: int, service_id: int, kind: str = "extend", **changes) -> dict:
+    """The image of a shift by seven days to the usual renewal date."""
+    usual = {"run_id": run_id, "service_id": service_id, "kind": kind, "taken_at": day(-9)}
+    return usual | {"shift_days": 7, "before_date": day(3)} | changes
+
+
+def log(run_id: int, *lines: str) -> list[dict]:
+    """A run's log, with one line a day."""
+    return [
+        {"run_id": run_id, "line_no": number, "logged_at": day(number), "line": line}
+        for number, line in enumerate(lines, start=1)
+    ]
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file; columns that a row does not name are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

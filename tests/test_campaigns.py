@@ -125,13 +125,14 @@ def test_extension_keeps_an_image_of_each_date_change(extension):
     resets = images.where("kind != 'extend'")
     assert by_key(resets, "service_id", "kind", "before_date") == {
         UNPAID: ("unpaid", day(10)),
+        NEVER_RENEWED: ("unpaid", day(10)),
         UNDATED: ("unpaid", None),
         RUNAWAY: ("abnormal", day(41)),
     }
     checked = by_key(extension.output("reconciliation"), "kind", "changes", "matched")
     assert checked == {"unpaid": (2, 2), "abnormal": (1, 1), "extend": (7, 7)}
     reconciled = reconcile_shifts(images, extension.result["services"])
-    assert bag(reconciled) == {("first", "extend", 7, 7, 0, 0): 1}
+    assert bag(reconciled) == {(1, "extend", 7, 7, 0, 0): 1}
 
 
 def test_extension_logs_its_frame_and_counters(extension):
@@ -162,7 +163,7 @@ def test_extension_can_refund_a_shared_invoice_once(warehouse):
 def test_declined_fixes_are_logged_and_a_shift_can_be_reversed(warehouse):
     declined = {"fix_unpaid": False, "fix_abnormal": False}
     run = run_extension(warehouse, Extension(days=-3, **declined))
-    assert set(warehouse.tables().published) == {"services"}
+    assert set(warehouse.tables().published) == {"services", *steps.HISTORY}
     assert dates(warehouse.tables())[RUNAWAY] == day(38)
     events = Counter(row["event"] for row in dicts(run.output("audit_log")))
     assert (events["UNPAID"], events["ABNORMAL"], events["FIX_SKIPPED"]) == (3, 1, 2)
@@ -175,7 +176,7 @@ def test_declined_fixes_are_logged_and_a_shift_can_be_reversed(warehouse):
 
 def test_partial_jobs_stay_partial_whatever_the_campaign_says(spark, data_dir, warehouse):
     extend_campaign_fixes_declined(spark, data_dir, Extension(days=1), out_dir=warehouse.folder)
-    assert set(warehouse.tables().published) == {"services"}
+    assert set(warehouse.tables().published) == {"services", *steps.HISTORY}
     extend_campaign_fixes_only(spark, data_dir, Extension(days=1), out_dir=warehouse.folder)
     assert dates(warehouse.tables())[PLAIN] == day(11)
 
@@ -212,7 +213,7 @@ def test_run_id_cannot_be_reused_with_other_parameters(extension):
     ],
 )
 def test_dates_that_fail_to_reconcile_are_not_published(warehouse, monkeypatch, job, campaign):
-    monkeypatch.setattr(steps, "apply_dates", lambda services, plan: services)
+    monkeypatch.setattr(steps, "apply_dates", lambda services, *plan: services)
     with pytest.raises(ReconciliationError):
         job(warehouse, campaign)
     assert warehouse.current_version() == 0

@@ -3,7 +3,7 @@
 import pytest
 
 from termshift.cli import commands, main
-from tests.support import by_key, day, service
+from tests.support import by_key, day, on_server, service
 
 
 @pytest.mark.usefixtures("spark")
@@ -27,6 +27,21 @@ def test_refusal_is_a_message_and_a_status(empty_dir, capsys):
     assert "reversed" in capsys.readouterr().err
 
 
+def test_live_run_demands_the_present_time(capsys):
+    with pytest.raises(SystemExit):
+        main(["extend_in_database", "jdbc:nowhere"])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_listing_is_shown_from_its_first_position(make_tables, capsys):
+    fields = [on_server(n, str(n % 13)) for n in range(400)]
+    data_dir = make_tables(services=[service(n) for n in range(400)], service_fields=fields)
+    assert main(["server_listing", data_dir, "--show", "3"]) == 0
+    shown = [line.split("|")[1:3] for line in capsys.readouterr().out.splitlines()[3:6]]
+    assert [tuple(map(int, row)) for row in shown] == [(1, 0), (2, 13), (3, 26)]
+
+
 def test_every_command_explains_itself(capsys):
     for name in commands():
         with pytest.raises(SystemExit):

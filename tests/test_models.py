@@ -11,8 +11,10 @@ from termshift.models import cancellation_risk, unpaid_risk
 from termshift.models.cancellation_risk import cancellation_risk_model
 from termshift.models.gap_anomaly import renewal_gap_anomaly_model
 from termshift.models.unpaid_risk import unpaid_risk_model
+from termshift.operators.scope import all_services
+from termshift.sources.warehouse import open_tables
 from tests.brute_force import query
-from tests.support import by_key, day, read_rows, service
+from tests.support import bag, by_key, day, read_rows, service
 
 # Each model with the area under the ROC curve it must reach, and the rows and labels it owes.
 MODELS = {
@@ -83,6 +85,13 @@ def test_cancellation_risk_ignores_what_came_later(spark, sample_dir, make_table
     assert altered == pytest.approx(real)
 
 
+def test_cancellation_risk_learns_from_the_oldest_cancellation_too(spark, make_tables):
+    old = service(1, date_added=day(-9000), date_canceled=day(-8000))
+    services = all_services(open_tables(spark, make_tables(services=[old])))
+    history = cancellation_risk.past_horizons(services, cancellation_risk.CUTOFF)
+    assert bag(history.select("canceled")) == {(False,): 4, (True,): 1}
+
+
 def test_runaway_date_stands_out_without_a_plan(spark, make_tables):
     yearly = [service(n, pricing_id=77, date_renews=day(345)) for n in range(10)]
     monthly = [service(n, pricing_id=88) for n in range(10, 20)]

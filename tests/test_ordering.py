@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from termshift.operators.ordering import in_sequence, numbered
+from termshift.operators.ordering import expanded, in_sequence, numbered
 from tests.support import bag, by_key
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -18,6 +18,29 @@ def test_numbering_has_no_gaps_or_ties_even_among_copies(spark):
     assert result == dict(enumerate(values, start=11))
 
 
+def test_copies_of_one_row_in_one_partition_spread_over_all_tasks(spark):
+    value = F.when(F.col("id") % 2 == 0, 777).otherwise(F.col("id"))
+    rows = spark.range(80_000).select(value.alias("value")).repartition(8, "value")
+    result = numbered(rows, ["value"], "position").withColumn("task", F.input_file_name())
+    listing = result.toArrow().to_pandas().sort_values("position")
+    assert listing["position"].tolist() == list(range(1, 80_001))
+    assert listing["value"].is_monotonic_increasing
+    assert listing["task"].value_counts().max() < 2 * 80_000 / 8
+
+
+def test_many_copies_are_made_in_many_tasks(spark):
+    copies = expanded(spark.range(1), F.lit(200_001)).withColumn("task", F.spark_partition_id())
+    made = copies.toArrow().to_pandas()
+    assert sorted(made["_copy"]) == list(range(1, 200_002))
+    assert made["task"].value_counts().max() < 2 * 200_000 / 8
+
+
+def test_numbering_restarts_for_each_listing(spark):
+    rows = spark.range(300).select((F.col("id") % 3).alias("listing"), "id")
+    result = numbered(rows, ["listing", "id"], "position", copies=F.lit(2), restart=True)
+    assert bag(result) == {(n // 3 * 2 + copy, n % 3, n): 1 for n in range(300) for copy in (1, 2)}
+
+
 def test_numbering_nothing(spark):
     assert numbered(spark.range(0), ["id"], "position").collect() == []
 

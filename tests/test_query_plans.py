@@ -1,11 +1,18 @@
 """Properties of the physical plans that matter on large data."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from termshift.cli import commands
-from termshift.operators.scope import in_scope
+from termshift.operators.joins import MAX_RANGES, near_ranges
+from termshift.operators.renewals import apply_dates
+from termshift.operators.requests import compensation_reach, request_targets
+from termshift.operators.scope import in_scope, keyword_offers
 from termshift.reports.eligibility import eligible_summary, spot_check_sample
 from termshift.reports.unpaid import unpaid_renewals
+from termshift.sources.scratch import pin
 from termshift.sources.warehouse import open_tables
 from termshift.specs import spec_sql
 from tests.support import bag, run_sql
@@ -50,3 +57,50 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir, plan_of):
 
 def test_sample_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(spot_check_sample(spark, sample_dir))
+
+
+def before_any_shuffle(frame, table: str, capsys) -> list[str | None]:
+    """For each scan of a table, the steps up to the first shuffle above it; None without one."""
+    frame.explain()
+    above, found = [], []
+    for line in capsys.readouterr().out.splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        above = [(level, step) for level, step in above if level < depth] + [(depth, line)]
+        if f"/{table}.parquet" in line:
+            steps = "\n".join(step for _, step in above)
+            _, shuffled, below = steps.rpartition("Exchange hashpartitioning")
+            found.append(below if shuffled else None)
+    return found
+
+
+@pytest.fixture
+def large_tables(spark, large_dir, set_conf):
+    """Tables of which only the catalog and the queue are small enough to broadcast."""
+    limits = {"autoBroadcastJoinThreshold": "64KB", "maxMetadataStringLength": "1000"}
+    set_conf({f"spark.sql.{key}": value for key, value in limits.items()})
+    return open_tables(spark, large_dir)
+
+
+def test_requests_narrow_fields_and_services_before_any_shuffle(large_tables, capsys):
+    targets = pin(request_targets(large_tables["campaign_requests"], large_tables))
+    reach = compensation_reach(targets, large_tables)
+    (fields,) = before_any_shuffle(reach, "service_fields", capsys)
+    (services,) = before_any_shuffle(reach, "services", capsys)
+    assert re.search(r"Filter .*value.* <= [0-9.]+", fields)
+    assert re.search(r"BroadcastHashJoin \[pricing_id.*LeftSemi", services)
+
+
+def test_services_out_of_scope_bypass_the_shuffle_for_new_dates(large_tables, capsys):
+    dates = in_scope(large_tables, "SLC").select("service_id", "date_renews", "date_added")
+    plan = pin(dates.toDF("service_id", "before_date", "after_date"))
+    services = large_tables["services"]
+    written = apply_dates(services, plan, keyword_offers(large_tables, "SLC"))
+    joined, bypassing = before_any_shuffle(written, "services", capsys)
+    assert "BroadcastHashJoin [pricing_id" in joined and bypassing is None
+    assert bag(written) == bag(apply_dates(services, plan))
+
+
+def test_too_many_ranges_are_merged_across_the_smallest_gaps(spark):
+    ranges = [(10 * n, 10 * n + 1) for n in range(MAX_RANGES)] + [(3, 4), (11, 12)]
+    passing = spark.range(-5, 1000).where(near_ranges(F.col("id"), ranges))
+    assert bag(passing).keys() == {(n,) for low, high in [*ranges, (2, 2)] for n in (low, high)}

@@ -9,11 +9,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from termshift.cli import commands
+from termshift.errors import RunConflict
 from termshift.sources.schemas import LEDGER, SCHEMAS
 from termshift.sources.warehouse import Run, Warehouse, open_tables, open_warehouse
 from termshift.specs import spec_sql
-from termshift.streaming.billing import stream_credit_totals
-from termshift.streaming.changes import stream_change_bursts, stream_service_mirror
+from termshift.streaming.billing import WAITING_LINKS, stream_credit_totals, stream_unpaid_watch
+from termshift.streaming.changes import (
+    stream_change_bursts,
+    stream_eligible_summary,
+    stream_service_mirror,
+)
 from termshift.streaming.requests import stream_compensation_requests
 from termshift.streaming.tables import StreamTable, stamped, upsert
 from tests.support import (
@@ -21,6 +26,8 @@ from tests.support import (
     by_key,
     change,
     day,
+    invoice,
+    links,
     on_server,
     read_rows,
     request,
@@ -133,6 +140,40 @@ def test_request_is_granted_once_despite_a_crash_a_rival_and_a_repeat(
     assert by_key(quarantine, "request_id", "verdict") == {2: "bad_days"}
 
 
+def test_batch_without_grants_leaves_services_alone(spark, make_tables, folders):
+    data_dir = make_tables(services=[service(1)], service_fields=[on_server(1, "7")])
+    deliver(folders, "campaign_requests", [request(1, "2", "0"), request(2, "2", "5", sid_max="3")])
+    assert stream_compensation_requests(spark, data_dir, **folders).count() == 0
+    assert "services" not in open_tables(spark, folders["out_dir"]).published
+
+
+def test_long_backlog_takes_as_many_batches_as_asked(spark, empty_dir, folders):
+    for n in range(20):
+        deliver(folders, "service_changes", [change(n, 1)])
+    bursts = stream_change_bursts(spark, empty_dir, **folders, batches=2)
+    assert by_key(bursts, "service_id", "changes") == {1: 20}
+    assert Warehouse(spark, folders["out_dir"]).current_version() == 2
+
+
+def test_link_waits_only_until_its_invoice_arrives(spark, make_tables, folders):
+    data_dir = make_tables(services=[service(1)], service_invoices=links((1, 5), (1, 6), (1, 7)))
+    stream_unpaid_watch(spark, data_dir, **folders, batches=1)
+    deliver(folders, "invoices", [invoice(5, paid=4), invoice(6, paid=30)])
+    assert bag(stream_unpaid_watch(spark, data_dir, **folders)) == {(1, 101, 1, 1, None): 1}
+    assert bag(open_tables(spark, folders["out_dir"])[WAITING_LINKS]) == {(1, 7): 1}
+
+
+def test_summary_retracts_services_without_reading_them_again(spark, make_tables, folders):
+    services = [service(1, date_renews=day(2)), service(2), service(3, pricing_id=30)]
+    data_dir = make_tables(services=services)
+    stream_eligible_summary(spark, data_dir, **folders)
+    write_rows(Path(data_dir, "services.parquet"), "services", [])
+    deliver(folders, "service_changes", [change(1, 1, "delete"), change(2, 3, date_renews=day(12))])
+    assert bag(stream_eligible_summary(spark, data_dir, **folders)) == {(1, 2, day(10), day(12)): 1}
+    with pytest.raises(RunConflict):
+        stream_eligible_summary(spark, data_dir, keyword="oxu", **folders)
+
+
 @pytest.mark.parametrize(("key", "rows"), [(("key",), 2), ((), 5)])
 def test_compaction_keeps_the_table(spark, empty_dir, out_dir, key, rows):
     table = StreamTable("latest", key, max_pieces=2)

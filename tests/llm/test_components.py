@@ -23,7 +23,8 @@ def test_chain_hub_cycle_and_repeats(spark, links_per_task):
     hub = [(999, n) for n in range(200, 320)]
     links = [*chain, *hub, (400, 401), (401, 402), (402, 400), (400, 401), (500, 500), (-7, 75)]
     random.Random(0).shuffle(links)
-    result = connected_components(local_frame(spark, links, "left long, right long"), links_per_task)
+    frame = local_frame(spark, links, "left long, right long")
+    result = connected_components(frame, links_per_task)
     nodes = {node for link in links for node in link}
     assert by_key(result, "node", "component") == components(nodes, links)
 

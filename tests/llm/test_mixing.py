@@ -72,7 +72,7 @@ def test_overlapping_sources_share_the_load_and_reruns_agree(spark):
 
 def test_odd_texts_and_sources(spark):
     rows = [(n, text, "a") for n, text in enumerate(ODD_TEXTS)]
-    rows += [(20, "b b", "Z"), (21, "", "é"), (22, "n n n", None), (22, "n n n", None), (None, "x", "0")]
+    rows += [(20, "b b", "Z"), (21, "", "é"), *[(22, "n n n", None)] * 2, (None, "x", "0")]
     mix = mix_sources(table(spark, rows, DOCS), repeating_weights(5, 2, 1))
     result = by_key(mix, "doc_id", "size", "source_size", "target", "taken")
     assert [result[n] for n in (20, 21, 22)] == [(2, 2, 6, 6), (0, 0, 0, 0), (3, 3, 9, 9)]
@@ -81,7 +81,7 @@ def test_odd_texts_and_sources(spark):
 
 
 def test_mixed_documents_repeat_whole_rows(spark):
-    docs = table(spark, [(1, "a b", "x"), (1, "a b", "x"), (2, "c d e f", "y"), (3, None, "x")], DOCS)
+    docs = table(spark, [*[(1, "a b", "x")] * 2, (2, "c d e f", "y"), (3, None, "x")], DOCS)
     result = mixed_documents(docs, {"x": 1})
     assert result.columns == docs.columns
     assert bag(result.select("doc_id", "text", "copies")) == {(1, "a b", "extra"): 3}

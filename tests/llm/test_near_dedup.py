@@ -46,7 +46,8 @@ def signature_without_early_stop(elements, slots):
 
 def test_early_stopping_changes_no_signature():
     sets = ShingleSets.hashed(pa.array([prose(n, n) for n in (1, 6, 9, 30, 200)]), 5)
-    expected = [signature_without_early_stop(sets.elements[sets.owners() == n], 16) for n in range(5)]
+    parts = [sets.elements[sets.owners() == n] for n in range(5)]
+    expected = [signature_without_early_stop(elements, 16) for elements in parts]
     assert superminhash(sets, 16).tolist() == expected
 
 

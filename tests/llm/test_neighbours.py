@@ -46,7 +46,8 @@ def test_recall_on_the_sample_table(spark, large_dir):
 
 def test_clustered_data_needs_few_visits_and_calibration_carries_over(spark):
     random = np.random.default_rng(1)
-    points = dict(enumerate(random.normal(size=(30, 12)).repeat(100, 0) * 9 + random.normal(size=(3000, 12))))
+    centres = random.normal(scale=9, size=(30, 12))
+    points = dict(enumerate(centres.repeat(100, axis=0) + random.normal(size=(3000, 12))))
     rows = table(spark, [(n, point.tolist()) for n, point in points.items()], VECTORS)
     vectors = usable_vectors(rows, "vec_id", "embedding")
     index = build_index(vectors, leaf_rows=24, sample_values=1000 * 12)

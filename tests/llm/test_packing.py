@@ -111,5 +111,6 @@ def test_sequences_hold_the_tokens_in_order(spark):
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):
+    pieces = table(spark, [(1, 0, 0), (2, 0, 9), (3, 0, None), (4, 0, 8)], PIECES)
     with pytest.raises(ValueError, match="3 pieces"):
-        pack_pieces(table(spark, [(1, 0, 0), (2, 0, 9), (3, 0, None), (4, 0, 8)], PIECES), capacity=8)
+        pack_pieces(pieces, capacity=8)

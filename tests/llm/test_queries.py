@@ -64,7 +64,8 @@ def test_revisits_equal_their_statement(spark, sample_dir, tmp_path):
 
 def test_held_out_languages_are_identified(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
-    result = queries.document_languages(spark, sample_dir).join(docs, "doc_id").toArrow().to_pandas()
+    predicted = queries.document_languages(spark, sample_dir)
+    result = predicted.join(docs, "doc_id").toArrow().to_pandas()
     held_out = result[result["held_out"]]
     assert 0.2 < len(held_out) / len(result) < 0.3 and result["score"].between(0, 1).all()
     assert (held_out["lang_pred"] == held_out["lang"]).mean() >= 0.99

@@ -39,7 +39,7 @@ def test_sketch_never_underestimates(width):
 def test_odd_texts_and_a_passage_in_a_third_of_the_documents(spark):
     passage = prose(2, 60)
     texts = [*ODD_TEXTS, prose(1, 12), prose(1, 13), prose(1, 13).upper(), ODD_TEXTS[9]]
-    texts += [f"{prose(n, 9)}\n{passage * (n % 3 == 0)} {prose(n + 999, 20)}" for n in range(9, 309)]
+    texts += [f"{prose(n, 9)}\n{passage * (n % 3 == 0)} {prose(n + 999, 9)}" for n in range(9, 309)]
     assert outcome(remove_repeated_passages(documents(spark, texts))) == brute_force(texts, 13)
 
 

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termshift.llm.frames import broadcast_if_few, identified, kept_rows, text_of
+from termshift.llm.frames import broadcast_if_few, identified, kept_rows, salted_join, text_of
 from termshift.llm.words import lower_ascii
 from termshift.sources.scratch import pin
 
@@ -27,8 +27,8 @@ def exact_duplicates(
 
     Documents are grouped by the first ``hash_bytes`` of their digest. Only those that share a hash
     have their texts compared, and a group whose texts differ falls apart, so a collision costs no
-    document. Groups are counted in each task before a shuffle, and joined in a way that Spark can
-    split, so one text may make up most of the corpus.
+    document. Groups shrink to one row in each task before a shuffle, and large ones are salted for
+    the comparison, so one text may make up most of the corpus.
 
     Null and empty texts form one group. Repeated rows are one document and give one row. Rows
     without an id are left out, other columns are ignored, and no rows give no rows.
@@ -53,7 +53,7 @@ def exact_duplicates(
     )
     classes = pin(members.groupBy("hash", "content").agg(chosen("doc_id").alias("keep_id")))
     confirmed = pin(
-        members.join(classes, ["hash", "content"])
+        salted_join(members, classes, ["hash", "content"], "doc_id")
         .groupBy("doc_id")
         .agg(chosen("keep_id").alias("keep_id"))
     )

@@ -16,6 +16,9 @@ from termshift.sources.scratch import pin
 # Frames of a few numbers per row are broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# A key is hot beyond this many rows, or as many more as keep the hot keys few enough to broadcast.
+HOT_KEY_ROWS = 500
+
 _MIN_LANES = 1024
 _MAX_LANE_ROWS = 200_000
 
@@ -45,6 +48,26 @@ def broadcast_if_few(lookup: DataFrame, row_weight: int = 1) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() * row_weight <= BROADCAST_ROWS else lookup
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], id_col: str) -> DataFrame:
+    """Join stored rows with a lookup, dealing each hot value of the first key over many tasks.
+
+    Spark splits a skewed join by compressed bytes. That serves for narrow rows, but overlooks
+    copies of one text, which compress to almost nothing, and ids to which the join adds a text.
+    """
+    per_salt = max(HOT_KEY_ROWS, math.ceil(rows.count() / BROADCAST_ROWS))
+    key = F.xxhash64(on[0])
+    sizes = rows.groupBy(key.alias("hot_key")).agg(F.ceil(F.count("*") / per_salt).alias("salts"))
+    hot = F.broadcast(sizes.where(F.col("salts") > 1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("hot_key", key).join(hot, "hot_key", "left").fillna(1, "salts")
+        return counted.select(*side.columns, salt.alias("salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(id_col), F.col("salts")))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return dealt.join(repeated, [*on, "salt"]).drop("salt")
+
+
 def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
     """The rows that have an id other than the ``doc_id`` values of a stored frame."""
     unwanted = broadcast_if_few(dropped.select(F.col("doc_id").alias("dropped_id")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termshift.llm import arrays
 from termshift.llm.components import connected_components, union_find
-from termshift.llm.frames import broadcast_if_few, group_count
+from termshift.llm.frames import broadcast_if_few, group_count, salted_join
 from termshift.llm.shingles import ShingleSets
 from termshift.sources.scratch import pin
 
@@ -56,10 +56,10 @@ def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]):
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of ids ``left`` and ``right`` whose ``texts`` are similar enough."""
-    for end in ("right", "left"):
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
-    return pairs.mapInArrow(partial(_confirm, similarity), LINKS)
+    """Those stored pairs of ids whose ``texts`` are similar enough. ``right`` may be a hot key."""
+    with_right = salted_join(pairs, texts.toDF("right", "right_text"), ["right"], "left")
+    with_both = with_right.join(texts.toDF("left", "left_text"), "left")
+    return with_both.mapInArrow(partial(_confirm, similarity), LINKS)
 
 
 def _merged(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

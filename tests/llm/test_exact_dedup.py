@@ -27,7 +27,8 @@ def test_odd_texts_with_case_folded_and_the_largest_id(spark):
 
 
 def test_colliding_hashes_merge_nothing_even_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 50)
+    monkeypatch.setattr(frames, "HOT_KEY_ROWS", 20)
     texts = ["hot" if n % 3 == 0 else f"Text {n % 400}" for n in range(900)] + ["HOT"]
     result = exact_duplicates(documents(spark, texts), hash_bytes=1)
     assert by_key(result, "doc_id", "keep_id", "group_size", "sha256") == brute_force(texts, min)

@@ -94,7 +94,7 @@ def test_blocks_of_a_large_family_lose_no_link(spark):
 
 
 def test_dropping_keeps_one_whole_row_of_each_group_even_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
     text = prose(1, 100)
     docs = documents(spark, [text, edited(text, 50), prose(2, 100), None, None], (0, text))
     result = drop_near_duplicates(docs)

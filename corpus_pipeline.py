@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return rows with the columns of ``documents``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termshift.llm.exact_dedup import drop_exact_duplicates
@@ -11,7 +14,9 @@ from termshift.llm.mixing import mixed_documents
 from termshift.llm.near_dedup import drop_near_duplicates
 from termshift.llm.quality import drop_low_quality
 from termshift.llm.queries import SOURCE_WEIGHTS, packing_manifest, read_table
-from termshift.sources.scratch import pin
+from termshift.session import build_session
+from termshift.sources.scratch import temporary_folder
+from termshift.sources.stored import write_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +53,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
 
-    Other columns are carried along until packing, and no documents give no pieces.
+    Results stay in ``out_dir`` if one is named, and a run that is started again there skips the
+    finished stages. Other columns are carried along until packing; no documents give no pieces.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+    folder, docs = out_dir or temporary_folder(spark), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = result.read(spark)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="the folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,12 +1,16 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import os
+import string
+import struct
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,44 +21,76 @@ from termshift.llm.words import Words
 
 TOKEN = np.dtype("<u4")
 
+# Each Python worker keeps the ids of the first words that it meets, some 100 MB of them.
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_LENGTH = 40
+_PORTION = 64
 _CHUNK_BYTES = 4 << 20
 # Words among all kinds of white space, to find out whether a tokenizer sees any of it.
 _SPACING_PROBE = " It's 42,  of the\tÉté.\r\n\x0bin a\x0c(test) \n"
+_LETTER_PROBES = (*string.ascii_lowercase, "the", string.ascii_lowercase * 9)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Encoder:
-    """A tokenizer that gives packed ids. If it drops white space, it encodes each word once."""
+    """A tokenizer that gives packed ids, with two short cuts where probing shows that they hold.
+
+    If it drops white space, each distinct word is encoded once. If it also leaves runs of a-z as
+    they are, such words go straight to its model.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
-        word_by_word = b"".join(map(self._encode, _SPACING_PROBE.split()))
-        self.drops_white_space = self._encode(_SPACING_PROBE) == word_by_word
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
-    def _encode_new_word(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self.known) < _REMEMBERED_WORDS and len(word) <= 40:
-            self.known[word] = ids
-        return ids
+        def encode(text: str) -> bytes:
+            return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+        word_by_word = b"".join(map(encode, _SPACING_PROBE.split()))
+        self.drops_white_space = encode(_SPACING_PROBE) == word_by_word
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        unchanged = self._by_model(_LETTER_PROBES) == list(map(encode, _LETTER_PROBES))
+        self.passes_letters = unchanged and not any(map(str.isalpha, added))
+
+    def _by_model(self, words: Sequence[str]) -> list[bytes]:
+        tokenize = self.tokenizer.model.tokenize
+        return [_packed([token.id for token in tokenize(word)]) for word in words]
+
+    def _in_full(self, texts: list[str]) -> list[bytes]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        portions = (texts[at : at + _PORTION] for at in range(0, len(texts), _PORTION))
+        return [_packed(encoding.ids) for portion in portions for encoding in encode(portion)]
+
+    def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self.known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(encoded, None))
+        letters = pc.match_substring_regex(vocabulary.take(new), "^[a-z]+$")
+        plain = letters.to_numpy(zero_copy_only=False) & self.passes_letters
+        for places, encode in ((new[plain], self._by_model), (new[~plain], self._in_full)):
+            encoded[places] = np.fromiter(encode(words[places].tolist()), object, len(places))
+        remembered = new[: _REMEMBERED_WORDS - len(self.known)]
+        pairs = zip(words[remembered], encoded[remembered])
+        self.known.update(pair for pair in pairs if len(pair[0]) <= _REMEMBERED_LENGTH)
+        return pa.array(encoded, pa.large_binary())
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         if not self.drops_white_space:
-            return [self._encode(text) for text in texts.to_pylist()]
+            return self._in_full(texts.to_pylist())
         words = Words.of(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = [self.known.get(word) or self._encode_new_word(word) for word in distinct]
-        content, offsets = arrays.raw_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
+        content, offsets = arrays.raw_bytes(self._encode_words(words.vocabulary).take(words.codes))
         return [content[a:b].tobytes() for a, b in pairwise(offsets[arrays.bounds(words.counts)])]
 
 
 def _cut(shared, capacity: int, separator: int, batches: Iterator[pa.RecordBatch]):
-    ending, step = np.array([separator], TOKEN).tobytes(), capacity * TOKEN.itemsize
+    ending, step = _packed([separator]), capacity * TOKEN.itemsize
     for chunk in arrays.chunks(batches, size=_CHUNK_BYTES):
         documents = [ids + ending for ids in shared.value.encode_all(chunk["text"])]
         counts = np.array([-(-len(ids) // step) for ids in documents])

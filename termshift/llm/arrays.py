@@ -95,11 +95,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def pack(entries: np.ndarray, targets: np.ndarray, origin: int) -> pa.Table:
-    """Rows of ``PARCELS`` that carry each entry to its target, in the entries' order."""
+    """Rows of ``PARCELS`` that carry each entry to its target, in the entries' order.
+
+    A parcel holds the first bytes of all its entries, then the second bytes, and so on. The high
+    bytes of ids and of sorted keys then form runs, which the shuffle's compression removes.
+    """
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    entries, targets = entries[order], targets[order].astype(np.int64)
+    rows = entries[order].view(np.uint8).reshape(len(entries), entries.itemsize)
+    targets = targets[order].astype(np.int64)
     starts = run_starts(targets)
-    contents = [entries[start:end].tobytes() for start, end in pairwise([*starts, len(targets)])]
+    contents = [rows[start:end].T.tobytes() for start, end in pairwise([*starts, len(targets)])]
     return pa.table(
         {
             "target": targets[starts],
@@ -112,5 +117,9 @@ def pack(entries: np.ndarray, targets: np.ndarray, origin: int) -> pa.Table:
 def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The entries in rows of ``PARCELS``, and where each came from."""
     content, offsets = raw_bytes(contiguous(parcels["entries"]))
+    rows = np.empty((len(content) // dtype.itemsize, dtype.itemsize), np.uint8)
+    for start, end in pairwise(offsets):
+        planes = content[start:end].reshape(dtype.itemsize, -1)
+        rows[start // dtype.itemsize : end // dtype.itemsize] = planes.T
     counts = np.diff(offsets) // dtype.itemsize
-    return content.view(dtype), np.repeat(parcels["origin"].to_numpy(), counts)
+    return rows.ravel().view(dtype), np.repeat(parcels["origin"].to_numpy(), counts)

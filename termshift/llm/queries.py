@@ -16,9 +16,15 @@ from termshift.llm.quality import quality_scores
 from termshift.llm.substring_dedup import remove_repeated_passages
 from termshift.llm.tokens import token_pieces
 from termshift.llm.url_filter import Rule, filter_urls
-from termshift.llm.warc import PAGE_ID_HEADER, read_archives, with_originals, write_archives
+from termshift.llm.warc import (
+    PAGE_ID_HEADER,
+    quarantine_gaps,
+    scan_archives,
+    with_originals,
+    write_archives,
+)
 from termshift.llm.words import single_spaced
-from termshift.sources.scratch import pin, temporary_folder
+from termshift.sources.scratch import temporary_folder
 
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -107,18 +113,15 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe the record of each page."""
-    folder = f"{temporary_folder(spark)}/archives"
-    write_archives(read_table(spark, sf_dir, "pages"), folder)
-    described = pin(
-        read_archives(spark, folder).records.select(
-            F.col("headers")[PAGE_ID_HEADER.lower()].cast("bigint").alias("page_id"),
-            F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
-            "record_type",
-            "record_id",
-            "refers_to",
-        )
-    )
+    folder = temporary_folder(spark)
+    write_archives(read_table(spark, sf_dir, "pages"), f"{folder}/archives")
+    facts = {
+        "page_id": F.col("headers")[PAGE_ID_HEADER.lower()].cast("bigint"),
+        "payload_bytes": F.octet_length("payload").cast("bigint"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    scanned = scan_archives(spark, f"{folder}/archives").withColumns(facts)
+    described = quarantine_gaps(scanned.drop("url", "headers", "payload"), f"{folder}/quarantine")
     return with_originals(described, "page_id", "payload_bytes", "payload_digest").select(
         "page_id",
         F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),

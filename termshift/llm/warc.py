@@ -2,15 +2,16 @@
 
 import hashlib
 import logging
+import re
 import string
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -152,11 +153,21 @@ def _scanned_row(file: str, item: warc_format.Record | warc_format.Gap) -> dict:
     }
 
 
-def _scan(max_member_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(file: str, content: bytes | None) -> Iterator[bytes]:
+    """An archive that Spark has read, or else one streamed from its file system."""
+    if content is not None:
+        yield content
+        return
+    system, path = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+    with system.open_input_stream(path, compression=None) as stream:
+        yield from iter(partial(stream.read, _BATCH_BYTES), b"")
+
+
+def _scan(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
-        for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for item in warc_format.salvage(content.as_py(), max_member_bytes):
+        for file, content in zip(batch["file"].to_pylist(), batch["content"]):
+            for item in warc_format.salvage(_parts(file, content.as_py()), max_record_bytes):
                 rows.append(_scanned_row(file, item))
                 held += len(rows[-1].get("payload", b"")) + 8 * arrays.ROW_BYTES
                 if held >= _BATCH_BYTES:
@@ -165,44 +176,44 @@ def _scan(max_member_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     yield pa.RecordBatch.from_pylist(rows, _SCANNED)
 
 
-@dataclass(frozen=True)
-class Archives:
-    """What was read, as stored frames that both begin with ``file``, ``start`` and ``end``.
-
-    ``records`` go on with ``record_type``, ``record_id``, ``refers_to``, ``url``, ``headers`` (by
-    lower-case name) and ``payload``. ``gaps`` is the quarantine log, with a ``reason`` for each.
-    """
-
-    records: DataFrame
-    gaps: DataFrame
-
-
-def read_archives(
+def scan_archives(
     spark: SparkSession,
     location: str,
     *,
-    quarantine_dir: str | None = None,
-    max_member_bytes: int = 256 << 20,
-) -> Archives:
+    max_record_bytes: int = 256 << 20,
+    whole_file_bytes: int = 128 << 20,
+) -> DataFrame:
     """Recover every sound record from plain or gzipped archives, and account for all other bytes.
 
-    A record is sound if its gzip member, version line, header, length and block digest all hold.
-    After damage, reading resumes at the next sound record. The gaps are also written to the new
-    folder ``quarantine_dir``, if one is named. A member that inflates beyond ``max_member_bytes``
-    is a gap. A task holds a whole archive in memory, and Spark refuses those over 2 GB.
+    A record is sound if its gzip member, version line, header, length and block digest all hold,
+    and it has at most ``max_record_bytes``. After damage, reading resumes at the next sound record.
+
+    Each row has a ``file``, ``start`` and ``end``. A gap has the ``reason`` for it. A record has
+    ``record_type``, ``record_id``, ``refers_to``, ``url``, ``headers`` (by lower-case name) and
+    ``payload``. An empty file or folder gives no rows, and a file that is no archive is one gap.
+
+    Spark reads archives up to ``whole_file_bytes`` at once, from any file system. Larger ones are
+    streamed through PyArrow's file systems, so no size of archive can fill a task's memory.
+    """
+    listed = spark.read.format("binaryFile").load(location)
+    file, is_small = F.col("_metadata.file_path").alias("file"), F.col("length") <= whole_file_bytes
+    small, large = listed.where(is_small).select(file, "content"), listed.where(~is_small)
+    archives = small.unionByName(large.select(file), allowMissingColumns=True)
+    return archives.mapInArrow(partial(_scan, max_record_bytes), from_arrow_schema(_SCANNED))
+
+
+def quarantine_gaps(scanned: DataFrame, log_folder: str) -> DataFrame:
+    """Write the gaps of a scan to a new folder, warn of them, and return the records.
 
-    An empty file or folder gives no rows, and a file that is no archive is one gap.
+    The scan is stored so that archives are read once. Drop the columns that you do not need first.
     """
-    archives = spark.read.format("binaryFile").load(location).select("path", "content")
-    scan = partial(_scan, max_member_bytes)
-    scanned = pin(archives.mapInArrow(scan, from_arrow_schema(_SCANNED)))
-    gaps = scanned.where(F.col("reason").isNotNull()).select("file", "start", "end", "reason")
+    stored, is_gap = pin(scanned), F.col("reason").isNotNull()
+    gaps = stored.where(is_gap).select("file", "start", "end", "reason")
+    gaps.write.mode("errorifexists").parquet(log_folder)
     count, lost = gaps.agg(F.count("*"), F.sum(F.col("end") - F.col("start"))).first()
     if count:
-        _log.warning("%s: %d bytes in %d gaps hold no sound record", location, lost, count)
-    if quarantine_dir:
-        gaps.write.mode("errorifexists").parquet(quarantine_dir)
-    return Archives(scanned.where(F.col("reason").isNull()).drop("reason"), gaps)
+        _log.warning("%d bytes in %d gaps hold no sound record; see %s", lost, count, log_folder)
+    return stored.where(~is_gap).drop("reason")
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
@@ -14,6 +14,7 @@ _GZIP = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
+_LONGEST_START = len(b"WARC/0.18\r\n")
 _MAX_HEADER_BYTES = 1 << 20
 _INFLATE_STEP = 1 << 14
 
@@ -39,6 +40,10 @@ class _Damage(Exception):
     """A check failed."""
 
 
+class _CutOff(_Damage):
+    """A check failed for want of bytes, which may be yet to come."""
+
+
 def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record with these headers, and with the length and digest of its block."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
@@ -71,13 +76,16 @@ def _digest_holds(labelled: str, block: bytes) -> bool:
     return any(written.rstrip("=").lower() == form.decode().rstrip("=").lower() for form in forms)
 
 
-def _parse_record(data: bytes, start: int) -> Record:
+def _parse_record(data: bytes, start: int, max_bytes: int) -> Record:
+    def failure(reason: str, looked_until: int) -> _Damage:
+        return _CutOff(reason) if looked_until > len(data) else _Damage(reason)
+
     version = _VERSION_LINE.match(data, start)
     if not version:
-        raise _Damage("no version line")
+        raise failure("no version line", start + _LONGEST_START)
     header_end = data.find(RECORD_END, start, start + _MAX_HEADER_BYTES)
     if header_end < 0:
-        raise _Damage("header does not end")
+        raise failure("header does not end", start + _MAX_HEADER_BYTES)
     header = data[version.end() : header_end + 2]
     if _VERSION_LINE.search(header):
         raise _Damage("header runs into another record")
@@ -88,11 +96,13 @@ def _parse_record(data: bytes, start: int) -> Record:
     complete = headers.keys() >= {"warc-type", "warc-record-id"} and all(f[1] for f in fields)
     if not complete or not re.fullmatch("[0-9]{1,18}", length):
         raise _Damage("malformed header")
+    if int(length) > max_bytes:
+        raise _Damage("block is too large")
 
     block_start = header_end + len(RECORD_END)
     block_end = block_start + int(length)
     if not data.startswith(RECORD_END, block_end):
-        raise _Damage("block does not end at its length")
+        raise failure("block does not end at its length", block_end + len(RECORD_END))
     block = data[block_start:block_end]
     if not _digest_holds(headers.get("warc-block-digest", ""), block):
         raise _Damage("block digest differs")
@@ -105,41 +115,51 @@ def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
     while not unpacker.eof:
         step = data[position : position + _INFLATE_STEP]
         if not step:
-            raise _Damage("gzip member is cut off")
+            raise _CutOff("gzip member is cut off")
         try:
             content += unpacker.decompress(step)
         except zlib.error as error:
             raise _Damage("gzip member is corrupt") from error
-        if len(content) > max_bytes:
+        if max(len(content), position - start) > max_bytes:
             raise _Damage("gzip member is too large")
         position += len(step)
     return bytes(content), position - len(unpacker.unused_data)
 
 
-def salvage(data: bytes, max_member_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
-    """The records of an archive, plain or gzipped, and the gaps between them. No byte is left out.
+def salvage(parts: Iterable[bytes], max_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
+    """The records of an archive, plain or gzipped, and the gaps between them.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
-    checks. What is found inside a member is given the place of that member.
+    checks. What is found inside a member is given the place of that member. The archive comes in
+    ``parts`` of any size, of which only those of the current record are held; a block or a member
+    of more than ``max_bytes`` is a gap.
     """
-    position, gap = 0, None
-    while position < len(data):
+    parts = filter(None, parts)
+    data, skipped, position, gap = b"", 0, 0, None
+    while True:
         try:
             if inflate and data.startswith(_GZIP_MAGIC, position):
-                content, end = _inflate(data, position, max_member_bytes)
-                found = salvage(content, max_member_bytes, inflate=False)
+                content, end = _inflate(data, position, max_bytes)
+                found = salvage([content], max_bytes, inflate=False)
             else:
-                record = _parse_record(data, position)
+                record = _parse_record(data, position, max_bytes)
                 found, end = [record], record.end
         except _Damage as damage:
-            gap = gap or Gap(position, len(data), str(damage))
+            if isinstance(damage, _CutOff) and (more := next(parts, None)):
+                data, skipped, position = data[position:] + more, skipped + position, 0
+                continue
+            if position == len(data):
+                break
+            gap = gap or Gap(skipped + position, skipped + position, str(damage))
             candidate = _POSSIBLE_START.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            # The last few bytes could begin something that the next part completes.
+            undecided = max(position + 1, len(data) - _LONGEST_START)
+            position = candidate.start() if candidate else undecided
             continue
         if gap:
-            yield gap._replace(end=position)
+            yield gap._replace(end=skipped + position)
         for item in found:
-            yield item._replace(start=position, end=end)
+            yield item._replace(start=skipped + position, end=skipped + end)
         position, gap = end, None
     if gap:
-        yield gap
+        yield gap._replace(end=skipped + position)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from termshift.llm.warc import read_archives, with_originals, write_archives
+from termshift.llm.warc import quarantine_gaps, scan_archives, with_originals, write_archives
 from termshift.llm.warc_format import Gap, Record, encode_record, gzip_member, salvage
 from tests.llm.support import prose, table
 from tests.support import bag, dicts
@@ -26,7 +26,7 @@ def found(data: bytes) -> list[int | str]:
     """The number of each record and the reason of each gap."""
     return [
         item.reason if isinstance(item, Gap) else int(item.headers["warc-record-id"])
-        for item in salvage(data, LIMIT)
+        for item in salvage([data], LIMIT)
     ]
 
 
@@ -45,7 +45,9 @@ def test_only_the_damaged_record_is_lost_and_its_bytes_are_the_gap(compress, dam
             "cut tail": part[:at],
             "insert": part[:at] + b"\x1f\x8b\x08WARC/1.0\r\n" + part[at:],
         }[damage]
-        items = list(salvage(b"".join(parts), LIMIT))
+        data, step = b"".join(parts), draw.choice([1, 2, 7, 100, 5000])
+        items = list(salvage((data[n : n + step] for n in range(0, len(data), step)), LIMIT))
+        assert items == list(salvage([data], LIMIT))
         assert [isinstance(item, Record) for item in items] == [n != victim for n in range(5)]
         assert [item.end - item.start for item in items] == list(map(len, parts))
 
@@ -86,9 +88,9 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     pages = table(spark, [*rows, rows[2], (None, "http://a.test/", "")], PAGES)
     write_archives(pages, folder, compress=compress, records_per_file=2)
 
-    archives = read_archives(spark, folder)
-    assert archives.gaps.count() == 0
-    records = dicts(with_originals(archives.records, "payload"))
+    log = str(tmp_path / "quarantine")
+    records = dicts(with_originals(quarantine_gaps(scan_archives(spark, folder), log), "payload"))
+    assert spark.read.parquet(log).count() == 0
     records.sort(key=lambda row: int(dict(row["headers"])["page-id"]))
     assert records.pop(2)["url"] == "http://a.test/%C3%BC%20b%0D%0AWARC-Type:%20forged"
     payloads = [(row["original"] or row)["payload"].decode() for row in records]
@@ -101,13 +103,15 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     assert (gzip.decompress(content) if compress else content).count(b"\r\nPage-ID: ") == 10
 
 
-def test_gaps_go_to_the_quarantine_log(spark, tmp_path, caplog):
+@pytest.mark.parametrize("whole_file_bytes", [0, LIMIT])
+def test_gaps_go_to_the_quarantine_log(spark, tmp_path, caplog, whole_file_bytes):
     folder, log = tmp_path / "in", str(tmp_path / "quarantine")
     folder.mkdir()
-    (folder / "damaged.warc").write_bytes(record(1) + b"junk" + record(2))
+    (folder / "bad 1%.warc").write_bytes(record(1) + b"junk" + record(2))
     (folder / "empty.warc").touch()
-    archives = read_archives(spark, str(folder), quarantine_dir=log)
-    assert bag(archives.records.select("record_id")) == {("1",): 1, ("2",): 1}
-    gap = (f"file:{folder}/damaged.warc", len(record(1)), len(record(1)) + 4, "no version line")
+    scanned = scan_archives(spark, str(folder), whole_file_bytes=whole_file_bytes)
+    records, start = quarantine_gaps(scanned, log), len(record(1))
+    assert bag(records.select("record_id")) == {("1",): 1, ("2",): 1}
+    gap = (f"file:{folder}/bad%201%25.warc", start, start + 4, "no version line")
     assert bag(spark.read.parquet(log)) == {gap: 1}
     assert "4 bytes in 1 gaps" in caplog.text

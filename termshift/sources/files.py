@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -106,3 +108,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that goes away at the end of a ``with`` block."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, path = _locate(spark, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

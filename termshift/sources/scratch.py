@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termshift.errors import TermshiftError
 from termshift.sources import files, stored
 
+# The Spark property, inherited by the threads of a job, that names the innermost scope's folder.
+_SCOPE = "termshift.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -26,9 +31,26 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/termshift/output/{uuid.uuid4().hex}"
 
 
+def _parent(spark: SparkSession) -> str:
+    innermost = spark.sparkContext.getLocalProperty(_SCOPE)
+    return innermost or f"{shared_folder(spark)}/termshift/scratch"
+
+
 def temporary_folder(spark: SparkSession) -> str:
-    """A new shared folder that goes away when this application ends."""
-    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/termshift/scratch")
+    """A new shared folder that goes away with its :func:`scope`, or else with this application."""
+    return files.make_temporary_folder(spark, _parent(spark))
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is pinned within a ``with`` block, which must write its results elsewhere."""
+    outer = spark.sparkContext.getLocalProperty(_SCOPE)
+    with files.short_lived_folder(spark, _parent(spark)) as folder:
+        spark.sparkContext.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE, outer)
 
 
 def pin(frame: DataFrame) -> DataFrame:

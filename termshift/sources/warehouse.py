@@ -17,7 +17,7 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from datetime import datetime, timezone
 from functools import partial, reduce
 from typing import Any
@@ -188,7 +188,8 @@ class Run:
 
     def step(self, name: str, rows: Rows) -> DataFrame:
         """A step's result as read back. It is computed only if no earlier attempt stored it."""
-        self.steps[name] = stored.write_once(self.spark, f"{self.folder}/{name}", rows)
+        with scratch.scope(self.spark) if callable(rows) else nullcontext():
+            self.steps[name] = stored.write_once(self.spark, f"{self.folder}/{name}", rows)
         if name == self._stop_after:
             raise RunStopped(f"run '{self.id}' stopped after step '{name}'")
         return self.output(name)

@@ -88,6 +88,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_step_frees_what_it_pinned_and_nothing_else(spark, empty_dir, out_dir):
+    pinned = [scratch.pin(spark.range(3, numPartitions=1))]
+
+    def rows():
+        pinned.append(scratch.pin(pinned[0]))
+        return pinned[1]
+
+    assert open_warehouse(spark, empty_dir, out_dir).start("job").step("rows", rows).count() == 3
+    files = [Path(frame.inputFiles()[0].removeprefix("file:")) for frame in pinned]
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TermshiftError, match="spark.checkpoint.dir"):

@@ -15,7 +15,7 @@ from termshift.llm.near_dedup import drop_near_duplicates
 from termshift.llm.quality import drop_low_quality
 from termshift.llm.queries import SOURCE_WEIGHTS, packing_manifest, read_table
 from termshift.session import build_session
-from termshift.sources.scratch import temporary_folder
+from termshift.sources.scratch import scope, temporary_folder
 from termshift.sources.stored import write_once
 
 
@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """
     folder, docs = out_dir or temporary_folder(spark), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        with scope(spark):
+            result = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
         docs = result.read(spark)
     return docs
 

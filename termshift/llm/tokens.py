@@ -1,11 +1,11 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 import string
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +17,11 @@ from tokenizers import Tokenizer
 
 from termshift.llm import arrays
 from termshift.llm.frames import identified, share, text_of
-from termshift.llm.words import Words
+from termshift.llm.words import Words, hash_each
 
 TOKEN = np.dtype("<u4")
 
-# Each Python worker keeps the ids of the first words that it meets, some 100 MB of them.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 40
+_REMEMBERED_BYTES = 40 << 20
 _PORTION = 64
 _CHUNK_BYTES = 4 << 20
 # Words among all kinds of white space, to find out whether a tokenizer sees any of it.
@@ -35,18 +33,54 @@ def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The packed ids of each text, put together from those of the distinct words."""
+    words = Words.of(texts)
+    content, offsets = arrays.raw_bytes(encode(words.vocabulary).take(words.codes))
+    buffers = map(pa.py_buffer, (offsets[arrays.bounds(words.counts)], content))
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *buffers])
+
+
+class _KnownWords:
+    """The ids of the first words that a Python worker meets, which include the frequent ones.
+
+    Flat arrays with a sorted index of hashes take far less memory than a dictionary.
+    """
+
+    def __init__(self):
+        self.words, self.ids = pa.array([""]), pa.array([b""])
+        self.hashes, self.rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The packed ids of each word, or null."""
+        rows = self.rows[np.searchsorted(self.hashes, hashes)]
+        return self.ids.take(pc.if_else(pc.equal(self.words.take(rows), words), rows, None))
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        held = (self.words, self.ids, self.hashes, self.rows, words, ids)
+        if sum(part.nbytes for part in held) > _REMEMBERED_BYTES:
+            return
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, places, hashes[order])
+        self.rows = np.insert(self.rows, places, len(self.words) + order)
+        self.words = pa.concat_arrays([self.words, words.cast(self.words.type)])
+        self.ids = pa.concat_arrays([self.ids, ids])
+
+
 class _Encoder:
     """A tokenizer that gives packed ids, with two short cuts where probing shows that they hold.
 
-    If it drops white space, each distinct word is encoded once. If it also leaves runs of a-z as
-    they are, such words go straight to its model.
+    If it drops white space, each distinct word is encoded once. If it also does nothing to a run of
+    A-Z and a-z but lower its case and part it from a stop or comma, that is done here for all words
+    at once, and the runs go straight to its model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
+        self.known = _KnownWords()
 
         def encode(text: str) -> bytes:
             return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
@@ -54,8 +88,12 @@ class _Encoder:
         word_by_word = b"".join(map(encode, _SPACING_PROBE.split()))
         self.drops_white_space = encode(_SPACING_PROBE) == word_by_word
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        unchanged = self._by_model(_LETTER_PROBES) == list(map(encode, _LETTER_PROBES))
-        self.passes_letters = unchanged and not any(map(str.isalpha, added))
+        self.passes_letters = not any(map(re.compile(r"[\w.,]+").fullmatch, added)) and all(
+            encode(f"{variant}{mark}") == self._by_model([letters])[0] + encode(mark)
+            for letters in _LETTER_PROBES
+            for variant in (letters, letters.upper())
+            for mark in ("", ".", ",")
+        )
 
     def _by_model(self, words: Sequence[str]) -> list[bytes]:
         tokenize = self.tokenizer.model.tokenize
@@ -68,31 +106,37 @@ class _Encoder:
         portions = (texts[at : at + _PORTION] for at in range(0, len(texts), _PORTION))
         return [_packed(encoding.ids) for portion in portions for encoding in encode(portion)]
 
-    def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self.known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(encoded, None))
-        letters = pc.match_substring_regex(vocabulary.take(new), "^[a-z]+$")
-        plain = letters.to_numpy(zero_copy_only=False) & self.passes_letters
-        for places, encode in ((new[plain], self._by_model), (new[~plain], self._in_full)):
-            encoded[places] = np.fromiter(encode(words[places].tolist()), object, len(places))
-        remembered = new[: _REMEMBERED_WORDS - len(self.known)]
-        pairs = zip(words[remembered], encoded[remembered])
-        self.known.update(pair for pair in pairs if len(pair[0]) <= _REMEMBERED_LENGTH)
-        return pa.array(encoded, pa.large_binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        hashes = hash_each(words)
+        ids = self.known.recall(words, hashes)
+        new = ids.is_null()
+        letters = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+        plain = pc.and_(new, pc.and_(letters, self.passes_letters))
+        for chosen, encode in ((plain, self._by_model), (pc.and_not(new, plain), self._in_full)):
+            encoded = encode(words.filter(chosen).to_numpy(zero_copy_only=False).tolist())
+            ids = pc.replace_with_mask(ids, chosen, pa.array(encoded, ids.type))
+        self.known.add(words.filter(new), hashes[np.asarray(new)], ids.filter(new))
+        return ids
+
+    def _encode_by_parts(self, vocabulary: pa.Array) -> pa.Array:
+        parted = pc.ascii_lower(vocabulary)
+        for mark in ".,":
+            parted = pc.replace_substring(parted, mark, f" {mark}")
+        plain = pc.match_substring_regex(vocabulary, "^[A-Za-z]+[.,]?$")
+        return _word_by_word(pc.if_else(plain, parted, vocabulary), self._encode_words)
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         if not self.drops_white_space:
             return self._in_full(texts.to_pylist())
-        words = Words.of(texts)
-        content, offsets = arrays.raw_bytes(self._encode_words(words.vocabulary).take(words.codes))
-        return [content[a:b].tobytes() for a, b in pairwise(offsets[arrays.bounds(words.counts)])]
+        encode = self._encode_by_parts if self.passes_letters else self._encode_words
+        return _word_by_word(texts, encode).to_pylist()
 
 
 def _cut(shared, capacity: int, separator: int, batches: Iterator[pa.RecordBatch]):
     ending, step = _packed([separator]), capacity * TOKEN.itemsize
     for chunk in arrays.chunks(batches, size=_CHUNK_BYTES):
         documents = [ids + ending for ids in shared.value.encode_all(chunk["text"])]
+        pa.default_memory_pool().release_unused()
         counts = np.array([-(-len(ids) // step) for ids in documents])
         pieces = [ids[at : at + step] for ids in documents for at in range(0, len(ids), step)]
         numbers = arrays.places(counts)

@@ -34,6 +34,13 @@ def lower_ascii(text: Column) -> Column:
     return F.when(only_ascii & F.is_valid_utf8(text), F.lower(text)).otherwise(exact)
 
 
+def hash_each(strings: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    contents = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashed = map(xxhash.xxh3_64_intdigest, contents, repeat(seed))
+    return np.fromiter(hashed, np.uint64, len(contents))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts end to end, as ``codes`` into a vocabulary of just these texts."""
@@ -52,9 +59,7 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashed = map(xxhash.xxh3_64_intdigest, distinct, repeat(seed))
-        return np.fromiter(hashed, np.uint64, len(distinct))[self.codes]
+        return hash_each(self.vocabulary, seed)[self.codes]
 
     def padded(self, width: int) -> "Words":
         """These words, with empty ones after each text that has some but fewer than ``width``."""

@@ -72,6 +72,7 @@ def test_plan_stays_small_for_a_trillion_pieces():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_odd_texts_get_the_ids_of_the_whole_text(spark, name):
     texts = [*ODD_TEXTS, "a<|endoftext|> <|startoftext|>b", "ΟΔΟΣ e\u0301 \u0301x it 's", "\u00a0"]
+    texts.append("The END. Then, mIxEd, so., it'S. <|ENDOFTEXT|> a.b Été.")
     docs = documents(spark, texts, (3, "one"), (None, "one"))
     expected = Counter(plain_pieces([*enumerate(texts), (3, "one")], name, 61))
     assert bag(token_pieces(docs, tokenizer_file(name), capacity=61)) == expected

@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from termshift.session import fill_in
 from termshift.sources.scratch import pin
 
+# Split skewed joins wherever they occur. And hand rows to Python in small batches: each is held
+# several times over outside the executor's heap, and tasks work on a few megabytes at a time.
+SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
+
 # Frames of a few numbers per row are broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -26,9 +33,9 @@ _MAX_LANE_ROWS = 200_000
 def identified(rows: DataFrame, id_col: str, name: str, /, **columns: Column) -> DataFrame:
     """The rows that have an id, with that id as the bigint ``name`` and only the given columns.
 
-    Every operator starts here, so this also lets Spark split skewed joins wherever they occur.
+    Every operator starts here, so this also applies those ``SETTINGS`` that are left open.
     """
-    fill_in(rows.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+    fill_in(rows.sparkSession, SETTINGS)
     return rows.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias(name),
         *(column.alias(alias) for alias, column in columns.items()),

@@ -12,7 +12,7 @@ import corpus_pipeline
 from termshift.llm import queries, statements
 from termshift.sources.scratch import pin
 from tests.llm.support import ODD_TEXTS, edited, prose, table
-from tests.support import bag
+from tests.support import bag, file_states
 
 TABLES = ("documents", "labels", "embeddings", "pages")
 STATEMENTS = {
@@ -79,6 +79,14 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     assert results == [[]] * len(everything)
 
 
+def test_pipeline_that_is_started_again_writes_nothing(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    pieces = bag(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
+    written = file_states(tmp_path)
+    assert pieces and bag(corpus_pipeline.run(spark, data_dir, str(tmp_path))) == pieces
+    assert file_states(tmp_path) == written
+
+
 def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     clean = {100 + n: prose(50 + n, 100) for n in range(30)}
     junk = {200 + n: prose(n, 50).upper().replace(" ", "!! ") for n in range(10)}

@@ -82,8 +82,8 @@ def number_rows(rows: np.ndarray) -> tuple[np.ndarray, int]:
 
 def least_by_group(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     """The smallest of the integers in each of ``count`` groups."""
-    least = np.full(count, np.iinfo(values.dtype).max, values.dtype)
-    np.minimum.at(least, groups, np.ascontiguousarray(values))
+    least = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, values.astype(np.int64))
     return least
 
 

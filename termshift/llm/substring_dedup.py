@@ -45,6 +45,8 @@ _RESULT = (
 
 def count_min_estimates(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
     """Add the counts into one count-min sketch, and read each key's estimate back from it."""
+    # ``add.at`` is fast only for NumPy's own type objects, not for copies that came with a task.
+    counts = counts.astype(np.uint32)
     estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
     for row in range(_SKETCH_DEPTH):
         hashed = arrays.scramble(keys.astype(np.uint64) | np.uint64(row << 32))

@@ -6,7 +6,8 @@ depends only on the capacity.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,10 @@ class Slots(NamedTuple):
     per_sequence: int
     offset: int
 
+    @property
+    def last_rank(self) -> int:
+        return self.first_rank + self.sequences * self.per_sequence - 1
+
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Place the longest pieces first, each into the fullest sequence that still has room."""
@@ -52,6 +57,44 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def file_by_rank(plan: Sequence[Slots]) -> tuple[dict[int, int], list[tuple[int, Slots]]]:
+    """Cut each length's ranks into even runs, as many as the plan has entries for that length.
+
+    Returns the ranks in a run by length, and each entry with every run that it touches. Short
+    pieces fill thousands of different gaps, yet joined by run a piece meets about two entries.
+    """
+    entries = Counter(slots.length for slots in plan)
+    run_ranks = {slots.length: slots.last_rank // entries[slots.length] + 1 for slots in plan}
+
+    def runs(slots: Slots) -> range:
+        ranks = run_ranks[slots.length]
+        return range(slots.first_rank // ranks, slots.last_rank // ranks + 1)
+
+    return run_ranks, [(run, slots) for slots in plan for run in runs(slots)]
+
+
+def _take_slots(ranked: DataFrame, plan: Sequence[Slots]) -> DataFrame:
+    """Each ``row`` with the place that the plan has for its ``length`` and rank, ``preceding``."""
+    spark = ranked.sparkSession
+    run_ranks, filed = file_by_rank(plan)
+    runs = local_frame(spark, list(run_ranks.items()), "length bigint, run_ranks bigint")
+    schema = ", ".join(f"{name} bigint" for name in ("run", *Slots._fields))
+    entries = local_frame(spark, [(run, *slots) for run, slots in filed], schema)
+
+    slot, each = F.col("preceding") - F.col("first_rank"), F.col("per_sequence")
+    return (
+        ranked.join(broadcast_if_few(runs), "length")
+        .withColumn("run", F.call_function("div", F.col("preceding"), F.col("run_ranks")))
+        .join(broadcast_if_few(entries), ["length", "run"])
+        .where((slot >= 0) & (slot < F.col("sequences") * each))
+        .select(
+            "row.*",
+            (F.col("first_sequence") + F.call_function("div", slot, each)).alias("sequence_id"),
+            (F.col("offset") + slot % each * F.col("length")).alias("offset"),
+        )
+    )
+
+
 def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, seed: int = 0) -> DataFrame:
     """Give each piece a ``sequence_id`` (from 0) and its ``offset`` there, without gaps.
 
@@ -72,20 +115,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, seed: int = 0) -> Da
     identity = [F.col("row.doc_id"), F.col("row.piece")]
     placed = stored.select("row", "length", F.xxhash64(*identity, F.lit(seed)).alias("lot"))
     ranked = with_preceding_total(placed, "length", histogram, F.lit(1), [F.col("lot"), *identity])
-
-    schema = ", ".join(f"{name} bigint" for name in Slots._fields)
-    slots = local_frame(pieces.sparkSession, plan_slots(histogram, capacity), schema)
-    slot = F.col("preceding") - F.col("first_rank")
-    each = F.col("per_sequence")
-    return (
-        ranked.join(broadcast_if_few(slots), "length")
-        .where((slot >= 0) & (slot < F.col("sequences") * each))
-        .select(
-            "row.*",
-            (F.col("first_sequence") + F.call_function("div", slot, each)).alias("sequence_id"),
-            (F.col("offset") + slot % each * F.col("length")).alias("offset"),
-        )
-    )
+    return _take_slots(ranked, plan_slots(histogram, capacity))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termshift.llm.frames import with_preceding_total
-from termshift.llm.packing import assemble_sequences, pack_pieces, plan_slots
+from termshift.llm.packing import assemble_sequences, file_by_rank, pack_pieces, plan_slots
 from termshift.llm.queries import TOKENIZER_FILE, packed_documents
 from termshift.llm.tokens import token_pieces
 from tests.llm.support import ODD_TEXTS, documents, table
@@ -69,6 +69,21 @@ def test_plan_stays_small_for_a_trillion_pieces():
     assert len(plan) < 100_000
 
 
+def test_piece_meets_few_entries_even_where_its_length_fills_many_gaps():
+    histogram = dict.fromkeys(range(1025, 2048), 10**6) | {1: 6 * 10**11}
+    plan = plan_slots(histogram, 2048)
+    run_ranks, filed = file_by_rank(plan)
+    assert sum(slots.length == 1 for slots in plan) > 1000 and len(filed) < 2 * len(plan)
+    assert sum(run_ranks[1] for _, slots in filed if slots.length == 1) <= 2 * histogram[1]
+
+
+def test_short_pieces_fill_gaps_of_every_size(spark):
+    lengths = [*range(33, 64)] * 3 + [1] * 1201 + [3] * 100
+    pieces = table(spark, [(n, 0, length) for n, length in enumerate(lengths)], PIECES)
+    packed = dicts(pack_pieces(pieces, capacity=64))
+    assert gapless_loads(packed) == best_fit_decreasing(lengths, 64)
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_odd_texts_get_the_ids_of_the_whole_text(spark, name):
     texts = [*ODD_TEXTS, "a<|endoftext|> <|startoftext|>b", "ΟΔΟΣ e\u0301 \u0301x it 's", "\u00a0"]

@@ -181,34 +181,52 @@ class TreeIndex:
         visits = int(np.searchsorted(recall_by_visits, min(wanted, 1.0)))
         return Calibration(visits, float(recall_by_visits[visits]))
 
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest in the visited leaves."""
-        spark, width = queries.sparkSession, self.width
-        blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), 1)
+    def deal(self, queries: DataFrame, k: int, visits: int) -> tuple[DataFrame, DataFrame]:
+        """The rows and their visitors, each under every ``shelf`` and ``block`` where they meet.
+
+        A shelf is copied once for each block of its own visitors, and not at all if it has none.
+        """
+        spark = queries.sparkSession
         routed = queries.mapInArrow(
-            partial(_route, share(spark, self.directory), width, visits, k),
+            partial(_route, share(spark, self.directory), self.width, visits, k),
             "vec_id bigint, vector array<double>, "
             "stops array<struct<first: bigint, last: bigint, leaves: array<bigint>>>",
         )
-        visitors = routed.select("vec_id", "vector", F.inline("stops")).select(
+        stops = pin(routed).select("vec_id", "vector", F.inline("stops"))
+        # The shelves of a large leaf have the same visitors, so this is at most one row per leaf.
+        crowds = stops.groupBy("first").count().collect()
+        blocks = {first: math.ceil(count / _QUERIES_PER_BLOCK) for first, count in crowds}
+
+        visited = local_frame(spark, list(blocks.items()), "first bigint, blocks bigint")
+        visitors = stops.join(F.broadcast(visited), "first").select(
             F.explode(F.sequence("first", "last")).alias("shelf"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
+            F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"),
             "vec_id",
             "vector",
             F.col("leaves").cast("array<int>"),
         )
         places = local_frame(
             spark,
-            [(leaf, own.start, len(own)) for leaf, own in self.directory.shelves.items()],
-            "leaf int, first bigint, shelves bigint",
+            [
+                (leaf, own.start, len(own), blocks[own.start])
+                for leaf, own in self.directory.shelves.items()
+                if own.start in blocks
+            ],
+            "leaf int, first bigint, shelves bigint, blocks bigint",
         )
         shelved = self.rows.join(F.broadcast(places), "leaf").select(
             (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shelves"))).alias("shelf"),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint"))).alias("block"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
             "vec_id",
             "vector",
             "leaf",
         )
+        return shelved, visitors
+
+    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest in the visited leaves."""
+        width = self.width
+        shelved, visitors = self.deal(queries, k, visits)
         found = (
             shelved.groupBy("shelf", "block")
             .cogroup(visitors.groupBy("shelf", "block"))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from termshift.llm import neighbours
 from termshift.llm.kmeans_tree import KMeansTree
 from termshift.llm.neighbours import build_index, nearest_neighbours, usable_vectors
 from termshift.llm.queries import embedding_neighbours
@@ -59,6 +60,21 @@ def test_clustered_data_needs_few_visits_and_calibration_carries_over(spark):
     assert recall(index.search(queries, 10, strict.visits), points, [*range(0, 3000, 20)]) >= 0.93
 
 
+def test_shelf_is_copied_only_for_its_own_visitors(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    points = random.normal(scale=50, size=(20, 4)).repeat(50, axis=0) + random.random((1000, 4))
+    rows = table(spark, list(enumerate(points.tolist())), VECTORS)
+    vectors = usable_vectors(rows, "vec_id", "embedding")
+    index = build_index(vectors, leaf_rows=24)
+    in_one_block = bag(index.search(vectors, 3, visits=2))
+
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 20)
+    assert bag(index.search(vectors, 3, visits=2)) == in_one_block
+    # All queries together would make 50 blocks.
+    assert 1000 < index.deal(vectors, 3, visits=2)[0].count() < 5 * 1000
+    assert index.deal(vectors.where("vec_id = 0"), 3, visits=2)[0].count() < 100
+
+
 def test_mass_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
     rows = [(n, [1.0, 1.0] if n % 3 == 0 else [n + 5.0, 2.0]) for n in range(600)]
     vectors = table(spark, rows, VECTORS)

@@ -151,10 +151,11 @@ def filter_urls(
     that blocked it, or null).
 
     A URL that is null or has no ``://`` has an empty host and path, no aliases, and is allowed.
-    Null HTML and unreadable links give no aliases, and cycles are harmless. Repeated rows give one
-    row. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    Bytes that are not UTF-8 are read as U+FFFD. Null HTML and unreadable links give no aliases, and
+    cycles are harmless. Repeated rows give one row. Rows without an id are left out, other columns
+    are ignored, and no rows give no rows.
     """
-    url = F.col(url_col).cast("string")
+    url = F.make_valid_utf8(F.col(url_col).cast("string"))
     crawled = identified(pages, id_col, "page_id", url=url, html=text_of(html_col))
     edges = alias_edges(crawled)
     if redirects is not None:

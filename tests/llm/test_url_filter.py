@@ -67,6 +67,13 @@ def test_blocks_reach_aliases_unless_they_are_explicitly_allowed(spark):
     assert found == {n: expected for n, (*_, expected) in enumerate(cases)}
 
 
+def test_bytes_that_are_not_utf8_hide_no_alias(spark):
+    row = (1, b"http://one.test/caf\xe9", b"\xff" + canonical("http://bad.test/").encode())
+    pages = table(spark, [row], "page_id bigint, url binary, html binary")
+    result = filter_urls(pages, [Rule("block", "bad.test")])
+    assert by_key(result, "page_id", "path", "verdict") == {1: ("/caf\ufffd", "block")}
+
+
 def test_without_rules_all_is_allowed(spark):
     result = filter_urls(table(spark, [(1, "http://a.test/", None)], PAGES), [])
     assert by_key(result, "page_id", "rule", "verdict") == {1: (None, "allow")}

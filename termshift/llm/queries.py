@@ -11,7 +11,7 @@ from termshift.llm.language_id import identify_languages, train_language_model
 from termshift.llm.mixing import mix_sources, repeating_weights
 from termshift.llm.near_dedup import near_duplicates
 from termshift.llm.neighbours import nearest_neighbours
-from termshift.llm.packing import pack_pieces
+from termshift.llm.packing import assemble_sequences, pack_pieces
 from termshift.llm.quality import quality_scores
 from termshift.llm.substring_dedup import remove_repeated_passages
 from termshift.llm.tokens import token_pieces
@@ -78,15 +78,23 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_file, capacity=SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of the documents in a training sequence, with a checksum of its ids.
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, capacity=SEQUENCE_TOKENS)
-    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_pieces(summed, capacity=SEQUENCE_TOKENS)
+    summed = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack_pieces(summed.drop("token_ids"), capacity=SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of the sequences that ``packing_manifest`` describes for the same documents."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), capacity=SEQUENCE_TOKENS))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

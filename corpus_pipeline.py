@@ -9,14 +9,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termshift.errors import NotFound
 from termshift.llm.exact_dedup import drop_exact_duplicates
 from termshift.llm.mixing import mixed_documents
 from termshift.llm.near_dedup import drop_near_duplicates
 from termshift.llm.quality import drop_low_quality
-from termshift.llm.queries import SOURCE_WEIGHTS, packing_manifest, read_table
+from termshift.llm.queries import SOURCE_WEIGHTS, packing_manifest, read_table, training_sequences
 from termshift.session import build_session
 from termshift.sources.scratch import scope, temporary_folder
-from termshift.sources.stored import write_once
+from termshift.sources.stored import find, write, write_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,13 +68,26 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def export_sequences(spark: SparkSession, out_dir: str, folder: str) -> None:
+    """Write the token ids of the sequences that a run in ``out_dir`` planned, to a new folder."""
+    mixed = find(spark, f"{out_dir}/mixing")
+    if mixed is None:
+        raise NotFound(f"no run has finished mixing in {out_dir}")
+    with scope(spark):
+        write(training_sequences(mixed.read(spark)), folder)
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("out_dir", help="the folder for the result of each stage")
+    parser.add_argument("--sequences", help="a new folder for the token ids of the sequences")
     options = parser.parse_args()
-    run(build_session(), options.data_dir, options.out_dir)
+    spark = build_session()
+    run(spark, options.data_dir, options.out_dir)
+    if options.sequences:
+        export_sequences(spark, options.out_dir, options.sequences)
 
 
 if __name__ == "__main__":

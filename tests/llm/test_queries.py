@@ -1,5 +1,6 @@
 """The standing queries equal their SQL, and the pipeline's stages take effect in turn."""
 
+import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from termshift.errors import NotFound
 from termshift.llm import queries, statements
 from termshift.sources.scratch import pin
 from tests.llm.support import ODD_TEXTS, edited, prose, table
-from tests.support import bag, file_states
+from tests.support import bag, by_key, dicts, file_states
 
 TABLES = ("documents", "labels", "embeddings", "pages")
 STATEMENTS = {
@@ -79,12 +81,32 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     assert results == [[]] * len(everything)
 
 
-def test_pipeline_that_is_started_again_writes_nothing(spark, data_root, tmp_path):
-    data_dir = str(data_root / "sf0.001")
-    pieces = bag(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
-    written = file_states(tmp_path)
-    assert pieces and bag(corpus_pipeline.run(spark, data_dir, str(tmp_path))) == pieces
-    assert file_states(tmp_path) == written
+@pytest.fixture(scope="module")
+def finished(spark, data_root, tmp_path_factory) -> tuple[str, str, pa.Table]:
+    """The input folder, the output folder and the manifest of one run of the pipeline."""
+    data_dir, out_dir = str(data_root / "sf0.001"), str(tmp_path_factory.mktemp("prepared"))
+    return data_dir, out_dir, corpus_pipeline.run(spark, data_dir, out_dir).toArrow()
+
+
+def test_pipeline_that_is_started_again_writes_nothing(spark, finished):
+    data_dir, out_dir, manifest = finished
+    pieces, written = bag(manifest), file_states(out_dir)
+    assert pieces and bag(corpus_pipeline.run(spark, data_dir, out_dir)) == pieces
+    assert file_states(out_dir) == written
+
+
+def test_exported_sequences_hold_each_piece_where_the_manifest_says(spark, finished, tmp_path):
+    _, out_dir, manifest = finished
+    folder = str(tmp_path / "sequences")
+    with pytest.raises(NotFound):
+        corpus_pipeline.export_sequences(spark, str(tmp_path), folder)
+    corpus_pipeline.export_sequences(spark, out_dir, folder)
+
+    tokens, pieces = by_key(spark.read.parquet(folder), "sequence_id", "token_ids"), dicts(manifest)
+    assert sum(map(len, tokens.values())) == 4 * sum(piece["length"] for piece in pieces)
+    for piece in pieces:
+        own = tokens[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]]
+        assert zlib.crc32(own) == piece["ids_crc32"]
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tmp_path):

@@ -34,6 +34,7 @@ def tied_groups(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node
     merges into its lowest-ranked neighbour under a fresh hash, which removes a constant share of
     the nodes. The number of passes grows with the logarithm of the graph, not with its chains.
+    Each pass stores one table, its stars, and works its merges out from them.
     """
     hubs = (
         links.groupBy("invoice_id")
@@ -43,13 +44,12 @@ def tied_groups(links: DataFrame) -> DataFrame:
     edges = links.join(splittable(hubs), "invoice_id").select("a", F.col("service_id").alias("b"))
     merges = []
     while True:
-        edges = pin(edges.where(F.col("a") != F.col("b")).distinct())
+        edges = pin(_stars(edges.where(F.col("a") != F.col("b")).distinct(), seed=len(merges)))
         if edges.isEmpty():
             break
-        edges = pin(_stars(edges, seed=len(merges)))
-        merges.append(pin(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(_lowest_neighbours(edges, seed=len(merges)))
         for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, "merged"), end)
+            edges = edges.join(splittable(merges[-1]).toDF(end, "merged"), end)
             edges = edges.withColumn(end, F.col("merged")).drop("merged")
 
     labels = merges.pop() if merges else edges.toDF("service_id", "label")

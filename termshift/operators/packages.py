@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from termshift import defaults
 from termshift.errors import InvalidCampaign
-from termshift.functions.text import contains_keyword, id_list
+from termshift.functions.text import captured, contains_keyword, id_list
 from termshift.operators.joins import broadcast_if_small
 
 LISTING_LANGUAGE = "en_us"
 
+_ANCHOR_SIZES = (3, 2, 1)
+
 
 def name_matches(keyword: str) -> Column:
     """Whether a name, in any language, holds the keyword. An empty keyword means the default."""
@@ -50,20 +52,18 @@ def require_packages(package_names: DataFrame, keyword: str, exclude_ids: str =
 def match_keywords(keywords: DataFrame, package_names: DataFrame) -> DataFrame:
     """Distinct ``keyword`` and ``package_id`` for a whole table of keywords.
 
-    A name can match only if it contains the keyword's first three literal characters in a row, so
-    keywords meet names in an equi-join on that trigram. The empty text stands in for it where a
-    keyword is too short to have one.
+    A name can match only if it contains the keyword's anchor: its longest run of literal
+    characters, up to three. So keywords meet names in an equi-join on that text. Only a keyword of
+    nothing but wildcards meets every name, and it selects all that are long enough.
     """
-    anchored = keywords.select(
-        "keyword", F.regexp_extract(F.lower("keyword"), "[^%_]{3}", 0).alias("trigram")
-    ).distinct()
-    trigrams = F.regexp_extract_all(F.lower("name"), F.lit("(?s)(?=(...))."), 1)
+    anchors = (captured(F.lower("keyword"), f"[^%_]{{{size}}}", 0) for size in _ANCHOR_SIZES)
+    anchored = keywords.select("keyword", F.coalesce(*anchors, F.lit("")).alias("anchor"))
+    patterns = (F.lit(f"(?s)(?=(.{{{size}}})).") for size in _ANCHOR_SIZES)
+    parts = F.concat(*(F.regexp_extract_all(F.lower("name"), pattern, 1) for pattern in patterns))
     indexed = package_names.select(
-        "package_id",
-        "name",
-        F.explode(F.array_distinct(F.array_append(trigrams, ""))).alias("trigram"),
+        "package_id", "name", F.explode(F.array_distinct(F.array_append(parts, ""))).alias("anchor")
     )
-    matches = indexed.join(anchored, "trigram").where(
+    matches = indexed.join(anchored.distinct(), "anchor").where(
         contains_keyword(F.col("name"), F.col("keyword"))
     )
     return matches.select("keyword", "package_id").distinct()

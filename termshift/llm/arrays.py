@@ -94,6 +94,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _byte_places(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """In parcels of so many entries each: where all entries have their first byte, their second...
+
+    This takes no step per parcel, because in a huge corpus a parcel holds only an entry or two.
+    """
+    place, stride = np.repeat(bounds(counts)[:-1] * width, counts), np.repeat(counts, counts)
+    place += places(counts)
+    for _ in range(width):
+        yield place
+        place = place + stride
+
+
 def pack(entries: np.ndarray, targets: np.ndarray, origin: int) -> pa.Table:
     """Rows of ``PARCELS`` that carry each entry to its target, in the entries' order.
 
@@ -104,12 +116,16 @@ def pack(entries: np.ndarray, targets: np.ndarray, origin: int) -> pa.Table:
     rows = entries[order].view(np.uint8).reshape(len(entries), entries.itemsize)
     targets = targets[order].astype(np.int64)
     starts = run_starts(targets)
-    contents = [rows[start:end].T.tobytes() for start, end in pairwise([*starts, len(targets)])]
+    counts, content = np.diff(starts, append=len(targets)), np.empty(rows.size, np.uint8)
+    for byte, place in enumerate(_byte_places(counts, entries.itemsize)):
+        content[place] = rows[:, byte]
+    buffers = map(pa.py_buffer, (bounds(counts) * entries.itemsize, content))
+    contents = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers])
     return pa.table(
         {
             "target": targets[starts],
             "origin": np.full(len(starts), origin, np.int64),
-            "entries": pa.array(contents, pa.binary()),
+            "entries": contents.cast(pa.binary()),
         }
     )
 
@@ -117,9 +133,8 @@ def pack(entries: np.ndarray, targets: np.ndarray, origin: int) -> pa.Table:
 def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The entries in rows of ``PARCELS``, and where each came from."""
     content, offsets = raw_bytes(contiguous(parcels["entries"]))
-    rows = np.empty((len(content) // dtype.itemsize, dtype.itemsize), np.uint8)
-    for start, end in pairwise(offsets):
-        planes = content[start:end].reshape(dtype.itemsize, -1)
-        rows[start // dtype.itemsize : end // dtype.itemsize] = planes.T
     counts = np.diff(offsets) // dtype.itemsize
+    rows = np.empty((counts.sum(), dtype.itemsize), np.uint8)
+    for byte, place in enumerate(_byte_places(counts, dtype.itemsize)):
+        rows[:, byte] = content[place]
     return rows.ravel().view(dtype), np.repeat(parcels["origin"].to_numpy(), counts)

@@ -32,11 +32,12 @@ def test_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     assert len(one) == 50 and one == other
 
 
+@pytest.mark.parametrize("receivers", [7, 8_000_000])
 @pytest.mark.parametrize("count", [0, 1, 500])
-def test_parcels_carry_each_entry_to_its_target(count):
+def test_parcels_carry_each_entry_to_its_target(count, receivers):
     entries = np.zeros(count, [("key", "<u8"), ("flag", "?")])
     entries["key"], entries["flag"] = np.arange(count) * 99_991, np.arange(count) % 3 == 0
-    targets = entries["key"] % np.uint64(7)
+    targets = entries["key"] % np.uint64(receivers)
     parcels = arrays.pack(entries, targets, origin=4)
     unpacked, origins = arrays.unpack(parcels, entries.dtype)
     assert parcels["target"].to_pylist() == sorted(set(targets.tolist()))

@@ -6,6 +6,7 @@ import re
 import string
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
@@ -29,6 +30,9 @@ _HTTP_HEAD = (
 )
 _GZIP_LEVEL = 3
 _BATCH_BYTES = 4 << 20
+# Spark limits a file by its lines, so records are handed over in lines of about equal size.
+_LINES_PER_FILE = 32
+_RENAMES_AT_ONCE = 16
 _SCANNED = pa.schema(
     {
         "file": pa.string(),
@@ -70,19 +74,41 @@ def _page_record(page: dict, date: str) -> bytes:
     return warc_format.encode_record(headers, _HTTP_HEAD % len(payload))
 
 
-def _encode(date: str, compress: bool, batches: Iterator[pa.RecordBatch]):
-    """Each record without the bytes that the text writer adds as its line separator."""
+def _encode(date: str, compress: bool, line_bytes: int, batches: Iterator[pa.RecordBatch]):
+    """Records in runs of ``line_bytes``, each without the end that the text writer adds to it."""
 
-    def line(record: bytes) -> bytes:
-        if not compress:
-            return record.removesuffix(warc_format.RECORD_END)
-        member = warc_format.gzip_member(record, _GZIP_LEVEL)
-        # A member ends with the top byte of its size. Where that is not 0, an empty one follows.
-        return (member + warc_format.gzip_member(b"", _GZIP_LEVEL) if member[-1] else member)[:-1]
+    def line(records: bytes) -> pa.RecordBatch:
+        if compress and records[-1]:
+            # A member ends with the top byte of its size. If that is not 0, an empty one follows.
+            records += warc_format.gzip_member(b"", _GZIP_LEVEL)
+        unended = records.removesuffix(_line_end(compress))
+        return pa.record_batch({"line": pa.array([unended], pa.binary())})
 
+    held = bytearray()
     for chunk in arrays.chunks(batches, ["payload"]):
-        lines = [line(_page_record(page, date)) for page in chunk.to_pylist()]
-        yield pa.record_batch({"line": pa.array(lines, pa.binary())})
+        for page in chunk.to_pylist():
+            record = _page_record(page, date)
+            held += warc_format.gzip_member(record, _GZIP_LEVEL) if compress else record
+            if len(held) >= line_bytes:
+                yield line(bytes(held))
+                held.clear()
+    if held:
+        yield line(bytes(held))
+
+
+def _line_end(compress: bool) -> bytes:
+    return b"\0" if compress else warc_format.RECORD_END
+
+
+def _name_as_archives(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Give the text writer's files their suffix. Each is a remote call, so many run at once."""
+
+    def rename(name: str) -> None:
+        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
+
+    written = [name for name in files.children(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written))
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -108,13 +134,14 @@ def write_archives(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 100,
     compress: bool = True,
-    records_per_file: int = 10_000,
+    file_bytes: int = 64 << 20,
 ) -> None:
     """Write a WARC 1.1 record per page into a new folder, by default one gzip member each.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is a response
     and the others are revisits of it, without payload. ``captured_at`` defaults to now. The bytes
     go through Spark's own file writer, so any file system will do and a retried task is harmless.
+    An archive ends at about ``file_bytes``, or later where single records are a large part of that.
 
     Null HTML is an empty payload. A null URL becomes ``urn:page:<id>``, and blanks, line breaks and
     other characters that a URL may not hold are percent-encoded. Repeated rows each get a record.
@@ -127,16 +154,13 @@ def write_archives(
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     (
         captured.join(broadcast_if_few(revisits), "page_id", "left")
-        .mapInArrow(partial(_encode, date, compress), "line binary")
+        .mapInArrow(partial(_encode, date, compress, file_bytes // _LINES_PER_FILE), "line binary")
         .select(F.col("line").cast("string"))
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", records_per_file)
-        .text(folder, "none", lineSep="\0" if compress else warc_format.RECORD_END.decode())
+        .option("maxRecordsPerFile", _LINES_PER_FILE)
+        .text(folder, "none", lineSep=_line_end(compress).decode())
     )
-    for name in files.children(spark, folder):
-        if name.endswith(".txt"):
-            renamed = name.removesuffix("txt") + ("warc.gz" if compress else "warc")
-            files.rename(spark, f"{folder}/{name}", f"{folder}/{renamed}")
+    _name_as_archives(spark, folder, ".warc.gz" if compress else ".warc")
 
 
 def _scanned_row(file: str, item: warc_format.Record | warc_format.Gap) -> dict:

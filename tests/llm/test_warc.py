@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -86,7 +87,7 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     rows = list(zip(range(9), urls, htmls))
     folder = str(tmp_path / "archives")
     pages = table(spark, [*rows, rows[2], (None, "http://a.test/", "")], PAGES)
-    write_archives(pages, folder, compress=compress, records_per_file=2)
+    write_archives(pages, folder, compress=compress, file_bytes=32_000)
 
     log = str(tmp_path / "quarantine")
     records = dicts(with_originals(quarantine_gaps(scan_archives(spark, folder), log), "payload"))
@@ -103,6 +104,17 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     assert (gzip.decompress(content) if compress else content).count(b"\r\nPage-ID: ") == 10
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_archives_end_at_their_size_whatever_the_number_of_records(spark, tmp_path, compress):
+    rows = [(n, None, prose(n, 150 if n < 600 else 2)) for n in range(3000)]
+    pages, folder = table(spark, rows, PAGES).coalesce(1), tmp_path / "archives"
+    write_archives(pages, str(folder), compress=compress, file_bytes=256_000)
+    sizes = [path.stat().st_size for path in folder.glob("part-*.warc*")]
+    assert len(sizes) > 4 and max(sizes) < 1.25 * 256_000
+    records = scan_archives(spark, str(folder)).select("reason", "payload")
+    assert bag(records) == Counter((None, html.encode()) for _, _, html in rows)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, LIMIT])
 def test_gaps_go_to_the_quarantine_log(spark, tmp_path, caplog, whole_file_bytes):
     folder, log = tmp_path / "in", str(tmp_path / "quarantine")

@@ -5,6 +5,7 @@ counts gives the same packing as best-fit-decreasing over all pieces of the corp
 depends only on the capacity.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from termshift.llm.frames import broadcast_if_few, local_frame, with_preceding_total
 from termshift.sources.scratch import pin
 
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+
 
 class Slots(NamedTuple):
     """Room for ``per_sequence`` pieces of one length, from ``offset``, in consecutive sequences."""
@@ -73,18 +76,36 @@ def file_by_rank(plan: Sequence[Slots]) -> tuple[dict[int, int], list[tuple[int,
     return run_ranks, [(run, slots) for slots in plan for run in runs(slots)]
 
 
-def _take_slots(ranked: DataFrame, plan: Sequence[Slots]) -> DataFrame:
-    """Each ``row`` with the place that the plan has for its ``length`` and rank, ``preceding``."""
-    spark = ranked.sparkSession
-    run_ranks, filed = file_by_rank(plan)
-    runs = local_frame(spark, list(run_ranks.items()), "length bigint, run_ranks bigint")
+def scattering_stride(count: int) -> int:
+    """A step that visits each of ``count`` ranks once, and keeps successive visits far apart."""
+    stride = round(count * _GOLDEN_SECTION)
+    while math.gcd(stride, count) > 1:
+        stride += 1
+    return stride
+
+
+def _take_slots(ordered: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    """Each ``row`` with a planned place, given how many of its ``length`` are ``preceding`` it.
+
+    Copies of a piece follow each other in any repeatable order, and successive ranks share a
+    sequence. So ranks are handed out in strides, lest a model see a text twice in one context.
+    """
+    spark = ordered.sparkSession
+    run_ranks, filed = file_by_rank(plan_slots(histogram, capacity))
+    lengths = local_frame(
+        spark,
+        [(length, n, scattering_stride(n), run_ranks[length]) for length, n in histogram.items()],
+        "length bigint, pieces bigint, stride bigint, run_ranks bigint",
+    )
     schema = ", ".join(f"{name} bigint" for name in ("run", *Slots._fields))
     entries = local_frame(spark, [(run, *slots) for run, slots in filed], schema)
 
-    slot, each = F.col("preceding") - F.col("first_rank"), F.col("per_sequence")
+    rank = F.col("preceding").cast("decimal(38)") * F.col("stride") % F.col("pieces")
+    slot, each = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     return (
-        ranked.join(broadcast_if_few(runs), "length")
-        .withColumn("run", F.call_function("div", F.col("preceding"), F.col("run_ranks")))
+        ordered.join(broadcast_if_few(lengths), "length")
+        .withColumn("rank", rank.cast("bigint"))
+        .withColumn("run", F.call_function("div", F.col("rank"), F.col("run_ranks")))
         .join(broadcast_if_few(entries), ["length", "run"])
         .where((slot >= 0) & (slot < F.col("sequences") * each))
         .select(
@@ -102,8 +123,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, seed: int = 0) -> Da
     the planned slot for its rank among the pieces of its length, in an order drawn from ``seed``.
 
     All columns are kept, except that earlier ones named ``sequence_id`` or ``offset`` are replaced.
-    Repeated rows each get a slot. A length that is null or outside 1 to ``capacity`` is refused.
-    No rows give no rows.
+    Repeated rows each get a slot, in different sequences if their length fills several times as
+    many. A length that is null or outside 1 to ``capacity`` is refused. No rows give no rows.
     """
     row = F.struct("*").alias("row")
     stored = pin(pieces.drop("sequence_id", "offset").select(row, F.col("length").cast("bigint")))
@@ -114,8 +135,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, seed: int = 0) -> Da
 
     identity = [F.col("row.doc_id"), F.col("row.piece")]
     placed = stored.select("row", "length", F.xxhash64(*identity, F.lit(seed)).alias("lot"))
-    ranked = with_preceding_total(placed, "length", histogram, F.lit(1), [F.col("lot"), *identity])
-    return _take_slots(ranked, plan_slots(histogram, capacity))
+    ordered = with_preceding_total(placed, "length", histogram, F.lit(1), [F.col("lot"), *identity])
+    return _take_slots(ordered, histogram, capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

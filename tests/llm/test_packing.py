@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termshift.llm.frames import with_preceding_total
-from termshift.llm.packing import assemble_sequences, file_by_rank, pack_pieces, plan_slots
+from termshift.llm.packing import (
+    assemble_sequences,
+    file_by_rank,
+    pack_pieces,
+    plan_slots,
+    scattering_stride,
+)
 from termshift.llm.queries import TOKENIZER_FILE, packed_documents
 from termshift.llm.tokens import token_pieces
 from tests.llm.support import ODD_TEXTS, documents, table
@@ -108,6 +114,18 @@ def test_hot_length_repeated_rows_and_other_columns(spark):
     assert {(row["lane"], row["row"], row["preceding"]) for row in packed} == {("extra",) * 3}
 
 
+def test_strides_reach_every_rank_once():
+    for count in range(1, 300):
+        assert len({n * scattering_stride(count) % count for n in range(count)}) == count
+
+
+def test_copies_of_a_piece_go_to_different_sequences(spark):
+    rows = [(n, 0, (4, 5, 16)[n % 3]) for n in range(300)] * 3
+    packed = dicts(pack_pieces(table(spark, rows, PIECES), capacity=32))
+    assert len({(row["doc_id"], row["sequence_id"]) for row in packed}) == len(rows)
+    assert gapless_loads(packed) == best_fit_decreasing([row[2] for row in rows], 32)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_one_huge_group_is_ranked_in_all_tasks(spark):
     rows = spark.range(20_000).withColumn("length", F.lit(5))

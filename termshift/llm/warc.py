@@ -1,6 +1,5 @@
 """Writing pages to WARC archives, and reading archives back however damaged they are."""
 
-import hashlib
 import logging
 import re
 import string
@@ -58,7 +57,7 @@ def _record_id(page_id: int, digest: str) -> str:
 
 def _page_record(page: dict, date: str) -> bytes:
     page_id, payload, original = page["page_id"], page["payload"], page["original"]
-    digest = hashlib.sha256(payload).hexdigest()
+    digest = page["digest"].hex()
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": _record_id(page_id, digest),
@@ -112,16 +111,15 @@ def _name_as_archives(spark: SparkSession, folder: str, suffix: str) -> None:
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """The pages whose payload a smaller id has too, with the smallest as ``original``."""
-    large = pages.where(F.octet_length("payload") >= min_bytes)
-    digests = pin(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    """Each ``page_id`` and ``digest`` that a smaller id has too, with the least as ``original``."""
+    digests = pin(pages.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest"))
     firsts = pin(
         digests.groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
         .where(F.col("original") < F.col("last"))
     )
     later = digests.join(firsts, "digest").where(F.col("page_id") > F.col("original"))
-    return later.groupBy("page_id").agg(F.min("original").alias("original"))
+    return later.select("page_id", "digest", "original").distinct()
 
 
 def write_archives(
@@ -144,16 +142,18 @@ def write_archives(
     An archive ends at about ``file_bytes``, or later where single records are a large part of that.
 
     Null HTML is an empty payload. A null URL becomes ``urn:page:<id>``, and blanks, line breaks and
-    other characters that a URL may not hold are percent-encoded. Repeated rows each get a record.
-    Rows without an id are left out, other columns are ignored, and no rows give an empty archive.
+    other characters that a URL may not hold are percent-encoded. Rows that share an id each get a
+    record, by their own payload. Rows without an id are left out, other columns are ignored, and no
+    rows give an empty archive.
     """
     spark = pages.sparkSession
     url, payload = F.col(url_col).cast("string").cast("binary"), text_of(html_col).cast("binary")
-    captured = identified(pages, id_col, "page_id", url=url, payload=payload)
+    digest = F.unhex(F.sha2(payload, 256))
+    captured = identified(pages, id_col, "page_id", url=url, payload=payload, digest=digest)
     revisits = pin(_revisits(captured, min_revisit_bytes))
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     (
-        captured.join(broadcast_if_few(revisits), "page_id", "left")
+        captured.join(broadcast_if_few(revisits, row_weight=3), ["page_id", "digest"], "left")
         .mapInArrow(partial(_encode, date, compress, file_bytes // _LINES_PER_FILE), "line binary")
         .select(F.col("line").cast("string"))
         .write.mode("errorifexists")

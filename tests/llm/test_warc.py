@@ -104,6 +104,17 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     assert (gzip.decompress(content) if compress else content).count(b"\r\nPage-ID: ") == 10
 
 
+def test_pages_that_share_an_id_each_keep_their_payload(spark, tmp_path):
+    first, second, own = (prose(n, 90) for n in range(3))
+    htmls = [(1, first), (2, second), (3, first), (3, second), (3, own), (3, "short")]
+    folder = str(tmp_path / "archives")
+    write_archives(table(spark, [(n, None, html) for n, html in htmls], PAGES), folder)
+    records = dicts(with_originals(scan_archives(spark, folder), "payload"))
+    payloads = [(row["original"] or row)["payload"].decode() for row in records]
+    assert Counter(payloads) == Counter(html for _, html in htmls)
+    assert Counter(row["record_type"] for row in records) == {"response": 4, "revisit": 2}
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_archives_end_at_their_size_whatever_the_number_of_records(spark, tmp_path, compress):
     rows = [(n, None, prose(n, 150 if n < 600 else 2)) for n in range(3000)]

@@ -5,6 +5,7 @@ All operators treat odd input alike:
 * They read only the columns that they are told to, so other columns may have any name.
 * A row without an id cannot be named in a result, and is left out.
 * Rows that share an id are copies of one document. Each operator says how it returns them.
+  Where one row must stand for all, it is that with the longest text, and the same in every run.
 * A null text is an empty text, and a text is read to its end however long it is.
 * An empty input gives an empty result with the usual columns.
 """

@@ -5,7 +5,14 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termshift.llm.frames import broadcast_if_few, identified, kept_rows, salted_join, text_of
+from termshift.llm.frames import (
+    broadcast_if_few,
+    identified,
+    kept_rows,
+    precedence,
+    salted_join,
+    text_of,
+)
 from termshift.llm.words import lower_ascii
 from termshift.sources.scratch import pin
 
@@ -30,24 +37,29 @@ def exact_duplicates(
     document. Groups shrink to one row in each task before a shuffle, and large ones are salted for
     the comparison, so one text may make up most of the corpus.
 
-    Null and empty texts form one group. Repeated rows are one document and give one row. Rows
-    without an id are left out, other columns are ignored, and no rows give no rows.
+    Null and empty texts form one group. Rows that share an id are one document, with the longest of
+    their texts, and give one row. Rows without an id are left out, other columns are ignored, and
+    no rows give no rows.
     """
     chosen = {"smallest": F.min, "largest": F.max}[keep]
-    texts = identified(docs, id_col, "doc_id", text=text_of(text_col))
+    texts = identified(docs, id_col, "doc_id", text=text_of(text_col), version=precedence(text_col))
     content = (lower_ascii(F.col("text")) if fold_case else F.col("text")).cast("binary")
 
     digests = pin(
-        texts.select("doc_id", F.unhex(F.sha2(content, 256)).alias("sha256"))
+        texts.select("doc_id", "version", F.unhex(F.sha2(content, 256)).alias("sha256"))
         .groupBy("doc_id")
-        .agg(F.min("sha256").alias("sha256"), F.count("*").alias("rows"))
+        .agg(
+            F.max("version").alias("version"),
+            F.max_by("sha256", "version").alias("sha256"),
+            F.count("*").alias("rows"),
+        )
     )
-    hashed = digests.select("doc_id", F.substring("sha256", 1, hash_bytes).alias("hash"))
+    hashed = digests.select("doc_id", "version", F.substring("sha256", 1, hash_bytes).alias("hash"))
     shared = pin(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     suspects = pin(hashed.join(shared, "hash", "left_semi"))
 
     members = pin(
-        texts.join(broadcast_if_few(suspects), "doc_id").select(
+        texts.join(broadcast_if_few(suspects, row_weight=2), ["doc_id", "version"]).select(
             "doc_id", "hash", content.alias("content")
         )
     )
@@ -70,6 +82,9 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
     """One row, with all its columns, of each group that ``exact_duplicates`` finds."""
-    return kept_rows(docs, id_col, exact_duplicates(docs, id_col=id_col, **options))
+    verdicts = exact_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    return kept_rows(docs, id_col, text_col, verdicts)

@@ -47,6 +47,12 @@ def text_of(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
+def precedence(text_col: str) -> Column:
+    """Ranks the texts that share an id: the longest stands for them, and a checksum breaks ties."""
+    text = text_of(text_col).cast("binary")
+    return F.shiftleft(F.octet_length(text).cast("bigint"), 32) + F.crc32(text)
+
+
 def broadcast_if_few(lookup: DataFrame, row_weight: int = 1) -> DataFrame:
     """Count a stored frame and broadcast it if it is small; else leave it to a shuffled join.
 
@@ -82,12 +88,29 @@ def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
     return named.join(unwanted, named[id_col] == unwanted["dropped_id"], "left_anti")
 
 
-def kept_rows(docs: DataFrame, id_col: str, verdicts: DataFrame) -> DataFrame:
+def one_row_per_id(docs: DataFrame, id_col: str, repeated: DataFrame, *order: Column) -> DataFrame:
+    """Reduce the rows of each ``doc_id`` in a stored frame to the one that is last in ``order``.
+
+    A hash of the whole row breaks ties, so a retried task picks the same. No other row is grouped.
+    """
+    if repeated.count() == 0:
+        return docs
+    row = F.struct("*")
+    place = F.struct(*order, F.xxhash64(row.cast("string")))
+    chosen = (
+        identified(docs, id_col, "doc_id", row=row, place=place)
+        .join(broadcast_if_few(repeated.select("doc_id")), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.max_by("row", "place").alias("row"))
+    )
+    return without_ids(docs, id_col, repeated).union(chosen.select("row.*"))
+
+
+def kept_rows(docs: DataFrame, id_col: str, text_col: str, verdicts: DataFrame) -> DataFrame:
     """One row of each document that is ``kept``; ``verdicts`` also count its ``rows``."""
     surplus = pin(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).select("doc_id", "kept"))
     remaining = without_ids(docs, id_col, surplus.where(~F.col("kept")))
-    has_repeated_rows = surplus.where("kept").count() > 0
-    return remaining.dropDuplicates([id_col]) if has_repeated_rows else remaining
+    return one_row_per_id(remaining, id_col, surplus.where("kept"), precedence(text_col))
 
 
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:

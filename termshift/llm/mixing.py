@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from termshift.llm.flow import capped_targets, min_cost_flow
-from termshift.llm.frames import identified, local_frame, text_of, with_preceding_total
+from termshift.llm.frames import (
+    broadcast_if_few,
+    identified,
+    local_frame,
+    one_row_per_id,
+    precedence,
+    text_of,
+    with_preceding_total,
+)
 from termshift.llm.words import word_count
 from termshift.sources.scratch import pin
 
@@ -101,15 +109,17 @@ def mix_sources(
     More than ``max_patterns`` combinations of sources are refused.
 
     A null source is a source, and one without a weight gets nothing. A text without words has size
-    0 and is never taken. Repeated rows are one document. Rows without an id are left out, other
-    columns are ignored, and no rows give no rows. The same rows and seed give the same mix.
+    0 and is never taken. Rows that share an id are one document, for which that with the longest
+    text stands; ``rows`` counts them. Rows without an id are left out, other columns are ignored,
+    and no rows give no rows. The same rows and seed give the same mix.
     """
     spark = docs.sparkSession
     size, key = word_count(text_of(text_col)), _membership(docs, source_col)
     sized = pin(
-        identified(docs, id_col, "doc_id", size=size, key=key)
+        identified(docs, id_col, "doc_id", version=precedence(text_col), key=key, size=size)
         .groupBy("doc_id")
-        .agg(F.max("size").alias("size"), F.min("key").alias("key"))
+        .agg(F.max(F.struct("version", "key", "size")).alias("chosen"), F.count("*").alias("rows"))
+        .select("doc_id", "chosen.key", "chosen.size", "rows")
     )
     patterns = _patterns(sized, max_patterns)
     stretches = local_frame(
@@ -140,16 +150,28 @@ def mix_sources(
     return (
         ordered.join(F.broadcast(stretches), "pattern")
         .withColumn("copies", copies.otherwise(0))
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
+        .select("doc_id", "source", "size", "source_size", "target", "rows", "copies")
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
 
 def mixed_documents(
-    docs: DataFrame, weights: Weights, *, id_col: str = "doc_id", **options
+    docs: DataFrame,
+    weights: Weights,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    **options,
 ) -> DataFrame:
     """The rows of the mix, with all their columns: each as often as ``mix_sources`` takes it."""
-    mix = mix_sources(docs, weights, id_col=id_col, **options).where(F.col("copies") > 0)
-    copies = mix.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies"))
-    rows = identified(docs, id_col, "doc_id", row=F.struct("*")).dropDuplicates(["doc_id"])
-    return rows.join(copies, "doc_id").select(F.inline(F.array_repeat("row", F.col("copies"))))
+    columns = {"id_col": id_col, "text_col": text_col, "source_col": source_col}
+    mix = mix_sources(docs, weights, **columns, **options).where(F.col("copies") > 0)
+    taken = pin(mix.groupBy("doc_id", "rows").agg(F.sum("copies").cast("int").alias("copies")))
+    order = precedence(text_col), _membership(docs, source_col)
+    counted = one_row_per_id(docs, id_col, taken.where(F.col("rows") > 1), *order)
+    return (
+        identified(counted, id_col, "doc_id", row=F.struct("*"))
+        .join(broadcast_if_few(taken), "doc_id")
+        .select(F.inline(F.array_repeat("row", F.col("copies"))))
+    )

@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 
 from termshift.llm import arrays
 from termshift.llm.components import connected_components
-from termshift.llm.frames import broadcast_if_few, identified, kept_rows, text_of
+from termshift.llm.frames import broadcast_if_few, identified, kept_rows, precedence, text_of
 from termshift.llm.shingles import ShingleSets, bucket_keys, rows_per_band
 from termshift.llm.similarity import Similarity, confirmed_links, links_across_components
 from termshift.sources.scratch import pin
 
+_SKETCHES = "doc_id bigint, version bigint, n_shingles bigint, buckets array<bigint>"
+
 
 def _sketch(width: int, slots: int, rows: int, batches: Iterator[pa.RecordBatch]):
     for chunk in arrays.chunks(batches):
         sets = ShingleSets.hashed(chunk["text"], width)
         buckets = arrays.lists(bucket_keys(sets, slots, rows))
-        yield pa.record_batch(
-            {"doc_id": chunk["doc_id"], "n_shingles": sets.sizes, "buckets": buckets}
-        )
+        sized = chunk.drop_columns("text").append_column("n_shingles", pa.array(sets.sizes))
+        yield sized.append_column("buckets", buckets)
 
 
 def _stars(sketches: DataFrame) -> DataFrame:
@@ -91,22 +92,23 @@ def near_duplicates(
     missed at no more than ``miss_rate``.
 
     A text with fewer than ``shingle_words`` words is one shingle. Null, empty and blank texts have
-    none and are linked with nothing. Repeated rows are one document and give one row. Rows without
-    an id are left out, other columns are ignored, and no rows give no rows.
+    none and are linked with nothing. Rows that share an id are one document, with the longest of
+    their texts, and give one row. Rows without an id are left out, other columns are ignored, and
+    no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     similarity = Similarity(Fraction(threshold).limit_denominator(1_000_000), shingle_words)
     sketch = partial(_sketch, shingle_words, slots, rows_per_band(threshold, slots, miss_rate))
-    texts = identified(docs, id_col, "doc_id", text=text_of(text_col))
+    texts = identified(docs, id_col, "doc_id", text=text_of(text_col), version=precedence(text_col))
 
-    sketches = pin(texts.mapInArrow(sketch, "doc_id long, n_shingles long, buckets array<long>"))
+    sketches = pin(texts.mapInArrow(sketch, _SKETCHES))
     stars = pin(_stars(sketches))
     in_a_pair = pin(stars.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct())
     candidates = pin(
         texts.join(broadcast_if_few(in_a_pair), "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.max("text").alias("text"))
+        .agg(F.max_by("text", "version").alias("text"))
     )
     links = pin(confirmed_links(stars.select("left", "right"), candidates, similarity))
 
@@ -116,7 +118,7 @@ def near_duplicates(
     components = connected_components(settled.toDF("left", "right").union(further_links))
 
     documents = sketches.groupBy("doc_id").agg(
-        F.max("n_shingles").alias("n_shingles"), F.count("*").alias("rows")
+        F.max_by("n_shingles", "version").alias("n_shingles"), F.count("*").alias("rows")
     )
     return _with_component(documents, components, "doc_id", "component_id").select(
         "doc_id",
@@ -127,6 +129,9 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
     """One row, with all its columns, of each group that ``near_duplicates`` finds."""
-    return kept_rows(docs, id_col, near_duplicates(docs, id_col=id_col, **options))
+    verdicts = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    return kept_rows(docs, id_col, text_col, verdicts)

@@ -211,6 +211,7 @@ def scan_archives(
 
     A record is sound if its gzip member, version line, header, length and block digest all hold,
     and it has at most ``max_record_bytes``. After damage, reading resumes at the next sound record.
+    An archive that was gzipped as a whole may be of any size, and is read up to its first damage.
 
     Each row has a ``file``, ``start`` and ``end``. A gap has the ``reason`` for it. A record has
     ``record_type``, ``record_id``, ``refers_to``, ``url``, ``headers`` (by lower-case name) and

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -109,57 +110,141 @@ def _parse_record(data: bytes, start: int, max_bytes: int) -> Record:
     return Record(start, block_end + len(RECORD_END), headers, block)
 
 
-def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, checked by its CRC, and where it ends."""
-    unpacker, content, position = zlib.decompressobj(_GZIP), bytearray(), start
-    while not unpacker.eof:
-        step = data[position : position + _INFLATE_STEP]
-        if not step:
-            raise _CutOff("gzip member is cut off")
-        try:
-            content += unpacker.decompress(step)
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-        if max(len(content), position - start) > max_bytes:
-            raise _Damage("gzip member is too large")
-        position += len(step)
-    return bytes(content), position - len(unpacker.unused_data)
+class _Stream:
+    """Bytes that come in parts. Places count from the start, and what is passed is forgotten."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self.parts, self.data, self.forgotten = filter(None, parts), b"", 0
+
+    @property
+    def end(self) -> int:
+        return self.forgotten + len(self.data)
+
+    def _read_more(self, keep_from: int) -> bool:
+        """Double what is held, so that a long record is not copied over and over."""
+        more, wanted = [], self.end - keep_from
+        while wanted >= 0 and (part := next(self.parts, None)):
+            more.append(part)
+            wanted -= len(part)
+        if more:
+            self.data = self.data[keep_from - self.forgotten :] + b"".join(more)
+            self.forgotten = keep_from
+        return bool(more)
+
+    def read(self, start: int, size: int, keep_from: int) -> bytes:
+        """So many bytes from ``start``, or all that are left."""
+        while self.end < start + size and self._read_more(keep_from):
+            pass
+        return self.data[start - self.forgotten : start - self.forgotten + size]
+
+    def record_at(self, start: int, max_bytes: int) -> Record | Gap:
+        """The plain record that begins here, or else the gap."""
+        while True:
+            try:
+                record = _parse_record(self.data, start - self.forgotten, max_bytes)
+                return record._replace(start=start, end=self.forgotten + record.end)
+            except _Damage as damage:
+                if not (isinstance(damage, _CutOff) and self._read_more(start)):
+                    return self.gap_at(start, str(damage))
+
+    def gap_at(self, start: int, reason: str) -> Gap:
+        """The bytes from here to the next gzip member or version line, or else to the end."""
+        position = start + 1
+        while not (found := _POSSIBLE_START.search(self.data, position - self.forgotten)):
+            # The last few bytes could begin something that the next part completes.
+            position = max(position, self.end - _LONGEST_START)
+            if not self._read_more(position):
+                return Gap(start, self.end, reason)
+        return Gap(start, self.forgotten + found.start(), reason)
+
+
+class _Step(NamedTuple):
+    """Bytes of a gzip member, and how much content it has given by their end."""
+
+    start: int
+    end: int
+    inflated: int
+
+
+class _Member:
+    """A gzip member, inflated step by step so that it may hold any number of records."""
+
+    def __init__(self, stream: _Stream, start: int, max_bytes: int):
+        self.stream, self.max_bytes = stream, max_bytes
+        self.start = self.end = start
+        # The step that completed the last accepted record, and those read ahead of the records.
+        self.accepted, self.steps = _Step(start, start, 0), deque()
+        self.damage: str | None = None
+
+    def _content(self) -> Iterator[bytes]:
+        unpacker, inflated = zlib.decompressobj(_GZIP), 0
+        while not (unpacker.eof or self.damage):
+            packed = self.stream.read(self.end, _INFLATE_STEP, self.accepted.start)
+            try:
+                content = unpacker.decompress(packed)
+            except zlib.error:
+                self.damage = "gzip member is corrupt"
+                return
+            inflated += len(content)
+            start, self.end = self.end, self.end + len(packed) - len(unpacker.unused_data)
+            self.steps.append(_Step(start, self.end, inflated))
+            pending = max(inflated - self.accepted.inflated, self.end - self.accepted.end)
+            if not packed:
+                self.damage = "gzip member is cut off"
+            elif pending > 2 * self.max_bytes:
+                self.damage = "gzip member is too large"
+            yield content
+
+    def items(self) -> Iterator[Record | Gap]:
+        """What the member holds. Afterwards, ``end`` is where to go on.
+
+        A lone record stands or falls with the member's CRC. Where there are several, each is
+        accepted as in a plain archive, so damage costs only those that follow it.
+        """
+        held, records = [], 0
+        for item in salvage(self._content(), self.max_bytes, inflate=False):
+            while self.steps[0].inflated < item.end:
+                self.steps.popleft()
+            held.append(item._replace(start=self.accepted.start, end=self.steps[0].end))
+            records += isinstance(item, Record)
+            if isinstance(item, Record) and records > 1:
+                yield from held
+                held, self.accepted = [], self.steps[0]
+        if self.damage:
+            held = [self.stream.gap_at(self.accepted.start, self.damage)]
+            self.end = held[0].end
+        yield from (item._replace(end=self.end) for item in held)
+
+
+def _items(stream: _Stream, max_bytes: int, inflate: bool) -> Iterator[Record | Gap]:
+    position = 0
+    while head := stream.read(position, len(_GZIP_MAGIC), position):
+        if inflate and head == _GZIP_MAGIC:
+            entry = _Member(stream, position, max_bytes)
+            yield from entry.items()
+        else:
+            entry = stream.record_at(position, max_bytes)
+            yield entry
+        position = entry.end
 
 
 def salvage(parts: Iterable[bytes], max_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
     """The records of an archive, plain or gzipped, and the gaps between them.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
-    checks. What is found inside a member is given the place of that member. The archive comes in
-    ``parts`` of any size, of which only those of the current record are held; a block or a member
-    of more than ``max_bytes`` is a gap.
+    checks. What is found inside a member is given the place of that member, or of its stretch of
+    a long one. The archive comes in ``parts`` of any size, of which only those around the current
+    record are held. A block of more than ``max_bytes`` is a gap, and so is the rest of a member
+    that goes on for twice as long without an accepted record.
     """
-    parts = filter(None, parts)
-    data, skipped, position, gap = b"", 0, 0, None
-    while True:
-        try:
-            if inflate and data.startswith(_GZIP_MAGIC, position):
-                content, end = _inflate(data, position, max_bytes)
-                found = salvage([content], max_bytes, inflate=False)
-            else:
-                record = _parse_record(data, position, max_bytes)
-                found, end = [record], record.end
-        except _Damage as damage:
-            if isinstance(damage, _CutOff) and (more := next(parts, None)):
-                data, skipped, position = data[position:] + more, skipped + position, 0
-                continue
-            if position == len(data):
-                break
-            gap = gap or Gap(skipped + position, skipped + position, str(damage))
-            candidate = _POSSIBLE_START.search(data, position + 1)
-            # The last few bytes could begin something that the next part completes.
-            undecided = max(position + 1, len(data) - _LONGEST_START)
-            position = candidate.start() if candidate else undecided
-            continue
-        if gap:
-            yield gap._replace(end=skipped + position)
-        for item in found:
-            yield item._replace(start=skipped + position, end=skipped + end)
-        position, gap = end, None
+    gap = None
+    for item in _items(_Stream(parts), max_bytes, inflate):
+        if gap and isinstance(item, Gap) and item.start == gap.end:
+            item = gap._replace(end=item.end)
+        elif gap:
+            yield gap
+        gap = item if isinstance(item, Gap) else None
+        if not gap:
+            yield item
     if gap:
-        yield gap._replace(end=skipped + position)
+        yield gap

@@ -72,6 +72,29 @@ def test_archive_inside_a_payload_and_several_records_in_a_member():
     assert found(b"") == []
 
 
+@pytest.fixture(scope="module")
+def long_member() -> bytes:
+    """An archive gzipped as a whole, with several times more content than a record may have."""
+    return gzip_member(b"".join(map(record, range(10_000))), 6)
+
+
+def test_archive_gzipped_as_a_whole_is_read_as_it_comes(long_member):
+    parts = (long_member[n : n + 5000] for n in range(0, len(long_member), 5000))
+    items = salvage(parts, LIMIT)
+    assert next(items).end < 20_000 and len(b"".join(parts)) > 0.9 * len(long_member)
+    assert found(long_member + gzip_member(record(7), 6)) == [*range(10_000), 7]
+
+
+@pytest.mark.parametrize("later", [[], [20_000, 20_001]])
+def test_long_member_that_is_cut_off_keeps_the_records_before_the_cut(long_member, later):
+    cut = len(long_member) // 2
+    data = long_member[:cut] + b"".join(gzip_member(record(n), 6) for n in later)
+    items = list(salvage((data[n : n + 777] for n in range(0, len(data), 777)), LIMIT))
+    (gap,) = (item for item in items if isinstance(item, Gap))
+    assert gap.end == cut and cut - gap.start < 40_000 and items.index(gap) > 4800
+    assert found(data) == [*range(items.index(gap)), gap.reason, *later]
+
+
 def test_older_version_with_a_folded_header_and_a_base32_digest():
     digest = base64.b32encode(hashlib.sha1(b"hi").digest())
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n\t7\r\nContent-Length: 2\r\n"

@@ -129,7 +129,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "payload_digest": F.sha2("payload", 256),
     }
     scanned = scan_archives(spark, f"{folder}/archives").withColumns(facts)
-    described = quarantine_gaps(scanned.drop("url", "headers", "payload"), f"{folder}/quarantine")
+    narrow = scanned.drop("url", "headers", "http_status", "http_headers", "payload")
+    described = quarantine_gaps(narrow, f"{folder}/quarantine")
     return with_originals(described, "page_id", "payload_bytes", "payload_digest").select(
         "page_id",
         F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),

@@ -43,6 +43,8 @@ _SCANNED = pa.schema(
         "refers_to": pa.string(),
         "url": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
+        "http_status": pa.int32(),
+        "http_headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
     }
 )
@@ -167,13 +169,17 @@ def _scanned_row(file: str, item: warc_format.Record | warc_format.Gap) -> dict:
     row = {"file": file, "start": item.start, "end": item.end}
     if isinstance(item, warc_format.Gap):
         return row | {"reason": item.reason}
+    message, url = warc_format.message_of(item), item.headers.get("warc-target-uri")
     return row | {
         "record_type": item.headers["warc-type"],
         "record_id": item.headers["warc-record-id"],
         "refers_to": item.headers.get("warc-refers-to"),
-        "url": item.headers.get("warc-target-uri"),
+        # WARC 1.0 allowed angle brackets around the address.
+        "url": url and re.sub("^<(.*)>$", r"\1", url),
         "headers": item.headers,
-        "payload": warc_format.payload_of(item),
+        "http_status": message.status,
+        "http_headers": message.headers,
+        "payload": message.body,
     }
 
 
@@ -215,7 +221,9 @@ def scan_archives(
 
     Each row has a ``file``, ``start`` and ``end``. A gap has the ``reason`` for it. A record has
     ``record_type``, ``record_id``, ``refers_to``, ``url``, ``headers`` (by lower-case name) and
-    ``payload``. An empty file or folder gives no rows, and a file that is no archive is one gap.
+    ``payload``. That of an HTTP message is its body, still in its content encoding, and comes with
+    ``http_status`` and ``http_headers``. An empty file or folder gives no rows, and a file that is
+    no archive is one gap.
 
     Spark reads archives up to ``whole_file_bytes`` at once, from any file system. Larger ones are
     streamed through PyArrow's file systems, so no size of archive can fill a task's memory.

@@ -8,6 +8,8 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+from termshift.llm.http_format import Message, parse_message
+
 RECORD_END = b"\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -59,11 +61,11 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return packer.compress(content) + packer.flush()
 
 
-def payload_of(record: Record) -> bytes:
-    """The block, without the HTTP headers if it is an HTTP message."""
+def message_of(record: Record) -> Message:
+    """The HTTP message in a record. A block of any other kind is all body."""
     if record.headers.get("content-type", "").lower().startswith("application/http"):
-        return record.block.partition(b"\r\n\r\n")[2]
-    return record.block
+        return parse_message(record.block)
+    return Message(None, None, record.block)
 
 
 def _digest_holds(labelled: str, block: bytes) -> bool:

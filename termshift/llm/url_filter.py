@@ -5,8 +5,9 @@ each other as canonical, form one connected component of aliases, and a block on
 for all, except for those that a rule explicitly allows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from html.parser import HTMLParser
 from typing import Literal
 from urllib.parse import urljoin
@@ -24,7 +25,8 @@ _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only tell where a visitor came from.
 _TRACKING = r"^(utm_[a-z]+|fbclid|gclid)(=|$)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
-_HEAD_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\s[^<>]*>)"
+_HEAD_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:base|link|meta)\s[^<>]*>)"
+_REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 _EDGES = "url string, target string"
 
 
@@ -65,15 +67,18 @@ def _address(url: Column) -> Column:
 
 
 class _AliasTags(HTMLParser):
-    """Collects the targets of canonical links and of refresh instructions."""
+    """Collects the targets of canonical links and refresh instructions, and their ``bases``."""
 
     def __init__(self):
         super().__init__()
         self.targets: list[str] = []
+        self.bases: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: (value or "").strip() for name, value in attrs}
-        if tag == "link" and "canonical" in values.get("rel", "").lower().split():
+        if tag == "base" and "href" in values:
+            self.bases.append(values["href"])
+        elif tag == "link" and "canonical" in values.get("rel", "").lower().split():
             self.targets.append(values.get("href", ""))
         elif tag == "meta" and values.get("http-equiv", "").lower() == "refresh":
             target = values.get("content", "").partition(";")[2]
@@ -89,24 +94,39 @@ def _resolve(base: str, targets: Iterable[str]) -> Iterator[str]:
             continue
 
 
-def _declared_aliases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _declared_targets(url: str, tags: Iterable[str]) -> Iterator[str]:
+    parser = _AliasTags()
+    for tag in tags:
+        # A tag with an open quote must not swallow the next.
+        parser.reset()
+        parser.feed(tag)
+    return _resolve(next(_resolve(url, parser.bases[:1]), url), parser.targets)
+
+
+def _edges(targets: Callable[[str, list[str]], Iterator[str]], batches: Iterator[pa.RecordBatch]):
+    """From rows of a URL and a list of texts, an edge to each target that these name."""
     schema = pa.schema([("url", pa.string()), ("target", pa.string())])
     for batch in batches:
-        edges = []
-        for url, tags in zip(batch["url"].to_pylist(), batch["tags"].to_pylist()):
-            for tag in tags:
-                parser = _AliasTags()
-                parser.feed(tag)
-                edges += [{"url": url, "target": to} for to in _resolve(url, parser.targets)]
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        edges = [{"url": url, "target": to} for url, texts in rows for to in targets(url, texts)]
         yield pa.RecordBatch.from_pylist(edges, schema)
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
     """``url`` and absolute ``target`` of each canonical link and refresh in the pages' ``html``."""
     tags = F.regexp_extract_all("html", F.lit(_HEAD_TAGS), 1)
-    telling = F.filter(tags, lambda tag: tag.rlike("(?i)canonical|refresh"))
+    telling = F.filter(tags, lambda tag: tag.rlike("(?i)^<base|canonical|refresh"))
     tagged = pages.where(F.col("url").isNotNull()).select("url", telling.alias("tags"))
-    return tagged.where(F.size("tags") > 0).mapInArrow(_declared_aliases, _EDGES)
+    return tagged.where(F.size("tags") > 0).mapInArrow(partial(_edges, _declared_targets), _EDGES)
+
+
+def redirect_edges(records: DataFrame) -> DataFrame:
+    """``url`` and absolute ``target`` of each HTTP redirect in the result of ``scan_archives``."""
+    location = F.col("http_headers")["location"]
+    moved = records.where(F.col("http_status").isin(*_REDIRECT_STATUSES) & F.col("url").isNotNull())
+    return moved.select("url", F.array(location).alias("locations")).mapInArrow(
+        partial(_edges, _resolve), _EDGES
+    )
 
 
 def _ruled(mentions: DataFrame, rules: Iterable[Rule]) -> DataFrame:
@@ -141,10 +161,10 @@ def filter_urls(
 ) -> DataFrame:
     """Allow or block every page, by its own URL or else by its aliases.
 
-    Aliases come from the pages' HTML and from ``redirects``, a crawler's table of ``url`` and
-    ``target``. A target need not have been crawled. The longest rule that fits a page decides, and
-    of equally long ones an allow. A page that no rule fits is blocked if any of its aliases is, so
-    pointing at an allowed site clears nobody; otherwise it is allowed.
+    Aliases come from the pages' HTML and from ``redirects``, a table of ``url`` and ``target`` as
+    from ``redirect_edges``. A target need not have been crawled. The longest rule that fits a page
+    decides, and of equally long ones an allow. A page that no rule fits is blocked if any of its
+    aliases is, so pointing at an allowed site clears nobody; otherwise it is allowed.
 
     Returns ``page_id``, ``url``, ``host``, ``path``, the fitting ``rule`` or null, ``verdict``,
     ``alias_of`` (the smallest address among its aliases) and ``inherited_rule`` (the alias's rule

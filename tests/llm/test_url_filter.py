@@ -3,9 +3,11 @@
 import pytest
 
 from termshift.llm.queries import URL_RULES
-from termshift.llm.url_filter import Rule, filter_urls
+from termshift.llm.url_filter import Rule, alias_edges, filter_urls, redirect_edges
+from termshift.llm.warc import scan_archives
+from termshift.llm.warc_format import encode_record
 from tests.llm.support import table
-from tests.support import by_key
+from tests.support import bag, by_key
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -67,6 +69,35 @@ def test_blocks_reach_aliases_unless_they_are_explicitly_allowed(spark):
     assert found == {n: expected for n, (*_, expected) in enumerate(cases)}
 
 
+def test_relative_links_start_from_the_first_base_tag(spark):
+    bases = '<base target=_top><BASE href="//bad.test/dir/"><base href="/other/">'
+    htmls = [canonical("page") + bases, bases, "<link rel='canonical>" + canonical("page")]
+    pages = table(spark, [(n, f"http://{n}.test/", html) for n, html in enumerate(htmls)], PAGES)
+    assert bag(alias_edges(pages)) == {
+        ("http://0.test/", "http://bad.test/dir/page"): 1,
+        ("http://2.test/", "http://2.test/page"): 1,
+    }
+
+
+def test_blocks_follow_the_redirects_in_an_archive(spark, tmp_path):
+    def response(url: str, status: int, location: str) -> bytes:
+        headers = {"WARC-Type": "response", "WARC-Record-ID": url, "WARC-Target-URI": url}
+        block = f"HTTP/1.1 {status}\r\nLocation: {location}\r\n\r\n".encode()
+        return encode_record(headers | {"Content-Type": "application/http"}, block)
+
+    responses = [
+        response("<http://0.test/>", 301, "/hop"),
+        response("http://0.test/hop", 307, "//bad.test/"),
+        response("http://1.test/", 200, "//bad.test/"),
+        response("http://2.test/", 302, ""),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"junk".join(responses))
+    redirects = redirect_edges(scan_archives(spark, str(tmp_path)))
+    pages = table(spark, [(n, f"http://{n}.test/", None) for n in range(3)], PAGES)
+    result = filter_urls(pages, [Rule("block", "bad.test")], redirects)
+    assert by_key(result, "page_id", "verdict") == {0: "block", 1: "allow", 2: "allow"}
+
+
 def test_bytes_that_are_not_utf8_hide_no_alias(spark):
     row = (1, b"http://one.test/caf\xe9", b"\xff" + canonical("http://bad.test/").encode())
     pages = table(spark, [row], "page_id bigint, url binary, html binary")
